@@ -1,0 +1,110 @@
+"""Other classifiers to hold the forest against."""
+
+import math
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    ProbabilisticClassificationModel,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoptide.ml.examples import LEARNER_COLUMNS, Examples
+from shoptide.ml.forest import fit_forest, with_probability
+from shoptide.ml.validation import cross_predict
+from shoptide.operators.evaluation import class_counts, is_positive, rank_auc
+from shoptide.sources.schemas import DOUBLE, FEATURES, LONG, TEXT, schema_of
+from shoptide.sources.tables import small_table
+
+# The logistic loss gains this factor times the sum of the squared coefficients.
+RIDGE_PENALTY = 0.005
+# Probabilities are ranked in this many bands, so that no task sorts a whole fold.
+PROBABILITY_BANDS = 1024
+
+Scaling = Callable[[DataFrame], DataFrame]
+
+
+def logistic_odds_ratios(examples: Examples, penalty: float = RIDGE_PENALTY) -> DataFrame:
+    """``term, odds_ratio`` of a ridge logistic regression, per standard deviation of each feature.
+
+    There is a row for each feature and one for the intercept, or none unless both classes occur.
+    """
+    rows = []
+    if examples.has_both_classes:
+        model = _fit_logistic(examples, _standardiser(examples), penalty, tolerance=1e-14)
+        terms = zip([*FEATURES.names, "intercept"], [*model.coefficients, model.intercept], strict=True)
+        rows = [(term, math.exp(coefficient)) for term, coefficient in terms]
+    return small_table(examples.spark, rows, schema_of(term=TEXT, odds_ratio=DOUBLE))
+
+
+def classifier_comparison(examples: Examples) -> DataFrame:
+    """Mean held-out AUC and accuracy of the forest, boosted trees and logistic regression."""
+    learners = {"forest": _forest, "boosted_trees": _boosted_trees, "logistic": _logistic}
+    predicted = cross_predict(examples, [partial(_predict, *named) for named in learners.items()])
+    by_fold, copies = ["model", "fold"], F.col("copies")
+    counts = class_counts(predicted, by_fold, F.col("prob"), weight="copies")
+    ranking = rank_auc(counts, by_fold, band=F.floor(F.col("score") * PROBABILITY_BANDS))
+    right = F.when((F.col("prob") > 0.5) == is_positive(), copies).otherwise(0)
+    accuracy = predicted.groupBy(*by_fold).agg((F.sum(right) / F.sum(copies)).alias("acc"))
+    means = (
+        ranking.join(accuracy, by_fold)
+        .groupBy("model")
+        .agg(F.avg("auc_score").alias("auc_score"), F.avg("acc").alias("acc_mean"))
+    )
+    models = small_table(
+        examples.spark,
+        [(name, examples.n_rows, examples.n_positive) for name in learners],
+        schema_of(model=TEXT, n_rows=LONG, n_positive=LONG),
+    )
+    return models.join(means, "model", "left")
+
+
+def _predict(name: str, learner: Callable, examples: Examples, held_out: DataFrame) -> DataFrame:
+    if examples.has_both_classes:
+        predicted = learner(examples, held_out)
+    else:
+        predicted = held_out.withColumn("prob", F.lit(float(examples.n_positive > 0)))
+    return predicted.withColumn("model", F.lit(name))
+
+
+def _forest(examples: Examples, held_out: DataFrame) -> DataFrame:
+    return with_probability(fit_forest(examples), held_out)
+
+
+def _boosted_trees(examples: Examples, held_out: DataFrame) -> DataFrame:
+    learner = GBTClassifier(**LEARNER_COLUMNS, maxIter=10, maxDepth=4, stepSize=0.2, seed=0)
+    model: ProbabilisticClassificationModel = learner.fit(examples.instances())
+    return with_probability(model, held_out)
+
+
+def _logistic(examples: Examples, held_out: DataFrame) -> DataFrame:
+    scale = _standardiser(examples)
+    return with_probability(_fit_logistic(examples, scale, RIDGE_PENALTY, 1e-6), scale(held_out))
+
+
+def _fit_logistic(
+    examples: Examples, scale: Scaling, penalty: float, tolerance: float
+) -> LogisticRegressionModel:
+    # MLlib halves its regParam.
+    learner = LogisticRegression(
+        **LEARNER_COLUMNS, regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=500
+    )
+    return learner.fit(Examples(scale(examples.table), examples.rows, examples.distinct_rows).instances())
+
+
+def _standardiser(examples: Examples) -> Scaling:
+    """Scales features to the examples' mean 0 and sample deviation 1. A constant one becomes 0."""
+    copies = F.col("copies")
+    values = [F.col("features")[place] for place in range(len(FEATURES))]
+    means = examples.table.agg(*(F.sum(copies * value) / F.sum(copies) for value in values)).first()
+    centred = [value - mean for value, mean in zip(values, means, strict=True)]
+    squares = examples.table.agg(*(F.sum(copies * value * value) for value in centred)).first()
+    scaled = [
+        value * (math.sqrt((examples.n_rows - 1) / square) if square else 0.0)
+        for value, square in zip(centred, squares, strict=True)
+    ]
+    return lambda rows: rows.withColumn("features", F.array(*scaled))
