@@ -18,7 +18,7 @@ def split_fields(line: Column) -> Column:
 
 def without_trailing_empties(line: Column) -> Column:
     """The line without the empty fields at its end."""
-    return F.rtrim(line, F.lit(SEPARATOR))
+    return F.when(line.endswith(SEPARATOR), F.rtrim(line, F.lit(SEPARATOR))).otherwise(line)
 
 
 def has_fewer_fields(line: Column, count: int) -> Column:
@@ -31,11 +31,26 @@ def first_field(line: Column) -> Column:
     return F.substring_index(line, SEPARATOR, 1)
 
 
-def typed(field: Column, data_type: DataType) -> Column:
+def is_plain(line: Column) -> Column:
+    """The line holds only ASCII digits and commas, so its fields need no checks of their own."""
+    return line.rlike(r"\A[0-9,]*\z")
+
+
+def typed(field: Column, data_type: DataType, plain: Column) -> Column:
     """The field as a value of the type, or null if it is empty or does not fit.
 
     Text is kept as written. An integer is an optional minus and ASCII digits, and nothing else.
+    ``plain`` is what :func:`is_plain` says of the field's line.
     """
     if isinstance(data_type, StringType):
         return F.when(field != "", field)
-    return F.when(field.rlike(r"\A-?[0-9]+\z"), field.try_cast(data_type))
+    is_integer = (field != "") & (plain | field.rlike(r"\A-?[0-9]+\z"))
+    return F.when(is_integer, field.try_cast(data_type))
+
+
+def computed_once(*columns: Column) -> Column:
+    """Select the named columns such that a later filter reads their values.
+
+    Spark otherwise moves the filter in front, and splits the line again for each of its conditions.
+    """
+    return F.inline(F.array(F.struct(*columns)))

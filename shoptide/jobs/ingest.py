@@ -1,4 +1,4 @@
-"""From delivered text files to typed tables. For the log, see :class:`~shoptide.stores.log_table.LogTable`."""
+"""From delivered text files to typed tables. The log has a store of its own, ``LogTable``."""
 
 import logging
 from dataclasses import dataclass
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.operators import parsing
-from shoptide.sources.folders import make_folder, publishing
+from shoptide.sources.folders import make_folder, publishing, require_absent
 from shoptide.sources.scratch import materialized
+from shoptide.sources.sinks import store_table
+from shoptide.sources.tables import Tables
 from shoptide.sources.text import numbered_lines
 
 logger = logging.getLogger(__name__)
@@ -33,33 +35,29 @@ class SortedLines:
 
 def ingest_profiles(spark: SparkSession, profile_files: str, output: str) -> DataFrame:
     """Store every profile line typed, with how the reports treat it, and return the table."""
-    with publishing(spark, output) as draft, numbered_lines(spark, profile_files) as lines:
-        profiles = parsing.mark_profiles(parsing.parse_profiles(lines))
-        profiles.write.parquet(draft)
-    return spark.read.schema(profiles.schema).parquet(output)
-
-
-def ingest_pairs(spark: SparkSession, pair_files: str, output: str) -> PairTables:
-    """Store pair files, whatever their column order, as the tables of :class:`PairTables`."""
-    with (
-        publishing(spark, output) as draft,
-        numbered_lines(spark, pair_files) as numbered,
-        materialized(spark, numbered) as lines,
-    ):
+    require_absent(spark, output)
+    with numbered_lines(spark, profile_files) as lines:
+        return store_table(parsing.mark_profiles(parsing.parse_profiles(lines)), output)
+
+
+def ingest_pairs(spark: SparkSession, pair_files: str, data_dir: str) -> PairTables:
+    """Store pair files, whatever their column order, as ``train_pairs`` and ``test_pairs``.
+
+    Files whose header lacks an id column are listed in a third table, with a warning.
+    """
+    names = "train_pairs", "test_pairs", "rejected_pair_files"
+    labelled, unlabelled, rejected = map(Tables(spark, data_dir).path, names)
+    require_absent(spark, labelled, unlabelled, rejected)
+    with numbered_lines(spark, pair_files) as numbered, materialized(spark, numbered) as lines:
         pairs = parsing.parse_pairs(lines)
         unusable = parsing.pair_headers(lines).where(~F.col("usable"))
-        tables = {
-            "labelled": pairs.where(F.col("kind") == "train"),
-            "unlabelled": pairs.where(F.col("kind") == "test").drop("label"),
-            "rejected_files": unusable.select("file_id", "header"),
-        }
-        for name, table in tables.items():
-            table.write.parquet(f"{draft}/{name}")
-    stored = PairTables(
-        **{name: spark.read.schema(t.schema).parquet(f"{output}/{name}") for name, t in tables.items()}
-    )
-    if rejected := stored.rejected_files.count():
-        logger.warning("%d pair files lack an id column; see %s/rejected_files.", rejected, output)
+        stored = PairTables(
+            store_table(pairs.where(F.col("kind") == "train"), labelled),
+            store_table(pairs.where(F.col("kind") == "test").drop("label"), unlabelled),
+            store_table(unusable.select("file_id", "header"), rejected),
+        )
+    if count := stored.rejected_files.count():
+        logger.warning("%d pair files lack an id column. They are listed in %s.", count, rejected)
     return stored
 
 

@@ -1,17 +1,18 @@
 """From delivered text files to the sale day's text reports."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.codes import SALE_DAY
+from shoptide.codes import ENGAGEMENTS, PAIR, PURCHASE, SALE_DAY
 from shoptide.functions.report_lines import rank_line
 from shoptide.operators import popularity, reports
 from shoptide.operators.ranking import highest_first
-from shoptide.sources.folders import require_absent
+from shoptide.sources.folders import publishing, require_absent
 from shoptide.sources.sinks import write_lines
 from shoptide.sources.tables import small_table
 from shoptide.sources.text import read_lines
@@ -19,22 +20,23 @@ from shoptide.sources.text import read_lines
 logger = logging.getLogger(__name__)
 
 
+class ShortLinesError(ValueError):
+    """The log has lines of fewer than seven fields, and the job was told not to accept any."""
+
+
 @dataclass(frozen=True)
 class ReportOptions:
-    """``strict`` fails on a log line of under seven fields. ``compression`` names a codec."""
+    """``compression`` names a codec for the report.
+
+    Log lines of fewer than seven fields are skipped with a warning that counts them. They are also
+    written to the folder ``short_lines`` if one is named, and with ``strict`` they fail the job.
+    """
 
     day: str = SALE_DAY
     k: int = popularity.REPORT_LENGTH
-    strict: bool = False
     compression: str | None = None
-
-
-@dataclass(frozen=True)
-class Report:
-    """The rows that were written, and how many log lines were too short to be used."""
-
-    rows: DataFrame
-    short_lines: int
+    strict: bool = False
+    short_lines: str | None = None
 
 
 DEFAULT_OPTIONS = ReportOptions()
@@ -42,13 +44,11 @@ DEFAULT_OPTIONS = ReportOptions()
 
 def write_hot_items(
     spark: SparkSession, log_files: str, output: str, options: ReportOptions = DEFAULT_OPTIONS
-) -> Report:
-    """Write ``rank:item,count`` for the day's hottest items, in rank order."""
-
-    def build(log_lines: DataFrame) -> DataFrame:
-        return reports.hot_items_report(log_lines, options.day, options.k)
-
-    return _write_report(spark, log_files, build, ["rank"], output, options)
+) -> DataFrame:
+    """Write ``rank:item,count`` for the day's hottest items in rank order, and return the rows."""
+    require_absent(spark, output)
+    with _tallies(spark, log_files, ["item_id"], ENGAGEMENTS, options) as item_counts:
+        return _write(reports.hot_items_report(item_counts, options.k), ["rank"], output, options)
 
 
 def write_young_merchants(
@@ -57,14 +57,13 @@ def write_young_merchants(
     profile_files: str,
     output: str,
     options: ReportOptions = DEFAULT_OPTIONS,
-) -> Report:
-    """Write the merchants most popular with young users, by falling count."""
-
-    def build(log_lines: DataFrame) -> DataFrame:
-        profile_lines = read_lines(spark, profile_files)
-        return reports.young_merchants_report(log_lines, profile_lines, options.day, options.k)
-
-    return _write_report(spark, log_files, build, highest_first("n", "merchant"), output, options)
+) -> DataFrame:
+    """Write the merchants most popular with young users by falling count, and return the rows."""
+    require_absent(spark, output)
+    profile_lines = read_lines(spark, profile_files)
+    with _tallies(spark, log_files, PAIR, ENGAGEMENTS, options) as pair_counts:
+        report = reports.young_merchants_report(pair_counts, profile_lines, options.k)
+        return _write(report, highest_first("n", "merchant"), output, options)
 
 
 def write_buyer_shares(
@@ -73,14 +72,13 @@ def write_buyer_shares(
     profile_files: str,
     output: str,
     options: ReportOptions = DEFAULT_OPTIONS,
-) -> Report:
-    """Write the gender shares of the day's buyers, and then their age shares."""
-
-    def build(log_lines: DataFrame) -> DataFrame:
-        return reports.buyer_share_report(log_lines, read_lines(spark, profile_files), options.day)
-
-    order = [F.col("dim") != "gender", "bucket"]
-    return _write_report(spark, log_files, build, order, output, options)
+) -> DataFrame:
+    """Write the gender shares of the day's buyers, then their age shares, and return the rows."""
+    require_absent(spark, output)
+    profile_lines = read_lines(spark, profile_files)
+    with _tallies(spark, log_files, ["user_id"], [PURCHASE], options) as buyers:
+        report = reports.buyer_share_report(buyers, profile_lines)
+        return _write(report, [F.col("dim") != "gender", "bucket"], output, options)
 
 
 def write_item_ranking(log: DataFrame, output: str, day: str = SALE_DAY) -> DataFrame:
@@ -91,26 +89,39 @@ def write_item_ranking(log: DataFrame, output: str, day: str = SALE_DAY) -> Data
     return ranking
 
 
-def _write_report(
+@contextmanager
+def _tallies(
     spark: SparkSession,
     log_files: str,
-    build: Callable[[DataFrame], DataFrame],
-    order: Sequence[Column | str],
-    output: str,
+    keys: Sequence[str],
+    actions: Sequence[int],
     options: ReportOptions,
-) -> Report:
-    """Short lines are counted during the one pass that computes the report."""
-    require_absent(spark, output)
-    short = F.when(reports.is_short_log_line(), F.col("raw_line"))
-    seen = Observation()
-    lines = read_lines(spark, log_files).withColumn("short", short)
-    report = build(lines.observe(seen, F.count("short").alias("n"), F.max("short").alias("example")))
-    # A report has k rows, or one per profile code.
-    rows = small_table(spark, report.collect(), report.schema)
-    if seen.get["n"]:
-        message = "{n} log lines have fewer than seven fields, such as {example!r}.".format(**seen.get)
-        if options.strict:
-            raise ValueError(message)
-        logger.warning(message)
+) -> Iterator[DataFrame]:
+    """Read the log once, deal with its short lines, and yield the counts that a report needs."""
+    lines = read_lines(spark, log_files)
+    tallies = reports.tally_log_lines(lines, keys, options.day, actions).persist()
+    try:
+        for short in tallies.where("short").collect():
+            _report_short_lines(lines, short.n, options)
+        yield tallies.where(~F.col("short")).drop("short")
+    finally:
+        tallies.unpersist()
+
+
+def _report_short_lines(lines: DataFrame, count: int, options: ReportOptions) -> None:
+    if options.short_lines:
+        with publishing(lines.sparkSession, options.short_lines) as draft:
+            lines.where(reports.is_short_log_line()).write.text(draft)
+    message = f"Log lines with fewer than seven fields: {count}."
+    if options.strict:
+        raise ShortLinesError(message)
+    logger.warning(message)
+
+
+def _write(
+    report: DataFrame, order: Sequence[Column | str], output: str, options: ReportOptions
+) -> DataFrame:
+    """A report has k rows, or one per profile code, so it is kept rather than computed twice."""
+    rows = small_table(report.sparkSession, report.collect(), report.schema)
     write_lines(rows.coalesce(1), F.col("line"), order, output, options.compression)
-    return Report(rows, seen.get["n"])
+    return rows

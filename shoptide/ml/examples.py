@@ -10,6 +10,8 @@ from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.ml.wrapper import JavaEstimator, JavaModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,15 @@ class Examples:
         rows = Counter({key: count for key, count in self.rows.items() if key[0] != held_out})
         return Examples(self.table.where(F.col("fold") != held_out), rows, self.distinct_rows)
 
+    def fit(self, learner: JavaEstimator, max_per_row: int = 1) -> JavaModel:
+        """Fit an MLlib classifier on :meth:`instances`."""
+        model = learner.setParams(**LEARNER_COLUMNS).fit(self.instances(max_per_row))
+        if isinstance(model, HasTrainingSummary):
+            # The summary holds the session. It would travel to every scoring task with the model,
+            # and cannot be serialised at all once anybody has used DataFrame.observe.
+            model._java_obj.setSummary(self.spark._jvm.scala.Option.empty())
+        return model
+
     def instances(self, max_per_row: int = 1) -> DataFrame:
         """``vector, label, weight``, where a row's copies are shared out over that many instances.
 

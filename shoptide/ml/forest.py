@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptide.codes import PAIR
 from shoptide.functions.votes import as_sign
-from shoptide.ml.examples import LEARNER_COLUMNS, Examples, feature_vector
+from shoptide.ml.examples import Examples, feature_vector
 from shoptide.operators.features import feature_list
 from shoptide.operators.ranking import highest_first, top_k_per_group
 from shoptide.sources.folders import publishing
@@ -51,7 +51,6 @@ def fit_forest(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) ->
     if not examples.n_rows:
         return None
     learner = RandomForestClassifier(
-        **LEARNER_COLUMNS,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         featureSubsetStrategy=str(settings.max_features),
@@ -61,7 +60,7 @@ def fit_forest(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) ->
         # Without the cache, every level ships all trees so far to every task.
         cacheNodeIds=True,
     )
-    return learner.fit(examples.instances(BOOTSTRAP_UNITS))
+    return examples.fit(learner, BOOTSTRAP_UNITS)
 
 
 def save_forest(spark: SparkSession, forest: Forest, path: str) -> None:

@@ -20,9 +20,6 @@ from shoptide.sources.schemas import INT, schema_of
 from shoptide.sources.scratch import materialize
 from shoptide.sources.tables import small_table
 
-# Odd sizes, so that a vote cannot be tied.
-SWEEP_SIZES = (3, 5, 7, 9, 11, 13, 15)
-
 # Fits on the examples, and adds its predictions as columns to the held-out rows.
 Trial = Callable[[Examples, DataFrame], DataFrame]
 
@@ -41,10 +38,12 @@ def cross_predict(examples: Examples, trials: Sequence[Trial]) -> DataFrame:
     return reduce(DataFrame.unionByName, side_by_side(examples.spark, fits))
 
 
-def size_sweep(
-    examples: Examples, sizes: Sequence[int] = SWEEP_SIZES, settings: ForestSettings = DEFAULT_FOREST
-) -> DataFrame:
-    """``num_voters, n_rows, auc, acc_last_fold, acc_mean, is_best`` for each ensemble size."""
+def size_sweep(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """``num_voters, n_rows, auc, acc_last_fold, acc_mean, is_best`` for each ensemble size.
+
+    The sizes run from 3 to ``settings.trees`` and are odd, so that a vote cannot be tied.
+    """
+    sizes = range(min(3, settings.trees), settings.trees + 1, 2)
     summary = _search(examples, [settings.max_depth], [settings.max_features], sizes, settings)
     return summary.select("num_voters", "n_rows", "auc", "acc_last_fold", "acc_mean", "is_best")
 

@@ -9,11 +9,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shoptide.codes import ACTIONS, PAIR
 from shoptide.functions.days import day_of_year
-from shoptide.functions.fields import first_field, split_fields, typed
+from shoptide.functions.fields import computed_once, first_field, is_plain, split_fields, typed
 from shoptide.functions.profiles import is_not_young, is_valid_profile
 from shoptide.operators.joins import skew_join
 from shoptide.sources.schemas import LABELLED_PAIRS, LOG, LONG, PROFILES
@@ -61,15 +61,10 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_line")
     headed = skew_join(lines, pair_headers(lines).where("usable"), "file_id")
-    split = headed.where((line != "") & (line != F.col("header"))).withColumn(
-        "fields", split_fields(line)
-    )
+    split = _split(headed.where((line != "") & (line != F.col("header"))))
     kind = F.when(F.col("places.label") > 0, "train").otherwise("test")
-    values = [
-        typed(F.get("fields", F.col("places")[field.name] - 1), field.dataType).alias(field.name)
-        for field in LABELLED_PAIRS
-    ]
-    return split.select("file_id", "line_no", kind.alias("kind"), *values)
+    values = [_value(F.col("places")[field.name] - 1, field) for field in LABELLED_PAIRS]
+    return split.select("file_id", "line_no", kind.alias("kind"), computed_once(*values))
 
 
 def with_log_faults(lines: DataFrame) -> DataFrame:
@@ -79,21 +74,21 @@ def with_log_faults(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_line")
     texts = {name: F.get("fields", place) for place, name in enumerate(LOG.names)}
-    split = lines.withColumn("fields", split_fields(line)).withColumns(texts)
     is_header = first_field(line) == HEADER_START
     ids = [F.col(field.name) for field in LOG if field.dataType == LONG]
-    bad_id = reduce(operator.or_, ((text != "") & typed(text, LONG).isNull() for text in ids))
+    bad_ids = [(text != "") & typed(text, LONG, F.col("plain")).isNull() for text in ids]
     reason = (
         F.when(is_header & (F.col("line_no") == 1), None)
         .when(line == "", "blank")
         .when(is_header, "repeated_header")
         .when(F.size("fields") < len(LOG), "too_few_fields")
         .when(F.size("fields") > len(LOG), "too_many_fields")
-        .when(bad_id, "bad_id")
+        .when(reduce(operator.or_, bad_ids), "bad_id")
         .when((F.col("time_stamp") != "") & day_of_year().isNull(), "bad_day")
         .when(~F.col("action_type").isin("", *map(str, ACTIONS)), "bad_action")
     )
-    return split.select(*lines.columns, reason.alias("reason"))
+    split = _split(lines).withColumns(texts)
+    return split.select(*lines.columns, computed_once(reason.alias("reason")))
 
 
 def fail_on_log_faults(lines: DataFrame) -> DataFrame:
@@ -111,12 +106,15 @@ def fail_on_log_faults(lines: DataFrame) -> DataFrame:
 def _parse_by_position(lines: DataFrame, schema: StructType) -> DataFrame:
     line = F.col("raw_line")
     passed = [column for column in lines.columns if column != "raw_line"]
-    values = [
-        typed(F.get("fields", place), field.dataType).alias(field.name)
-        for place, field in enumerate(schema)
-    ]
-    return (
-        lines.where((line != "") & (first_field(line) != HEADER_START))
-        .withColumn("fields", split_fields(line))
-        .select(*passed, *values)
-    )
+    values = [_value(place, field) for place, field in enumerate(schema)]
+    split = _split(lines.where((line != "") & (first_field(line) != HEADER_START)))
+    return split.select(*passed, computed_once(*values))
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    line = F.col("raw_line")
+    return lines.withColumns({"fields": split_fields(line), "plain": is_plain(line)})
+
+
+def _value(place: Column | int, field: StructField) -> Column:
+    return typed(F.get("fields", place), field.dataType, F.col("plain")).alias(field.name)

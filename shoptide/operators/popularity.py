@@ -72,13 +72,13 @@ def not_young_users(profiles: DataFrame, ages: Sequence[int] = YOUNG_AGES) -> Da
     return profiles.where(is_not_young(ages)).select("user_id")
 
 
-def audience_counts(actions: DataFrame, users: DataFrame, exclude: bool) -> DataFrame:
-    """``merchant_id, n`` over the actions of the listed users, or with ``exclude`` of all others.
+def audience_counts(pair_counts: DataFrame, users: DataFrame, exclude: bool) -> DataFrame:
+    """``merchant_id, n`` summed over the listed users, or with ``exclude`` over all others.
 
-    Actions are counted per user and merchant first, so a very busy user adds few rows to the join.
+    It takes counts per user and merchant, so that a very busy user adds few rows to the join.
     """
     how = "left_anti" if exclude else "left_semi"
-    kept = skew_join(count_by(actions, *PAIR), users.distinct(), "user_id", how)
+    kept = skew_join(pair_counts, users.distinct(), "user_id", how)
     return kept.groupBy("merchant_id").agg(F.sum("n").alias("n"))
 
 
@@ -105,7 +105,8 @@ def young_merchants(
         users = profiles.where(is_young(ages)).select("user_id")
     else:
         users = not_young_users(profiles, ages)
-    return top_merchants(audience_counts(engagements(log, day, actions), users, not strict), k)
+    pair_counts = count_by(engagements(log, day, actions), *PAIR)
+    return top_merchants(audience_counts(pair_counts, users, exclude=not strict), k)
 
 
 def young_rule_breakdown(log: DataFrame, profiles: DataFrame, day: str = SALE_DAY) -> DataFrame:

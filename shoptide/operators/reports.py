@@ -9,9 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.codes import ENGAGEMENTS, PURCHASE, SALE_DAY, UNKNOWN_AGE, UNKNOWN_GENDER, YOUNG_AGES
+from shoptide.codes import UNKNOWN_AGE, UNKNOWN_GENDER, YOUNG_AGES
 from shoptide.functions.days import on_day
-from shoptide.functions.fields import has_fewer_fields, split_fields, without_trailing_empties
+from shoptide.functions.fields import (
+    computed_once,
+    has_fewer_fields,
+    split_fields,
+    without_trailing_empties,
+)
 from shoptide.functions.report_lines import merchant_line, rank_line, share_line
 from shoptide.operators.demographics import shares
 from shoptide.operators.popularity import REPORT_LENGTH, audience_counts, count_by, top_merchants
@@ -24,52 +29,55 @@ def is_short_log_line() -> Column:
     return has_fewer_fields(without_trailing_empties(F.col("raw_line")), len(LOG))
 
 
-def hot_items_report(log_lines: DataFrame, day: str = SALE_DAY, k: int = REPORT_LENGTH) -> DataFrame:
-    """``rank, item, n, line`` for the day's ``k`` most carted, bought or favourited items."""
-    counts = count_by(_actions(log_lines, day, ENGAGEMENTS), "item_id")
-    return top_k(counts, highest_first("n", "item_id"), k).select(
+def tally_log_lines(
+    log_lines: DataFrame, keys: Sequence[str], day: str, actions: Sequence[int]
+) -> DataFrame:
+    """The number of lines ``n`` with this day and one of these actions, per value of the ``keys``.
+
+    The same pass counts the lines that are too short, in one row for which ``short`` is true.
+    """
+    # Searching the bytes for the day first spares most lines the split.
+    likely = log_lines.where(F.col("raw_line").contains(f",{day},") | is_short_log_line())
+    short = F.col("n_fields") < len(LOG)
+    wanted = on_day(day) & F.col("action_type").isin(*map(str, actions))
+    kept = _named_fields(likely, LOG.names).where(short | wanted)
+    keyed = kept.select(short.alias("short"), *(F.when(~short, F.col(key)).alias(key) for key in keys))
+    return count_by(keyed, "short", *keys)
+
+
+def hot_items_report(item_counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
+    """``rank, item, n, line`` for the ``k`` items with the highest tally."""
+    return top_k(item_counts, highest_first("n", "item_id"), k).select(
         "rank", F.col("item_id").alias("item"), "n", rank_line().alias("line")
     )
 
 
 def young_merchants_report(
-    log_lines: DataFrame, profile_lines: DataFrame, day: str = SALE_DAY, k: int = REPORT_LENGTH
+    pair_counts: DataFrame, profile_lines: DataFrame, k: int = REPORT_LENGTH
 ) -> DataFrame:
-    """``merchant, n, line`` for the ``k`` merchants most popular with young users.
+    """``merchant, n, line`` for the ``k`` merchants with the highest tally of young users.
 
     A user is left out if the age in any of their profiles is one character and not a young code.
     """
     age = F.col("age_range")
     not_young = (F.length(age) == 1) & ~age.isin(*map(str, YOUNG_AGES))
     excluded = _profiles(profile_lines).where(not_young).select("user_id")
-    counts = audience_counts(_actions(log_lines, day, ENGAGEMENTS), excluded, exclude=True)
-    return top_merchants(counts, k).select(
+    return top_merchants(audience_counts(pair_counts, excluded, exclude=True), k).select(
         F.col("merchant_id").alias("merchant"), "n", merchant_line().alias("line")
     )
 
 
-def buyer_share_report(
-    log_lines: DataFrame, profile_lines: DataFrame, day: str = SALE_DAY
-) -> DataFrame:
-    """``dim, bucket, n, ratio, line`` for each gender and age bucket of the day's buyers."""
+def buyer_share_report(buyers: DataFrame, profile_lines: DataFrame) -> DataFrame:
+    """``dim, bucket, n, ratio, line`` for each gender and age bucket among the buyers."""
     valid = ~F.col("age_range").isin("", str(UNKNOWN_AGE)) & (F.col("gender") != str(UNKNOWN_GENDER))
-    result = shares(_actions(log_lines, day, [PURCHASE]), _profiles(profile_lines).where(valid))
-    return result.withColumn("line", share_line())
-
-
-def _actions(log_lines: DataFrame, day: str, actions: Sequence[int]) -> DataFrame:
-    # Searching the bytes for the day first spares most lines the split.
-    likely = log_lines.where(F.col("raw_line").contains(f",{day},"))
-    wanted = on_day(day) & F.col("action_type").isin(*map(str, actions))
-    return _named_fields(likely, LOG.names).where(wanted)
+    return shares(buyers, _profiles(profile_lines).where(valid)).withColumn("line", share_line())
 
 
 def _profiles(profile_lines: DataFrame) -> DataFrame:
-    line = without_trailing_empties(F.col("raw_line"))
-    whole = ~has_fewer_fields(line, len(PROFILES)) & has_fewer_fields(line, len(PROFILES) + 1)
-    return _named_fields(profile_lines.where(whole), PROFILES.names)
+    return _named_fields(profile_lines, PROFILES.names).where(F.col("n_fields") == len(PROFILES))
 
 
 def _named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    split = lines.select(split_fields(F.col("raw_line")).alias("fields"))
-    return split.select(*(F.get("fields", place).alias(name) for place, name in enumerate(names)))
+    split = lines.select(split_fields(without_trailing_empties(F.col("raw_line"))).alias("fields"))
+    named = [F.get("fields", place).alias(name) for place, name in enumerate(names)]
+    return split.select(computed_once(*named, F.size("fields").alias("n_fields")))

@@ -57,6 +57,8 @@ def heavy_items(log: DataFrame, share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("item_id"), tracked).alias("sketch"),
             F.count("*").alias("n_total"),
         )
+        # Spark cannot combine zero sketches. With a key, an empty log has no group to combine.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", sketch, tracked).alias("sketch"),
             F.sum("n_total").alias("n_total"),

@@ -6,7 +6,7 @@ from shoptide.operators import sketches
 from shoptide.operators.activity import pair_activity
 from shoptide.plans import sql_parts as sql
 from shoptide.sources.scratch import scratch_folder
-from shoptide.sources.sinks import write_table
+from shoptide.sources.sinks import store_table
 from shoptide.sources.tables import Tables
 
 
@@ -36,6 +36,4 @@ GROUP BY feature
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate days, weeks and totals from those alone."""
     daily = sketches.daily_buyer_sketches(Tables(spark, data_dir).log)
-    path = f"{scratch_folder(spark)}/daily_buyers"
-    write_table(daily, path)
-    return sketches.rolling_buyers(spark.read.schema(daily.schema).parquet(path))
+    return sketches.rolling_buyers(store_table(daily, f"{scratch_folder(spark)}/daily_buyers"))

@@ -26,7 +26,8 @@ def _drain(job: FeedJob, data_dir: str) -> DataFrame:
     spark = job.spark
     path = Tables(spark, data_dir).path("log_feed")
     needed = math.ceil(size_in_bytes(spark, path) / FEED_BYTES_PER_STATE_PARTITION)
-    return job.drain(read_feed(spark, path), max(needed, spark.sparkContext.defaultParallelism))
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    return job.run(read_feed(spark, path), state_partitions=partitions)
 
 
 def stream_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:

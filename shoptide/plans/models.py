@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.jobs.repeat_buyers import select_forest_size, train_and_score
-from shoptide.ml import baselines, forest, validation
+from shoptide.ml import comparison, forest, logistic, validation
 from shoptide.ml.examples import Examples
 from shoptide.ml.explanations import explain_scores
 from shoptide.operators.features import training_rows
@@ -61,9 +61,9 @@ def merchant_top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_repeat_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds ratios of a logistic regression, as a baseline that can be read."""
-    return baselines.logistic_odds_ratios(stored_examples(spark, data_dir))
+    return logistic.odds_ratios(stored_examples(spark, data_dir))
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest, boosted trees and logistic regression on the same held-out folds."""
-    return baselines.classifier_comparison(stored_examples(spark, data_dir))
+    return comparison.classifier_comparison(stored_examples(spark, data_dir))

@@ -42,12 +42,13 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_VALUE_AUDIT_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
-        count(*) FILTER (nulls > 0) AS n_dropped,
+        count(*) FILTER (gaps > 0) AS n_dropped,
         count(*) FILTER ({column} IS NULL) AS n_null,
-        count(*) FILTER ({column} IS NULL AND nulls = 1) AS n_only_null
-    FROM (SELECT *, list_sum([UNPACK((COLUMNS(*) IS NULL)::INT)]) AS nulls FROM {table})"""
+        count(*) FILTER ({column} IS NULL AND gaps = 1) AS n_only_null
+    FROM (SELECT *, {" + ".join(f"({name} IS NULL)::INT" for name in names)} AS gaps FROM {table})"""
     for table in MODEL_INPUTS
-    for column in STORED_TABLES[table].names
+    for names in [STORED_TABLES[table].names]
+    for column in names
 )
 
 

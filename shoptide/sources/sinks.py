@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shoptide.sources.folders import publishing
+from shoptide.sources.folders import literal_path, publishing
 
 
 def write_lines(
@@ -35,7 +35,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
-def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write Parquet, with a folder for each value of ``partition_by`` if that is given."""
+def write_table(table: DataFrame, path: str) -> None:
+    """Write Parquet."""
     with publishing(table.sparkSession, path) as draft:
-        table.write.parquet(draft, partitionBy=partition_by)
+        table.write.parquet(draft)
+
+
+def store_table(table: DataFrame, path: str) -> DataFrame:
+    """:func:`write_table`, and return the table as it is read from there."""
+    write_table(table, path)
+    return table.sparkSession.read.schema(table.schema).parquet(literal_path(path))

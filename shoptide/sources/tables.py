@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 from shoptide.sources.schemas import LOG_RENAMES, STORED_TABLES
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet files at ``path`` as the named table, with ``seller_id`` as ``merchant_id``."""
+    return spark.read.schema(STORED_TABLES[name]).parquet(path).withColumnsRenamed(LOG_RENAMES)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each table as a file or folder called ``<name>.parquet``."""
@@ -28,12 +33,12 @@ class Tables:
     @property
     def log(self) -> DataFrame:
         """One row per action. Equal rows are separate actions."""
-        return self.stored("user_log").withColumnsRenamed(LOG_RENAMES)
+        return read_table(self.spark, "user_log", self.path("user_log"))
 
     @property
     def feed(self) -> DataFrame:
         """Actions as the collector delivered them. Rows with one ``record_id`` are copies."""
-        return self.stored("log_feed").withColumnsRenamed(LOG_RENAMES)
+        return read_table(self.spark, "log_feed", self.path("log_feed"))
 
     @property
     def profiles(self) -> DataFrame:

@@ -74,9 +74,8 @@ class ActivityStore:
             skew_join, right=delivered.select(*PAIR).distinct(), on=PAIR, how="left_semi"
         )
 
-        seen = of_touched_pairs(self.facets.read(self.facets.numbers(before=version))).select(
-            F.struct(*PAIR, *FACETS).alias("seen")
-        )
+        earlier = of_touched_pairs(self.facets.read(self.facets.numbers(before=version)))
+        seen = earlier.select(*PAIR, *FACETS).distinct().select(F.struct("*").alias("seen"))
         same = reduce(and_, (F.col(name).eqNullSafe(seen.seen[name]) for name in (*PAIR, *FACETS)))
         gains = (
             delivered.join(seen, same, "left")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shoptide.functions.days import day_of_year, is_real_date, on_day
 from shoptide.operators.parsing import fail_on_log_faults, parse_log
 from shoptide.sources.folders import literal_path, publishing
-from shoptide.sources.schemas import LOG, LONG, TEXT, schema_of
+from shoptide.sources.schemas import LOG_RENAMES, LONG, TEXT, USER_LOG, schema_of
 from shoptide.sources.tables import small_table
 from shoptide.sources.text import numbered_lines, read_lines
 from shoptide.stores.keyed_table import Versions
 
-LOGGED = schema_of(schema_of(file_id=TEXT, line_no=LONG), LOG)
+# The stored names are those of any user_log table, so every query can read this one.
+LOGGED = schema_of(schema_of(file_id=TEXT, line_no=LONG), USER_LOG)
 LOADED_FILES = schema_of(file=TEXT)
 # Missing and malformed days share one folder, so that damaged text never becomes a folder name.
 UNDATED = "undated"
@@ -39,7 +40,8 @@ class LogTable:
         paths = [literal_path(unquote(file)) for file in new_files]
         with numbered_lines(self.spark, paths) as lines, publishing(self.spark, folder) as draft:
             day = F.when(day_of_year().isNotNull(), F.col("time_stamp")).otherwise(UNDATED)
-            rows = parse_log(fail_on_log_faults(lines) if strict else lines).withColumn("day", day)
+            parsed = parse_log(fail_on_log_faults(lines) if strict else lines)
+            rows = parsed.toDF(*LOGGED.names).withColumn("day", day)
             # Rebalancing gathers a quiet day in one file and splits the sale day over many tasks.
             rows.hint("rebalance", "day").write.partitionBy("day").parquet(draft)
             small_table(self.spark, zip(new_files), LOADED_FILES).write.parquet(f"{draft}/_load/files")
@@ -50,7 +52,7 @@ class LogTable:
         rows = self.loads.read()
         if day is not None:
             rows = rows.where((F.col("day") == (day if is_real_date(day) else UNDATED)) & on_day(day))
-        return rows.select(*LOGGED.names)
+        return rows.select(*LOGGED.names).withColumnsRenamed(LOG_RENAMES)
 
     def _not_loaded(self, files: list[str]) -> list[str]:
         lists = [literal_path(f"{self.loads.folder(n)}/_load/files") for n in self.loads.numbers()]

@@ -21,7 +21,7 @@ from shoptide.streaming.feed import TableJob, once_each
 
 
 class HotItemsBoard(TableJob):
-    """The day's ``k`` hottest items. The counts of all items stay in the stream's state."""
+    """The day's hottest items. The counts of all items stay in the stream's state."""
 
     schema = schema_of(rank=LONG, item_id=LONG, n=LONG)
     keys = ("rank",)
@@ -41,7 +41,7 @@ class HotItemsBoard(TableJob):
 
 
 class YoungMerchantsBoard(TableJob):
-    """The ``k`` merchants with most engagements by users whom no stored profile rules out."""
+    """The merchants with most engagements by users whom no stored profile rules out."""
 
     schema = schema_of(rank=LONG, merchant_id=LONG, n=LONG)
     keys = ("rank",)
@@ -65,7 +65,7 @@ class YoungMerchantsBoard(TableJob):
         """The profiles are joined here, as a batch, since a stateful query cannot split a hot user."""
         with materialized(self.spark, changes) as actions:
             if batch not in self.totals.numbers():
-                gains = audience_counts(actions, self.excluded, exclude=True)
+                gains = audience_counts(count_by(actions, *PAIR), self.excluded, exclude=True)
                 both = gains.unionByName(self.totals.read(self.totals.numbers()[-1:]).drop("version"))
                 self.totals.write(batch, both.groupBy("merchant_id").agg(F.sum("n").alias("n")))
         order = highest_first("n", "merchant_id")

@@ -18,7 +18,7 @@ from shoptide.streaming.feed import TableJob, once_each
 
 
 class LiveNewBuyers(TableJob):
-    """The pairs with a purchase on ``day`` in the feed, and none earlier in the feed or the log.
+    """The pairs with a sale-day purchase in the feed, and none earlier in the feed or the log.
 
     An earlier purchase that arrives late withdraws its pair. The log is read once, at the first
     start, to store the pairs that had bought before.
@@ -57,7 +57,7 @@ class LiveNewBuyers(TableJob):
 
 
 class LivePairScores(TableJob):
-    """The saved forest's ``prob`` for each pair with a purchase on ``day`` in the feed.
+    """The saved forest's ``prob`` for each pair with a sale-day purchase in the feed.
 
     Features cover the log and the feed together. They come from an :class:`ActivityStore`, which is
     built from the log at the first start and which also recognises redelivered records.

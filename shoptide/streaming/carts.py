@@ -45,7 +45,7 @@ def match_carts(events: DataFrame) -> DataFrame:
 
 
 class CartOutcomes(TableJob):
-    """:func:`match_carts`, kept current. A cart is listed at once and revised when it is settled.
+    """Each cart with the purchase that settles it. A cart is listed at once and revised later.
 
     A join of two streams could only give up on a cart behind a watermark, and would then miss a
     purchase that is delivered late. So the events are stored, and each batch matches those of its

@@ -84,12 +84,14 @@ class FeedJob(ABC):
                 for name, writer in writers.items()
             ]
 
-    def drain(self, feed: DataFrame, state_partitions: int | None = None) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        queries = self.start(feed, state_partitions=state_partitions)
+    def run(
+        self, feed: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> DataFrame:
+        """:meth:`start`, wait for the end, and return the result. If one query fails, all stop."""
+        queries = self.start(feed, every, state_partitions)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()

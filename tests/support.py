@@ -1,8 +1,10 @@
 """Helpers that build small tables and compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptide.sources.schemas import STORED_TABLES
+from shoptide.stores.keyed_table import Versions
 
 SPARK_TYPE_OF = {
     "BIGINT": "bigint",
@@ -24,6 +27,26 @@ SPARK_TYPE_OF = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping(folder_end: str, after_writing: bool = False) -> Iterator[None]:
+    """Stop the job just before, or just after, it writes a version whose folder ends like this."""
+    write = Versions.write
+
+    def write_or_stop(versions: Versions, number: int, table: DataFrame) -> None:
+        stops = versions.folder(number).endswith(folder_end)
+        if after_writing or not stops:
+            write(versions, number, table)
+        if stops:
+            raise Stopped
+
+    with patch.object(Versions, "write", write_or_stop):
+        yield
+
+
 def write_parquet(path: Path, records: Iterable[Sequence], schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     named = [dict(zip(schema.names, record, strict=True)) for record in records]
