@@ -205,8 +205,7 @@ def _select_forest(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Fit and save a forest from typed tables, and score the unlabelled pairs."""
-    tables = Tables(spark, args.data_dir)
-    inputs = tables.labelled_pairs, tables.unlabelled_pairs, tables.log, tables.profiles
+    inputs = Tables(spark, args.data_dir).model_inputs
     repeat_buyers.train_and_score(*inputs, args.output, _from_arguments(ForestSettings, args))
 
 

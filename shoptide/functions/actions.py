@@ -16,3 +16,13 @@ def is_action(actions: Sequence[int]) -> Column:
 def is_purchase() -> Column:
     """The action is a purchase."""
     return F.col("action_type") == PURCHASE
+
+
+def one_day() -> Column:
+    """An interval of 24 hours."""
+    return F.expr("INTERVAL 24 HOURS")
+
+
+def is_late() -> Column:
+    """The collector got a feed record more than 24 hours after it happened. Never null."""
+    return F.coalesce(F.col("received_at") > F.col("acted_at") + one_day(), F.lit(False))

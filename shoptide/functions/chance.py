@@ -17,28 +17,24 @@ EXACT_POISSON_MEAN = 100
 UNIT_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(18)))
 
 
-def _hash(key: Sequence[str], seed: int, stream: int = 0) -> Column:
-    return F.xxhash64(F.lit(seed), F.lit(stream), *key)
-
-
 def random_part(key: Sequence[str], parts: int, seed: int) -> Column:
     """One of ``0 .. parts - 1``, each equally likely."""
-    return F.pmod(_hash(key, seed), parts).cast("int")
+    return F.pmod(F.xxhash64(F.lit(seed), *key), parts).cast("int")
 
 
-def uniform(key: Sequence[str], seed: int, stream: int = 0) -> Column:
-    """A number in [0, 1). Different streams give independent numbers for the same key."""
-    return F.shiftrightunsigned(_hash(key, seed, stream), 64 - DOUBLE_BITS) / 2.0**DOUBLE_BITS
+def uniform(key: Sequence[Column | str], seed: int) -> Column:
+    """A number in [0, 1)."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 64 - DOUBLE_BITS)
+    return bits / 2.0**DOUBLE_BITS
 
 
-def poisson(mean: Column, key: Sequence[str], seed: int) -> Column:
-    """A Poisson draw, at a cost that is bounded however large the mean is.
+def poisson(mean: Column, chance: Column) -> Column:
+    """Turn a :func:`uniform` number into a Poisson draw, at a bounded cost for any whole ``mean``.
 
     Above ``EXACT_POISSON_MEAN`` it is a normal draw corrected for skewness (Cornish-Fisher).
     """
-    chance = uniform(key, seed)
     unit = sum((chance >= bound).cast("int") for bound in UNIT_POISSON_CDF)
-    normal = F.sqrt(-2 * F.log1p(-chance)) * F.cos(math.tau * uniform(key, seed, stream=1))
+    normal = F.sqrt(-2 * F.log1p(-chance)) * F.cos(math.tau * uniform([chance], seed=0))
     large = F.rint(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6)
     return (
         F.when(mean == 1, unit)

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # The log has no year, so dates are those of a non-leap year.
 MONTH_LENGTHS = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 DAYS_BEFORE_MONTH = list(accumulate(MONTH_LENGTHS[:-1], initial=0))
+DATES = tuple(
+    f"{number:02d}{day:02d}"
+    for number, length in enumerate(MONTH_LENGTHS, start=1)
+    for day in range(1, length + 1)
+)
 
 
 def on_day(day: str) -> Column:
@@ -40,13 +45,4 @@ def day_of_year() -> Column:
 
 def place_in_year(day: str) -> int:
     """What :func:`day_of_year` gives for one real date."""
-    return DAYS_BEFORE_MONTH[int(day[:2]) - 1] + int(day[2:])
-
-
-def is_real_date(day: str) -> bool:
-    """Whether :func:`day_of_year` has a value for this text."""
-    return any(
-        day == f"{month:02d}{day_of_month:02d}"
-        for month, length in enumerate(MONTH_LENGTHS, start=1)
-        for day_of_month in range(1, length + 1)
-    )
+    return DATES.index(day) + 1

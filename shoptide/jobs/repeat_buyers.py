@@ -18,10 +18,19 @@ from shoptide.ml.forest import (
     score_pairs,
 )
 from shoptide.ml.validation import size_sweep
-from shoptide.operators.features import pair_features, scoring_features, training_rows
+from shoptide.operators.features import both_feature_tables, pair_features, training_rows
 from shoptide.operators.parsing import parse_log, parse_pairs, parse_profiles
 from shoptide.sources.folders import exists, require_absent
-from shoptide.sources.schemas import DOUBLE, FEATURE_TABLE, FLAG, INT, LONG, PAIRS, schema_of
+from shoptide.sources.schemas import (
+    DOUBLE,
+    FEATURE_TABLE,
+    FLAG,
+    INT,
+    LONG,
+    PAIRS,
+    SCORING_TABLE,
+    schema_of,
+)
 from shoptide.sources.scratch import materialize
 from shoptide.sources.sinks import read_csv, write_csv
 from shoptide.sources.text import numbered_lines, read_lines
@@ -44,8 +53,8 @@ def export_features(
 ) -> DataFrame:
     """From delivered text files, write the feature table of the labelled pairs as CSV."""
     require_absent(spark, output)
-    inputs = _read_inputs(spark, log_files, profile_files, pair_files, kind="train")
-    write_csv(pair_features(*inputs), output, single_file)
+    labelled, _, log, profiles = _read_inputs(spark, log_files, profile_files, pair_files)
+    write_csv(pair_features(labelled, log, profiles), output, single_file)
     return load_features(spark, output)
 
 
@@ -61,8 +70,8 @@ def select_forest_size(
 ) -> DataFrame:
     """Cross-validate the sizes on a saved feature table, save the results and report the best."""
     require_absent(spark, output)
-    examples = _load_examples(spark, features_path, settings)
-    write_csv(size_sweep(examples, settings=settings).coalesce(1).orderBy("num_voters"), output)
+    examples = Examples.of(training_rows(load_features(spark, features_path)), seed=settings.seed)
+    write_csv(size_sweep(examples, settings).orderBy("num_voters").coalesce(1), output)
     sweep = read_csv(spark, output, SWEEP)
     best = best_size(sweep)
     logger.info(
@@ -80,14 +89,17 @@ def best_size(sweep: DataFrame) -> Row:
     return sweep.orderBy(F.desc("is_best"), "num_voters").first()
 
 
-def train_forest(examples: Examples, model_path: str, settings: ForestSettings) -> Forest | None:
-    """Fit on all examples and save the model. Without any there is no model, and a warning."""
-    require_absent(examples.spark, model_path)
-    forest = fit_forest(examples, settings)
+def train_forest(
+    feature_table: DataFrame, model_path: str, settings: ForestSettings = DEFAULT_FOREST
+) -> Forest | None:
+    """Fit on all complete rows and save the model. Without any there is no model, and a warning."""
+    spark = feature_table.sparkSession
+    require_absent(spark, model_path)
+    forest = fit_forest(Examples.of(training_rows(feature_table), seed=settings.seed), settings)
     if forest is None:
         logger.warning("No labelled pair has complete features, so no model was fitted.")
     else:
-        save_forest(examples.spark, forest, model_path)
+        save_forest(spark, forest, model_path)
     return forest
 
 
@@ -107,9 +119,9 @@ def train_and_score(
 ) -> DataFrame:
     """From typed tables, write the forest to ``model`` and its scores to ``predictions``."""
     require_absent(log.sparkSession, output)
-    examples = Examples.of(training_rows(pair_features(labelled, log, profiles)), seed=settings.seed)
-    forest = train_forest(examples, f"{output}/model", settings)
-    return write_scores(forest, scoring_features(unlabelled, log, profiles), f"{output}/predictions")
+    feature_table, to_score = both_feature_tables(labelled, unlabelled, log, profiles)
+    forest = train_forest(feature_table, f"{output}/model", settings)
+    return write_scores(forest, to_score, f"{output}/predictions")
 
 
 def predict_from_files(
@@ -122,38 +134,39 @@ def predict_from_files(
 ) -> DataFrame:
     """From delivered text files to ``user_id, merchant_id, num_voters, prob``.
 
-    The stages write ``features``, ``sweep``, ``model`` and ``predictions`` under ``output``. A
-    stage's folder appears only when it is complete, and each stage starts from the saved work of
-    the one before. So running this again after a stop resumes, and gives the same predictions.
+    The stages write ``features``, ``scoring_features``, ``sweep``, ``model`` and ``predictions``
+    under ``output``. A stage's folder appears only when it is complete, and each stage starts from
+    saved work. So running this again after a stop resumes, and gives the same predictions.
     """
-    features, sweep, model, predictions = (
-        f"{output}/{stage}" for stage in ("features", "sweep", "model", "predictions")
-    )
-    if not exists(spark, features):
-        export_features(spark, log_files, profile_files, pair_files, features)
+    stages = "features", "scoring_features", "sweep", "model", "predictions"
+    features, to_score, sweep, model, predictions = (f"{output}/{stage}" for stage in stages)
+    if not (exists(spark, features) and exists(spark, to_score)):
+        tables = both_feature_tables(*_read_inputs(spark, log_files, profile_files, pair_files))
+        for table, path in zip(tables, (features, to_score), strict=True):
+            if not exists(spark, path):
+                write_csv(table, path)
     if not exists(spark, sweep):
         select_forest_size(spark, features, sweep, settings)
     best = best_size(read_csv(spark, sweep, SWEEP))
     if not exists(spark, model):
-        examples = _load_examples(spark, features, settings)
-        train_forest(examples, model, replace(settings, trees=best.num_voters))
+        chosen = replace(settings, trees=best.num_voters)
+        train_forest(load_features(spark, features), model, chosen)
     if not exists(spark, predictions):
         forest = load_forest(spark, model) if best.n_rows else None
-        inputs = _read_inputs(spark, log_files, profile_files, pair_files, kind="test")
-        write_scores(forest, scoring_features(*inputs), predictions)
+        write_scores(forest, read_csv(spark, to_score, SCORING_TABLE), predictions)
     scores = read_csv(spark, predictions, SCORES)
     return scores.select(*PAIR, F.lit(best.num_voters).alias("num_voters"), "prob")
 
 
-def _load_examples(spark: SparkSession, features_path: str, settings: ForestSettings) -> Examples:
-    return Examples.of(training_rows(load_features(spark, features_path)), seed=settings.seed)
-
-
 def _read_inputs(
-    spark: SparkSession, log_files: str, profile_files: str, pair_files: str, kind: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The typed pairs of one kind, the log and the profiles."""
+    spark: SparkSession, log_files: str, profile_files: str, pair_files: str
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The labelled pairs, the unlabelled pairs, the log and the profiles, all typed."""
     with numbered_lines(spark, pair_files) as lines:
-        pairs = materialize(parse_pairs(lines).where(F.col("kind") == kind).select(*PAIR, "label"))
-    log = parse_log(read_lines(spark, log_files))
-    return pairs, log, parse_profiles(read_lines(spark, profile_files))
+        pairs = materialize(parse_pairs(lines).drop("file_id", "line_no"))
+    return (
+        pairs.where(F.col("kind") == "train"),
+        pairs.where(F.col("kind") == "test"),
+        parse_log(read_lines(spark, log_files)),
+        parse_profiles(read_lines(spark, profile_files)),
+    )

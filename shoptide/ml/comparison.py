@@ -1,4 +1,4 @@
-"""The forest against other classifiers, on the same held-out folds."""
+"""Held-out probabilities: the forest against other classifiers, and against what happened."""
 
 from functools import partial
 
@@ -48,6 +48,21 @@ def classifier_comparison(examples: Examples) -> DataFrame:
     return models.join(means, "model", "left")
 
 
+def calibration(examples: Examples, model: str = "forest", bins: int = 10) -> DataFrame:
+    """Per bin of held-out probability, the rows, their ``mean_prob`` and their ``repeat_rate``.
+
+    Where the two agree, a sum of probabilities can be trusted as a number of repeat buyers.
+    """
+    predicted = cross_predict(examples, [partial(_predict, model)])
+    prob, copies = F.col("prob"), F.col("copies")
+    lower_edge = F.least(F.floor(prob * bins), F.lit(bins - 1)) / bins
+    return predicted.groupBy(lower_edge.alias("prob_from")).agg(
+        F.sum(copies).alias("n_rows"),
+        (F.sum(copies * prob) / F.sum(copies)).alias("mean_prob"),
+        (F.sum(copies * is_positive().cast("int")) / F.sum(copies)).alias("repeat_rate"),
+    )
+
+
 def _predict(name: str, examples: Examples, held_out: DataFrame) -> DataFrame:
     if examples.has_both_classes:
         predicted = with_probability(MODELS[name](examples), held_out)

@@ -18,12 +18,24 @@ from pyspark.sql import functions as F
 from shoptide.operators.evaluation import is_positive
 from shoptide.operators.resampling import FOLDS, fold_of_pair
 from shoptide.sources.schemas import FEATURES
-from shoptide.sources.scratch import materialize
+from shoptide.sources.scratch import checkpoint, materialize
 
 # The names under which MLlib finds its input.
 LEARNER_COLUMNS = {"featuresCol": "vector", "labelCol": "label", "weightCol": "weight"}
-INSTANCES_PER_TASK = 20_000
-MAX_TASKS = 4096
+# The most rows that are fitted in a single task.
+SINGLE_TASK_ROWS = 3000
+
+
+def laid_out_for_fitting(distinct_rows: DataFrame, size: int) -> DataFrame:
+    """The rows in partitions and an order that follow from the data alone.
+
+    A seed repeats a fit only on the same layout, so this way neither the cluster's size nor a lost
+    executor changes a model. Each task of a fit sends statistics for the whole model, so a task's
+    rows and the number of tasks both cost time, and both grow with the square root of ``size``.
+    """
+    tasks = max(1, math.ceil(math.sqrt(size / SINGLE_TASK_ROWS)))
+    columns = distinct_rows.columns
+    return checkpoint(distinct_rows.repartition(tasks, *columns).sortWithinPartitions(*columns))
 
 
 def feature_vector() -> Column:
@@ -38,7 +50,6 @@ class Examples:
 
     table: DataFrame
     rows: Counter
-    distinct_rows: int
 
     @classmethod
     def of(cls, training_rows: DataFrame, folds: int = FOLDS, seed: int = 0) -> "Examples":
@@ -48,9 +59,9 @@ class Examples:
                 F.count("*").alias("copies")
             )
         )
-        totals = table.groupBy("fold", "truth").agg(F.sum("copies"), F.count("*")).collect()
-        rows = Counter({(fold, truth): copies for fold, truth, copies, _ in totals})
-        return cls(table, rows, sum(distinct for *_, distinct in totals))
+        totals = table.groupBy("fold", "truth").sum("copies").collect()
+        rows = Counter({(fold, truth): copies for fold, truth, copies in totals})
+        return cls(laid_out_for_fitting(table, rows.total()), rows)
 
     @property
     def spark(self) -> SparkSession:
@@ -75,7 +86,7 @@ class Examples:
 
     def without_fold(self, held_out: int) -> "Examples":
         rows = Counter({key: count for key, count in self.rows.items() if key[0] != held_out})
-        return Examples(self.table.where(F.col("fold") != held_out), rows, self.distinct_rows)
+        return Examples(self.table.where(F.col("fold") != held_out), rows)
 
     def fit(self, learner: JavaEstimator, max_per_row: int = 1) -> JavaModel:
         """Fit an MLlib classifier on :meth:`instances`."""
@@ -87,25 +98,13 @@ class Examples:
         return model
 
     def instances(self, max_per_row: int = 1) -> DataFrame:
-        """``vector, label, weight``, where a row's copies are shared out over that many instances.
-
-        A seed repeats a fit only on the same partitions in the same order. Both follow from the
-        data alone here, so neither the cluster's size nor a lost executor changes the model.
-        """
-        content = ["fold", "truth", "features"]
-        expected = min(self.n_rows, self.distinct_rows * max_per_row)
-        tasks = min(MAX_TASKS, max(1, math.ceil(expected / INSTANCES_PER_TASK)))
+        """``vector, label, weight``, with a row's copies shared among up to that many instances."""
         parts = F.least("copies", F.lit(max_per_row))
         # Whole numbers that add up to the copies. Their sums are exact in any order.
         weight = F.floor((F.col("copies") + F.col("part")) / parts).cast("double")
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return (
-            self.table.repartition(tasks, *content)
-            .sortWithinPartitions(*content)
-            .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-            .select(
-                feature_vector(),
-                is_positive().cast("double").alias("label", metadata=two_classes),
-                weight.alias("weight"),
-            )
+        return self.table.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+            feature_vector(),
+            is_positive().cast("double").alias("label", metadata=two_classes),
+            weight.alias("weight"),
         )

@@ -6,9 +6,9 @@ reported. Newton's method settles them all, and in far fewer passes: each pass i
 over the examples, and only its 11 by 11 result leaves the cluster.
 """
 
+import operator
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,21 +62,28 @@ def _fit(examples: Examples, penalty: float) -> np.ndarray:
 
 def _mean_loss(examples: Examples, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log loss at these coefficients of the raw features, and its two derivatives."""
-    x, margin, miss = F.col("x"), F.col("margin"), F.col("miss")
-    products = F.zip_with(x, F.lit(weights.tolist()), lambda value, weight: value * weight)
+    products = F.zip_with("x", F.lit(weights.tolist()), operator.mul)
+    margin, share = F.col("margin"), F.col("copies") / examples.n_rows
+    miss = 1 / (1 + F.exp(margin))
     rows = (
         examples.table.withColumn("x", F.array_append("features", 1.0))
-        .withColumn("margin", F.col("truth") * F.aggregate(products, F.lit(0.0), lambda a, b: a + b))
-        .withColumn("miss", 1 / (1 + F.exp(margin)))
+        .withColumn("margin", F.col("truth") * F.aggregate(products, F.lit(0.0), operator.add))
+        .withColumns(
+            {
+                "loss": share * (F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))),
+                "slope": share * -F.col("truth") * miss,
+                "bend": share * miss * (1 - miss),
+            }
+        )
     )
-    terms = F.concat(
-        F.array(F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))),
-        F.transform(x, lambda value: -F.col("truth") * miss * value),
-        F.flatten(F.transform(x, lambda a: F.transform(x, lambda b: miss * (1 - miss) * a * b))),
+    cells = (
+        rows.select("*", F.posexplode("x").alias("i", "a"))
+        .select("*", F.posexplode("x").alias("j", "b"))
+        .groupBy("i", "j")
+        .agg(F.sum("loss"), F.expr("sum(slope * a)"), F.expr("sum(bend * a * b)"))
     )
-    (sums,) = rows.agg(Summarizer.sum(array_to_vector(terms), F.col("copies").cast("double"))).first()
-    loss, gradient, curvature = np.split(sums.toArray() / examples.n_rows, [1, 1 + len(TERMS)])
-    return loss.item(), gradient, curvature.reshape(len(TERMS), -1)
+    sums = np.array(sorted(cells.collect()))[:, 2:].reshape(len(TERMS), len(TERMS), 3)
+    return sums[0, 0, 0], sums[:, 0, 1], sums[:, :, 2]
 
 
 def _standardising_matrix(moments: np.ndarray, n_rows: int) -> np.ndarray:

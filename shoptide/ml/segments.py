@@ -1,6 +1,5 @@
 """Shopper segments: k-means on each user's mix of actions."""
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptide.codes import ACTIONS, CART, CLICK, FAVOURITE, PURCHASE
 from shoptide.functions.actions import is_action
 from shoptide.functions.nulls import present
-from shoptide.ml.examples import INSTANCES_PER_TASK, MAX_TASKS
+from shoptide.ml.examples import laid_out_for_fitting
 from shoptide.session import side_by_side
 from shoptide.sources.scratch import materialize
 
@@ -43,12 +42,8 @@ def shopper_segments(log: DataFrame, k: int = 4, starts: int = 4, seed: int = 0)
     if n_mixes <= k:
         centres = [list(mix) for mix in mixes.select(*SHARES).collect()]
     else:
-        tasks = min(MAX_TASKS, math.ceil(n_mixes / INSTANCES_PER_TASK))
-        points = (
-            mixes.repartition(tasks, *SHARES)
-            .sortWithinPartitions(*SHARES)
-            .select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
-        )
+        vector = array_to_vector(F.array(*SHARES))
+        points = laid_out_for_fitting(mixes, n_mixes).select(vector.alias("features"), "count")
         learners = [KMeans(k=k, weightCol="count", maxIter=100, seed=seed + n) for n in range(starts)]
         models = side_by_side(log.sparkSession, [partial(each.fit, points) for each in learners])
         centres = [centre.round(DIGITS).tolist() for centre in min(models, key=_cost).clusterCenters()]

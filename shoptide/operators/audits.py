@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.codes import PAIR, SEGMENT
+from shoptide.functions.actions import is_late, is_purchase
+from shoptide.functions.days import DATES
 from shoptide.functions.nulls import null_count, present
 from shoptide.functions.profiles import is_valid_profile
 from shoptide.operators.demographics import profile_copies
 from shoptide.operators.joins import skew_join
-from shoptide.sources.schemas import LABELLED_PAIRS, LOG
+from shoptide.sources.schemas import FEATURE_TABLE, FEATURES, LABELLED_PAIRS, LOG, TEXT, schema_of
+from shoptide.sources.scratch import materialize
+from shoptide.sources.tables import small_table
 
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -82,3 +86,95 @@ def pair_coverage(
     looked_up = skew_join(skew_join(pairs, in_profiles, "user_id", "left"), in_log, PAIR, "left")
     counts = looked_up.groupBy("kind", status.alias("status")).agg(F.count("*").alias("n"))
     return counts.withColumn("ratio", F.col("n") / F.sum("n").over(Window.partitionBy("kind")))
+
+
+def label_conflicts(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """The labelled pairs that are listed more than once, or that are also to be scored.
+
+    A pair with rows of both classes teaches the model nothing, and one in both tables is scored by
+    a model that has seen its answer.
+    """
+    counts = (
+        labelled.where(present(*LABELLED_PAIRS.names))
+        .groupBy(*PAIR)
+        .agg(
+            F.count_if(F.col("label") != 0).alias("n_positive"),
+            F.count_if(F.col("label") == 0).alias("n_negative"),
+        )
+    )
+    to_score = unlabelled.select(*PAIR, F.lit(True).alias("also_unlabelled")).distinct()
+    return (
+        counts.join(to_score, list(PAIR), "left")
+        .fillna(False, ["also_unlabelled"])
+        .where((F.col("n_positive") + F.col("n_negative") > 1) | F.col("also_unlabelled"))
+    )
+
+
+def daily_coverage(log: DataFrame) -> DataFrame:
+    """Actions and purchases for every date from the first logged one to the last.
+
+    A day on which nothing was logged shows as zeros, where a plain grouping would hide it.
+    """
+    counts = log.groupBy("time_stamp").agg(
+        F.count("*").alias("n_actions"), F.count_if(is_purchase()).alias("n_purchases")
+    )
+    calendar = small_table(log.sparkSession, zip(DATES), schema_of(time_stamp=TEXT))
+    logged, year = F.when(present("n_actions"), F.col("time_stamp")), Window.partitionBy()
+    in_span = F.col("time_stamp").between(F.min(logged).over(year), F.max(logged).over(year))
+    days = calendar.join(counts, "time_stamp", "left").withColumn("in_span", in_span)
+    return days.where("in_span").drop("in_span").fillna(0)
+
+
+def crawler_suspects(log: DataFrame, times_average: float = 10) -> DataFrame:
+    """Users who never buy, yet act at least ``times_average`` as often as the average user.
+
+    ``ratio`` is their share of all actions with a known user.
+    """
+    users = materialize(
+        log.where(present("user_id"))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_actions"), F.count_if(is_purchase()).alias("n_purchases"))
+    )
+    total, average = (users.agg(of("n_actions")).scalar() for of in (F.sum, F.avg))
+    suspects = users.where(
+        (F.col("n_purchases") == 0) & (F.col("n_actions") >= times_average * average)
+    )
+    return suspects.select("user_id", "n_actions", (F.col("n_actions") / total).alias("ratio"))
+
+
+def feed_health(feed: DataFrame) -> DataFrame:
+    """Per day of receipt, the records and how many were redelivered, late or without a time."""
+    records = feed.groupBy("record_id", "received_at", "acted_at").count()
+    return records.groupBy(F.to_date("received_at").alias("received_on")).agg(
+        F.count("*").alias("n_records"),
+        F.count_if(F.col("count") > 1).alias("n_redelivered"),
+        F.count_if(is_late()).alias("n_late"),
+        F.count_if(F.isnull("acted_at")).alias("n_untimed"),
+    )
+
+
+def feature_drift(feature_table: DataFrame, scoring_features: DataFrame) -> DataFrame:
+    """Per feature, its mean in the training rows and in the rows to score, and their ``distance``.
+
+    The distance is the Kolmogorov-Smirnov statistic: the widest gap between the two cumulative
+    distributions, from 0 for alike to 1 for apart. It is null if either side has no rows.
+    """
+    sides = {"training": feature_table.where(present(*FEATURE_TABLE.names)), "scoring": scoring_features}
+    tagged = (rows.select(*FEATURES.names, F.lit(side).alias("side")) for side, rows in sides.items())
+    histogram = (
+        reduce(DataFrame.union, tagged)
+        .unpivot("side", FEATURES.names, "feature", "value")
+        .groupBy("feature", "value")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    )
+    feature = Window.partitionBy("feature")
+    training, scoring = (
+        F.try_divide(F.sum(side).over(feature.orderBy("value")), F.sum(side).over(feature))
+        for side in sides
+    )
+    means = [
+        F.try_divide(F.sum(F.col(side) * F.col("value")), F.sum(side)).alias(f"mean_{side}")
+        for side in sides
+    ]
+    gaps = histogram.withColumn("gap", F.abs(training - scoring))
+    return gaps.groupBy("feature").agg(*means, F.max("gap").alias("distance"))

@@ -38,7 +38,7 @@ def copurchase_item_groups(log: DataFrame) -> DataFrame:
 
 def merchant_buyer_overlap(log: DataFrame, k: int = 10) -> DataFrame:
     """For each merchant, the ``k`` others whose sets of buyers have the highest Jaccard index."""
-    buyers = pair_purchases(log).select(*PAIR).distinct().toDF("group", "member")
+    buyers = materialize(pair_purchases(log).select(*PAIR).distinct().toDF("group", "member"))
     nearest = cooccurrence.nearest_members(cooccurrence.with_sizes(buyers), k)
     return nearest.withColumnsRenamed({"member": "merchant_id", "other": "other_id"})
 
@@ -77,4 +77,5 @@ def frequent_category_sets(log: DataFrame, min_users: int = 5, one_in: int = 500
 def _basket_items(log: DataFrame) -> DataFrame:
     columns = ["user_id", "time_stamp", "item_id"]
     bought = log.where(is_purchase() & present(*columns)).select(*columns).distinct()
-    return bought.select(F.struct("user_id", "time_stamp"), "item_id").toDF("group", "member")
+    basket = F.struct("user_id", "time_stamp")
+    return materialize(bought.select(basket, "item_id").toDF("group", "member"))

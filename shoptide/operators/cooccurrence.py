@@ -18,8 +18,10 @@ TILE = 256
 
 
 def with_sizes(memberships: DataFrame) -> DataFrame:
-    """Add the group's ``size`` and the member's number of groups, its ``degree``."""
-    memberships = materialize(memberships)
+    """Add the group's ``size`` and the member's number of groups, its ``degree``.
+
+    Groups of one count towards degrees and are then dropped. The input is read three times.
+    """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     sized = skew_join(memberships, sizes.where(F.col("size") > 1), "group")

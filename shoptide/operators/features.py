@@ -12,6 +12,7 @@ from shoptide.functions.votes import as_sign
 from shoptide.operators.activity import complete_actions, count_pair_actions
 from shoptide.operators.joins import skew_join
 from shoptide.sources.schemas import ACTIVITY, FEATURE_TABLE, FEATURES, LABELLED_PAIRS, PROFILES
+from shoptide.sources.scratch import materialize
 
 # For a pair without actions these counts are 0. The other three stay null, which keeps the pair
 # out of training.
@@ -29,22 +30,7 @@ def pair_features(pairs: DataFrame, log: DataFrame, profiles: DataFrame) -> Data
 
     A pair without a profile keeps one row, with null age and gender.
     """
-    return pair_features_from_activity(pairs, activity_of(pairs, log), profiles)
-
-
-def pair_features_from_activity(
-    pairs: DataFrame, activity: DataFrame, profiles: DataFrame
-) -> DataFrame:
-    """:func:`pair_features` from activity counts that are already at hand."""
-    pairs = pairs.where(present(*LABELLED_PAIRS.names))
-    profiles = profiles.where(present(*PROFILES.names)).select(*PROFILES.names)
-    counted = skew_join(pairs, activity, PAIR, "left").fillna(0, ZERO_FILLED)
-    # An outer join cannot split a user who has very many profile rows. Giving an empty profile to
-    # each user who has none makes it an inner join, which can.
-    users = pairs.select("user_id").distinct()
-    unknown = users.join(profiles.select("user_id").distinct(), "user_id", "left_anti")
-    everybody = profiles.unionByName(unknown, allowMissingColumns=True)
-    return skew_join(counted, everybody, "user_id").select(*FEATURE_TABLE.names)
+    return _labelled_features(pairs, activity_of(pairs, log), profiles)
 
 
 def scoring_features(pairs: DataFrame, log: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -53,9 +39,19 @@ def scoring_features(pairs: DataFrame, log: DataFrame, profiles: DataFrame) -> D
     Of several profiles the one with the lowest age, then gender, is taken. A missing profile reads
     as the unknown codes, and missing counts as 0.
     """
-    pairs = pairs.where(present(*PAIR)).select(*PAIR).distinct()
-    counted = pairs.join(activity_of(pairs, log), list(PAIR), "left").fillna(0, ACTIVITY.names)
-    return with_one_profile(counted, profiles)
+    return _filled_features(pairs, activity_of(pairs, log), profiles)
+
+
+def both_feature_tables(
+    labelled: DataFrame, unlabelled: DataFrame, log: DataFrame, profiles: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`pair_features` and :func:`scoring_features` from a single pass over the log."""
+    pairs = labelled.select(*PAIR).union(unlabelled.select(*PAIR))
+    activity = materialize(activity_of(pairs, log))
+    return (
+        _labelled_features(labelled, activity, profiles),
+        _filled_features(unlabelled, activity, profiles),
+    )
 
 
 def with_one_profile(activity: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -86,3 +82,21 @@ def training_rows(feature_table: DataFrame) -> DataFrame:
     return feature_table.where(present(*FEATURE_TABLE.names)).select(
         *PAIR, as_sign(F.col("label") != 0).alias("truth"), feature_list().alias("features")
     )
+
+
+def _labelled_features(pairs: DataFrame, activity: DataFrame, profiles: DataFrame) -> DataFrame:
+    pairs = pairs.select(*LABELLED_PAIRS.names).where(present(*LABELLED_PAIRS.names))
+    profiles = profiles.select(*PROFILES.names).where(present(*PROFILES.names))
+    counted = skew_join(pairs, activity, PAIR, "left").fillna(0, ZERO_FILLED)
+    # An outer join cannot split a user who has very many profile rows. Giving an empty profile to
+    # each user who has none makes it an inner join, which can.
+    users = pairs.select("user_id").distinct()
+    unknown = users.join(profiles.select("user_id").distinct(), "user_id", "left_anti")
+    everybody = profiles.unionByName(unknown, allowMissingColumns=True)
+    return skew_join(counted, everybody, "user_id").select(*FEATURE_TABLE.names)
+
+
+def _filled_features(pairs: DataFrame, activity: DataFrame, profiles: DataFrame) -> DataFrame:
+    pairs = pairs.where(present(*PAIR)).select(*PAIR).distinct()
+    counted = pairs.join(activity, list(PAIR), "left").fillna(0, ACTIVITY.names)
+    return with_one_profile(counted, profiles)

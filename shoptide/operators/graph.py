@@ -1,6 +1,6 @@
 """Connected components of a graph that is held as a table of links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import skew_join
@@ -10,10 +10,10 @@ from shoptide.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component, size`` for the ends of links ``a, b``. A component is its lowest node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node joins
-    whichever of itself and its neighbours has the lowest hash, and links inside a merged node
-    vanish. The graph shrinks by a constant factor whatever its shape, so even a long chain takes a
-    logarithmic number of steps, and each step is cheaper than the last.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node takes
+    the name of a nearby node with a low hash, and links between equal names vanish. The graph
+    shrinks by a constant factor whatever its shape, so even a long chain takes a logarithmic number
+    of steps, and each step is cheaper than the last.
     """
     edges = materialize(_both_ways(links))
     merges = []
@@ -37,11 +37,18 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, neighbour = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    better = F.when(neighbour < own, F.col("b")).otherwise(F.col("a"))
-    return edges.groupBy(F.col("a").alias("node")).agg(
-        F.min_by(better, F.least(own, neighbour)).alias("leader")
-    )
+    """A node's leader is the lower, by hash, of its lowest neighbour and of that one's lowest.
+
+    Looking two links ahead lets all the leaves of a hub agree in a single step.
+    """
+
+    def shuffled(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lowest = edges.groupBy("a").agg(F.min_by("b", shuffled("b")))
+    leader = F.when(shuffled("near") < shuffled("far"), F.col("near")).otherwise(F.col("far"))
+    paths = skew_join(lowest.toDF("node", "near"), lowest.toDF("near", "far"), "near", "left")
+    return paths.select("node", leader.alias("leader"))
 
 
 def _follow(table: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -10,18 +10,18 @@ _NO_PARTITION_LIMIT = 2**31 - 1
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
+    """An equi-join whose hot keys adaptive execution is free to split over many tasks.
 
     Spark splits a skewed join partition only if both sides come straight from the join's own
     shuffles and no later step counts on the join's partitioning. Joining with an aggregate on the
     same key, or grouping on that key afterwards, silently turns the splitting off. Hiding the
-    partitioning on all three sides keeps it on.
+    partitioning of ``right`` and of the result keeps it on.
 
-    There is no broadcast hint, so a side is broadcast only if Spark finds it under its size limit.
-    For outer, semi and anti joins only the left side can be split; make the right one unique.
+    ``left`` is the side with the hot keys. An inner join can split those of ``right`` too. There is
+    no broadcast hint, so a side is broadcast only if Spark finds it under its size limit.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _hide_partitioning(_hide_partitioning(left).join(_hide_partitioning(right), keys, how))
+    return _hide_partitioning(left.join(_hide_partitioning(right), keys, how))
 
 
 def _hide_partitioning(table: DataFrame) -> DataFrame:

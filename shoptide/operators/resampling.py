@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.codes import PAIR
-from shoptide.functions.chance import poisson, random_part
+from shoptide.functions.chance import poisson, random_part, uniform
 from shoptide.functions.nulls import present
 from shoptide.sources.schemas import LABELLED_PAIRS
 
@@ -31,7 +31,8 @@ def bootstrap_samples(pairs: DataFrame, trees: int = 15, seed: int = 0) -> DataF
     return (
         _count_rows(pairs, *LABELLED_PAIRS.names)
         .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-        .select(*key, "n_rows", poisson(F.col("n_rows"), key, seed).alias("draws"))
+        .withColumn("chance", uniform(key, seed))
+        .select(*key, "n_rows", poisson(F.col("n_rows"), F.col("chance")).alias("draws"))
     )
 
 

@@ -1,16 +1,17 @@
 """The streaming jobs, each run over a stored feed until it is drained."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.jobs.repeat_buyers import train_forest
-from shoptide.ml.forest import DEFAULT_FOREST
 from shoptide.plans import sql_parts as sql
-from shoptide.plans.models import stored_examples
+from shoptide.plans.features import pair_features
+from shoptide.session import side_by_side
 from shoptide.sources.folders import size_in_bytes
 from shoptide.sources.scratch import scratch_folder
-from shoptide.sources.tables import Tables, small_table
+from shoptide.sources.tables import Tables
 from shoptide.streaming.activity import LivePairActivity, MerchantHours
 from shoptide.streaming.boards import BuyerSharesBoard, HotItemsBoard, YoungMerchantsBoard
 from shoptide.streaming.buyers import LiveNewBuyers, LivePairScores
@@ -124,6 +125,7 @@ def stream_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the forest, then score the sale day's buyers as their actions arrive."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark)
     model_path = f"{folder}/model"
-    if train_forest(stored_examples(spark, data_dir), model_path, DEFAULT_FOREST) is None:
-        return small_table(spark, [], LivePairScores.schema)
-    return _drain(LivePairScores(spark, folder, model_path, tables.log, tables.profiles), data_dir)
+    train = partial(train_forest, pair_features(spark, data_dir), model_path)
+    prepare = partial(LivePairScores, spark, folder, model_path, tables.log, tables.profiles)
+    forest, job = side_by_side(spark, [train, prepare])
+    return job.read() if forest is None else _drain(job, data_dir)

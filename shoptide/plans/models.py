@@ -6,8 +6,9 @@ from shoptide.jobs.repeat_buyers import select_forest_size, train_and_score
 from shoptide.ml import comparison, forest, logistic, validation
 from shoptide.ml.examples import Examples
 from shoptide.ml.explanations import explain_scores
-from shoptide.operators.features import training_rows
-from shoptide.plans.features import pair_features, save_pair_features, scoring_features
+from shoptide.ml.forest import Forest
+from shoptide.operators.features import both_feature_tables, training_rows
+from shoptide.plans.features import pair_features, save_pair_features
 from shoptide.sources.scratch import scratch_folder
 from shoptide.sources.tables import Tables
 
@@ -40,23 +41,22 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the forest, and write each unlabelled pair's chance of buying again."""
-    tables = Tables(spark, data_dir)
-    output = f"{scratch_folder(spark)}/scores"
-    return train_and_score(
-        tables.labelled_pairs, tables.unlabelled_pairs, tables.log, tables.profiles, output
-    )
+    return train_and_score(*Tables(spark, data_dir).model_inputs, f"{scratch_folder(spark)}/scores")
+
+
+def _forest_and_features(spark: SparkSession, data_dir: str) -> tuple[Forest | None, DataFrame]:
+    feature_table, to_score = both_feature_tables(*Tables(spark, data_dir).model_inputs)
+    return forest.fit_forest(Examples.of(training_rows(feature_table))), to_score
 
 
 def forest_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabelled pair's probability as a base rate plus a contribution per feature."""
-    model = forest.fit_forest(stored_examples(spark, data_dir))
-    return explain_scores(model, scoring_features(spark, data_dir))
+    return explain_scores(*_forest_and_features(spark, data_dir))
 
 
 def merchant_top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's ten new buyers most likely to return, and how many returns to expect."""
-    model = forest.fit_forest(stored_examples(spark, data_dir))
-    return forest.top_prospects(forest.score_pairs(model, scoring_features(spark, data_dir)))
+    return forest.top_prospects(forest.score_pairs(*_forest_and_features(spark, data_dir)))
 
 
 def logistic_repeat_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,8 @@ def logistic_repeat_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest, boosted trees and logistic regression on the same held-out folds."""
     return comparison.classifier_comparison(stored_examples(spark, data_dir))
+
+
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's held-out probabilities against the rates at which those pairs bought again."""
+    return comparison.calibration(stored_examples(spark, data_dir))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.jobs.ingest import quarantine_log_lines
 from shoptide.operators import audits
+from shoptide.operators.features import both_feature_tables
 from shoptide.plans import sql_parts as sql
+from shoptide.plans.features import PAIR_FEATURES_SQL, SCORING_FEATURES_SQL
 from shoptide.sources.schemas import STORED_TABLES
 from shoptide.sources.scratch import scratch_folder
 from shoptide.sources.tables import Tables
@@ -92,3 +94,82 @@ WITH pairs AS (
 SELECT kind, status, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY kind) AS ratio
 FROM judged GROUP BY kind, status
 """
+
+
+def pair_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled pairs that are repeated, contradict themselves or are also to be scored."""
+    tables = Tables(spark, data_dir)
+    return audits.label_conflicts(tables.labelled_pairs, tables.unlabelled_pairs)
+
+
+PAIR_LABEL_CONFLICTS_SQL = f"""
+SELECT user_id, merchant_id, count(*) FILTER (label <> 0) AS n_positive,
+    count(*) FILTER (label = 0) AS n_negative, count(listed) > 0 AS also_unlabelled
+FROM {sql.complete("train_pairs")}
+LEFT JOIN (SELECT DISTINCT *, 1 AS listed FROM test_pairs) USING (user_id, merchant_id)
+GROUP BY user_id, merchant_id HAVING count(*) > 1 OR also_unlabelled
+"""
+
+
+def daily_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's volume on every calendar day, so that missing days stand out."""
+    return audits.daily_coverage(Tables(spark, data_dir).log)
+
+
+DAILY_LOG_COVERAGE_SQL = f"""
+WITH calendar AS (
+    SELECT strftime(unnest(generate_series(min({sql.DATE}), max({sql.DATE}), INTERVAL 1 DAY)),
+        '%m%d') AS date
+    FROM user_log
+)
+SELECT date AS time_stamp, count(time_stamp) AS n_actions,
+    count(*) FILTER (action_type = 2) AS n_purchases
+FROM calendar LEFT JOIN user_log ON time_stamp = date GROUP BY date
+"""
+
+
+def crawler_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who act ten times as often as the average user and never buy."""
+    return audits.crawler_suspects(Tables(spark, data_dir).log)
+
+
+CRAWLER_SUSPECTS_SQL = """
+SELECT user_id, count(*) AS n_actions, count(*) / sum(count(*)) OVER () AS ratio
+FROM user_log WHERE user_id IS NOT NULL GROUP BY user_id
+QUALIFY count(*) FILTER (action_type = 2) = 0 AND count(*) >= 10 * avg(count(*)) OVER ()
+"""
+
+
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many of the feed's records came twice, late or without a time."""
+    return audits.feed_health(Tables(spark, data_dir).feed)
+
+
+FEED_DELIVERY_HEALTH_SQL = """
+SELECT received_at::DATE AS received_on, count(*) AS n_records,
+    count(*) FILTER (deliveries > 1) AS n_redelivered,
+    count(*) FILTER (received_at > acted_at + INTERVAL 24 HOURS) AS n_late,
+    count(*) - count(acted_at) AS n_untimed
+FROM (SELECT *, count(*) AS deliveries FROM log_feed GROUP BY ALL) GROUP BY 1
+"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pairs to score lie from the training rows in each feature."""
+    return audits.feature_drift(*both_feature_tables(*Tables(spark, data_dir).model_inputs))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH sides AS (
+    SELECT *, true AS trained FROM {sql.complete(f"({PAIR_FEATURES_SQL})")}
+    UNION ALL BY NAME SELECT *, false AS trained FROM ({SCORING_FEATURES_SQL})
+), gaps AS (
+    SELECT *, count_if(trained) OVER rising / nullif(count_if(trained) OVER whole, 0)
+        - count_if(NOT trained) OVER rising / nullif(count_if(NOT trained) OVER whole, 0) AS gap
+    FROM (UNPIVOT sides ON age_range, gender, {sql.COUNT_NAMES} INTO NAME feature VALUE amount)
+    WINDOW whole AS (PARTITION BY feature), rising AS (PARTITION BY feature ORDER BY amount)
+)
+SELECT feature, avg(amount) FILTER (trained) AS mean_training,
+    avg(amount) FILTER (NOT trained) AS mean_scoring, max(abs(gap)) AS distance
+FROM gaps GROUP BY feature
+"""

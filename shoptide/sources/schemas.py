@@ -62,6 +62,7 @@ ACTIVITY = schema_of(
 )
 FEATURES = schema_of(schema_of(age_range=INT, gender=INT), ACTIVITY)
 FEATURE_TABLE = schema_of(LABELLED_PAIRS, FEATURES)
+SCORING_TABLE = schema_of(PAIRS, FEATURES)
 
 STORED_TABLES = {
     "user_log": USER_LOG,

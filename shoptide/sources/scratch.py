@@ -31,6 +31,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder, keeping the partitions and the order of their rows."""
+    spark = table.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+    return table.checkpoint()
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Write a table to scratch space and read it back.
 

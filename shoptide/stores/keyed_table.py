@@ -70,9 +70,9 @@ class KeyedTable:
         if len(self._current()[1]) >= CHANGES_PER_SNAPSHOT:
             self.replace(version, self.read())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a version."""
-        snapshot, changes = self._current(before)
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        snapshot, changes = self._current()
         rows = self.snapshots.read(snapshot).drop("version")
         if not changes:
             return rows
@@ -92,7 +92,7 @@ class KeyedTable:
             if number not in needed
         ]
 
-    def _current(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.numbers(before)[-1:]
+    def _current(self) -> tuple[list[int], list[int]]:
+        snapshot = self.snapshots.numbers()[-1:]
         since = max(snapshot, default=-1)
-        return snapshot, [number for number in self.changes.numbers(before) if number > since]
+        return snapshot, [number for number in self.changes.numbers() if number > since]

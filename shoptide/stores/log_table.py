@@ -5,7 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.days import day_of_year, is_real_date, on_day
+from shoptide.functions.days import DATES, day_of_year, on_day
 from shoptide.operators.parsing import fail_on_log_faults, parse_log
 from shoptide.sources.folders import literal_path, publishing
 from shoptide.sources.schemas import LOG_RENAMES, LONG, TEXT, USER_LOG, schema_of
@@ -51,7 +51,7 @@ class LogTable:
         """All rows, or those of one ``time_stamp``, for which no other day's folder is opened."""
         rows = self.loads.read()
         if day is not None:
-            rows = rows.where((F.col("day") == (day if is_real_date(day) else UNDATED)) & on_day(day))
+            rows = rows.where((F.col("day") == (day if day in DATES else UNDATED)) & on_day(day))
         return rows.select(*LOGGED.names).withColumnsRenamed(LOG_RENAMES)
 
     def _not_loaded(self, files: list[str]) -> list[str]:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptide.codes import PAIR
-from shoptide.functions.actions import is_purchase
+from shoptide.functions.actions import is_late, is_purchase
 from shoptide.functions.nulls import present
 from shoptide.operators.activity import DISTINCT_COUNTS, action_counts, complete_actions
 from shoptide.sources.schemas import ACTIVITY, LOG, LONG, MOMENT, PAIRS, RECORD, TEXT, schema_of
-from shoptide.streaming.feed import TableJob, is_late, once_each
+from shoptide.streaming.feed import TableJob, once_each
 from shoptide.streaming.landing import appending, read_appended
 
 SET_ASIDE = schema_of(RECORD, LOG, reason=TEXT)

@@ -1,11 +1,13 @@
 """Live tables of the sale day's new buyers, and of buyers' chances of returning."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.codes import PAIR, SALE_DAY
 from shoptide.functions.days import before_day, on_day
-from shoptide.ml.forest import load_forest, score_pairs
+from shoptide.ml.forest import Forest, load_forest, score_pairs
 from shoptide.operators.activity import complete_actions
 from shoptide.operators.features import with_one_profile
 from shoptide.operators.loyalty import pair_purchases
@@ -76,10 +78,14 @@ class LivePairScores(TableJob):
         day: str = SALE_DAY,
     ):
         super().__init__(spark, folder)
-        self.forest, self.profiles, self.day = load_forest(spark, model_path), profiles, day
+        self.model_path, self.profiles, self.day = model_path, profiles, day
         self.activity = ActivityStore(spark, f"{folder}/activity")
         self.activity.initialise(log)
 
+    @cached_property
+    def forest(self) -> Forest:
+        return load_forest(self.spark, self.model_path)
+
     def changes(self, feed: DataFrame) -> DataFrame:
         return complete_actions(feed)
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.codes import CART, PURCHASE
-from shoptide.functions.actions import is_action, is_purchase
+from shoptide.functions.actions import is_action, is_purchase, one_day
 from shoptide.functions.nulls import present
 from shoptide.operators.joins import skew_join
 from shoptide.sources.schemas import INT, LONG, MOMENT, schema_of
 from shoptide.stores.keyed_table import Versions
-from shoptide.streaming.feed import TableJob, compute_only, once_each, one_day
+from shoptide.streaming.feed import TableJob, compute_only, once_each
 
 USER_ITEM = ["user_id", "item_id"]
 EVENTS = schema_of(record_id=LONG, user_id=LONG, item_id=LONG, acted_at=MOMENT, action_type=INT)
@@ -69,6 +69,7 @@ class CartOutcomes(TableJob):
         else:
             self.events.write(batch, changes)
         arrived = self.events.read([batch])
-        earlier = self.events.read(self.events.numbers(before=batch))
+        in_reach = F.col("acted_at") >= arrived.agg(F.min("acted_at") - one_day()).scalar()
+        earlier = self.events.read(self.events.numbers(before=batch)).where(in_reach)
         related = skew_join(earlier, arrived.select(*USER_ITEM).distinct(), USER_ITEM, "left_semi")
         self.table.upsert(batch, match_carts(arrived.unionByName(related)))

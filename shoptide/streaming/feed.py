@@ -3,8 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -21,27 +20,19 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A long backlog is worked off in steps, so that a stop costs only one of them.
+DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": 64 << 30}
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet deliveries in a folder, or one such file, as a stream."""
-    reader = spark.readStream.schema(FEED)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else DEFAULT_BATCH_LIMIT
+    reader = spark.readStream.schema(FEED).options(**limit)
     # A stream's source must be a folder or a pattern, so a file is named by a pattern.
     pattern = f"{literal_path(path[:-1])}[{path[-1]}]" if is_file(spark, path) else path
     return reader.parquet(pattern).withColumnsRenamed(LOG_RENAMES)
 
 
-def one_day() -> Column:
-    return F.expr("INTERVAL 24 HOURS")
-
-
-def is_late() -> Column:
-    """The collector got the action more than 24 hours after it happened. Never null."""
-    return F.coalesce(F.col("received_at") > F.col("acted_at") + one_day(), F.lit(False))
-
-
 def once_each(records: DataFrame) -> DataFrame:
     """Drop redelivered records. Filter first: every record that gets here is remembered."""
     return records.dropDuplicates(["record_id"])

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from shoptide.functions.actions import is_late
 from shoptide.sources.folders import exists
 from shoptide.sources.schemas import FLAG, LOG, RECORD, schema_of
 from shoptide.sources.tables import small_table
-from shoptide.streaming.feed import FeedJob, is_late, once_each
+from shoptide.streaming.feed import FeedJob, once_each
 
 LANDED = schema_of(RECORD, LOG, is_late=FLAG)
 

@@ -23,6 +23,7 @@ SPARK_TYPE_OF = {
     "DOUBLE[]": "array<double>",
     "VARCHAR": "string",
     "BOOLEAN": "boolean",
+    "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }
 

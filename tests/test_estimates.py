@@ -8,7 +8,7 @@ from statistics import fmean, pvariance
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.functions.chance import poisson
+from shoptide.functions.chance import poisson, uniform
 from shoptide.operators import resampling, sketches
 from shoptide.plans import demographics, estimates, evaluation
 from shoptide.plans import sql_parts as sql
@@ -141,7 +141,7 @@ def test_draws_ignore_row_order(spark, hostile_data, draw):
 
 @pytest.mark.parametrize("mean", [1, 2, 100, 101, 10**12])
 def test_poisson_draws_have_their_mean_and_variance(spark, mean):
-    drawn = spark.range(20_000).select(poisson(F.lit(mean).cast("long"), ["id"], seed=0))
+    drawn = spark.range(20_000).select(poisson(F.lit(mean).cast("long"), uniform(["id"], seed=0)))
     draws = [draw for (draw,) in drawn.collect()]
     assert abs(fmean(draws) - mean) < 4 * math.sqrt(mean / len(draws))
     assert pvariance(draws) == pytest.approx(mean, rel=0.05)

@@ -23,7 +23,7 @@ from shoptide.ml.forest import (
 from shoptide.plans import models
 from shoptide.plans.features import TRAINING_ROWS_SQL, scoring_features
 from shoptide.session import settings
-from shoptide.sources.schemas import FEATURES, PAIRS, schema_of
+from shoptide.sources.schemas import FEATURES, SCORING_TABLE
 from shoptide.sources.tables import Tables
 from tests.support import assert_same_rows, in_order, read_text, rows, sql_rows, write_tables
 
@@ -63,8 +63,7 @@ def training(sample_data):
 def scored(spark, sample_data, tmp_path_factory):
     """The folder that the scoring job wrote, and its scores."""
     tables, output = Tables(spark, sample_data), tmp_path_factory.mktemp("scores") / "out"
-    inputs = tables.labelled_pairs, tables.unlabelled_pairs, tables.log, tables.profiles
-    return output, rows(repeat_buyers.train_and_score(*inputs, str(output)))
+    return output, rows(repeat_buyers.train_and_score(*tables.model_inputs, str(output)))
 
 
 class TestOnSampleData:
@@ -102,6 +101,14 @@ class TestOnSampleData:
         assert [row[:3] for row in compared] == [(m, *counts) for m in ("boosted_trees", "forest", "logistic")]
         assert all(0.70 < row.auc_score < 0.92 and row.acc_mean > 0.8 for row in compared)
 
+    def test_higher_probabilities_come_true_more_often(self, spark, sample_data, training):
+        bins = sorted(models.forest_calibration(spark, sample_data).collect())
+        positives = sum(truth > 0 for _, _, truth, _ in training)
+        assert sum(row.n_rows for row in bins) == len(training)
+        assert sum(row.n_rows * row.repeat_rate for row in bins) == pytest.approx(positives)
+        assert all(row.prob_from <= row.mean_prob <= row.prob_from + 0.1 for row in bins)
+        assert bins[0].repeat_rate < 0.1 and bins[-1].repeat_rate > 0.6
+
     def test_every_pair_gets_a_plausible_score(self, spark, sample_data, training, scored):
         features = {row[:2]: row for row in scoring_features(spark, sample_data).collect()}
         probs = {(user, merchant): prob for user, merchant, prob in scored[1]}
@@ -155,7 +162,7 @@ def test_only_the_deciding_feature_gets_credit(table):
     assert {name for name, _, share in rows(feature_importance(examples)) if share} == {"browse_days"}
     odds = rows(logistic.odds_ratios(examples))
     assert {term for term, ratio in odds if ratio != 1} == {"browse_days", "intercept"}
-    pair = table([(1, 1, 1, 1, 1, 1, 1, 5, 1, 1, 1, 1)], schema_of(PAIRS, FEATURES))
+    pair = table([(1, 1, 1, 1, 1, 1, 1, 5, 1, 1, 1, 1)], SCORING_TABLE)
     # A tree stops where none of its drawn features varies, so let each one see them all.
     forest = fit_forest(examples, ForestSettings(max_features=len(FEATURES)))
     (credited,) = explain_scores(forest, pair).where("contribution != 0").collect()

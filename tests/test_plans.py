@@ -43,6 +43,11 @@ CASES = [
     (quality.missing_value_audit, quality.MISSING_VALUE_AUDIT_SQL),
     (quality.profile_key_conflicts, quality.PROFILE_KEY_CONFLICTS_SQL),
     (quality.pair_coverage_audit, quality.PAIR_COVERAGE_AUDIT_SQL),
+    (quality.pair_label_conflicts, quality.PAIR_LABEL_CONFLICTS_SQL),
+    (quality.daily_log_coverage, quality.DAILY_LOG_COVERAGE_SQL),
+    (quality.crawler_suspects, quality.CRAWLER_SUSPECTS_SQL),
+    (quality.feed_delivery_health, quality.FEED_DELIVERY_HEALTH_SQL),
+    (quality.feature_drift, quality.FEATURE_DRIFT_SQL),
     (loyalty.new_sale_day_buyers, loyalty.NEW_SALE_DAY_BUYERS_SQL),
     (loyalty.merchant_repeat_history, loyalty.MERCHANT_REPEAT_HISTORY_SQL),
     (loyalty.repeat_rate_by_segment, loyalty.REPEAT_RATE_BY_SEGMENT_SQL),

@@ -1,16 +1,19 @@
 """From delivered files to features and predictions."""
 
 import random
+from contextlib import contextmanager
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from shoptide.cli import main
 from shoptide.jobs import repeat_buyers
+from shoptide.ml import forest
 from shoptide.ml.forest import ForestSettings
 from shoptide.operators.features import training_rows
+from shoptide.sources import sinks
+from shoptide.sources.folders import publishing
 from shoptide.sources.schemas import FEATURE_TABLE
 from tests import worked_example as example
 from tests.support import Stopped, read_text, rows, write_text
@@ -67,15 +70,23 @@ def test_a_run_stopped_in_every_stage_equals_an_unbroken_one(spark, tmp_path, mo
     best = [line for line in read_text(tmp_path / "unbroken" / "sweep") if line.endswith("true")]
     assert {size for _, _, size, _ in unbroken} == {int(line.split(",")[0]) for line in best}
 
-    stages = ["export_features", "select_forest_size", "train_forest", "write_scores"]
-    for place, stage in enumerate(stages):
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(repeat_buyers, stage, Mock(side_effect=Stopped))
-            for finished in stages[: max(place - 1, 0)]:
-                patch.setattr(repeat_buyers, finished, Mock(side_effect=AssertionError("ran again")))
+    published = []
+
+    @contextmanager
+    def publish_then_stop(session, path):
+        with publishing(session, path) as draft:
+            yield draft
+        published.append(Path(path).name)
+        raise Stopped
+
+    monkeypatch.setattr(sinks, "publishing", publish_then_stop)
+    monkeypatch.setattr(forest, "publishing", publish_then_stop)
+    stages = ["features", "scoring_features", "sweep", "model", "predictions"]
+    for _ in stages:
+        with pytest.raises(Stopped):
             run("resumed")
     assert run("resumed") == unbroken
-    assert {path.name for path in (tmp_path / "resumed").iterdir()} == {"features", "sweep", "model", "predictions"}
+    assert published == stages
 
 
 def test_without_labelled_pairs_there_are_no_predictions(spark, tmp_path):
