@@ -10,7 +10,7 @@ from shoptide.codes import PAIR, SEGMENT, UNKNOWN_AGE, UNKNOWN_GENDER
 from shoptide.functions.nulls import present
 from shoptide.functions.votes import as_sign
 from shoptide.operators.activity import complete_actions, count_pair_actions
-from shoptide.operators.joins import skew_join
+from shoptide.operators.joins import narrow_to, skew_join
 from shoptide.sources.schemas import ACTIVITY, FEATURE_TABLE, FEATURES, LABELLED_PAIRS, PROFILES
 from shoptide.sources.scratch import materialize
 
@@ -20,9 +20,8 @@ ZERO_FILLED = ["categories", "one_clicks", "shopping_carts", "purchase_times", "
 
 
 def activity_of(pairs: DataFrame, log: DataFrame) -> DataFrame:
-    """The activity counts of just these pairs. The rest of the log is dropped before counting."""
-    wanted = pairs.select(*PAIR).distinct()
-    return count_pair_actions(skew_join(complete_actions(log), wanted, PAIR, "left_semi"))
+    """Activity counts to join these pairs with. The rest of the log is dropped before counting."""
+    return count_pair_actions(narrow_to(complete_actions(log), pairs, PAIR))
 
 
 def pair_features(pairs: DataFrame, log: DataFrame, profiles: DataFrame) -> DataFrame:

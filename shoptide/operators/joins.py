@@ -3,7 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# Up to this many keys are broadcast, at eight bytes each.
+MAX_BROADCAST_KEYS = 4_000_000
+SALTS = 8
 _NO_PARTITION_LIMIT = 2**31 - 1
 
 
@@ -24,6 +28,22 @@ def skew_join(
     return _hide_partitioning(left.join(_hide_partitioning(right), keys, how))
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop rows whose key is not in ``wanted``, ahead of work that a later join filters exactly.
+
+    Few keys are broadcast as hashes, which on rare occasions lets a row of another key through.
+    More keys need a shuffle, and that one is salted as well as split. Adaptive execution judges
+    skew by bytes, and a flood of equal rows compresses so well that it is noticed late.
+    """
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("wanted_hash")))
+        return rows.join(hashes, F.xxhash64(*on) == F.col("wanted_hash"), "left_semi")
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    salted_keys = wanted.select(*on).distinct().withColumn("salt", every_salt).hint("merge")
+    salted_rows = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    return skew_join(salted_rows, salted_keys, [*on, "salt"], "left_semi").select(*rows.columns)
+
+
 def _hide_partitioning(table: DataFrame) -> DataFrame:
     """Coalescing to more partitions than there are moves no row, but the planner forgets the keys."""
     return table.coalesce(_NO_PARTITION_LIMIT)

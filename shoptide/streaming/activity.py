@@ -16,7 +16,7 @@ from shoptide.functions.actions import is_late, is_purchase
 from shoptide.functions.nulls import present
 from shoptide.operators.activity import DISTINCT_COUNTS, action_counts, complete_actions
 from shoptide.sources.schemas import ACTIVITY, LOG, LONG, MOMENT, PAIRS, RECORD, TEXT, schema_of
-from shoptide.streaming.feed import TableJob, once_each
+from shoptide.streaming.feed import TableJob, first_seen, once_each
 from shoptide.streaming.landing import appending, read_appended
 
 SET_ASIDE = schema_of(RECORD, LOG, reason=TEXT)
@@ -96,4 +96,4 @@ def _new_facts(
     names = list(dict.fromkeys(name for fact in facts for name in fact))
     rows = [F.struct(*(fact.get(name, F.lit(None)).alias(name) for name in names)) for fact in facts]
     stated = records.select(*keys, F.inline(F.array(*rows))).dropna(how="all", subset=names)
-    return stated.dropDuplicates()
+    return first_seen(stated)

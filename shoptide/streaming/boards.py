@@ -17,7 +17,7 @@ from shoptide.operators.ranking import highest_first, top_k
 from shoptide.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from shoptide.sources.scratch import materialized
 from shoptide.stores.keyed_table import Versions
-from shoptide.streaming.feed import TableJob, once_each
+from shoptide.streaming.feed import TableJob, first_seen, once_each
 
 
 class HotItemsBoard(TableJob):
@@ -83,7 +83,7 @@ class BuyerSharesBoard(TableJob):
         self.profiles, self.day = profiles.where(is_valid_profile()), day
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return purchases(feed, self.day).select("user_id").dropDuplicates()
+        return first_seen(purchases(feed, self.day).select("user_id"))
 
     def publish(self, changes: DataFrame, batch: int) -> None:
         with materialized(self.spark, changes) as new_buyers:

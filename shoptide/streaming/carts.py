@@ -18,29 +18,37 @@ EVENTS = schema_of(record_id=LONG, user_id=LONG, item_id=LONG, acted_at=MOMENT,
 def match_carts(events: DataFrame) -> DataFrame:
     """Each cart with ``bought_at``: the user's first purchase of the item within 24 hours, or null.
 
-    Carts are never paired with purchases. Time is cut into minutes, and a running minimum finds the
-    next purchase inside a cart's own minute. A second one, over one row per minute, finds it in the
-    minutes after. So even a user and item with a flood of events are spread over many tasks.
+    Carts are never paired with purchases. The next purchase is found once for each distinct moment.
     """
-    purchase_time = F.when(is_purchase(), F.col("acted_at"))
-    minute = F.timestamp_diff("minute", F.lit("2000-01-01").cast(MOMENT), "acted_at")
-    events = events.withColumn("minute", minute)
-    slot = [*USER_ITEM, "minute"]
-
-    later_minutes = Window.partitionBy(*USER_ITEM).orderBy(F.desc("minute"))
-    after = F.min("first").over(later_minutes.rowsBetween(Window.unboundedPreceding, -1))
-    minutes = events.groupBy(*slot).agg(F.min(purchase_time).alias("first"))
-
-    from_now_on = Window.partitionBy(*slot).orderBy(F.desc("acted_at"))
-    carts = events.withColumn("within", F.min(purchase_time).over(from_now_on)).where(~is_purchase())
-
-    next_purchase = F.coalesce("within", "after")
-    in_time = next_purchase <= F.col("acted_at") + one_day()
-    return skew_join(carts, minutes.select(*slot, after.alias("after")), slot, "left").select(
+    moment = [*USER_ITEM, "acted_at"]
+    moments = events.groupBy(*moment).agg(F.bool_or(is_purchase()).alias("bought"))
+    in_time = F.col("next_purchase") <= F.col("acted_at") + one_day()
+    carts = events.where(is_action([CART]))
+    return skew_join(carts, _with_next_purchase(moments), moment, "left").select(
         "record_id",
         *USER_ITEM,
         F.col("acted_at").alias("carted_at"),
-        F.when(in_time, next_purchase).alias("bought_at"),
+        F.when(in_time, F.col("next_purchase")).alias("bought_at"),
+    )
+
+
+def _with_next_purchase(moments: DataFrame) -> DataFrame:
+    """One running minimum looks inside a moment's own minute, and one at the minutes after it.
+
+    The second has one row per minute, so a user and item with a flood of events still spread out.
+    """
+    minute = F.timestamp_diff("minute", F.lit("2000-01-01").cast(MOMENT), "acted_at")
+    moments, slot = moments.withColumn("minute", minute), [*USER_ITEM, "minute"]
+    first_purchase = F.min(F.when(F.col("bought"), F.col("acted_at")))
+
+    within = first_purchase.over(Window.partitionBy(*slot).orderBy(F.desc("acted_at")))
+    backwards = Window.partitionBy(*USER_ITEM).orderBy(F.desc("minute"))
+    after = F.min("first").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    minutes = moments.groupBy(*slot).agg(first_purchase.alias("first"))
+    return (
+        moments.withColumn("within", within)
+        .join(minutes.withColumn("after", after), slot)
+        .select(*USER_ITEM, "acted_at", F.coalesce("within", "after").alias("next_purchase"))
     )
 
 

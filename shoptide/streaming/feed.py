@@ -1,8 +1,9 @@
 """Reading the feed as a stream, and running a job on it exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,9 +34,25 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     return reader.parquet(pattern).withColumnsRenamed(LOG_RENAMES)
 
 
+def first_seen(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Drop the copies of rows that the stream has carried before. ``key`` identifies a row.
+
+    Filter first, as every key that gets here is remembered. A streaming ``dropDuplicates`` has no
+    partial step and would send a flood of copies to one task, so each Arrow batch is thinned first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    thinned = rows.mapInArrow(thin, rows.schema.toNullable())
+    return thinned.dropDuplicates(list(key or rows.columns))
+
+
 def once_each(records: DataFrame) -> DataFrame:
-    """Drop redelivered records. Filter first: every record that gets here is remembered."""
-    return records.dropDuplicates(["record_id"])
+    """Drop redelivered records."""
+    return first_seen(records, ["record_id"])
 
 
 def compute_only(batch: DataFrame) -> None:

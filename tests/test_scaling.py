@@ -5,14 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.operators import demographics, features, popularity
+from shoptide.operators import demographics, features, joins, popularity
 from shoptide.operators.joins import skew_join
 from shoptide.plans import demographics as demographic_plans
 from shoptide.plans import evaluation, loyalty, quality
 from shoptide.plans import features as feature_plans
 from shoptide.plans import popularity as popularity_plans
 from shoptide.session import settings
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
 
 # Makes a few thousand rows behave as terabytes would: too large to broadcast, and worth splitting.
 AS_IF_HUGE = {
@@ -77,6 +77,30 @@ def test_a_user_with_a_flood_of_profiles_is_split(spark, hot_user_log):
     assert re.search(r"Join\(skew=true\) \[user_id#\d+L\]", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (feature_plans.pair_features, feature_plans.PAIR_FEATURES_SQL),
+        (feature_plans.scoring_features, feature_plans.SCORING_FEATURES_SQL),
+    ],
+    ids=["labelled", "unlabelled"],
+)
+def test_too_many_pairs_are_not_broadcast(spark, hostile_data, monkeypatch, query, sql):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    result = query(spark, hostile_data)
+    assert_matches_sql(result, hostile_data, sql)
+    assert not re.search("Broadcast|Cartesian|Python|Pandas", final_plan(result))
+
+
+def test_a_flood_of_equal_rows_is_spread_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    flood = spark.range(0, 16_000, 1, 16).select(F.lit(1).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        kept = joins.narrow_to(flood, spark.range(5).select(F.col("id").cast("int")).toDF("key"), ["key"])
+        per_task = [n for _, n in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 16_000 and max(per_task) <= 4000
+
+
 def test_hot_items_read_three_columns_and_shuffle_once(spark, sample_data):
     plan = final_plan(popularity_plans.hot_items(spark, sample_data))
     assert "ReadSchema: struct<item_id:bigint,time_stamp:string,action_type:int>" in plan
@@ -106,7 +130,7 @@ def test_groups_are_cut_before_they_are_shuffled(spark, sample_data, query):
         popularity_plans.young_merchants,
         demographic_plans.buyer_demographics_sql,
         demographic_plans.merchant_buyer_demographics,
-        feature_plans.scoring_features,
+        feature_plans.pair_activity,
         quality.pair_coverage_audit,
         loyalty.category_sale_day_lift,
         loyalty.repeat_rate_by_segment,
