@@ -1,12 +1,9 @@
-"""What is bought together: items in a basket, merchants by one buyer, and sets of categories.
+"""What is bought together: items in one basket, and merchants by one buyer.
 
 A basket is the distinct items that one user bought on one day. Every basket and every buyer
 counts, however large.
 """
 
-import math
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +12,7 @@ from shoptide.functions.actions import is_purchase
 from shoptide.functions.nulls import present
 from shoptide.operators import cooccurrence
 from shoptide.operators.graph import connected_components
-from shoptide.operators.joins import skew_join
 from shoptide.operators.loyalty import pair_purchases
-from shoptide.session import shuffle_partitions
 from shoptide.sources.scratch import materialize
 
 
@@ -43,37 +38,6 @@ def merchant_buyer_overlap(log: DataFrame, k: int = 10) -> DataFrame:
     return nearest.withColumnsRenamed({"member": "merchant_id", "other": "other_id"})
 
 
-def frequent_category_sets(log: DataFrame, min_users: int = 5, one_in: int = 500) -> DataFrame:
-    """Every set of categories that at least ``min_users``, and one in ``one_in`` buyers, bought from.
-
-    Rare categories are dropped before a user's set is collected. They cannot be in any result, and
-    without them a set is no longer than the list of frequent categories.
-    """
-    known = log.where(is_purchase() & present("user_id", "cat_id"))
-    bought = materialize(known.select("user_id", "cat_id").distinct())
-    users = bought.select("user_id").distinct().count()
-    needed = max(min_users, math.ceil(users / one_in))
-    frequent = bought.groupBy("cat_id").count().where(F.col("count") >= needed)
-    sets = materialize(
-        skew_join(bought, frequent, "cat_id", "left")
-        .groupBy("user_id")
-        .agg(F.collect_list(F.when(present("count"), F.col("cat_id"))).alias("items"))
-    )
-    # MLlib turns the fraction back into a count by rounding up, so aim between two counts.
-    fraction = min(1.0, (needed - 0.5) / max(users, 1))
-    miner = FPGrowth(minSupport=fraction, numPartitions=shuffle_partitions(log.sparkSession))
-    return (
-        miner.fit(sets)
-        .freqItemsets.where(F.col("freq") >= needed)
-        .select(
-            F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("cat_ids"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("n_users"),
-            (F.col("freq") / users).alias("support"),
-        )
-    )
-
-
 def _basket_items(log: DataFrame) -> DataFrame:
     columns = ["user_id", "time_stamp", "item_id"]
     bought = log.where(is_purchase() & present(*columns)).select(*columns).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.ml import recommendations, segments
-from shoptide.operators import baskets, flow
+from shoptide.operators import baskets, flow, itemsets
 from shoptide.plans import sql_parts as sql
 from shoptide.sources.tables import Tables
 
@@ -69,7 +69,7 @@ FROM shared QUALIFY rank <= 10
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of categories that many of the same shoppers buy from."""
-    return baskets.frequent_category_sets(Tables(spark, data_dir).log)
+    return itemsets.frequent_category_sets(Tables(spark, data_dir).log)
 
 
 FREQUENT_CATEGORY_SETS_SQL = """

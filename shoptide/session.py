@@ -10,10 +10,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Splitting hot join keys depends on these two.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line of every column makes plans slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(name: str) -> SparkSession:
     """The session of a command-line job. The master and its resources come from spark-submit."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 @contextmanager
