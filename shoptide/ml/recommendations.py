@@ -1,15 +1,17 @@
 """New merchants to suggest to each shopper, learnt from the engagements before the sale day.
 
-A user's *home* is the merchant they engaged with most. Another merchant scores by the share of the
-home's audience that is tied to it, weighted by how loyal the user is to that home, or by its share
-of all users if that is higher.
+Shoppers are modelled as a mixture of *tastes*, each a distribution over merchants, fitted by
+expectation-maximisation. A merchant's score is its share in the user's likeliest taste, times the
+chance that the user has that taste.
 
-Both shares order the merchants in a way that does not depend on the user. So a user who knows n
-merchants finds their best k new ones among the first n + k of two lists. That is exactly what
-scoring every user against every merchant would give, at a cost linear in the engagements.
+A taste orders the merchants in the same way for all of its users. So a user who knows n merchants
+finds their best k new ones among the first n + k of one list. That is exactly what scoring every
+user against every merchant would give, at a cost linear in the engagements.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.codes import ENGAGEMENTS, PAIR, SALE_DAY
@@ -17,77 +19,116 @@ from shoptide.functions.actions import is_action
 from shoptide.functions.days import before_day
 from shoptide.functions.nulls import present
 from shoptide.operators.joins import skew_join
-from shoptide.operators.popularity import count_by
+from shoptide.operators.popularity import count_by, top_merchants
 from shoptide.operators.ranking import highest_first, rank_all, top_k_per_group
 from shoptide.sources.scratch import materialize
 
-# A home's audience is padded with this many average users, so that a small one says little.
-PRIOR_USERS = 10
-# Users fetch the lists in pages of this many entries.
+# Each taste is padded with this many average users, so that a small one stays near the average.
+PRIOR_USERS = 200
+# Weights and logarithms are whole multiples of 1 / UNIT, so their sums are exact in any order and
+# reruns break ties alike.
+UNIT = 2**16
+# Users fetch their list in pages of this many entries.
 PAGE = 8
 
 
+@dataclass(frozen=True)
+class Tastes:
+    """``users`` has ``user_id, n_known, taste, chance``. ``shares`` has ``taste, merchant_id, share``
+    for every taste and merchant.
+    """
+
+    users: DataFrame
+    shares: DataFrame
+
+
 def merchant_recommendations(log: DataFrame, day: str = SALE_DAY, k: int = 10) -> DataFrame:
     """``user_id, rank, merchant_id, score``: the ``k`` best merchants that are new to each user."""
+    known = known_merchants(log, day)
+    return best_new_merchants(known, fit_tastes(known), k)
+
+
+def known_merchants(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
+    """The distinct pairs with a cart, purchase or favourite before ``day``."""
     earlier = log.where(is_action(ENGAGEMENTS) & present(*PAIR) & before_day(day))
-    known = materialize(count_by(earlier, *PAIR))
-    users = materialize(user_homes(known))
-    lists = materialize(
-        rank_all(merchant_lists(known, users), [F.asc("home"), *highest_first("share", "merchant_id")])
-    )
-    new = _first_entries(users, lists, k).join(known, list(PAIR), "left_anti")
-    scores = new.groupBy(*PAIR).agg(F.max("score").alias("score"))
-    return top_k_per_group(scores, ["user_id"], highest_first("score", "merchant_id"), k)
+    return materialize(earlier.select(*PAIR).distinct())
 
 
-def user_homes(known: DataFrame) -> DataFrame:
-    """Per user, their ``home``, their ``loyalty`` to it from 0.5 to 1, and ``n_known`` merchants."""
-    return known.groupBy("user_id").agg(
-        F.min(F.struct(-F.col("n"), "merchant_id"))["merchant_id"].alias("home"),
-        ((1 + F.max("n") / F.sum("n")) / 2).alias("loyalty"),
-        F.count("*").alias("n_known"),
-    )
+def fit_tastes(known: DataFrame, count: int = 16, iterations: int = 2) -> Tastes:
+    """Fit ``count`` tastes, each starting from the audience of one of the largest merchants."""
+    tastes = [f"taste_{number}" for number in range(count)]
+    seeds = dict(zip(tastes, top_merchants(count_by(known, "merchant_id"), count).collect()))
+    n_users = max(known.select("user_id").distinct().count(), 1)
 
+    # Of the seed merchants that a user knows, a smaller one says more about them.
+    evidence = {taste: F.lit(1 / n_users / UNIT) for taste in tastes}
+    for taste, seed in seeds.items():
+        evidence[taste] += F.count_if(F.col("merchant_id") == seed.merchant_id) / seed.n
+    users = known.groupBy("user_id").agg(*(evidence[taste].alias(taste) for taste in tastes))
 
-def merchant_lists(known: DataFrame, users: DataFrame) -> DataFrame:
-    """``home, merchant_id, share``. The list of all users has a null home.
+    for _ in range(iterations):
+        shares = _merchant_shares(known, _normalised(users, tastes), tastes, n_users)
+        users = _user_likelihoods(known, shares, tastes)
 
-    A user ties their home to each of their other merchants, in both directions.
-    """
-    audiences = known.groupBy("merchant_id").agg(F.count("*").alias("audience"))
-    overall = audiences.select(
-        "merchant_id", (F.col("audience") / users.agg(F.count("*")).scalar()).alias("share")
-    )
-    ties = (
-        skew_join(known, users, "user_id")
-        .where(F.col("home") != F.col("merchant_id"))
-        .select(F.stack(F.lit(2), "home", "merchant_id", "merchant_id", "home"))
-        .toDF("home", "merchant_id")
-    )
-    counted = skew_join(count_by(ties, "home", "merchant_id"), overall, "merchant_id")
-    share = (F.col("n") + PRIOR_USERS * F.col("share")) / (F.col("audience") + PRIOR_USERS)
-    by_home = skew_join(counted, audiences.withColumnRenamed("merchant_id", "home"), "home").select(
-        "home", "merchant_id", share.alias("share")
+    likelihoods = F.array(*tastes)
+    likeliest = (F.array_position(likelihoods, F.array_max(likelihoods)) - 1).alias("taste")
+    chance = (F.array_max(likelihoods) / _total(tastes)).alias("chance")
+    return Tastes(
+        materialize(users.select("user_id", "n_known", likeliest, chance)),
+        shares.select("merchant_id", F.posexplode(likelihoods).alias("taste", "share")),
     )
-    return by_home.unionByName(overall, allowMissingColumns=True)
 
 
-def _first_entries(users: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """Each user's ``score`` for the first ``n_known + k`` merchants of both of their lists."""
-    extents = lists.groupBy("home").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-    at_home = skew_join(users, extents, "home").drop("home")
-    # Nulls sort first, so the list of all users starts at rank 1.
-    n_merchants = lists.agg(F.count_if(F.isnull("home"))).scalar()
-    anywhere = users.drop("home").withColumns(
-        {"loyalty": F.lit(1.0), "first": F.lit(1), "last": n_merchants}
-    )
-    wanted = at_home.unionByName(anywhere).withColumn(
-        "last", F.least("last", F.col("first") + F.col("n_known") + k - 1)
+def best_new_merchants(known: DataFrame, tastes: Tastes, k: int) -> DataFrame:
+    """Each user's ``k`` highest scores among the merchants that they do not know."""
+    lists = rank_all(tastes.shares, [F.asc("taste"), *highest_first("share", "merchant_id")])
+    n_merchants = tastes.shares.agg(F.count_if(F.col("taste") == 0)).scalar()
+    entries = lists.withColumn("place", F.col("rank") - 1 - F.col("taste") * n_merchants).drop("rank")
+
+    last_place = F.col("n_known") + k - 1
+    pages = F.sequence(F.lit(0), F.floor(last_place / PAGE))
+    heads = skew_join(
+        tastes.users.withColumn("page", F.explode(pages)),
+        entries.withColumn("page", F.floor(F.col("place") / PAGE)),
+        ["taste", "page"],
+    ).where(F.col("place") <= last_place)
+
+    scores = heads.select(*PAIR, (F.col("chance") * F.col("share")).alias("score"))
+    new = scores.join(known, list(PAIR), "left_anti")
+    return top_k_per_group(new, ["user_id"], highest_first("score", "merchant_id"), k)
+
+
+def _total(tastes: list[str]) -> Column:
+    return F.expr(" + ".join(tastes))
+
+
+def _normalised(users: DataFrame, tastes: list[str]) -> DataFrame:
+    """Scale each user's values to weights that add up to one ``UNIT``."""
+    weights = [f"bigint({UNIT} * {taste} / total) AS {taste}" for taste in tastes]
+    return users.withColumn("total", _total(tastes)).selectExpr("user_id", *weights)
+
+
+def _merchant_shares(
+    known: DataFrame, weights: DataFrame, tastes: list[str], n_users: int
+) -> DataFrame:
+    """The maximisation step: each merchant's share of each taste's weight."""
+    padding = F.count("*") * (UNIT * PRIOR_USERS / n_users)
+    masses = materialize(
+        skew_join(known, weights, "user_id")
+        .groupBy("merchant_id")
+        .agg(*((F.sum(taste) + padding).cast("long").alias(taste) for taste in tastes))
     )
-    pages = F.sequence(F.floor(F.col("first") / PAGE), F.floor(F.col("last") / PAGE))
-    entries = lists.withColumn("page", F.floor(F.col("rank") / PAGE))
+    totals = masses.agg(*(F.sum(taste).alias(taste) for taste in tastes)).first()
+    return masses.withColumns({taste: F.col(taste) / totals[taste] for taste in tastes})
+
+
+def _user_likelihoods(known: DataFrame, shares: DataFrame, tastes: list[str]) -> DataFrame:
+    """The expectation step: how likely each taste makes a user's merchants, against the best one."""
+    logs = shares.selectExpr("merchant_id", *(f"bigint({UNIT} * ln({t})) AS {t}" for t in tastes))
     return (
-        skew_join(wanted.withColumn("page", F.explode(pages)), entries, "page")
-        .where(F.col("rank").between(F.col("first"), F.col("last")))
-        .select(*PAIR, (F.col("loyalty") * F.col("share")).alias("score"))
+        skew_join(known, logs, "merchant_id")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_known"), *(F.sum(taste).alias(taste) for taste in tastes))
+        .withColumn("best", F.array_max(F.array(*tastes)))
+        .selectExpr("user_id", "n_known", *(f"exp(({t} - best) / {UNIT}) AS {t}" for t in tastes))
     )

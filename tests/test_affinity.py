@@ -17,6 +17,7 @@ from shoptide.operators.graph import connected_components
 from shoptide.plans import affinity
 from shoptide.plans import sql_parts as sql
 from shoptide.sources.schemas import LOG
+from shoptide.sources.tables import Tables
 from tests.support import assert_same_rows, rows, sql_rows
 
 GROUPS = st.lists(st.frozensets(st.integers(-3, 12), min_size=1), min_size=3, max_size=12)
@@ -139,42 +140,44 @@ class TestSegments:
 
 
 class TestRecommendations:
-    ENGAGED = f"FROM user_log WHERE action_type IN (1, 2, 3) AND {sql.KNOWN_PAIR}"
-
-    def known_merchants(self, data_dir):
-        known = defaultdict(Counter)
-        for user, merchant in sql_rows(data_dir, f"SELECT user_id, seller_id {self.ENGAGED} AND {sql.EARLIER}"):
-            known[user][merchant] += 1
-        return known
+    @staticmethod
+    def engaged(data_dir, days):
+        """The merchants of each user on these days."""
+        condition = f"action_type IN (1, 2, 3) AND {sql.KNOWN_PAIR} AND {days}"
+        lists = f"SELECT user_id, list(seller_id) FROM user_log WHERE {condition} GROUP BY 1"
+        return {user: set(merchants) for user, merchants in sql_rows(data_dir, lists)}
 
     @pytest.mark.parametrize("data", ["sample_data", "hostile_data", "empty_data"])
     def test_lists_equal_scoring_every_merchant(self, spark, request, data):
         data_dir = request.getfixturevalue(data)
-        known = self.known_merchants(data_dir)
-        homes = {user: min(own, key=lambda m: (-own[m], m)) for user, own in known.items()}
-        audience = Counter(merchant for own in known.values() for merchant in own)
-        ties = Counter(frozenset((homes[user], merchant)) for user, own in known.items() for merchant in own)
-        prior = recommendations.PRIOR_USERS
-
-        def score(user, merchant):
-            home, overall = homes[user], audience[merchant] / len(known)
-            at_home = (ties[frozenset((home, merchant))] + prior * overall) / (audience[home] + prior)
-            return max(overall, (1 + known[user][home] / known[user].total()) / 2 * at_home)
-
-        expected = [
-            (user, rank, merchant, -negated)
-            for user, own in known.items()
-            for new in [sorted((-score(user, merchant), merchant) for merchant in audience.keys() - own)]
-            for rank, (negated, merchant) in enumerate(new[:10], start=1)
-        ]
-        assert_same_rows(affinity.merchant_recommendations(spark, data_dir).collect(), expected)
+        known = self.engaged(data_dir, sql.EARLIER)
+        merchants = set().union(*known.values())
+        reordered = Tables(spark, data_dir).log.repartition(5)
+        tastes = recommendations.fit_tastes(recommendations.known_merchants(reordered))
+        shares = {(row.taste, row.merchant_id): row.share for row in tastes.shares.collect()}
+        users = {row.user_id: row for row in tastes.users.collect()}
+
+        expected = []
+        for user, own in known.items():
+            _, _, taste, chance = users[user]
+            best = sorted((-chance * shares[taste, new], new) for new in merchants - own)[:10]
+            expected += [(user, rank, new, -score) for rank, (score, new) in enumerate(best, 1)]
+        assert rows(affinity.merchant_recommendations(spark, data_dir)) == sorted(expected)
 
     def test_lists_foresee_the_sale_day_better_than_popularity(self, spark, sample_data):
-        known = self.known_merchants(sample_data)
-        later = set(sql_rows(sample_data, f"SELECT user_id, seller_id {self.ENGAGED} AND time_stamp = '1111'"))
-        popular = [merchant for merchant, _ in Counter(m for own in known.values() for m in own).most_common()]
-        hits = {user: [(user, m) in later for m in popular if m not in own] for user, own in known.items()}
-        suggested = affinity.merchant_recommendations(spark, sample_data).select("user_id", "merchant_id")
-        found = len(later.intersection(rows(suggested)))
-        assert found > sum(sum(own[:10]) for own in hits.values())
-        assert found > 5 * sum(10 * np.mean(own) for own in hits.values())
+        known = self.engaged(sample_data, sql.EARLIER)
+        later = defaultdict(set, self.engaged(sample_data, "time_stamp = '1111'"))
+        popular = Counter(merchant for own in known.values() for merchant in own).most_common()
+        by_popularity = [
+            [merchant in later[user] for merchant, _ in popular if merchant not in own]
+            for user, own in known.items()
+        ]
+        suggested = affinity.merchant_recommendations(spark, sample_data).collect()
+        hits = sum(row.merchant_id in later[row.user_id] for row in suggested)
+        assert hits > 1.15 * sum(sum(own[:10]) for own in by_popularity)
+        assert hits > 5 * sum(10 * np.mean(own) for own in by_popularity)
+
+    def test_fewer_merchants_than_tastes_or_suggestions(self, table):
+        log = bought(table, [{1, 2, 3}, {1}])
+        suggested = recommendations.merchant_recommendations(log, day="1112")
+        assert rows(suggested.drop("score")) == [(1, 1, 2), (1, 2, 3)]
