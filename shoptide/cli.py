@@ -75,7 +75,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries of :mod:`shoptide.plans`."""
-    modules = [import_module(f"{plans.__name__}.{each.name}") for each in iter_modules(plans.__path__)]
+    found = iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [import_module(module.name) for module in found]
     signature = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
     return {
         name: function
@@ -105,7 +106,7 @@ def build_parser() -> ArgumentParser:
     for command in (items, merchants, shares, in_sql, ranking):
         command.add_argument("--day", default=SALE_DAY, help="as MMdd (default: %(default)s)")
     for command in (items, merchants):
-        command.add_argument("--top", dest="k", type=int, default=REPORT_LENGTH, help="lines to keep")
+        command.add_argument("--top", dest="k", type=int, default=REPORT_LENGTH, help="lines kept")
     for command in (items, merchants, shares):
         _add_report_options(command)
     in_sql.add_argument("--format", choices=list(FORMAT_OPTIONS), default="parquet")

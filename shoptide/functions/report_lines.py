@@ -29,4 +29,5 @@ def share_line() -> Column:
     """A row of ``dim, bucket, ratio`` as a line, with the ratio in full."""
     values = _text("bucket"), _text("ratio")
     gender_line = F.format_string(GENDER_LINE, *values)
-    return F.when(F.col("dim") == "gender", gender_line).otherwise(F.format_string(AGE_LINE, *values))
+    age_line = F.format_string(AGE_LINE, *values)
+    return F.when(F.col("dim") == "gender", gender_line).otherwise(age_line)

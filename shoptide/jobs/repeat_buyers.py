@@ -85,7 +85,7 @@ def select_forest_size(
 
 
 def best_size(sweep: DataFrame) -> Row:
-    """The sweep's best row. If no fold held both classes, nothing speaks for more than the fewest."""
+    """The sweep's best row, or that of the smallest size if no fold held both classes."""
     return sweep.orderBy(F.desc("is_best"), "num_voters").first()
 
 

@@ -82,7 +82,7 @@ def write_buyer_shares(
 
 
 def write_item_ranking(log: DataFrame, output: str, day: str = SALE_DAY) -> DataFrame:
-    """Write ``rank:item,count`` for all of the day's items as gzip files, and return the ranking."""
+    """Write ``rank:item,count`` for all the day's items as gzip files, and return the ranking."""
     require_absent(log.sparkSession, output)
     ranking = popularity.item_ranking(log, day)
     write_lines(ranking, rank_line(), ["rank"], output, compression="gzip")

@@ -18,7 +18,7 @@ def query_buyer_shares(
     file_format: str = "parquet",
     day: str = SALE_DAY,
 ) -> DataFrame:
-    """``dim, bucket, n, ratio`` of the day's buyers. Both tables stay declared for further queries."""
+    """``dim, bucket, n, ratio`` of the day's buyers. Both tables stay declared afterwards."""
     declare_table(spark, LOG_TABLE, USER_LOG, log_path, file_format)
     declare_table(spark, PROFILE_TABLE, PROFILES, profile_path, file_format)
     return buyer_demographics_sql(spark, LOG_TABLE, PROFILE_TABLE, day)

@@ -1,6 +1,7 @@
 """The repeat-buyer forest: fitting it, and reading its probabilities, votes and importances."""
 
 from dataclasses import dataclass
+from itertools import repeat
 
 from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
@@ -82,12 +83,14 @@ def with_votes(forest: Forest | None, rows: DataFrame) -> DataFrame:
     """Add the list of each tree's ``votes``, 1 or -1. Without a forest the list is empty."""
     if forest is None:
         return rows.withColumn("votes", F.array().cast("array<int>"))
-    voted, votes = rows.select("*", feature_vector()), []
-    for number, tree in enumerate(forest.trees):
+    # The trees are used on the JVM side. Wrapping each for Python takes as long as a small fit.
+    voted, names = rows.select("*", feature_vector())._jdf, []
+    for tree in forest._java_obj.trees():
+        names.append(f"vote_{len(names)}")
         tree.setFeaturesCol("vector").setRawPredictionCol("").setProbabilityCol("")
-        voted = tree.setPredictionCol(f"vote_{number}").transform(voted)
-        votes.append(as_sign(F.col(f"vote_{number}") > 0))
-    return voted.select(*rows.columns, F.array(*votes).alias("votes"))
+        voted = tree.setPredictionCol(names[-1]).transform(voted)
+    votes = F.transform(F.array(*names), lambda label: as_sign(label > 0))
+    return DataFrame(voted, rows.sparkSession).select(*rows.columns, votes.alias("votes"))
 
 
 def score_pairs(forest: Forest | None, features: DataFrame) -> DataFrame:
@@ -97,19 +100,21 @@ def score_pairs(forest: Forest | None, features: DataFrame) -> DataFrame:
     """
     if forest is None:
         return features.limit(0).withColumn("prob", F.lit(0.0))
-    return with_probability(forest, features.withColumn("features", feature_list())).drop("features")
+    rows = features.withColumn("features", feature_list())
+    return with_probability(forest, rows).drop("features")
 
 
 def feature_importance(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Each feature's share of the entropy that the forest's splits remove, or 0 if none splits."""
     forest = fit_forest(examples, settings)
     shares = forest.featureImportances.toArray().tolist() if forest else [0.0] * len(FEATURES)
-    rows = [(name, examples.n_rows, share) for name, share in zip(FEATURES.names, shares, strict=True)]
-    return small_table(examples.spark, rows, schema_of(feature=TEXT, n_rows=LONG, importance=DOUBLE))
+    rows = zip(FEATURES.names, repeat(examples.n_rows), shares, strict=False)
+    schema = schema_of(feature=TEXT, n_rows=LONG, importance=DOUBLE)
+    return small_table(examples.spark, rows, schema)
 
 
 def top_prospects(scores: DataFrame, k: int = 10) -> DataFrame:
-    """Each merchant's ``k`` likeliest repeat buyers, and how many to expect of all its candidates."""
+    """Each merchant's ``k`` likeliest repeat buyers, and how many to expect of all it has."""
     scores = materialize(scores.select(*PAIR, "prob"))
     totals = scores.groupBy("merchant_id").agg(
         F.count("*").alias("n_candidates"), F.sum("prob").alias("expected_repeat")

@@ -34,8 +34,10 @@ PAGE = 8
 
 @dataclass(frozen=True)
 class Tastes:
-    """``users`` has ``user_id, n_known, taste, chance``. ``shares`` has ``taste, merchant_id, share``
-    for every taste and merchant.
+    """A fitted model.
+
+    ``users`` has ``user_id, n_known, taste, chance``. ``shares`` has ``merchant_id, taste, share``
+    for every merchant and taste.
     """
 
     users: DataFrame
@@ -83,7 +85,8 @@ def best_new_merchants(known: DataFrame, tastes: Tastes, k: int) -> DataFrame:
     """Each user's ``k`` highest scores among the merchants that they do not know."""
     lists = rank_all(tastes.shares, [F.asc("taste"), *highest_first("share", "merchant_id")])
     n_merchants = tastes.shares.agg(F.count_if(F.col("taste") == 0)).scalar()
-    entries = lists.withColumn("place", F.col("rank") - 1 - F.col("taste") * n_merchants).drop("rank")
+    place = F.col("rank") - 1 - F.col("taste") * n_merchants
+    entries = lists.withColumn("place", place).drop("rank")
 
     last_place = F.col("n_known") + k - 1
     pages = F.sequence(F.lit(0), F.floor(last_place / PAGE))
@@ -123,7 +126,7 @@ def _merchant_shares(
 
 
 def _user_likelihoods(known: DataFrame, shares: DataFrame, tastes: list[str]) -> DataFrame:
-    """The expectation step: how likely each taste makes a user's merchants, against the best one."""
+    """The expectation step: how likely each taste makes a user's merchants, against the best."""
     logs = shares.selectExpr("merchant_id", *(f"bigint({UNIT} * ln({t})) AS {t}" for t in tastes))
     return (
         skew_join(known, logs, "merchant_id")

@@ -44,9 +44,11 @@ def shopper_segments(log: DataFrame, k: int = 4, starts: int = 4, seed: int = 0)
     else:
         vector = array_to_vector(F.array(*SHARES))
         points = laid_out_for_fitting(mixes, n_mixes).select(vector.alias("features"), "count")
-        learners = [KMeans(k=k, weightCol="count", maxIter=100, seed=seed + n) for n in range(starts)]
+        seeds = range(seed, seed + starts)
+        learners = [KMeans(k=k, weightCol="count", maxIter=100, seed=each) for each in seeds]
         models = side_by_side(log.sparkSession, [partial(each.fit, points) for each in learners])
-        centres = [centre.round(DIGITS).tolist() for centre in min(models, key=_cost).clusterCenters()]
+        best = min(models, key=_cost)
+        centres = [centre.round(DIGITS).tolist() for centre in best.clusterCenters()]
     return users.withColumn("segment", _nearest(sorted(centres, reverse=True)))
 
 

@@ -64,7 +64,7 @@ def parameter_search(
 def held_out_predictions(
     training_rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, folds: int = FOLDS
 ) -> DataFrame:
-    """Every training row with the ``n_yes`` and ``prediction`` of a forest that never saw its pair."""
+    """Each training row with the ``n_yes`` and ``prediction`` of a forest that never saw it."""
     rows = materialize(training_rows)
     voted = cross_predict(Examples.of(rows, folds, settings.seed), [partial(_vote, settings)])
     key = ["fold", "truth", "features"]

@@ -1,8 +1,8 @@
 """The eight activity counts, for user and merchant pairs, for merchants and for shoppers.
 
-``total_logs`` counts actions; ``unique_item_ids``, ``categories`` and ``browse_days`` count distinct
-items, categories and days; the other four count the actions of one type each. Only actions without
-any null are counted, repeats included.
+``total_logs`` counts actions; ``unique_item_ids``, ``categories`` and ``browse_days`` count
+distinct items, categories and days; the other four count the actions of one type each. Only actions
+without any null are counted, repeats included.
 
 Distinct counts are exact, and no task ever holds the set of a group's values. The log is first
 reduced to *facets*, one row for each distinct item, category and day of a group, which are spread
@@ -99,7 +99,7 @@ def merchant_activity(log: DataFrame) -> DataFrame:
 
 
 def shopper_activity(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
-    """The eight counts per user, their number of merchants, and whether they buy only on ``day``."""
+    """The eight counts per user, their number of merchants, and if they buy only on ``day``."""
     only_that_day = F.bool_and(F.when(F.col("purchase_times") > 0, on_day(day)))
     return (
         facets(complete_actions(log), ["user_id"], extra=["merchant_id"])

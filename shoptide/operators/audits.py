@@ -159,8 +159,9 @@ def feature_drift(feature_table: DataFrame, scoring_features: DataFrame) -> Data
     The distance is the Kolmogorov-Smirnov statistic: the widest gap between the two cumulative
     distributions, from 0 for alike to 1 for apart. It is null if either side has no rows.
     """
-    sides = {"training": feature_table.where(present(*FEATURE_TABLE.names)), "scoring": scoring_features}
-    tagged = (rows.select(*FEATURES.names, F.lit(side).alias("side")) for side, rows in sides.items())
+    complete = feature_table.where(present(*FEATURE_TABLE.names))
+    sides = {"training": complete, "scoring": scoring_features}
+    tagged = [sides[side].select(*FEATURES.names, F.lit(side).alias("side")) for side in sides]
     histogram = (
         reduce(DataFrame.union, tagged)
         .unpivot("side", FEATURES.names, "feature", "value")

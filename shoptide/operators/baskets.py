@@ -26,7 +26,7 @@ def items_bought_together(log: DataFrame) -> DataFrame:
 
 
 def copurchase_item_groups(log: DataFrame) -> DataFrame:
-    """``item_id, group_id, group_size``: items that chains of :func:`items_bought_together` join."""
+    """``item_id, group_id, group_size``: items joined by chains of pairs bought together."""
     links = cooccurrence.spanning_links(cooccurrence.with_sizes(_basket_items(log)))
     return connected_components(links).toDF("item_id", "group_id", "group_size")
 

@@ -41,7 +41,8 @@ def repeated_pairs(sized: DataFrame) -> DataFrame:
     repeated = sized.where(F.col("degree") > 1)
     largest = repeated.groupBy("member").agg(F.max(standing).alias("largest"))
     kept = skew_join(repeated, largest, "member").where(standing != F.col("largest"))
-    met = _pair_up(materialize(kept.select("group", F.struct("member", "degree", "largest").alias("side"))))
+    side = F.struct("member", "degree", "largest")
+    met = _pair_up(materialize(kept.select("group", side.alias("side"))))
 
     a_is_smaller = F.col("a.largest") <= F.col("b.largest")
 
@@ -66,7 +67,7 @@ def repeated_pairs(sized: DataFrame) -> DataFrame:
 
 
 def spanning_links(sized: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect the same members as :func:`repeated_pairs`, but far fewer of them.
+    """Links ``a, b`` that connect the same members as :func:`repeated_pairs`, but far fewer.
 
     Two members that share two groups form a four-cycle, and each cycle is found from its busiest
     corner (Chiba and Nishizeki, 1985), so a membership costs the lesser of its size and its degree.

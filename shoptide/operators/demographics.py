@@ -48,7 +48,7 @@ def purchases(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
 
 
 def profile_copies(profiles: DataFrame) -> DataFrame:
-    """Each distinct profile with its number of ``copies``, so that repeats never multiply a join."""
+    """Each distinct profile with its number of ``copies``, so repeats never multiply a join."""
     return profiles.groupBy("user_id", *SEGMENT).agg(F.count("*").alias("copies"))
 
 
@@ -118,14 +118,15 @@ def daily_buyer_demographics(log: DataFrame, profiles: DataFrame) -> DataFrame:
 def merchant_buyer_demographics(
     log: DataFrame, profiles: DataFrame, day: str = SALE_DAY
 ) -> DataFrame:
-    """:func:`buyer_demographics` per merchant, with each ratio's ``lift`` over the marketplace's."""
+    """:func:`buyer_demographics` per merchant, with each ratio's ``lift`` over the market's."""
     bought = purchases(log, day).where(present("merchant_id"))
     own = shares(bought, profiles.where(is_valid_profile()), ["merchant_id"])
     market = buyer_demographics(log, profiles, day).select(
         "dim", "bucket", F.col("ratio").alias("market_ratio")
     )
     lift = F.col("ratio") / F.col("market_ratio")
-    return skew_join(own, market, ["dim", "bucket"], "left").select(*own.columns, lift.alias("lift"))
+    compared = skew_join(own, market, ["dim", "bucket"], "left")
+    return compared.select(*own.columns, lift.alias("lift"))
 
 
 def sampled_buyer_shares(

@@ -105,7 +105,8 @@ def rank_auc(
     tied = F.col("n_positive").cast("double") * F.col("n_negative") / 2
     steps, order = counts.withColumn("wins", tied), "score"
     if band is not None:
-        steps, order = _merge_steps(steps.withColumn("band", band), [*groups, "band"], order), "band"
+        steps = _merge_steps(steps.withColumn("band", band), [*groups, "band"], order)
+        order = "band"
     pairings = F.col("n_positive").cast("double") * F.col("n_negative")
     merged = _merge_steps(steps, groups, order, also)
     return merged.withColumn("auc_score", F.try_divide("wins", pairings)).drop("wins")

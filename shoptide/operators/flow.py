@@ -49,9 +49,10 @@ def merchant_flow_rank(log: DataFrame, iterations: int = 20, damping: float = 0.
 
 
 def _visits(log: DataFrame) -> DataFrame:
-    """Distinct user, day and merchant, with the sizes of that day and of the user's adjacent days."""
+    """Distinct user, day and merchant, with the sizes of that day and the user's adjacent ones."""
     day = F.col("time_stamp").cast("int").alias("day")
-    visits = pair_purchases(log).where(has_day_code()).select("user_id", day, "merchant_id").distinct()
+    dated = pair_purchases(log).where(has_day_code())
+    visits = dated.select("user_id", day, "merchant_id").distinct()
     # One row per day, so four digits bound the window.
     in_order = Window.partitionBy("user_id").orderBy("day")
     days = (
@@ -87,7 +88,7 @@ def _outflow(
         F.col("merchant_id") != F.col("target")
     )
     # A junction would lead a merchant of both days back to itself. A negative link cancels that.
-    stays = departures.where(wide).join(arrivals.where(wide), ["merchant_id", *JUNCTION], "left_semi")
+    stays = departures.where(wide).join(arrivals.where(wide), ["merchant_id", *JUNCTION], "semi")
     links = (
         departures.where(wide)
         .select("merchant_id", *JUNCTION, F.col("n_to").alias("weight"))

@@ -19,7 +19,7 @@ from shoptide.sources.scratch import materialize
 def frequent_category_sets(log: DataFrame, min_users: int = 5, one_in: int = 500) -> DataFrame:
     """``cat_ids, set_size, n_users, support`` for every frequent set, of any size.
 
-    A set is frequent if at least ``min_users``, and one in ``one_in`` buyers, bought from all of it.
+    A set is frequent if at least ``min_users``, and one in ``one_in`` buyers, bought in all of it.
     """
     known = log.where(is_purchase() & present("user_id", "cat_id"))
     bought = materialize(known.select("user_id", "cat_id").distinct())

@@ -45,5 +45,5 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def _hide_partitioning(table: DataFrame) -> DataFrame:
-    """Coalescing to more partitions than there are moves no row, but the planner forgets the keys."""
+    """Coalescing to more partitions than exist moves no row, but the planner forgets the keys."""
     return table.coalesce(_NO_PARTITION_LIMIT)

@@ -8,7 +8,6 @@ from shoptide.functions.actions import is_purchase
 from shoptide.functions.days import MONTH_LENGTHS, before_day, day_of_year, month, on_day
 from shoptide.functions.nulls import present
 from shoptide.operators.demographics import profile_copies
-from shoptide.operators.joins import skew_join
 from shoptide.sources.schemas import LABELLED_PAIRS, PROFILES
 
 
@@ -39,7 +38,7 @@ def new_buyers(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
 
 
 def merchant_repeat_history(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
-    """Per merchant, its buyers before ``day``, those who bought on several days, and who returned."""
+    """Per merchant, its buyers before ``day``, who of them bought on two days, and who returned."""
     earlier_day = F.when(~on_day(day), F.col("time_stamp").cast("int"))
     buyers = (
         pair_purchases(log)

@@ -46,7 +46,9 @@ def pair_headers(lines: DataFrame) -> DataFrame:
     Places count from 1, and 0 means absent. A header is usable if it names both ids.
     """
     names = split_fields(F.col("raw_line"))
-    places = [F.array_position(names, name).cast("int").alias(name) for name in LABELLED_PAIRS.names]
+    places = [
+        F.array_position(names, name).cast("int").alias(name) for name in LABELLED_PAIRS.names
+    ]
     headers = lines.where(F.col("line_no") == 1).select(
         "file_id", F.col("raw_line").alias("header"), F.struct(*places).alias("places")
     )

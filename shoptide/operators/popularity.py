@@ -54,13 +54,15 @@ def daily_hot_items(
     log: DataFrame, actions: Sequence[int] = ENGAGEMENTS, k: int = REPORT_LENGTH
 ) -> DataFrame:
     """:func:`hot_items` for every ``time_stamp`` text, well formed or not, in one pass."""
-    counts = count_by(log.where(present("time_stamp") & is_action(actions)), "time_stamp", "item_id")
+    dated = log.where(present("time_stamp") & is_action(actions))
+    counts = count_by(dated, "time_stamp", "item_id")
     return top_k_per_group(counts, ["time_stamp"], highest_first("n", "item_id"), k)
 
 
 def category_hot_items(log: DataFrame, day: str = SALE_DAY, k: int = 10) -> DataFrame:
     """Each category's ``k`` hottest items, with their ``ratio`` of the whole category."""
-    counts = count_by(engagements(log, day).where(present("cat_id", "item_id")), "cat_id", "item_id")
+    known = engagements(log, day).where(present("cat_id", "item_id"))
+    counts = count_by(known, "cat_id", "item_id")
     totals = counts.groupBy("cat_id").agg(F.sum("n").alias("total"))
     leaders = top_k_per_group(counts, ["cat_id"], highest_first("n", "item_id"), k)
     ratio = F.col("n") / F.col("total")

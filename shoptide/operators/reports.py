@@ -41,8 +41,8 @@ def tally_log_lines(
     short = F.col("n_fields") < len(LOG)
     wanted = on_day(day) & F.col("action_type").isin(*map(str, actions))
     kept = _named_fields(likely, LOG.names).where(short | wanted)
-    keyed = kept.select(short.alias("short"), *(F.when(~short, F.col(key)).alias(key) for key in keys))
-    return count_by(keyed, "short", *keys)
+    keyed = kept.withColumns({key: F.when(~short, F.col(key)) for key in keys})
+    return count_by(keyed.withColumn("short", short), "short", *keys)
 
 
 def hot_items_report(item_counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
@@ -69,7 +69,8 @@ def young_merchants_report(
 
 def buyer_share_report(buyers: DataFrame, profile_lines: DataFrame) -> DataFrame:
     """``dim, bucket, n, ratio, line`` for each gender and age bucket among the buyers."""
-    valid = ~F.col("age_range").isin("", str(UNKNOWN_AGE)) & (F.col("gender") != str(UNKNOWN_GENDER))
+    age, gender = F.col("age_range"), F.col("gender")
+    valid = ~age.isin("", str(UNKNOWN_AGE)) & (gender != str(UNKNOWN_GENDER))
     return shares(buyers, _profiles(profile_lines).where(valid)).withColumn("line", share_line())
 
 

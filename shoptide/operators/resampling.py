@@ -17,7 +17,7 @@ def fold_of_pair(folds: int = FOLDS, seed: int = 0) -> Column:
 
 
 def fold_assignment(pairs: DataFrame, folds: int = FOLDS, seed: int = 0) -> DataFrame:
-    """Each distinct labelled pair with its number of rows and its fold. Folds are not stratified."""
+    """Each distinct labelled pair with its number of rows and its fold, without stratifying."""
     return _count_rows(pairs, *PAIR).withColumn("fold", fold_of_pair(folds, seed))
 
 

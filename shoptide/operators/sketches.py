@@ -12,7 +12,7 @@ from shoptide.functions.days import day_of_year
 from shoptide.functions.nulls import present
 from shoptide.sources.schemas import ACTIVITY
 
-# A HyperLogLog sketch with 2**precision registers has a standard error of 1.04 / 2**(precision / 2):
+# A HyperLogLog sketch of precision p has 2**p registers and a standard error of 1.04 / 2**(p / 2):
 # 1.6% in 4 KiB for a merchant, and 0.8% in 16 KiB for a day.
 MERCHANT_PRECISION = 12
 DAY_PRECISION = 14

@@ -42,15 +42,19 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missing_values({name: tables.stored(name) for name in MODEL_INPUTS})
 
 
-MISSING_VALUE_AUDIT_SQL = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
+def _missing_values_sql(table: str, column: str) -> str:
+    gaps = " + ".join(f"({name} IS NULL)::INT" for name in STORED_TABLES[table].names)
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
         count(*) FILTER (gaps > 0) AS n_dropped,
         count(*) FILTER ({column} IS NULL) AS n_null,
         count(*) FILTER ({column} IS NULL AND gaps = 1) AS n_only_null
-    FROM (SELECT *, {" + ".join(f"({name} IS NULL)::INT" for name in names)} AS gaps FROM {table})"""
+    FROM (SELECT *, {gaps} AS gaps FROM {table})"""
+
+
+MISSING_VALUE_AUDIT_SQL = " UNION ALL ".join(
+    _missing_values_sql(table, column)
     for table in MODEL_INPUTS
-    for names in [STORED_TABLES[table].names]
-    for column in names
+    for column in STORED_TABLES[table].names
 )
 
 

@@ -65,7 +65,7 @@ def young_merchant_ranks(log: str) -> str:
 
 
 def buyer_shares(log: str, condition: str = BOUGHT, group: str = "") -> str:
-    """Gender and age shares of the buyers in the matching rows, per value of the ``group`` column."""
+    """Gender and age shares of the buyers in the matching rows, per value of ``group``."""
     keys = f"{group}, " if group else ""
     return f"""SELECT {keys}dim, bucket, count(*) AS n,
             count(*) / sum(count(*)) OVER (PARTITION BY {keys}dim) AS ratio
@@ -78,4 +78,4 @@ def buyer_shares(log: str, condition: str = BOUGHT, group: str = "") -> str:
 
 def integer(text: str, sql_type: str = "BIGINT") -> str:
     """The text as an integer, if it is an optional minus and ASCII digits that fit the type."""
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {sql_type}) END"
+    return f"IF(regexp_full_match({text}, '-?[0-9]+'), TRY_CAST({text} AS {sql_type}), NULL)"

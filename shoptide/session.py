@@ -12,9 +12,12 @@ T = TypeVar("T")
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Splitting hot join keys depends on these two.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterative jobs cycle through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,7 +54,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
+def side_by_side(
+    spark: SparkSession, tasks: Sequence[Callable[[], T]], at_once: int = 8
+) -> list[T]:
     """Run independent Spark actions concurrently, so that their short stages share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]

@@ -1,4 +1,4 @@
-"""Writers for results. Each refuses an existing folder, and its folder appears only when complete."""
+"""Writers for results. Each refuses an existing folder, and its own appears only when complete."""
 
 from collections.abc import Sequence
 

@@ -38,7 +38,8 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> Iterator[Data
             F.count("*").alias("n"), F.max("place").alias("last_place")
         )
         last_line_no = F.sum("n").over(Window.partitionBy("file_id").orderBy("split"))
-        shifts = splits.select("file_id", "split", (last_line_no - F.col("last_place")).alias("shift"))
+        shift = last_line_no - F.col("last_place")
+        shifts = splits.select("file_id", "split", shift.alias("shift"))
         with materialized(spark, shifts) as stored_shifts:
             yield lines.join(stored_shifts, ["file_id", "split"], "left").select(
                 "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "raw_line"

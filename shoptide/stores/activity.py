@@ -86,7 +86,7 @@ class ActivityStore:
         stored = of_touched_pairs(self.counts.read()).select(
             *PAIR, F.struct(*ACTIVITY.names, "state").alias("stored")
         )
-        sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in ACTIVITY.names}
+        sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in ACTIVITY.names}
         state = F.when(F.col("stored.state") != "inserted", "updated").otherwise("inserted")
         changed = gains.join(stored, list(PAIR), "left").withColumns(sums | {"state": state})
         self.counts.upsert(version, changed)

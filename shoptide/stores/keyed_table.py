@@ -65,7 +65,7 @@ class KeyedTable:
         self.snapshots.write(version, rows)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
-        """Let each of ``rows``, whose keys are distinct and not null, replace all rows of its key."""
+        """Let each of ``rows`` replace all rows of its key. Keys must be distinct and not null."""
         self.changes.write(version, rows)
         if len(self._current()[1]) >= CHANGES_PER_SNAPSHOT:
             self.replace(version, self.read())

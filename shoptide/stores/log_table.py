@@ -16,6 +16,8 @@ from shoptide.stores.keyed_table import Versions
 # The stored names are those of any user_log table, so every query can read this one.
 LOGGED = schema_of(schema_of(file_id=TEXT, line_no=LONG), USER_LOG)
 LOADED_FILES = schema_of(file=TEXT)
+# Where a load lists its files. The underscore hides the list from readers of the rows.
+FILE_LIST = "_load/files"
 # Missing and malformed days share one folder, so that damaged text never becomes a folder name.
 UNDATED = "undated"
 
@@ -32,7 +34,7 @@ class LogTable:
         self.loads = Versions(spark, path, schema_of(LOGGED, day=TEXT))
 
     def load(self, files: str, strict: bool = False) -> int:
-        """Load the files that are new, and say how many were. ``strict`` fails on a malformed line."""
+        """Load the new files and return their number. ``strict`` fails on a malformed line."""
         new_files = self._not_loaded(read_lines(self.spark, files).inputFiles())
         if not new_files:
             return 0
@@ -44,7 +46,8 @@ class LogTable:
             rows = parsed.toDF(*LOGGED.names).withColumn("day", day)
             # Rebalancing gathers a quiet day in one file and splits the sale day over many tasks.
             rows.hint("rebalance", "day").write.partitionBy("day").parquet(draft)
-            small_table(self.spark, zip(new_files), LOADED_FILES).write.parquet(f"{draft}/_load/files")
+            listed = small_table(self.spark, zip(new_files), LOADED_FILES)
+            listed.coalesce(1).write.parquet(f"{draft}/{FILE_LIST}")
         return len(new_files)
 
     def read(self, day: str | None = None) -> DataFrame:
@@ -55,7 +58,7 @@ class LogTable:
         return rows.select(*LOGGED.names).withColumnsRenamed(LOG_RENAMES)
 
     def _not_loaded(self, files: list[str]) -> list[str]:
-        lists = [literal_path(f"{self.loads.folder(n)}/_load/files") for n in self.loads.numbers()]
+        lists = [literal_path(f"{self.loads.folder(n)}/{FILE_LIST}") for n in self.loads.numbers()]
         if not lists:
             return sorted(files)
         loaded = self.spark.read.schema(LOADED_FILES).parquet(*lists)

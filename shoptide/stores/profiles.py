@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.codes import SEGMENT
 from shoptide.functions.nulls import present
 from shoptide.operators.ranking import top_k_per_group
 from shoptide.sources.schemas import PROFILE_UPDATES, PROFILES
@@ -42,7 +43,7 @@ class ProfileStore:
         newer = latest.join(applied, "user_id", "left").where(
             F.isnull("applied") | (F.struct(*PRECEDENCE) > F.col("applied"))
         )
-        forgotten = {name: F.when(~F.col("erased"), F.col(name)) for name in ("age_range", "gender")}
+        forgotten = {name: F.when(~F.col("erased"), F.col(name)) for name in SEGMENT}
         self.table.upsert(version, newer.withColumns(forgotten))
 
     def read(self) -> DataFrame:

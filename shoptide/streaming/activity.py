@@ -94,6 +94,7 @@ def _new_facts(
 ) -> DataFrame:
     """One row per key and fact not seen before. The columns of the other facts are null in it."""
     names = list(dict.fromkeys(name for fact in facts for name in fact))
-    rows = [F.struct(*(fact.get(name, F.lit(None)).alias(name) for name in names)) for fact in facts]
+    null = F.lit(None)
+    rows = [F.struct(*(fact.get(name, null).alias(name) for name in names)) for fact in facts]
     stated = records.select(*keys, F.inline(F.array(*rows))).dropna(how="all", subset=names)
     return first_seen(stated)

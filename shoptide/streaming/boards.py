@@ -26,12 +26,15 @@ class HotItemsBoard(TableJob):
     schema = schema_of(rank=LONG, item_id=LONG, n=LONG)
     keys = ("rank",)
 
-    def __init__(self, spark: SparkSession, folder: str, day: str = SALE_DAY, k: int = REPORT_LENGTH):
+    def __init__(
+        self, spark: SparkSession, folder: str, day: str = SALE_DAY, k: int = REPORT_LENGTH
+    ):
         super().__init__(spark, folder)
         self.day, self.k = day, k
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return count_by(once_each(engagements(feed, self.day).select("record_id", "item_id")), "item_id")
+        records = engagements(feed, self.day).select("record_id", "item_id")
+        return count_by(once_each(records), "item_id")
 
     def publish(self, changes: DataFrame, batch: int) -> None:
         """Counts only rise, so an item that is neither on the board nor changed cannot enter it."""
@@ -62,11 +65,12 @@ class YoungMerchantsBoard(TableJob):
         return once_each(engagements(feed, self.day).select("record_id", *PAIR))
 
     def publish(self, changes: DataFrame, batch: int) -> None:
-        """The profiles are joined here, as a batch, since a stateful query cannot split a hot user."""
+        """Profiles are joined here, as a batch, since a stateful query cannot split a hot user."""
         with materialized(self.spark, changes) as actions:
             if batch not in self.totals.numbers():
                 gains = audience_counts(count_by(actions, *PAIR), self.excluded, exclude=True)
-                both = gains.unionByName(self.totals.read(self.totals.numbers()[-1:]).drop("version"))
+                so_far = self.totals.read(self.totals.numbers()[-1:]).drop("version")
+                both = gains.unionByName(so_far)
                 self.totals.write(batch, both.groupBy("merchant_id").agg(F.sum("n").alias("n")))
         order = highest_first("n", "merchant_id")
         self.table.replace(batch, top_k(self.totals.read([batch]), order, self.k))

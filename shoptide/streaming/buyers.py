@@ -39,9 +39,10 @@ class LiveNewBuyers(TableJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         bought = pair_purchases(feed).where(on_day(self.day) | before_day(self.day))
+        records = bought.select("record_id", *PAIR, "acted_at", on_day(self.day).alias("today"))
         today = F.col("today")
         return (
-            once_each(bought.select("record_id", *PAIR, "acted_at", on_day(self.day).alias("today")))
+            once_each(records)
             .groupBy(*PAIR)
             .agg(
                 F.count_if(today).alias("n_purchases"),
@@ -97,4 +98,5 @@ class LivePairScores(TableJob):
             bought_now = pair_purchases(records).where(on_day(self.day)).select(*PAIR)
             due = scored_before.union(bought_now).distinct()
             counts = self.activity.read().join(due, list(PAIR), "left_semi")
-            self.table.upsert(batch, score_pairs(self.forest, with_one_profile(counts, self.profiles)))
+            features = with_one_profile(counts, self.profiles)
+            self.table.upsert(batch, score_pairs(self.forest, features))

@@ -60,7 +60,9 @@ class CartOutcomes(TableJob):
     own users and items again.
     """
 
-    schema = schema_of(record_id=LONG, user_id=LONG, item_id=LONG, carted_at=MOMENT, bought_at=MOMENT)
+    schema = schema_of(
+        record_id=LONG, user_id=LONG, item_id=LONG, carted_at=MOMENT, bought_at=MOMENT
+    )
     keys = ("record_id",)
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -85,10 +85,10 @@ class FeedJob(ABC):
         chosen = unless_set(self.spark, STATE_SETTINGS)
         if state_partitions:
             chosen["spark.sql.shuffle.partitions"] = state_partitions
-        writers = self.writers(feed)
+        writers, checkpoints = self.writers(feed), f"{self.folder}/checkpoints"
         with settings(self.spark, chosen):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in writers.items()
             ]
 

@@ -16,7 +16,8 @@ PADDED_DAYS = [" 1111", "1111 ", "1110\n", "1" * 240]
 ACTIONS = [0] * 4 + [2] * 6 + [1, 1, 3, 3, -1, 9]
 AGES = [*range(10), -1, 27]
 GENDERS = [0, 0, 1, 1, 2, -1]
-ODD_FIELDS = ["NULL", "?", " 7", "7 ", "+7", "-7", "-", "007", "7.0", '7"', "７", "😀", "9" * 19, "1e3"]
+ODD_FIELDS = ["NULL", "?", " 7", "7 ", "+7", "-7", "-", "007", "7.0", '7"', "1e3", "9" * 19]
+ODD_FIELDS += ["７", "😀"]
 MIDNIGHT = datetime(2023, 11, 11)
 
 
@@ -37,7 +38,8 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         return draw(USERS + [998], MERCHANTS + [997], [0, 0, 0, 1, -1, 2])
 
     def record(number: int) -> tuple:
-        acted = MIDNIGHT + timedelta(hours=rng.choice([-24, -1, 0, 0, 1, 24]), seconds=rng.randrange(2))
+        hours = rng.choice([-24, -1, 0, 0, 1, 24])
+        acted = MIDNIGHT + timedelta(hours=hours, seconds=rng.randrange(2))
         delay = timedelta(hours=rng.choice([-1, 0, 0, 24, 72]), microseconds=rng.randrange(2))
         return number, acted + delay, *draw([acted]), *action()
 
@@ -61,7 +63,8 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         if rng.random() < 0.2:
             fields[rng.randrange(len(fields))] = rng.choice(ODD_FIELDS)
         whole = ",".join(fields)
-        damaged = ["", ",,", header, ";".join(fields), ",".join(fields[:-1]), f"{whole},", f"{whole},x"]
+        cut = ",".join(fields[:-1])
+        damaged = ["", ",,", header, ";".join(fields), cut, f"{whole},", f"{whole},x"]
         return rng.choice(damaged) if rng.random() < 0.15 else whole
 
     def file(number: int, header: str, rows: list[tuple]) -> list[tuple]:

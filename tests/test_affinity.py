@@ -25,7 +25,7 @@ FEW_EXAMPLES = hypothesis_settings(max_examples=6, deadline=None, derandomize=Tr
 
 
 def bought(table, groups):
-    """A log in which each group is one user's purchases, of an item at the merchant of its number."""
+    """A log in which each group is one user's purchases. Item n is sold by merchant n."""
     return table([(u, n, 1, n, 1, "1111", 2) for u, group in enumerate(groups) for n in group], LOG)
 
 
@@ -115,7 +115,8 @@ class TestOneResellerWhoBuysEverything:
 
     def test_flow(self, reseller):
         scores = flow.merchant_flow_rank(reseller("1110", "1111"), iterations=2)
-        assert_same_rows(scores.agg(F.min("score"), F.max("score")).collect(), [(1 / self.SIZE,) * 2])
+        extremes = scores.agg(F.min("score"), F.max("score"))
+        assert_same_rows(extremes.collect(), [(1 / self.SIZE,) * 2])
 
 
 class TestSegments:
@@ -123,19 +124,23 @@ class TestSegments:
         found = rows(affinity.shopper_segments(spark, sample_data))
         mixes = ", ".join(f"avg((action_type = {code})::INT)" for code in range(4))
         known = "user_id IS NOT NULL AND action_type BETWEEN 0 AND 3"
-        exact = sql_rows(sample_data, f"SELECT user_id, {mixes} FROM user_log WHERE {known} GROUP BY 1")
+        per_user = f"SELECT user_id, {mixes} FROM user_log WHERE {known} GROUP BY 1"
+        exact = sql_rows(sample_data, per_user)
         assert_same_rows([row[:5] for row in found], exact)
 
         points, labels = np.array([row[1:5] for row in found]), np.array([row[5] for row in found])
         means = np.array([points[labels == segment].mean(axis=0) for segment in range(4)])
         distances = ((points[:, None] - means) ** 2).sum(axis=2)
         assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-        assert ((points - means[labels]) ** 2).sum() < 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
+        spread = ((points - points.mean(axis=0)) ** 2).sum()
+        assert ((points - means[labels]) ** 2).sum() < 0.45 * spread
         assert found == rows(affinity.shopper_segments(spark, sample_data))
 
     def test_fewer_mixes_than_segments(self, table):
-        log = table([(user, 1, 1, 1, 1, None, action) for user, action in enumerate([0, 2, 2, 9])], LOG)
-        assert rows(segments.shopper_segments(log).select("user_id", "segment")) == [(0, 0), (1, 1), (2, 1)]
+        actions = enumerate([0, 2, 2, 9])
+        log = table([(user, 1, 1, 1, 1, None, action) for user, action in actions], LOG)
+        found = segments.shopper_segments(log).select("user_id", "segment")
+        assert rows(found) == [(0, 0), (1, 1), (2, 1)]
         assert rows(segments.shopper_segments(log.limit(0))) == []
 
 

@@ -35,7 +35,8 @@ def test_merchant_reach(spark, data_dir):
             count(DISTINCT user_id) FILTER (action_type = 2)
         FROM user_log WHERE seller_id IS NOT NULL GROUP BY 1 ORDER BY 1""",
     )
-    for found, true in zip(rows(estimates.approx_merchant_reach(spark, data_dir)), exact, strict=True):
+    estimated = rows(estimates.approx_merchant_reach(spark, data_dir))
+    for found, true in zip(estimated, exact, strict=True):
         assert found[:2] == true[:2]
         assert near(found[2], true[2], 0.05, 2) and near(found[3], true[3], 0.05, 2)
 
@@ -57,8 +58,9 @@ def test_heavy_items(spark, data_dir):
 
 def test_heavy_items_among_far_more_items_than_the_sketch_tracks(spark):
     n = F.col("id")
-    item = F.when(n % 3 == 0, -1).when(n % 3 == 1, -F.floor(F.sqrt(n * 7919 % 600_000))).otherwise(n)
-    log = spark.range(0, 600_000, 1, 12).select(item.alias("item_id"), F.lit(2).alias("action_type"))
+    borderline = -F.floor(F.sqrt(n * 7919 % 600_000))
+    item = F.when(n % 3 == 0, -1).when(n % 3 == 1, borderline).otherwise(n)
+    log = spark.range(0, 600_000, 1, 12).select(item, F.lit(2)).toDF("item_id", "action_type")
     counts = Counter(log.toArrow()["item_id"].to_pylist())
     found = rows(sketches.heavy_items(log))
     assert len(found) > 10
@@ -76,14 +78,14 @@ def test_rolling_buyers(spark, data_dir):
     for (text, n_purchases, *estimated), (day, users) in zip(found, bought, strict=True):
         assert (text, n_purchases) == (f"{day:%m%d}", len(users))
         for estimate, days in zip(estimated, (1, 7, 365), strict=True):
-            buyers = {user for other, own in bought if 0 <= (day - other).days < days for user in own}
+            buyers = set().union(*(own for other, own in bought if 0 <= (day - other).days < days))
             assert near(estimate, len(buyers), 0.05, 3)
 
 
 def test_any_span_of_days_is_estimated_from_the_daily_sketches(spark, sample_data):
     daily = sketches.daily_buyer_sketches(Tables(spark, sample_data).log)
-    summer = "time_stamp SIMILAR TO '0[678][0-3][0-9]' AND action_type = 2"
-    [(exact,)] = sql_rows(sample_data, f"SELECT count(DISTINCT user_id) FROM user_log WHERE {summer}")
+    summer = "time_stamp SIMILAR TO '0[678][0-3][0-9]' AND action_type = 2 AND user_id IS NOT NULL"
+    exact = len(sql_rows(sample_data, f"SELECT DISTINCT user_id FROM user_log WHERE {summer}"))
     assert near(sketches.buyers_between(daily, "0601", "0831").first().buyers_est, exact, 0.05, 3)
 
 
@@ -112,7 +114,8 @@ def test_folds_are_even_in_any_part_of_the_pairs(spark, data_dir):
         [row for row in assigned if row[1] in largest],
     ):
         sizes = Counter(fold for *_, fold in part)
-        assert all(abs(sizes[fold] - len(part) / 5) <= 2 * math.sqrt(len(part)) for fold in range(5))
+        margin = 2 * math.sqrt(len(part))
+        assert all(abs(sizes[fold] - len(part) / 5) <= margin for fold in range(5))
 
 
 @pytest.mark.parametrize("data", ["sample_data", "hostile_data"])

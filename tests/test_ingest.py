@@ -18,7 +18,8 @@ from tests.support import final_plan, in_order, rows, write_text
 
 
 def test_line_numbers_hold_across_splits_and_files(spark, tmp_path):
-    files = {name: [f"{name}{n}" * (n % 4) for n in range(size)] for name, size in [("a", 900), ("b", 7)]}
+    sizes = {"a": 900, "b": 7}
+    files = {name: [f"{name}{n}" * (n % 4) for n in range(size)] for name, size in sizes.items()}
     for name, lines in files.items():
         write_text(tmp_path / name, lines)
     files["c.gz"] = ["first", "", "last"]
@@ -38,7 +39,8 @@ def test_line_numbers_hold_across_splits_and_files(spark, tmp_path):
         ("0" * 30 + "1", 1, 1),
         (str(2**31), 2**31, None),
         (str(-(2**63)), -(2**63), None),
-        *((field, None, None) for field in (str(2**63), "", "-", " 7", "7 ", "+7", "7.0", "７", "1e3")),
+        (str(2**63), None, None),
+        *((field, None, None) for field in ("", "-", " 7", "7 ", "+7", "7.0", "７", "1e3")),
     ],
 )
 def test_an_integer_is_a_minus_and_ascii_digits_that_fit(table, field, as_id, as_code):
@@ -75,7 +77,8 @@ class TestLogTable:
 
     def test_malformed_days_share_one_folder(self, spark, tmp_path):
         log = LogTable(spark, str(tmp_path / "log"))
-        log.load(write_text(tmp_path / "odd.csv", [f"1,1,1,1,1,{day},0" for day in [*self.ODD_DAYS, ""]]))
+        lines = [f"1,1,1,1,1,{day},0" for day in [*self.ODD_DAYS, ""]]
+        log.load(write_text(tmp_path / "odd.csv", lines))
         assert [path.name for path in (tmp_path / "log").glob("*/day=*")] == ["day=undated"]
         assert rows(log.read().select("time_stamp")) == in_order(zip([*self.ODD_DAYS, None]))
         assert log.read("0931").count() == 1
@@ -120,7 +123,8 @@ def test_profiles_are_marked_for_both_reports(spark, tmp_path):
 
 
 def test_pair_files_are_read_by_their_headers(spark, tmp_path, caplog):
-    write_text(tmp_path / "in" / "a", ["user_id,merchant_id,label", "1,500,1", "", "user_id,merchant_id,label"])
+    header = "user_id,merchant_id,label"
+    write_text(tmp_path / "in" / "a", [header, "1,500,1", "", header])
     write_text(tmp_path / "in" / "b", ["label,merchant_id,user_id,label", "0,600,2,1", "x,600"])
     write_text(tmp_path / "in" / "c", ["user_id,merchant_id,prob", "3,700,1"])
     write_text(tmp_path / "in" / "d", ["user_id,Merchant_id,label", "4,800,1"])

@@ -1,4 +1,4 @@
-"""The repeat-buyer models: held-out quality, repeatability, and inputs with little to learn from."""
+"""The repeat-buyer models: held-out quality, repeatability, and inputs with little to learn."""
 
 import logging
 import math
@@ -90,15 +90,18 @@ class TestOnSampleData:
         assert 0.70 < pairwise_auc([(row.n_yes, row.truth) for row in held_out]) < 0.90
 
     def test_activity_matters_more_than_gender(self, spark, sample_data):
-        shares = {name: share for name, _, share in rows(models.forest_feature_importance(spark, sample_data))}
+        importance = models.forest_feature_importance(spark, sample_data)
+        shares = dict(rows(importance.drop("n_rows")))
         assert sum(shares.values()) == pytest.approx(1)
-        assert sum(map(shares.get, ["total_logs", "unique_item_ids", "browse_days", "one_clicks"])) > 0.5
+        activity = ["total_logs", "unique_item_ids", "browse_days", "one_clicks"]
+        assert sum(map(shares.get, activity)) > 0.5
         assert shares["gender"] < 0.08
 
     def test_all_classifiers_learn(self, spark, sample_data, training):
         compared = sorted(models.classifier_comparison(spark, sample_data).collect())
         counts = len(training), sum(truth > 0 for _, _, truth, _ in training)
-        assert [row[:3] for row in compared] == [(m, *counts) for m in ("boosted_trees", "forest", "logistic")]
+        names = ["boosted_trees", "forest", "logistic"]
+        assert [row[:3] for row in compared] == [(name, *counts) for name in names]
         assert all(0.70 < row.auc_score < 0.92 and row.acc_mean > 0.8 for row in compared)
 
     def test_higher_probabilities_come_true_more_often(self, spark, sample_data, training):
@@ -120,7 +123,8 @@ class TestOnSampleData:
 
     def test_the_saved_forest_gives_the_written_scores(self, spark, sample_data, scored):
         output, scores = scored
-        again = score_pairs(load_forest(spark, str(output / "model")), scoring_features(spark, sample_data))
+        forest = load_forest(spark, str(output / "model"))
+        again = score_pairs(forest, scoring_features(spark, sample_data))
         assert rows(again.select("user_id", "merchant_id", "prob")) == scores
         assert read_text(output / "predictions")[0] == "user_id,merchant_id,prob"
 
@@ -144,8 +148,12 @@ class TestOnSampleData:
         explained = defaultdict(list)
         for row in models.forest_score_explanations(spark, sample_data).collect():
             explained[row[:2]].append(row)
-        assert all(sorted(row.feature for row in own) == sorted(FEATURES.names) for own in explained.values())
-        sums = [(*pair, own[0].base_prob + sum(row.contribution for row in own)) for pair, own in explained.items()]
+        for own in explained.values():
+            assert sorted(row.feature for row in own) == sorted(FEATURES.names)
+        sums = [
+            (*pair, own[0].base_prob + sum(row.contribution for row in own))
+            for pair, own in explained.items()
+        ]
         assert_same_rows(sums, scored[1])
         assert_same_rows([(*pair, own[0].prob) for pair, own in explained.items()], scored[1])
 
@@ -154,12 +162,14 @@ class TestOnSampleData:
 def test_odds_ratios_are_those_of_newtons_method(spark, request, data):
     data_dir = request.getfixturevalue(data)
     expected = dict(newton_odds_ratios(sql_rows(data_dir, TRAINING_ROWS_SQL)))
-    assert dict(rows(models.logistic_repeat_baseline(spark, data_dir))) == pytest.approx(expected, rel=1e-8)
+    found = dict(rows(models.logistic_repeat_baseline(spark, data_dir)))
+    assert found == pytest.approx(expected, rel=1e-8)
 
 
 def test_only_the_deciding_feature_gets_credit(table):
     examples = Examples.of(table(made_up_rows(120), TRAINING))
-    assert {name for name, _, share in rows(feature_importance(examples)) if share} == {"browse_days"}
+    important = {name for name, _, share in rows(feature_importance(examples)) if share}
+    assert important == {"browse_days"}
     odds = rows(logistic.odds_ratios(examples))
     assert {term for term, ratio in odds if ratio != 1} == {"browse_days", "intercept"}
     pair = table([(1, 1, 1, 1, 1, 1, 1, 5, 1, 1, 1, 1)], SCORING_TABLE)
@@ -183,18 +193,22 @@ def test_the_number_of_leaves_is_bounded(spark, hostile_data):
 
 @pytest.mark.parametrize("truths", [[], [1], [-1] * 20], ids=["no rows", "one row", "one class"])
 def test_nothing_to_learn_from(table, truths):
-    training_rows = table([(n, 1, truth, [float(n)] * 10) for n, truth in enumerate(truths)], TRAINING)
+    labelled = [(n, 1, truth, [float(n)] * 10) for n, truth in enumerate(truths)]
+    training_rows = table(labelled, TRAINING)
     examples = Examples.of(training_rows)
     sweep = validation.size_sweep(examples).collect()
     assert [(row.n_rows, row.auc, row.is_best) for row in sweep] == [(len(truths), None, False)] * 7
-    assert [row.n_yes for row in validation.held_out_predictions(training_rows).collect()] == [0] * len(truths)
-    assert [row.auc_score for row in comparison.classifier_comparison(examples).collect()] == [None] * 3
+    held_out = validation.held_out_predictions(training_rows).collect()
+    assert [row.n_yes for row in held_out] == [0] * len(truths)
+    compared = comparison.classifier_comparison(examples).collect()
+    assert [row.auc_score for row in compared] == [None] * 3
     assert [row.importance for row in feature_importance(examples).collect()] == [0] * 10
     assert rows(logistic.odds_ratios(examples)) == []
 
 
 @pytest.mark.parametrize(
-    "query", [models.repeat_buyer_scores, models.merchant_top_prospects, models.forest_score_explanations]
+    "query",
+    [models.repeat_buyer_scores, models.merchant_top_prospects, models.forest_score_explanations],
 )
 def test_no_training_rows_give_no_scores(spark, tmp_path, query):
     assert rows(query(spark, write_tables(tmp_path, test_pairs=[(1, 1)]))) == []

@@ -25,17 +25,23 @@ def write_market(folder: Path) -> tuple[str, str, str]:
     """Files of a made-up market in which most users who came on over two days buy again."""
     rng = random.Random(0)
     visits = {user: 1 + user % 4 for user in range(240)}
-    log = [f"{user},{n},1,500,1,110{n + 1},2" for user, count in visits.items() for n in range(count)]
-    labels = [f"500,{user},{int((visits[user] > 2) != (rng.random() < 0.1))}" for user in range(200)]
+    log = [f"{user},{n},1,500,1,110{n + 1},2" for user in visits for n in range(visits[user])]
+    returns = [(visits[user] > 2) != (rng.random() < 0.1) for user in range(200)]
+    labels = [f"500,{user},{int(returned)}" for user, returned in enumerate(returns)]
     unlabelled = [f"{user},500" for user in [*range(200, 241), 200, ""]]
     write_text(folder / "pairs" / "labelled.csv", ["merchant_id,user_id,label", *labels])
     write_text(folder / "pairs" / "unlabelled.csv", ["user_id,merchant_id", *unlabelled])
     profiles = [f"{user},{rng.randint(1, 8)},{rng.randint(0, 1)}" for user in visits]
-    return write_text(folder / "log", log), write_text(folder / "profiles", profiles), str(folder / "pairs")
+    return (
+        write_text(folder / "log", log),
+        write_text(folder / "profiles", profiles),
+        str(folder / "pairs"),
+    )
 
 
 def test_feature_table_is_one_csv_file_on_request(spark, tmp_path):
-    command = ["export-features", *example.write_files(tmp_path), str(tmp_path / "out"), "--single-file"]
+    files = example.write_files(tmp_path)
+    command = ["export-features", *files, str(tmp_path / "out"), "--single-file"]
     assert [main(command), main(command)] == [0, 1]
     header, *lines = read_text(tmp_path / "out")
     assert header.split(",") == FEATURE_TABLE.names
@@ -43,7 +49,7 @@ def test_feature_table_is_one_csv_file_on_request(spark, tmp_path):
     assert len(list((tmp_path / "out").glob("part-*"))) == 1
 
     reloaded = training_rows(repeat_buyers.load_features(spark, str(tmp_path / "out")))
-    assert [(user, truth) for user, _, truth, _ in rows(reloaded)] == [(1, 1), (2, -1), (3, -1), (4, 1)]
+    assert rows(reloaded.select("user_id", "truth")) == [(1, 1), (2, -1), (3, -1), (4, 1)]
     assert rows(reloaded)[0][3] == [1, 0, 3, 2, 2, 2, 1, 0, 2, 0]
 
 
@@ -53,7 +59,8 @@ def test_a_missing_feature_table_is_reported(spark, tmp_path, capsys):
 
 
 def test_a_table_with_other_columns_is_not_taken_for_features(spark, tmp_path):
-    path = write_text(tmp_path / "features", [",".join(FEATURE_TABLE.names[::-1]), *example.FEATURE_LINES])
+    header = ",".join(reversed(FEATURE_TABLE.names))
+    path = write_text(tmp_path / "features", [header, *example.FEATURE_LINES])
     with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
         repeat_buyers.load_features(spark, path).collect()
 
@@ -62,7 +69,8 @@ def test_a_run_stopped_in_every_stage_equals_an_unbroken_one(spark, tmp_path, mo
     files = write_market(tmp_path)
 
     def run(name: str) -> list[tuple]:
-        return rows(repeat_buyers.predict_from_files(spark, *files, str(tmp_path / name), SMALL_FOREST))
+        output = str(tmp_path / name)
+        return rows(repeat_buyers.predict_from_files(spark, *files, output, SMALL_FOREST))
 
     unbroken = run("unbroken")
     assert [user for user, *_ in unbroken] == list(range(200, 241))

@@ -17,7 +17,7 @@ from tests.support import read_text, rows, write_text
 
 def read_gzip(folder: Path) -> list[str]:
     parts = sorted(folder.glob("part-*.gz"))
-    return [line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()]
+    return b"".join(gzip.decompress(part.read_bytes()) for part in parts).decode().splitlines()
 
 
 @pytest.fixture
@@ -47,7 +47,9 @@ class TestEveryReport:
         assert {path.name for path in tmp_path.iterdir()} == {"in", "out"}
         assert set(scratch.glob("shoptide-*")) <= before
 
-    def test_refuses_an_existing_folder(self, spark, files, tmp_path, capsys, command, inputs, expected):
+    def test_refuses_an_existing_folder(
+        self, spark, files, tmp_path, capsys, command, inputs, expected
+    ):
         write_text(tmp_path / "out" / "part-0", ["kept"])
         assert main([command, *files[:inputs], str(tmp_path / "out")]) == 1
         assert "already exists" in capsys.readouterr().err
@@ -59,7 +61,7 @@ class TestEveryReport:
         assert stop.value.code == 2
         assert "usage:" in capsys.readouterr().err
 
-    def test_fails_on_short_lines_on_request(self, spark, files, tmp_path, command, inputs, expected):
+    def test_strict_fails_on_short_lines(self, spark, files, tmp_path, command, inputs, expected):
         log = write_text(tmp_path / "cut.csv", [*example.LOG_LINES, "1,100,10"])
         assert main([command, log, *files[1:inputs], str(tmp_path / "out"), "--strict"]) == 1
         assert not (tmp_path / "out").exists()

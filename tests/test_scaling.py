@@ -12,6 +12,7 @@ from shoptide.plans import evaluation, loyalty, quality
 from shoptide.plans import features as feature_plans
 from shoptide.plans import popularity as popularity_plans
 from shoptide.session import settings
+from shoptide.sources.schemas import PROFILES
 from tests.support import assert_matches_sql, final_plan
 
 # Makes a few thousand rows behave as terabytes would: too large to broadcast, and worth splitting.
@@ -66,7 +67,7 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(hot_user_log):
     ],
 )
 def test_a_hot_user_is_split_in_the_join_with_profiles(spark, hot_user_log, operator):
-    profiles = spark.range(60_000).selectExpr("id AS user_id", "int(id % 8 + 1) AS age_range", "1 AS gender")
+    profiles = spark.range(60_000).selectExpr("id", "int(id % 8 + 1)", "1").toDF(*PROFILES.names)
     assert re.search(r"Join\(skew=true\) \[user_id", final_plan(operator(hot_user_log, profiles)))
 
 
@@ -96,7 +97,7 @@ def test_a_flood_of_equal_rows_is_spread_without_adaptive_execution(spark, monke
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     flood = spark.range(0, 16_000, 1, 16).select(F.lit(1).alias("key"))
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        kept = joins.narrow_to(flood, spark.range(5).select(F.col("id").cast("int")).toDF("key"), ["key"])
+        kept = joins.narrow_to(flood, spark.range(5).selectExpr("int(id) AS key"), ["key"])
         per_task = [n for _, n in kept.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 16_000 and max(per_task) <= 4000
 
@@ -109,7 +110,8 @@ def test_hot_items_read_three_columns_and_shuffle_once(spark, sample_data):
 
 
 def test_features_scan_the_log_once(spark, sample_data):
-    assert final_plan(feature_plans.pair_features(spark, sample_data)).count("user_log.parquet") == 1
+    plan = final_plan(feature_plans.pair_features(spark, sample_data))
+    assert plan.count("user_log.parquet") == 1
 
 
 @pytest.mark.parametrize(

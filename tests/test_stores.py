@@ -78,7 +78,8 @@ class TestProfileStore:
 
     def test_a_late_update_does_not_undo_an_erasure(self, spark, table, tmp_path):
         def merge(update_id, day, erased):
-            store.merge(table([(update_id, 1, datetime(2023, 10, day), erased, 5, 1)], PROFILE_UPDATES))
+            update = update_id, 1, datetime(2023, 10, day), erased, 5, 1
+            store.merge(table([update], PROFILE_UPDATES))
 
         store = ProfileStore(spark, str(tmp_path))
         store.initialise(table([(1, 2, 0)], PROFILES))

@@ -50,7 +50,8 @@ class Collector:
         write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", records, FEED)
 
     def run(self, job: FeedJob):
-        return job.run(read_feed(job.spark, str(self.folder), files_per_batch=1), state_partitions=2)
+        feed = read_feed(job.spark, str(self.folder), files_per_batch=1)
+        return job.run(feed, state_partitions=2)
 
 
 @pytest.fixture
@@ -65,11 +66,17 @@ def deliveries():
     return [records[0::3], records[1::3], records[2::3] + records[:50]]
 
 
+def stream_stops():
+    return pytest.raises(StreamingQueryException, match="Stopped")
+
+
 def record(number, item=1, day="1111", action=2, acted_at=NOON, received_at=NOON):
     return number, received_at, acted_at, 1, item, 1, 100, 1, day, action
 
 
-@pytest.mark.parametrize(("job_type", "inputs", "sql"), TABLE_JOBS, ids=[job.__name__ for job, *_ in TABLE_JOBS])
+@pytest.mark.parametrize(
+    ("job_type", "inputs", "sql"), TABLE_JOBS, ids=[job.__name__ for job, *_ in TABLE_JOBS]
+)
 def test_a_job_resumes_wherever_it_is_stopped(
     spark, hostile_data, collector, deliveries, tmp_path, job_type, inputs, sql
 ):
@@ -80,10 +87,10 @@ def test_a_job_resumes_wherever_it_is_stopped(
     collector.deliver(deliveries[0])
     first = rows(run_anew())
     collector.deliver(deliveries[1])
-    with stopping("version=1"), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping("version=1"), stream_stops():
         run_anew()
     while not list(tmp_path.glob("job/table/*/version=1")):
-        with stopping("version=1", after_writing=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        with stopping("version=1", after_writing=True), stream_stops():
             run_anew()
     collector.deliver(deliveries[2])
     final = run_anew()
@@ -96,7 +103,8 @@ def test_landing_appends_each_record_once(spark, hostile_data, collector, delive
     assert rows(job.read()) == []
     for delivery in deliveries:
         collector.deliver(delivery)
-        assert main(["stream-log", str(collector.folder), job.folder, "--state-partitions", "2"]) == 0
+        command = ["stream-log", str(collector.folder), job.folder, "--state-partitions", "2"]
+        assert main(command) == 0
     assert_matches_sql(job.read(), hostile_data, live.LANDED_LOG_SQL)
 
 
@@ -128,7 +136,7 @@ def test_a_late_earlier_purchase_withdraws_a_new_buyer(spark, table, collector,
     assert rows(collector.run(job)) == []
 
 
-def test_a_purchase_settles_carts_up_to_24_hours_old_whenever_it_arrives(spark, collector, tmp_path):
+def test_a_late_purchase_settles_carts_up_to_24_hours_old(spark, collector, tmp_path):
     tick, day = timedelta(microseconds=1), timedelta(hours=24)
     ages = [day + tick, day, timedelta(0), -tick]
     job = CartOutcomes(spark, str(tmp_path / "job"))
@@ -167,7 +175,7 @@ def test_live_scores_equal_batch_scores(spark, hostile_data, collector, deliveri
 
     for delivery in deliveries:
         collector.deliver(delivery)
-    with stopping("table/changes/version=1"), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping("table/changes/version=1"), stream_stops():
         run_anew()
     actions = complete_actions(tables.feed.distinct()).select(*LOG.names)
     features = scoring_features(purchases(actions), tables.log.union(actions), tables.profiles)
