@@ -20,7 +20,7 @@ from shoptide.ml.forest import (
 from shoptide.ml.validation import size_sweep
 from shoptide.operators.features import both_feature_tables, pair_features, training_rows
 from shoptide.operators.parsing import parse_log, parse_pairs, parse_profiles
-from shoptide.sources.folders import exists, require_absent
+from shoptide.sources.folders import claim_workspace, exists, require_absent
 from shoptide.sources.schemas import (
     DOUBLE,
     FEATURE_TABLE,
@@ -136,8 +136,10 @@ def predict_from_files(
 
     The stages write ``features``, ``scoring_features``, ``sweep``, ``model`` and ``predictions``
     under ``output``. A stage's folder appears only when it is complete, and each stage starts from
-    saved work. So running this again after a stop resumes, and gives the same predictions.
+    saved work. So running this again after a stop resumes, and gives the same predictions. Other
+    input paths or settings are refused, as they would be mixed with the earlier stages.
     """
+    claim_workspace(spark, output, f"{log_files}\n{profile_files}\n{pair_files}\n{settings}\n")
     stages = "features", "scoring_features", "sweep", "model", "predictions"
     features, to_score, sweep, model, predictions = (f"{output}/{stage}" for stage in stages)
     if not (exists(spark, features) and exists(spark, to_score)):

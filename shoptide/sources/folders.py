@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -73,3 +73,16 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
             raise OSError(f"Could not rename {draft_path} to {path}.")
     finally:
         file_system.delete(draft, True)
+
+
+def claim_workspace(spark: SparkSession, path: str, description: str) -> None:
+    """Note which run a resumable folder belongs to, and refuse one that belongs to another."""
+    note_path = f"{path}/_run.txt"
+    file_system, note = locate(spark, note_path)
+    if not file_system.exists(note):
+        with publishing(spark, note_path) as draft:
+            with closing(file_system.create(locate(spark, draft)[1])) as stream:
+                stream.write(description.encode())
+    with closing(file_system.open(note)) as stream:
+        if stream.readAllBytes() != description.encode():
+            raise FileExistsError(f"{path} holds a run with other inputs or settings.")

@@ -1,6 +1,6 @@
 """The stored activity counts of all pairs, and the merge of newly delivered actions into them."""
 
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from shoptide.operators.activity import (
     counts_of_facets,
     facets,
 )
-from shoptide.operators.joins import skew_join
+from shoptide.operators.joins import narrow_to
 from shoptide.sources.schemas import ACTIVITY, LOG, LONG, PAIRS, TEXT, schema_of
 from shoptide.stores.keyed_table import KeyedTable, Versions
 
@@ -59,7 +59,8 @@ class ActivityStore:
             self._count_in(version)
             version += 1
         records = complete_actions(delivery).select(*RECORDS.names).distinct()
-        self.records.write(version, records.join(self.records.read(), "record_id", "left_anti"))
+        merged_before = narrow_to(self.records.read(), delivery, ["record_id"])
+        self.records.write(version, records.join(merged_before, "record_id", "left_anti"))
         self._count_in(version)
 
     def read(self) -> DataFrame:
@@ -67,14 +68,13 @@ class ActivityStore:
         return self.counts.read()
 
     def _count_in(self, version: int) -> None:
+        """Of the stored tables, only the rows of the delivery's own pairs are shuffled."""
+        records = self.records.read([version])
         if version not in self.facets.numbers():
-            self.facets.write(version, facets(self.records.read([version]), PAIR))
+            self.facets.write(version, facets(records, PAIR))
         delivered = self.facets.read([version])
-        of_touched_pairs = partial(
-            skew_join, right=delivered.select(*PAIR).distinct(), on=PAIR, how="left_semi"
-        )
 
-        earlier = of_touched_pairs(self.facets.read(self.facets.numbers(before=version)))
+        earlier = narrow_to(self.facets.read(self.facets.numbers(before=version)), records, PAIR)
         seen = earlier.select(*PAIR, *FACETS).distinct().select(F.struct("*").alias("seen"))
         same = reduce(and_, (F.col(name).eqNullSafe(seen.seen[name]) for name in (*PAIR, *FACETS)))
         gains = (
@@ -83,7 +83,7 @@ class ActivityStore:
             .agg(*counts_of_facets(is_new=F.isnull("seen")))
         )
 
-        stored = of_touched_pairs(self.counts.read()).select(
+        stored = narrow_to(self.counts.read(), records, PAIR).select(
             *PAIR, F.struct(*ACTIVITY.names, "state").alias("stored")
         )
         sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in ACTIVITY.names}

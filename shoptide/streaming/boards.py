@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptide.codes import PAIR, SALE_DAY
 from shoptide.functions.profiles import is_valid_profile
 from shoptide.operators.demographics import bucket_counts, buyer_profiles, purchases, with_ratio
+from shoptide.operators.joins import narrow_to
 from shoptide.operators.popularity import (
     REPORT_LENGTH,
     audience_counts,
@@ -68,7 +69,8 @@ class YoungMerchantsBoard(TableJob):
         """Profiles are joined here, as a batch, since a stateful query cannot split a hot user."""
         with materialized(self.spark, changes) as actions:
             if batch not in self.totals.numbers():
-                gains = audience_counts(count_by(actions, *PAIR), self.excluded, exclude=True)
+                excluded = narrow_to(self.excluded, actions, ["user_id"])
+                gains = audience_counts(count_by(actions, *PAIR), excluded, exclude=True)
                 so_far = self.totals.read(self.totals.numbers()[-1:]).drop("version")
                 both = gains.unionByName(so_far)
                 self.totals.write(batch, both.groupBy("merchant_id").agg(F.sum("n").alias("n")))
@@ -91,7 +93,8 @@ class BuyerSharesBoard(TableJob):
 
     def publish(self, changes: DataFrame, batch: int) -> None:
         with materialized(self.spark, changes) as new_buyers:
-            gains = bucket_counts(buyer_profiles(new_buyers, self.profiles))
+            profiles = narrow_to(self.profiles, new_buyers, ["user_id"])
+            gains = bucket_counts(buyer_profiles(new_buyers, profiles))
             both = gains.unionByName(self.table.read().drop("ratio"))
             counts = both.groupBy(*self.keys).agg(F.sum("n").alias("n"))
             self.table.replace(batch, with_ratio(counts))

@@ -10,6 +10,7 @@ from shoptide.functions.days import before_day, on_day
 from shoptide.ml.forest import Forest, load_forest, score_pairs
 from shoptide.operators.activity import complete_actions
 from shoptide.operators.features import with_one_profile
+from shoptide.operators.joins import narrow_to
 from shoptide.operators.loyalty import pair_purchases
 from shoptide.sources.folders import exists
 from shoptide.sources.schemas import DOUBLE, FLAG, LONG, MOMENT, PAIRS, schema_of
@@ -52,8 +53,9 @@ class LiveNewBuyers(TableJob):
         )
 
     def publish(self, changes: DataFrame, batch: int) -> None:
-        buyers = changes.where(F.col("n_purchases") > 0)
-        self.table.upsert(batch, buyers.join(self.earlier_buyers, list(PAIR), "left_anti"))
+        with materialized(self.spark, changes.where(F.col("n_purchases") > 0)) as buyers:
+            known = narrow_to(self.earlier_buyers, buyers, PAIR)
+            self.table.upsert(batch, buyers.join(known, list(PAIR), "left_anti"))
 
     def read(self) -> DataFrame:
         return self.table.read().where(~F.col("withdrawn")).drop("withdrawn")
@@ -93,10 +95,9 @@ class LivePairScores(TableJob):
     def publish(self, changes: DataFrame, batch: int) -> None:
         with materialized(self.spark, changes) as records:
             self.activity.merge(records)
-            touched = records.select(*PAIR).distinct()
-            scored_before = self.table.read().select(*PAIR).join(touched, list(PAIR), "left_semi")
             bought_now = pair_purchases(records).where(on_day(self.day)).select(*PAIR)
-            due = scored_before.union(bought_now).distinct()
-            counts = self.activity.read().join(due, list(PAIR), "left_semi")
-            features = with_one_profile(counts, self.profiles)
+            scored_before = narrow_to(self.table.read(), records, PAIR).select(*PAIR)
+            due = bought_now.union(scored_before).distinct()
+            counts = narrow_to(self.activity.read(), records, PAIR).join(due, list(PAIR))
+            features = with_one_profile(counts, narrow_to(self.profiles, records, ["user_id"]))
             self.table.upsert(batch, score_pairs(self.forest, features))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptide.codes import CART, PURCHASE
 from shoptide.functions.actions import is_action, is_purchase, one_day
 from shoptide.functions.nulls import present
-from shoptide.operators.joins import skew_join
+from shoptide.operators.joins import narrow_to, skew_join
 from shoptide.sources.schemas import INT, LONG, MOMENT, schema_of
 from shoptide.stores.keyed_table import Versions
 from shoptide.streaming.feed import TableJob, compute_only, once_each
@@ -81,5 +81,5 @@ class CartOutcomes(TableJob):
         arrived = self.events.read([batch])
         in_reach = F.col("acted_at") >= arrived.agg(F.min("acted_at") - one_day()).scalar()
         earlier = self.events.read(self.events.numbers(before=batch)).where(in_reach)
-        related = skew_join(earlier, arrived.select(*USER_ITEM).distinct(), USER_ITEM, "left_semi")
+        related = narrow_to(earlier, arrived, USER_ITEM)
         self.table.upsert(batch, match_carts(arrived.unionByName(related)))

@@ -101,3 +101,9 @@ def test_without_labelled_pairs_there_are_no_predictions(spark, tmp_path):
     log, profiles, pairs = write_market(tmp_path)
     assert main(["predict", log, profiles, f"{pairs}/unlabelled.csv", str(tmp_path / "out")]) == 0
     assert read_text(tmp_path / "out" / "predictions") == ["user_id,merchant_id,prob"]
+
+
+def test_a_workspace_is_not_resumed_with_other_settings(spark, tmp_path, capsys):
+    command = ["predict", *example.write_files(tmp_path), str(tmp_path / "out")]
+    assert [main([*command, "--trees", trees]) for trees in ("3", "3", "5")] == [0, 0, 1]
+    assert "other inputs or settings" in capsys.readouterr().err
