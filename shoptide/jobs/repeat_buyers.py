@@ -18,7 +18,7 @@ from shoptide.ml.forest import (
     score_pairs,
 )
 from shoptide.ml.validation import size_sweep
-from shoptide.operators.features import both_feature_tables, pair_features, training_rows
+from shoptide.operators.features import FeatureSource, pair_features, training_rows
 from shoptide.operators.parsing import parse_log, parse_pairs, parse_profiles
 from shoptide.sources.folders import claim_workspace, exists, require_absent
 from shoptide.sources.schemas import (
@@ -90,12 +90,12 @@ def best_size(sweep: DataFrame) -> Row:
 
 
 def train_forest(
-    feature_table: DataFrame, model_path: str, settings: ForestSettings = DEFAULT_FOREST
+    rows: DataFrame, model_path: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> Forest | None:
-    """Fit on all complete rows and save the model. Without any there is no model, and a warning."""
-    spark = feature_table.sparkSession
+    """Fit on all training rows and save the model. Without any there is no model, and a warning."""
+    spark = rows.sparkSession
     require_absent(spark, model_path)
-    forest = fit_forest(Examples.of(training_rows(feature_table), seed=settings.seed), settings)
+    forest = fit_forest(Examples.of(rows, seed=settings.seed), settings)
     if forest is None:
         logger.warning("No labelled pair has complete features, so no model was fitted.")
     else:
@@ -119,9 +119,9 @@ def train_and_score(
 ) -> DataFrame:
     """From typed tables, write the forest to ``model`` and its scores to ``predictions``."""
     require_absent(log.sparkSession, output)
-    feature_table, to_score = both_feature_tables(labelled, unlabelled, log, profiles)
-    forest = train_forest(feature_table, f"{output}/model", settings)
-    return write_scores(forest, to_score, f"{output}/predictions")
+    source = FeatureSource.for_both(labelled, unlabelled, log, profiles)
+    forest = train_forest(source.weighted_training_rows(labelled), f"{output}/model", settings)
+    return write_scores(forest, source.scoring_features(unlabelled), f"{output}/predictions")
 
 
 def predict_from_files(
@@ -143,16 +143,18 @@ def predict_from_files(
     stages = "features", "scoring_features", "sweep", "model", "predictions"
     features, to_score, sweep, model, predictions = (f"{output}/{stage}" for stage in stages)
     if not (exists(spark, features) and exists(spark, to_score)):
-        tables = both_feature_tables(*_read_inputs(spark, log_files, profile_files, pair_files))
-        for table, path in zip(tables, (features, to_score), strict=True):
-            if not exists(spark, path):
-                write_csv(table, path)
+        labelled, unlabelled, *history = _read_inputs(spark, log_files, profile_files, pair_files)
+        source = FeatureSource.for_both(labelled, unlabelled, *history)
+        if not exists(spark, features):
+            write_csv(source.feature_table(labelled), features)
+        if not exists(spark, to_score):
+            write_csv(source.scoring_features(unlabelled), to_score)
     if not exists(spark, sweep):
         select_forest_size(spark, features, sweep, settings)
     best = best_size(read_csv(spark, sweep, SWEEP))
     if not exists(spark, model):
         chosen = replace(settings, trees=best.num_voters)
-        train_forest(load_features(spark, features), model, chosen)
+        train_forest(training_rows(load_features(spark, features)), model, chosen)
     if not exists(spark, predictions):
         forest = load_forest(spark, model) if best.n_rows else None
         write_scores(forest, read_csv(spark, to_score, SCORING_TABLE), predictions)

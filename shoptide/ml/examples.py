@@ -53,11 +53,11 @@ class Examples:
 
     @classmethod
     def of(cls, training_rows: DataFrame, folds: int = FOLDS, seed: int = 0) -> "Examples":
-        """Store the training rows, so that their features are computed once for all fits."""
+        """Store training rows, weighted or not, so that they are computed once for all fits."""
+        copies = F.sum("copies") if "copies" in training_rows.columns else F.count("*")
+        fold = fold_of_pair(folds, seed).alias("fold")
         table = materialize(
-            training_rows.groupBy(fold_of_pair(folds, seed).alias("fold"), "truth", "features").agg(
-                F.count("*").alias("copies")
-            )
+            training_rows.groupBy(fold, "truth", "features").agg(copies.alias("copies"))
         )
         totals = table.groupBy("fold", "truth").sum("copies").collect()
         rows = Counter({(fold, truth): copies for fold, truth, copies in totals})

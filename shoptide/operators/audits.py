@@ -12,8 +12,9 @@ from shoptide.functions.days import DATES
 from shoptide.functions.nulls import null_count, present
 from shoptide.functions.profiles import is_valid_profile
 from shoptide.operators.demographics import profile_copies
+from shoptide.operators.features import feature_list
 from shoptide.operators.joins import skew_join
-from shoptide.sources.schemas import FEATURE_TABLE, FEATURES, LABELLED_PAIRS, LOG, TEXT, schema_of
+from shoptide.sources.schemas import FEATURES, LABELLED_PAIRS, LOG, TEXT, schema_of
 from shoptide.sources.scratch import materialize
 from shoptide.sources.tables import small_table
 
@@ -153,20 +154,20 @@ def feed_health(feed: DataFrame) -> DataFrame:
     )
 
 
-def feature_drift(feature_table: DataFrame, scoring_features: DataFrame) -> DataFrame:
+def feature_drift(weighted_rows: DataFrame, scoring_features: DataFrame) -> DataFrame:
     """Per feature, its mean in the training rows and in the rows to score, and their ``distance``.
 
     The distance is the Kolmogorov-Smirnov statistic: the widest gap between the two cumulative
     distributions, from 0 for alike to 1 for apart. It is null if either side has no rows.
     """
-    complete = feature_table.where(present(*FEATURE_TABLE.names))
-    sides = {"training": complete, "scoring": scoring_features}
-    tagged = [sides[side].select(*FEATURES.names, F.lit(side).alias("side")) for side in sides]
+    sides = "training", "scoring"
+    trained = weighted_rows.select("features", "copies", F.lit(0))
+    both = trained.union(scoring_features.select(feature_list(), F.lit(0), F.lit(1)))
     histogram = (
-        reduce(DataFrame.union, tagged)
-        .unpivot("side", FEATURES.names, "feature", "value")
-        .groupBy("feature", "value")
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+        both.toDF("features", *sides)
+        .select(*sides, F.posexplode("features").alias("place", "value"))
+        .groupBy(F.get(F.lit(FEATURES.names), "place").alias("feature"), "value")
+        .agg(*(F.sum(side).alias(side) for side in sides))
     )
     feature = Window.partitionBy("feature")
     training, scoring = (

@@ -146,18 +146,18 @@ def merchant_auc(ballots: DataFrame) -> DataFrame:
     return rank_auc(counts, ["merchant_id"])
 
 
-def feature_contrast(training_rows: DataFrame) -> DataFrame:
+def feature_contrast(weighted_rows: DataFrame) -> DataFrame:
     """For each of the ten features, its mean in both classes and its AUC when used alone."""
-    values = training_rows.select("truth", F.posexplode("features").alias("place", "value"))
-    means = [
-        F.try_divide(F.sum(F.col("score") * F.col(f"n_{side}")), F.sum(f"n_{side}")).alias(
-            f"mean_{side}"
-        )
-        for side in ("positive", "negative")
-    ]
-    contrast = rank_auc(class_counts(values, ["place"], F.col("value")), ["place"], also=means)
+
+    def mean(side: str) -> Column:
+        count = F.col(f"n_{side}")
+        return F.try_divide(F.sum(F.col("score") * count), F.sum(count)).alias(f"mean_{side}")
+
+    values = weighted_rows.select("*", F.posexplode("features").alias("place", "value"))
+    counts = class_counts(values, ["place"], F.col("value"), weight="copies")
+    contrast = rank_auc(counts, ["place"], also=[mean("positive"), mean("negative")])
     names = small_table(
-        training_rows.sparkSession, enumerate(FEATURES.names), schema_of(place=INT, feature=TEXT)
+        weighted_rows.sparkSession, enumerate(FEATURES.names), schema_of(place=INT, feature=TEXT)
     )
     return (
         names.join(contrast, "place", "left")

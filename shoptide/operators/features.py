@@ -3,6 +3,8 @@
 An input row with a null in any column is left out. Repeated rows and odd codes stay.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,16 @@ from shoptide.codes import PAIR, SEGMENT, UNKNOWN_AGE, UNKNOWN_GENDER
 from shoptide.functions.nulls import present
 from shoptide.functions.votes import as_sign
 from shoptide.operators.activity import complete_actions, count_pair_actions
+from shoptide.operators.demographics import profile_copies
 from shoptide.operators.joins import narrow_to, skew_join
-from shoptide.sources.schemas import ACTIVITY, FEATURE_TABLE, FEATURES, LABELLED_PAIRS, PROFILES
+from shoptide.sources.schemas import (
+    ACTIVITY,
+    FEATURE_TABLE,
+    FEATURES,
+    LABELLED_PAIRS,
+    PROFILES,
+    SCORING_TABLE,
+)
 from shoptide.sources.scratch import materialize
 
 # For a pair without actions these counts are 0. The other three stay null, which keeps the pair
@@ -19,53 +29,94 @@ from shoptide.sources.scratch import materialize
 ZERO_FILLED = ["categories", "one_clicks", "shopping_carts", "purchase_times", "favourite_times"]
 
 
-def activity_of(pairs: DataFrame, log: DataFrame) -> DataFrame:
-    """Activity counts to join these pairs with. The rest of the log is dropped before counting."""
-    return count_pair_actions(narrow_to(complete_actions(log), pairs, PAIR))
+@dataclass(frozen=True)
+class FeatureSource:
+    """The activity counts of some pairs, and the profiles, from which their features are built."""
+
+    activity: DataFrame
+    profiles: DataFrame
+
+    @classmethod
+    def for_pairs(cls, pairs: DataFrame, log: DataFrame, profiles: DataFrame) -> "FeatureSource":
+        """The actions of other pairs are dropped before anything is counted."""
+        return cls(count_pair_actions(narrow_to(complete_actions(log), pairs, PAIR)), profiles)
+
+    @classmethod
+    def for_both(
+        cls, labelled: DataFrame, unlabelled: DataFrame, log: DataFrame, profiles: DataFrame
+    ) -> "FeatureSource":
+        """Store the counts for training and for scoring, so that the log is read only once."""
+        pairs = labelled.select(*PAIR).union(unlabelled.select(*PAIR))
+        return cls(materialize(cls.for_pairs(pairs, log, profiles).activity), profiles)
+
+    def feature_table(self, labelled: DataFrame) -> DataFrame:
+        """One row per labelled pair row and profile row of its user.
+
+        A pair without a profile keeps one row, with null age and gender.
+        """
+        pairs = _complete(labelled, LABELLED_PAIRS.names)
+        profiles = _complete(self.profiles, PROFILES.names)
+        counted = skew_join(pairs, self.activity, PAIR, "left").fillna(0, ZERO_FILLED)
+        # An outer join cannot split a user who has very many profile rows. Giving an empty profile
+        # to each user who has none makes it an inner join, which can.
+        users = pairs.select("user_id").distinct()
+        unknown = users.join(profiles.select("user_id").distinct(), "user_id", "left_anti")
+        everybody = profiles.unionByName(unknown, allowMissingColumns=True)
+        return skew_join(counted, everybody, "user_id").select(*FEATURE_TABLE.names)
+
+    def weighted_training_rows(self, labelled: DataFrame) -> DataFrame:
+        """The :func:`training_rows` of the feature table, each once with its number of ``copies``.
+
+        Repeated pairs and repeated profiles multiply as counts here, and never as rows.
+        """
+        pairs = _complete(labelled, LABELLED_PAIRS.names).groupBy(*LABELLED_PAIRS.names).count()
+        profiles = profile_copies(_complete(self.profiles, PROFILES.names))
+        matches = skew_join(pairs.join(self.activity, list(PAIR)), profiles, "user_id")
+        copies = F.col("count") * F.col("copies")
+        return matches.select(*_training_columns(), copies.alias("copies"))
+
+    def scoring_features(self, unlabelled: DataFrame) -> DataFrame:
+        """Exactly one row, without a null, for each distinct pair.
+
+        Of several profiles the one with the lowest age, then gender, is taken. A missing profile
+        reads as the unknown codes, and missing counts as 0.
+        """
+        pairs = _complete(unlabelled, list(PAIR)).distinct()
+        counted = pairs.join(self.activity, list(PAIR), "left").fillna(0, ACTIVITY.names)
+        chosen = (
+            _complete(self.profiles, PROFILES.names)
+            .groupBy("user_id")
+            .agg(F.min(F.struct(*SEGMENT)).alias("profile"))
+            .select("user_id", "profile.*")
+        )
+        return (
+            skew_join(counted, chosen, "user_id", "left")
+            .fillna({"age_range": UNKNOWN_AGE, "gender": UNKNOWN_GENDER})
+            .select(*SCORING_TABLE.names)
+        )
 
 
 def pair_features(pairs: DataFrame, log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The feature table: one row per labelled pair row and profile row of its user.
+    """The :meth:`FeatureSource.feature_table` of labelled pairs."""
+    return FeatureSource.for_pairs(pairs, log, profiles).feature_table(pairs)
 
-    A pair without a profile keeps one row, with null age and gender.
-    """
-    return _labelled_features(pairs, activity_of(pairs, log), profiles)
+
+def weighted_training_rows(pairs: DataFrame, log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The :meth:`FeatureSource.weighted_training_rows` of labelled pairs."""
+    return FeatureSource.for_pairs(pairs, log, profiles).weighted_training_rows(pairs)
 
 
 def scoring_features(pairs: DataFrame, log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Exactly one row of features, none of them null, for each distinct pair.
+    """The :meth:`FeatureSource.scoring_features` of any pairs."""
+    return FeatureSource.for_pairs(pairs, log, profiles).scoring_features(pairs)
+
+
+def training_rows(feature_table: DataFrame) -> DataFrame:
+    """The complete rows as ``user_id, merchant_id, truth, features``.
 
-    Of several profiles the one with the lowest age, then gender, is taken. A missing profile reads
-    as the unknown codes, and missing counts as 0.
+    ``truth`` is -1 for label 0 and 1 for any other label.
     """
-    return _filled_features(pairs, activity_of(pairs, log), profiles)
-
-
-def both_feature_tables(
-    labelled: DataFrame, unlabelled: DataFrame, log: DataFrame, profiles: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """:func:`pair_features` and :func:`scoring_features` from a single pass over the log."""
-    pairs = labelled.select(*PAIR).union(unlabelled.select(*PAIR))
-    activity = materialize(activity_of(pairs, log))
-    return (
-        _labelled_features(labelled, activity, profiles),
-        _filled_features(unlabelled, activity, profiles),
-    )
-
-
-def with_one_profile(activity: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Complete rows of activity counts to features, by the profile rule for scoring."""
-    chosen = (
-        profiles.where(present(*PROFILES.names))
-        .groupBy("user_id")
-        .agg(F.min(F.struct(*SEGMENT)).alias("profile"))
-        .select("user_id", "profile.*")
-    )
-    return (
-        skew_join(activity, chosen, "user_id", "left")
-        .fillna({"age_range": UNKNOWN_AGE, "gender": UNKNOWN_GENDER})
-        .select(*PAIR, *FEATURES.names)
-    )
+    return _complete(feature_table, FEATURE_TABLE.names).select(*_training_columns())
 
 
 def feature_list() -> Column:
@@ -73,29 +124,9 @@ def feature_list() -> Column:
     return F.array(*FEATURES.names).cast("array<double>")
 
 
-def training_rows(feature_table: DataFrame) -> DataFrame:
-    """The complete rows as ``user_id, merchant_id, truth, features``.
+def _training_columns() -> list[Column | str]:
+    return [*PAIR, as_sign(F.col("label") != 0).alias("truth"), feature_list().alias("features")]
 
-    ``truth`` is -1 for label 0 and 1 for any other label.
-    """
-    return feature_table.where(present(*FEATURE_TABLE.names)).select(
-        *PAIR, as_sign(F.col("label") != 0).alias("truth"), feature_list().alias("features")
-    )
-
-
-def _labelled_features(pairs: DataFrame, activity: DataFrame, profiles: DataFrame) -> DataFrame:
-    pairs = pairs.select(*LABELLED_PAIRS.names).where(present(*LABELLED_PAIRS.names))
-    profiles = profiles.select(*PROFILES.names).where(present(*PROFILES.names))
-    counted = skew_join(pairs, activity, PAIR, "left").fillna(0, ZERO_FILLED)
-    # An outer join cannot split a user who has very many profile rows. Giving an empty profile to
-    # each user who has none makes it an inner join, which can.
-    users = pairs.select("user_id").distinct()
-    unknown = users.join(profiles.select("user_id").distinct(), "user_id", "left_anti")
-    everybody = profiles.unionByName(unknown, allowMissingColumns=True)
-    return skew_join(counted, everybody, "user_id").select(*FEATURE_TABLE.names)
-
-
-def _filled_features(pairs: DataFrame, activity: DataFrame, profiles: DataFrame) -> DataFrame:
-    pairs = pairs.where(present(*PAIR)).select(*PAIR).distinct()
-    counted = pairs.join(activity, list(PAIR), "left").fillna(0, ACTIVITY.names)
-    return with_one_profile(counted, profiles)
+
+def _complete(table: DataFrame, columns: list[str]) -> DataFrame:
+    return table.select(*columns).where(present(*columns))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.operators import evaluation, resampling
-from shoptide.operators.features import training_rows
-from shoptide.plans.features import TRAINING_ROWS_SQL, pair_features
+from shoptide.operators.features import weighted_training_rows
+from shoptide.plans.features import TRAINING_ROWS_SQL
 from shoptide.sources.schemas import FEATURES
 from shoptide.sources.tables import Tables
 
@@ -115,7 +115,8 @@ FROM ranked GROUP BY merchant_id
 
 def repeat_buyer_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repeat buyers differ from one-time buyers in each feature."""
-    return evaluation.feature_contrast(training_rows(pair_features(spark, data_dir)))
+    rows = weighted_training_rows(*Tables(spark, data_dir).training_inputs)
+    return evaluation.feature_contrast(rows)
 
 
 REPEAT_BUYER_CONTRAST_SQL = f"""

@@ -46,8 +46,7 @@ FROM user_log WHERE {sql.COMPLETE_ACTION} GROUP BY user_id
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten repeat-buyer features of every labelled pair."""
-    tables = Tables(spark, data_dir)
-    return features.pair_features(tables.labelled_pairs, tables.log, tables.profiles)
+    return features.pair_features(*Tables(spark, data_dir).training_inputs)
 
 
 PAIR_FEATURES_SQL = sql.feature_table("train_pairs", "user_log", "user_info")

@@ -7,7 +7,7 @@ from shoptide.ml import comparison, forest, logistic, validation
 from shoptide.ml.examples import Examples
 from shoptide.ml.explanations import explain_scores
 from shoptide.ml.forest import Forest
-from shoptide.operators.features import both_feature_tables, training_rows
+from shoptide.operators.features import FeatureSource, training_rows, weighted_training_rows
 from shoptide.plans.features import pair_features, save_pair_features
 from shoptide.sources.scratch import scratch_folder
 from shoptide.sources.tables import Tables
@@ -15,7 +15,7 @@ from shoptide.sources.tables import Tables
 
 def stored_examples(spark: SparkSession, data_dir: str) -> Examples:
     """The labelled pairs that have complete features, ready for a learner."""
-    return Examples.of(training_rows(pair_features(spark, data_dir)))
+    return Examples.of(weighted_training_rows(*Tables(spark, data_dir).training_inputs))
 
 
 def forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,10 @@ def repeat_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest_and_features(spark: SparkSession, data_dir: str) -> tuple[Forest | None, DataFrame]:
-    feature_table, to_score = both_feature_tables(*Tables(spark, data_dir).model_inputs)
-    return forest.fit_forest(Examples.of(training_rows(feature_table))), to_score
+    tables = Tables(spark, data_dir)
+    source = FeatureSource.for_both(*tables.model_inputs)
+    examples = Examples.of(source.weighted_training_rows(tables.labelled_pairs))
+    return forest.fit_forest(examples), source.scoring_features(tables.unlabelled_pairs)
 
 
 def forest_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.jobs.ingest import quarantine_log_lines
 from shoptide.operators import audits
-from shoptide.operators.features import both_feature_tables
+from shoptide.operators.features import FeatureSource
 from shoptide.plans import sql_parts as sql
 from shoptide.plans.features import PAIR_FEATURES_SQL, SCORING_FEATURES_SQL
 from shoptide.sources.schemas import STORED_TABLES
@@ -160,7 +160,10 @@ FROM (SELECT *, count(*) AS deliveries FROM log_feed GROUP BY ALL) GROUP BY 1
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the pairs to score lie from the training rows in each feature."""
-    return audits.feature_drift(*both_feature_tables(*Tables(spark, data_dir).model_inputs))
+    tables = Tables(spark, data_dir)
+    source = FeatureSource.for_both(*tables.model_inputs)
+    training = source.weighted_training_rows(tables.labelled_pairs)
+    return audits.feature_drift(training, source.scoring_features(tables.unlabelled_pairs))
 
 
 FEATURE_DRIFT_SQL = f"""

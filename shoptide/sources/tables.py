@@ -55,6 +55,11 @@ class Tables:
         """New buyers of a merchant whose return is to be predicted."""
         return self.stored("test_pairs")
 
+    @property
+    def training_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The labelled pairs, the log and the profiles."""
+        return self.labelled_pairs, self.log, self.profiles
+
     @property
     def model_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """The labelled pairs, the unlabelled pairs, the log and the profiles."""

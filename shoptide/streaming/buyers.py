@@ -9,7 +9,7 @@ from shoptide.codes import PAIR, SALE_DAY
 from shoptide.functions.days import before_day, on_day
 from shoptide.ml.forest import Forest, load_forest, score_pairs
 from shoptide.operators.activity import complete_actions
-from shoptide.operators.features import with_one_profile
+from shoptide.operators.features import FeatureSource
 from shoptide.operators.joins import narrow_to
 from shoptide.operators.loyalty import pair_purchases
 from shoptide.sources.folders import exists
@@ -97,7 +97,9 @@ class LivePairScores(TableJob):
             self.activity.merge(records)
             bought_now = pair_purchases(records).where(on_day(self.day)).select(*PAIR)
             scored_before = narrow_to(self.table.read(), records, PAIR).select(*PAIR)
-            due = bought_now.union(scored_before).distinct()
-            counts = narrow_to(self.activity.read(), records, PAIR).join(due, list(PAIR))
-            features = with_one_profile(counts, narrow_to(self.profiles, records, ["user_id"]))
+            source = FeatureSource(
+                narrow_to(self.activity.read(), records, PAIR),
+                narrow_to(self.profiles, records, ["user_id"]),
+            )
+            features = source.scoring_features(bought_now.union(scored_before))
             self.table.upsert(batch, score_pairs(self.forest, features))

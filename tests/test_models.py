@@ -186,6 +186,11 @@ def test_a_flood_of_equal_rows_keeps_its_whole_weight(table):
     assert len(weights) == 7 + 5
 
 
+def test_weighted_rows_give_the_examples_of_the_feature_table(spark, table, hostile_data):
+    listed = Examples.of(table(sql_rows(hostile_data, TRAINING_ROWS_SQL), TRAINING))
+    assert models.stored_examples(spark, hostile_data).table.collect() == listed.table.collect()
+
+
 def test_the_number_of_leaves_is_bounded(spark, hostile_data):
     forest = fit_forest(models.stored_examples(spark, hostile_data), ForestSettings(max_leaves=8))
     assert 1 < max((tree.numNodes + 1) // 2 for tree in forest.trees) <= 8

@@ -78,6 +78,14 @@ def test_a_user_with_a_flood_of_profiles_is_split(spark, hot_user_log):
     assert re.search(r"Join\(skew=true\) \[user_id#\d+L\]", plan)
 
 
+def test_floods_of_one_pair_and_of_its_profile_multiply_as_counts(spark, hot_user_log):
+    flood = spark.range(1_000_000)
+    pairs = flood.selectExpr("0L AS user_id", "0L AS merchant_id", "1 AS label")
+    profiles = flood.selectExpr("0L AS user_id", "3 AS age_range", "1 AS gender")
+    (row,) = features.weighted_training_rows(pairs, hot_user_log, profiles).collect()
+    assert row.copies == 10**12
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
