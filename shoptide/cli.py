@@ -18,6 +18,7 @@ from shoptide.codes import SALE_DAY
 from shoptide.jobs import ingest, repeat_buyers, reports, sql_shares
 from shoptide.ml.forest import ForestSettings
 from shoptide.operators.popularity import REPORT_LENGTH
+from shoptide.operators.sketches import daily_buyer_sketches
 from shoptide.session import start_session
 from shoptide.sources.catalog import FORMAT_OPTIONS
 from shoptide.sources.folders import require_absent
@@ -123,6 +124,7 @@ def build_parser() -> ArgumentParser:
     add("ingest-profiles", _ingest_profiles, "profile_files", "output")
     add("ingest-pairs", _ingest_pairs, "pair_files", "data_dir")
     add("quarantine", _quarantine, "log_files", "output")
+    add("sketch-buyers", _sketch_buyers, "log", "output")
     merge = add("merge-profiles", _merge_profiles, "updates", "store")
     merge.add_argument("--profiles", help="the profile table that a new store starts from")
     refresh = add("refresh-activity", _refresh_activity, "feed", "store")
@@ -237,6 +239,11 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     ingest.quarantine_log_files(spark, args.log_files, args.output)
 
 
+def _sketch_buyers(spark: SparkSession, args: Namespace) -> None:
+    """Store a small sketch of each day's buyers, from which any span of days can be estimated."""
+    write_table(daily_buyer_sketches(read_table(spark, "user_log", args.log)), args.output)
+
+
 def _merge_profiles(spark: SparkSession, args: Namespace) -> None:
     """Merge changes, new users and erasures into the stored profiles."""
     store = ProfileStore(spark, args.store)

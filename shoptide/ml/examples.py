@@ -24,6 +24,8 @@ from shoptide.sources.scratch import checkpoint, materialize
 LEARNER_COLUMNS = {"featuresCol": "vector", "labelCol": "label", "weightCol": "weight"}
 # The most rows that are fitted in a single task.
 SINGLE_TASK_ROWS = 3000
+# A bootstrap draws equal rows one by one up to this many, and beyond that in this many bundles.
+BOOTSTRAP_UNITS = 1024
 
 
 def laid_out_for_fitting(distinct_rows: DataFrame, size: int) -> DataFrame:
@@ -46,10 +48,13 @@ def feature_vector() -> Column:
 
 @dataclass(frozen=True)
 class Examples:
-    """Distinct ``fold, truth, features`` with their ``copies``, and how many rows that makes."""
+    """``table`` has distinct ``fold, truth, features`` with their ``copies``.
+
+    ``rows`` counts the training rows by fold and truth.
+    """
 
     table: DataFrame
-    rows: Counter
+    rows: Counter[tuple[int, int]]
 
     @classmethod
     def of(cls, training_rows: DataFrame, folds: int = FOLDS, seed: int = 0) -> "Examples":
@@ -59,9 +64,10 @@ class Examples:
         table = materialize(
             training_rows.groupBy(fold, "truth", "features").agg(copies.alias("copies"))
         )
-        totals = table.groupBy("fold", "truth").sum("copies").collect()
-        rows = Counter({(fold, truth): copies for fold, truth, copies in totals})
-        return cls(laid_out_for_fitting(table, rows.total()), rows)
+        units = table.withColumn("units", F.least("copies", F.lit(BOOTSTRAP_UNITS)))
+        totals = units.groupBy("fold", "truth").sum("copies", "units").collect()
+        rows = Counter({(fold, truth): count for fold, truth, count, _ in totals})
+        return cls(laid_out_for_fitting(table, sum(count for *_, count in totals)), rows)
 
     @property
     def spark(self) -> SparkSession:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptide.codes import PAIR
 from shoptide.functions.votes import as_sign
-from shoptide.ml.examples import Examples, feature_vector
+from shoptide.ml.examples import BOOTSTRAP_UNITS, Examples, feature_vector
 from shoptide.operators.features import feature_list
 from shoptide.operators.ranking import highest_first, top_k_per_group
 from shoptide.sources.folders import publishing
@@ -24,9 +24,6 @@ from shoptide.sources.tables import small_table
 
 Forest = RandomForestClassificationModel
 
-# The bootstrap draws equal rows one by one up to this many, and beyond that in this many bundles.
-BOOTSTRAP_UNITS = 1024
-
 
 @dataclass(frozen=True)
 class ForestSettings:

@@ -107,11 +107,11 @@ def nearest_members(sized: DataFrame, k: int) -> DataFrame:
 
     Pairs that share several groups come from :func:`repeated_pairs`. Among pairs that share just
     one, similarity only falls as the other's degree rises, so of each group only the ``k + 1``
-    members of lowest degree can reach anybody's list by that group alone.
+    members of lowest degree can reach anybody's list by that group alone. A pair that is found
+    both ways keeps its true, higher count.
     """
-    repeated = repeated_pairs(sized)
-    sides = F.array(F.struct("a", "b", "n_both", "n_a", "n_b"), _swapped())
-    several = repeated.select(F.inline(sides))
+    forwards, backwards = ["a", "b", "n_both", "n_a", "n_b"], ["b", "a", "n_both", "n_b", "n_a"]
+    several = repeated_pairs(sized).select(F.stack(F.lit(2), *forwards, *backwards)).toDF(*forwards)
 
     rarest = top_k_per_group(sized, ["group"], [F.asc("degree"), F.asc("member")], k + 1)
     offered = rarest.select("group", F.col("member").alias("b"), F.col("degree").alias("n_b"))
@@ -133,11 +133,6 @@ def nearest_members(sized: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(similar, ["member"], highest_first("jaccard", "other"), k)
 
 
-def _swapped() -> Column:
-    names = {"b": "a", "a": "b", "n_both": "n_both", "n_b": "n_a", "n_a": "n_b"}
-    return F.struct(*(F.col(old).alias(new) for old, new in names.items()))
-
-
 def _pair_up(sides: DataFrame) -> DataFrame:
     """``a, b`` for the ``side`` values that meet in a group, spread over the cluster in tiles.
 

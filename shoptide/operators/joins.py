@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many keys are broadcast, at eight bytes each.
+# Up to this many keys are broadcast, which makes a hash table of at most about 250 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 SALTS = 8
 _NO_PARTITION_LIMIT = 2**31 - 1

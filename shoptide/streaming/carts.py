@@ -37,7 +37,7 @@ def _with_next_purchase(moments: DataFrame) -> DataFrame:
 
     The second has one row per minute, so a user and item with a flood of events still spread out.
     """
-    minute = F.timestamp_diff("minute", F.lit("2000-01-01").cast(MOMENT), "acted_at")
+    minute = (F.col("acted_at") - F.lit("2000-01-01").cast(MOMENT)).cast("interval minute")
     moments, slot = moments.withColumn("minute", minute), [*USER_ITEM, "minute"]
     first_purchase = F.min(F.when(F.col("bought"), F.col("acted_at")))
 

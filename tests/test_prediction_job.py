@@ -12,9 +12,11 @@ from shoptide.jobs import repeat_buyers
 from shoptide.ml import forest
 from shoptide.ml.forest import ForestSettings
 from shoptide.operators.features import training_rows
+from shoptide.operators.sketches import buyers_between
 from shoptide.sources import sinks
 from shoptide.sources.folders import publishing
 from shoptide.sources.schemas import FEATURE_TABLE
+from shoptide.sources.tables import Tables
 from tests import worked_example as example
 from tests.support import Stopped, read_text, rows, write_text
 
@@ -107,3 +109,22 @@ def test_a_workspace_is_not_resumed_with_other_settings(spark, tmp_path, capsys)
     command = ["predict", *example.write_files(tmp_path), str(tmp_path / "out")]
     assert [main([*command, "--trees", trees]) for trees in ("3", "3", "5")] == [0, 0, 1]
     assert "other inputs or settings" in capsys.readouterr().err
+
+
+def test_ingested_tables_feed_the_other_commands(spark, tmp_path):
+    log, profiles, pairs = write_market(tmp_path)
+    tables, out = Tables(spark, str(tmp_path / "tables")), tmp_path / "out"
+    commands = [
+        ["quarantine", log, str(out / "lines")],
+        ["ingest-log", log, tables.path("user_log")],
+        ["ingest-profiles", profiles, tables.path("user_info")],
+        ["ingest-pairs", pairs, tables.folder],
+        ["item-ranking", tables.path("user_log"), str(out / "ranks"), "--day", "1104"],
+        ["sketch-buyers", tables.path("user_log"), str(out / "days")],
+        ["score", tables.folder, str(out / "scores"), "--max-depth", "4"],
+    ]
+    assert [main(command) for command in commands] == [0] * len(commands)
+    assert rows(spark.read.text(str(out / "ranks"))) == [("1:3,60",)]
+    assert rows(buyers_between(spark.read.parquet(str(out / "days")), "1103", "1104")) == [(120,)]
+    scores = sinks.read_csv(spark, str(out / "scores" / "predictions"), repeat_buyers.SCORES)
+    assert [prob > 0.5 for *_, prob in rows(scores)] == [user % 4 > 1 for user in range(200, 241)]

@@ -20,7 +20,7 @@ from shoptide.sources.tables import Tables
 from shoptide.streaming.activity import LivePairActivity, MerchantHours
 from shoptide.streaming.boards import BuyerSharesBoard, HotItemsBoard, YoungMerchantsBoard
 from shoptide.streaming.buyers import LiveNewBuyers, LivePairScores
-from shoptide.streaming.carts import CartOutcomes
+from shoptide.streaming.carts import EVENTS, CartOutcomes, match_carts
 from shoptide.streaming.feed import FeedJob, read_feed
 from shoptide.streaming.landing import LogLanding
 from tests import hostile
@@ -164,6 +164,13 @@ def test_hours_ignore_the_time_zone(spark, collector, tmp_path):
     assert hours == [(100, datetime(2023, 3, 26, 2), 1, 1, 1)]
 
 
+def test_carts_ignore_the_time_zone(spark, table):
+    moments = [datetime(2023, 3, 26, *time) for time in [(1, 0), (2, 50), (3, 10)]]
+    events = [(n, 1, 1, moment, 2 if n else 1) for n, moment in enumerate(moments)]
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        assert rows(match_carts(table(events, EVENTS))) == [(0, 1, 1, *moments[:2])]
+
+
 def test_live_scores_equal_batch_scores(spark, hostile_data, collector, deliveries, tmp_path):
     tables, model_path = Tables(spark, hostile_data), str(tmp_path / "model")
     forest = fit_forest(stored_examples(spark, hostile_data), ForestSettings(trees=3))
