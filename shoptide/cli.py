@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptide import plans
 from shoptide.codes import SALE_DAY
 from shoptide.jobs import ingest, repeat_buyers, reports, sql_shares
-from shoptide.ml.forest import ForestSettings
+from shoptide.ml.forest import ForestSettings, load_forest
+from shoptide.operators.features import scoring_features
 from shoptide.operators.popularity import REPORT_LENGTH
 from shoptide.operators.sketches import daily_buyer_sketches
 from shoptide.session import start_session
@@ -117,6 +118,7 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--single-file", action="store_true", help="write one file from one task")
     _add_forest_options(add("select-forest", _select_forest, "features", "output"))
     _add_forest_options(add("score", _score, "data_dir", "output"))
+    add("apply-forest", _apply_forest, "model", "data_dir", "output")
     _add_forest_options(add("predict", _predict, *files, "workspace"))
 
     load = add("ingest-log", _ingest_log, "log_files", "store")
@@ -212,6 +214,13 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     repeat_buyers.train_and_score(*inputs, args.output, _from_arguments(ForestSettings, args))
 
 
+def _apply_forest(spark: SparkSession, args: Namespace) -> None:
+    """Score the unlabelled pairs with a saved forest."""
+    tables = Tables(spark, args.data_dir)
+    features = scoring_features(tables.unlabelled_pairs, tables.log, tables.profiles)
+    repeat_buyers.write_scores(load_forest(spark, args.model), features, args.output)
+
+
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Go from delivered files to the prediction file, choosing the forest's size on the way."""
     files = args.log_files, args.profile_files, args.pair_files

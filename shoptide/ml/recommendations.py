@@ -86,9 +86,10 @@ def best_new_merchants(known: DataFrame, tastes: Tastes, k: int) -> DataFrame:
     lists = rank_all(tastes.shares, [F.asc("taste"), *highest_first("share", "merchant_id")])
     n_merchants = tastes.shares.agg(F.count_if(F.col("taste") == 0)).scalar()
     place = F.col("rank") - 1 - F.col("taste") * n_merchants
-    entries = lists.withColumn("place", place).drop("rank")
-
     last_place = F.col("n_known") + k - 1
+    deepest = tastes.users.agg(F.max(last_place)).scalar()
+    entries = lists.withColumn("place", place).where(F.col("place") <= deepest).drop("rank")
+
     pages = F.sequence(F.lit(0), F.floor(last_place / PAGE))
     heads = skew_join(
         tastes.users.withColumn("page", F.explode(pages)),

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from shoptide.session import settings, unless_set
 from shoptide.sources.scratch import materialized
 
+# The line offsets of up to this many splits, over 100 TB of text, are broadcast.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One ``raw_line`` per line of the UTF-8 files, folders or patterns, compressed or not."""
@@ -40,7 +43,8 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> Iterator[Data
         last_line_no = F.sum("n").over(Window.partitionBy("file_id").orderBy("split"))
         shift = last_line_no - F.col("last_place")
         shifts = splits.select("file_id", "split", shift.alias("shift"))
-        with materialized(spark, shifts) as stored_shifts:
-            yield lines.join(stored_shifts, ["file_id", "split"], "left").select(
+        with materialized(spark, shifts) as stored:
+            lookup = F.broadcast(stored) if stored.count() <= MAX_BROADCAST_SPLITS else stored
+            yield lines.join(lookup, ["file_id", "split"], "left").select(
                 "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "raw_line"
             )

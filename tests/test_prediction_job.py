@@ -122,9 +122,11 @@ def test_ingested_tables_feed_the_other_commands(spark, tmp_path):
         ["item-ranking", tables.path("user_log"), str(out / "ranks"), "--day", "1104"],
         ["sketch-buyers", tables.path("user_log"), str(out / "days")],
         ["score", tables.folder, str(out / "scores"), "--max-depth", "4"],
+        ["apply-forest", str(out / "scores" / "model"), tables.folder, str(out / "again")],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
     assert rows(spark.read.text(str(out / "ranks"))) == [("1:3,60",)]
     assert rows(buyers_between(spark.read.parquet(str(out / "days")), "1103", "1104")) == [(120,)]
     scores = sinks.read_csv(spark, str(out / "scores" / "predictions"), repeat_buyers.SCORES)
     assert [prob > 0.5 for *_, prob in rows(scores)] == [user % 4 > 1 for user in range(200, 241)]
+    assert rows(sinks.read_csv(spark, str(out / "again"), repeat_buyers.SCORES)) == rows(scores)
