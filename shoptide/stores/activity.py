@@ -16,6 +16,7 @@ from shoptide.operators.activity import (
 )
 from shoptide.operators.joins import narrow_to
 from shoptide.sources.schemas import ACTIVITY, LOG, LONG, PAIRS, TEXT, schema_of
+from shoptide.sources.scratch import materialized
 from shoptide.stores.keyed_table import KeyedTable, Versions
 
 RECORDS = schema_of(schema_of(record_id=LONG), LOG)
@@ -68,13 +69,16 @@ class ActivityStore:
         return self.counts.read()
 
     def _count_in(self, version: int) -> None:
-        """Of the stored tables, only the rows of the delivery's own pairs are shuffled."""
         records = self.records.read([version])
         if version not in self.facets.numbers():
             self.facets.write(version, facets(records, PAIR))
-        delivered = self.facets.read([version])
+        with materialized(records.sparkSession, records.select(*PAIR).distinct()) as touched:
+            self.counts.upsert(version, self._new_counts(version, touched))
 
-        earlier = narrow_to(self.facets.read(self.facets.numbers(before=version)), records, PAIR)
+    def _new_counts(self, version: int, touched: DataFrame) -> DataFrame:
+        """Of the stored tables, only the rows of the touched pairs reach the joins."""
+        delivered = self.facets.read([version])
+        earlier = narrow_to(self.facets.read(self.facets.numbers(before=version)), touched, PAIR)
         seen = earlier.select(*PAIR, *FACETS).distinct().select(F.struct("*").alias("seen"))
         same = reduce(and_, (F.col(name).eqNullSafe(seen.seen[name]) for name in (*PAIR, *FACETS)))
         gains = (
@@ -83,10 +87,9 @@ class ActivityStore:
             .agg(*counts_of_facets(is_new=F.isnull("seen")))
         )
 
-        stored = narrow_to(self.counts.read(), records, PAIR).select(
+        stored = narrow_to(self.counts.read(), touched, PAIR).select(
             *PAIR, F.struct(*ACTIVITY.names, "state").alias("stored")
         )
         sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in ACTIVITY.names}
         state = F.when(F.col("stored.state") != "inserted", "updated").otherwise("inserted")
-        changed = gains.join(stored, list(PAIR), "left").withColumns(sums | {"state": state})
-        self.counts.upsert(version, changed)
+        return gains.join(stored, list(PAIR), "left").withColumns(sums | {"state": state})
