@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from shoptide.sources.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may go without one."""
@@ -45,21 +48,39 @@ def materialize(table: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
     table's real size, from which it decides whether a join may broadcast it.
     """
-    return _through_parquet(table.sparkSession, table, scratch_folder(table.sparkSession))
+    return _through_parquet(table.sparkSession, table)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            _remove(table.sparkSession, folder)
 
 
 @contextmanager
 def materialized(spark: SparkSession, table: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy lasts only for the block, as long-lived jobs need."""
-    folder = scratch_folder(spark)
+    copy = _through_parquet(spark, table)
     try:
-        yield _through_parquet(spark, table, folder)
+        yield copy
     finally:
-        file_system, location = locate(spark, folder)
-        file_system.cancelDeleteOnExit(location)
-        file_system.delete(location, True)
+        release(copy)
 
 
-def _through_parquet(spark: SparkSession, table: DataFrame, folder: str) -> DataFrame:
-    table.write.parquet(f"{folder}/rows")
-    return spark.read.schema(table.schema).parquet(f"{folder}/rows")
+def _through_parquet(spark: SparkSession, table: DataFrame) -> DataFrame:
+    folder = scratch_folder(spark)
+    try:
+        table.write.parquet(f"{folder}/rows")
+    except Exception:
+        _remove(spark, folder)
+        raise
+    copy = spark.read.schema(table.schema).parquet(f"{folder}/rows")
+    _own_folders[copy] = folder
+    return copy
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
