@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from shoptide.llm.documents import WORD, let
 
-SAMPLES = 64
+# The standard error of a likeness is at most 0.5 / sqrt(SAMPLES).
+SAMPLES = 48
+# Samples are drawn this many to a row, which keeps the generated code small enough to be fast.
+BAND = 4
 # Different samples share their four digits once in 65,536 times.
 HEX_DIGITS = 4
 FRACTION_BITS = 52
@@ -33,33 +36,40 @@ def text_fingerprints(
     give no rows.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
-    hashed = docs.select(
-        F.struct(*keys).alias("key"), F.transform(words, lambda w: F.xxhash64(w)).alias("terms")
+    counts = _counted(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))))
+    names = [f"key_{place}" for place in range(len(keys))]
+    terms = (
+        docs.select(*keys, counts)
+        .toDF(*names, "terms")
+        .select(*names, F.inline_outer("terms"))
+        .fillna({"term": 0, "weight": 1})
     )
-    counted = hashed.select("key", _counted(F.sort_array("terms")).alias("terms"))
-    terms = counted.select("key", F.inline_outer("terms")).fillna({"term": 0, "weight": 1})
-    return weighted_fingerprints(terms, ["key"], samples).select("key.*", "fingerprint")
+    return weighted_fingerprints(terms, names, samples).toDF(*keys, "fingerprint")
 
 
 def weighted_fingerprints(
     terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES
 ) -> DataFrame:
     """The ``keys`` with a ``fingerprint`` of their rows of ``term`` and positive ``weight``."""
+    if samples < 1 or samples % BAND:
+        raise ValueError(f"samples must be a positive multiple of {BAND}.")
     weight = F.col("weight").cast("double")
-    seeded = terms.where(weight > 0).select(
-        *keys, F.xxhash64("term").alias("term"), F.nullif(weight, F.lit(1.0)).alias("weight")
+    seeded = (
+        terms.where(weight > 0)
+        .select(*keys, "term", F.nullif(weight, F.lit(1.0)).alias("weight"))
+        .withColumn("band", F.explode(F.lit(list(range(samples // BAND)))))
+        .withColumn("term", F.xxhash64("term", "band"))
     )
-    names = [f"sample_{sample}" for sample in range(samples)]
-    winners = seeded.groupBy(*keys).agg(
-        *(F.max(_bid(sample)).alias(name) for sample, name in enumerate(names))
+    winners = (F.pmod(F.xxhash64(F.max(_bid(sample))), 16**HEX_DIGITS) for sample in range(BAND))
+    digits = F.concat(*(F.lpad(F.hex(winner), HEX_DIGITS, "0") for winner in winners))
+    bands = F.sort_array(F.collect_list(F.struct("band", "digits")))
+    return (
+        seeded.groupBy(*keys, "band")
+        .agg(digits.alias("digits"))
+        .groupBy(*keys)
+        .agg(F.lower(F.array_join(bands["digits"], "")).alias("fingerprint"))
     )
 
-    def digits(bid: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(bid), 16**HEX_DIGITS)), HEX_DIGITS, "0")
-
-    fingerprint = F.lower(F.array_join(F.transform(F.array(*names), digits), ""))
-    return winners.select(*keys, fingerprint.alias("fingerprint"))
-
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of equal samples in two fingerprints, which estimates their texts' similarity."""
