@@ -114,23 +114,25 @@ def _furniture(
     declared = [region for region in regions if region.is_article]
     in_article = _covered(declared, len(blocks))
     nesting = _covered([region for region in declared if region.tag == "article"], len(blocks))
-    titled = (region for region in declared if _within(headlines, region))
-    chief = next(titled, None) or min(declared, key=lambda region: region.start, default=None)
+    lead = min(declared, key=lambda part: (not _within(headlines, part), part.start), default=None)
 
     def is_dropped(region: Region) -> bool:
-        has_headline, amount = _within(headlines, region) > 0, _within(prose, region)
+        n_headlines, amount = _within(headlines, region), _within(prose, region)
         if region.is_furniture:
             return True
-        if region.tag == "article" and nesting[region.start] > 1 and not has_headline:
+        if region.tag == "article" and nesting[region.start] > 1 and not n_headlines:
             # By the HTML standard, an article within an article is a comment on it.
             return amount < prose[-1]
         if not region.is_suspect or region.tag in ("html", "body"):
             return False
         if region.tag == "header":
-            return not (in_article[region.start] or has_headline and 2 * amount > prose[-1])
-        wraps = chief is not None and region.start <= chief.start and chief.end <= region.end
-        is_page = region.end - region.start == len(blocks) and region.tag == "form" and amount
-        return not (is_page or (wraps or has_headline) and 3 * amount > prose[-1])
+            return not (in_article[region.start] or (n_headlines and 2 * amount > prose[-1]))
+        if region.tag == "form" and region.end - region.start == len(blocks):
+            return not amount
+        if lead is not None and region.start <= lead.start and lead.end <= region.end:
+            return not (n_headlines or 3 * amount > prose[-1])
+        is_chief = n_headlines == headlines[-1] or 2 * amount > prose[-1]
+        return not (amount and n_headlines and is_chief)
 
     return [region for region in regions if is_dropped(region)]
 

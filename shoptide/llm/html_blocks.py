@@ -40,6 +40,7 @@ ENDS_IMPLIED = {
     "tr": {"td", "th", "tr"},
 }
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,10 @@ class _Element:
 def split_page(html: str) -> tuple[list[Block], list[Region]]:
     """The page's blocks in order, and the regions that hold any, inner ones before outer ones."""
     splitter = _Splitter()
-    # Browsers take a marked section for a comment, where Python's parser may refuse it.
-    splitter.feed(html.removeprefix("﻿").replace("<![", "<!_["))
+    # Python's parser refuses odd marked sections and huge references, which browsers take for
+    # comments and for an unknown character.
+    html = HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_["))
+    splitter.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     splitter.close()
     return splitter.blocks, splitter.regions
 
