@@ -5,16 +5,17 @@ They do not depend on row order or partitioning, so a rerun or a retried task ch
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DOUBLE_BITS = 53
-# A Poisson draw up to this mean inverts the exact distribution, summed to twice that many terms.
-EXACT_POISSON_MEAN = 100
-# The chance that a Poisson draw with mean 1 is at most 0, 1, 2 and so on.
-UNIT_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(18)))
+# Each try of a Poisson draw succeeds with a chance above 0.45, so all fail once in 10**20 draws.
+POISSON_TRIES = 80
+# Stirling's series is taken this far beyond k + 1, where it is exact to 11 digits.
+STIRLING_SHIFT = 8
 
 
 def random_part(key: Sequence[str], parts: int, seed: int) -> Column:
@@ -29,30 +30,32 @@ def uniform(key: Sequence[Column | str], seed: int) -> Column:
 
 
 def poisson(mean: Column, chance: Column) -> Column:
-    """Turn a :func:`uniform` number into a Poisson draw, at a bounded cost for any whole ``mean``.
+    """Turn a :func:`uniform` number into a Poisson draw, at one cost for any whole ``mean`` from 1.
 
-    Above ``EXACT_POISSON_MEAN`` it is a normal draw corrected for skewness (Cornish-Fisher).
+    This is rejection by the ratio of uniforms (Stadlober, 1990), which approximates nothing.
     """
-    unit = sum((chance >= bound).cast("int") for bound in UNIT_POISSON_CDF)
-    normal = F.sqrt(-2 * F.log1p(-chance)) * F.cos(math.tau * uniform([chance], seed=0))
-    large = F.rint(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6)
-    return (
-        F.when(mean == 1, unit)
-        .when(mean <= EXACT_POISSON_MEAN, _poisson_quantile(mean, chance))
-        .otherwise(large)
-        .cast("long")
-    )
+    centre = mean + 0.5
+    half_width = F.sqrt(centre * 2 / math.e) + 1.5 - math.sqrt(3 / math.e)
 
+    def attempt(drawn: Column, number: Column) -> Column:
+        height, offset = 1 - uniform([chance, number], 1), 2 * uniform([chance, number], 2) - 1
+        candidate = F.array(F.floor(centre + half_width * offset / height))
+        kept = F.filter(candidate, lambda k: (k >= 0) & (2 * F.log(height) <= _log_odds(k, mean)))
+        return F.coalesce(drawn, F.get(kept, 0))
 
-def _poisson_quantile(mean: Column, chance: Column) -> Column:
-    """Take the chances of 0, 1, 2, ... away from ``chance`` and count how many fit."""
+    tries = F.sequence(F.lit(1), F.lit(POISSON_TRIES))
+    return F.aggregate(tries, F.lit(None).cast("long"), attempt)
 
-    def state(term: Column, left: Column, draws: Column) -> Column:
-        return F.struct(term.alias("term"), left.alias("left"), draws.alias("draws"))
 
-    def step(so_far: Column, k: Column) -> Column:
-        left = so_far["left"] - so_far["term"]
-        return state(so_far["term"] * mean / k, left, so_far["draws"] + (left >= 0).cast("int"))
+def _log_odds(k: Column, mean: Column) -> Column:
+    """ln(P(k) / P(mean)), arranged so that no two large terms cancel."""
+    k, mean = k.cast("double"), mean.cast("double")
+    x, m = k + STIRLING_SHIFT + 1, mean + STIRLING_SHIFT + 1
+    shifted = reduce(mul, ((k + step) / (mean + step) for step in range(1, STIRLING_SHIFT + 1)))
 
-    terms = F.sequence(F.lit(1), 2 * mean + len(UNIT_POISSON_CDF))
-    return F.aggregate(terms, state(F.exp(-mean), chance, F.lit(0)), step)["draws"]
+    def series(z: Column) -> Column:
+        square = z * z
+        return (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / square) / square) / square) / z
+
+    linear = (k - mean) * (1 - F.log1p((STIRLING_SHIFT + 1) / mean))
+    return linear - (x - 0.5) * F.log1p((k - mean) / m) - series(x) + series(m) + F.log(shifted)

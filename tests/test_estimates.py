@@ -148,3 +148,11 @@ def test_poisson_draws_have_their_mean_and_variance(spark, mean):
     draws = [draw for (draw,) in drawn.collect()]
     assert abs(fmean(draws) - mean) < 4 * math.sqrt(mean / len(draws))
     assert pvariance(draws) == pytest.approx(mean, rel=0.05)
+
+
+@pytest.mark.parametrize("mean", [1, 7, 400])
+def test_poisson_draws_follow_the_exact_distribution(spark, mean):
+    drawn = spark.range(50_000).select(poisson(F.lit(mean).cast("long"), uniform(["id"], seed=1)))
+    for draw, count in drawn.toDF("draw").groupBy("draw").count().collect():
+        expected = 50_000 * math.exp(draw * math.log(mean) - mean - math.lgamma(draw + 1))
+        assert abs(count - expected) < 4 * math.sqrt(expected) + 3
