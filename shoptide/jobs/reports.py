@@ -48,7 +48,8 @@ def write_hot_items(
     """Write ``rank:item,count`` for the day's hottest items in rank order, and return the rows."""
     require_absent(spark, output)
     with _tallies(spark, log_files, ["item_id"], ENGAGEMENTS, options) as item_counts:
-        return _write(reports.hot_items_report(item_counts, options.k), ["rank"], output, options)
+        report = reports.hot_items_report(item_counts, options.k)
+        return _write_top(report, ["rank"], output, options)
 
 
 def write_young_merchants(
@@ -63,7 +64,7 @@ def write_young_merchants(
     profile_lines = read_lines(spark, profile_files)
     with _tallies(spark, log_files, PAIR, ENGAGEMENTS, options) as pair_counts:
         report = reports.young_merchants_report(pair_counts, profile_lines, options.k)
-        return _write(report, highest_first("n", "merchant"), output, options)
+        return _write_top(report, highest_first("n", "merchant"), output, options)
 
 
 def write_buyer_shares(
@@ -77,8 +78,11 @@ def write_buyer_shares(
     require_absent(spark, output)
     profile_lines = read_lines(spark, profile_files)
     with _tallies(spark, log_files, ["user_id"], [PURCHASE], options) as buyers:
-        report = reports.buyer_share_report(buyers, profile_lines)
-        return _write(report, [F.col("dim") != "gender", "bucket"], output, options)
+        # A bucket is any text as written, so this report has no fixed length.
+        report = materialize(reports.buyer_share_report(buyers, profile_lines))
+    order = [F.col("dim") != "gender", "bucket"]
+    write_lines(report, F.col("line"), order, output, options.compression)
+    return report
 
 
 def write_item_ranking(log: DataFrame, output: str, day: str = SALE_DAY) -> DataFrame:
@@ -118,10 +122,10 @@ def _report_short_lines(lines: DataFrame, count: int, options: ReportOptions) ->
     logger.warning(message)
 
 
-def _write(
+def _write_top(
     report: DataFrame, order: Sequence[Column | str], output: str, options: ReportOptions
 ) -> DataFrame:
-    """A report has k rows, or one per profile code, so it is kept rather than computed twice."""
+    """A ranking has at most k rows, so it is kept rather than computed twice."""
     rows = small_table(report.sparkSession, report.collect(), report.schema)
     write_lines(rows.coalesce(1), F.col("line"), order, output, options.compression)
     return rows

@@ -13,7 +13,7 @@ from shoptide.functions.nulls import null_count, present
 from shoptide.functions.profiles import is_valid_profile
 from shoptide.operators.demographics import profile_copies
 from shoptide.operators.features import feature_list
-from shoptide.operators.joins import skew_join
+from shoptide.operators.joins import narrow_to, skew_join
 from shoptide.sources.schemas import FEATURES, LABELLED_PAIRS, LOG, TEXT, schema_of
 from shoptide.sources.scratch import materialize
 from shoptide.sources.tables import small_table
@@ -75,7 +75,8 @@ def pair_coverage(
 
     pairs = tagged(labelled, "train", LABELLED_PAIRS.names).union(tagged(unlabelled, "test", PAIR))
     in_profiles = profiles.groupBy("user_id").agg(F.bool_or(present(*SEGMENT)).alias("profile"))
-    in_log = log.groupBy(*PAIR).agg(F.bool_or(present(*LOG.names)).alias("action"))
+    listed = narrow_to(log, pairs, PAIR)
+    in_log = listed.groupBy(*PAIR).agg(F.bool_or(present(*LOG.names)).alias("action"))
     status = (
         F.when(~F.col("whole"), "null_field")
         .when(F.isnull("profile"), "no_profile")

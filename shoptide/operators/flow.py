@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.days import has_day_code
 from shoptide.operators.joins import skew_join
 from shoptide.operators.loyalty import pair_purchases
-from shoptide.sources.scratch import materialize
+from shoptide.sources.scratch import materialize, release
 
 # A move with at most this many merchants on one side is spelled out as direct links, which merge
 # with those of other buyers.
@@ -39,10 +39,12 @@ def merchant_flow_rank(log: DataFrame, iterations: int = 20, damping: float = 0.
 
     outflow = materialize(_outflow(merchants, departures, arrivals, damping))
     inflow = materialize(_inflow(merchants, arrivals, even_share))
-    scores = merchants.withColumn("score", even_share)
+    stored = scores = merchants.withColumn("score", even_share)
     for done in range(iterations):
         if done and done % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
         at_junctions = _pass_on(scores, outflow, ["merchant_id"], JUNCTION)
         scores = _pass_on(at_junctions, inflow, JUNCTION, ["merchant_id"])
     return scores

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import skew_join
-from shoptide.sources.scratch import materialize
+from shoptide.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,12 +19,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_both_ways(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
+        merged = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+        spent, edges = edges, materialize(_both_ways(merged))
+        release(spent)
 
-    leaders = merges.pop()
-    for earlier in reversed(merges):
+    leaders = merges[-1]
+    for earlier in reversed(merges[:-1]):
         leaders = _follow(earlier, "leader", leaders)
     leaders = materialize(leaders)
+    release(edges, *merges)
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.actions import is_purchase
 from shoptide.functions.nulls import present
 from shoptide.operators.joins import skew_join
-from shoptide.sources.scratch import materialize
+from shoptide.sources.scratch import materialize, release
 
 
 def frequent_category_sets(log: DataFrame, min_users: int = 5, one_in: int = 500) -> DataFrame:
@@ -29,12 +29,13 @@ def frequent_category_sets(log: DataFrame, min_users: int = 5, one_in: int = 500
     categories = bought.groupBy("cat_id").agg(F.count("*").alias("n_users"))
     categories = materialize(categories.where(is_frequent))
     levels = [categories.select(F.col("cat_id").cast("string").alias("cat_ids"), "n_users")]
-    supported = _grow(materialize(_repertoires(bought, categories)))
+    supported = _spread(_grow(_repertoires(bought, categories)))
     while not levels[-1].isEmpty():
         grown = _grow(supported)
         counts = grown.groupBy("cat_ids").agg(F.sum("n_users").alias("n_users"))
         levels.append(materialize(counts.where(is_frequent)))
-        supported = skew_join(grown, levels[-1], "cat_ids", "left_semi")
+        spent, supported = supported, _spread(skew_join(grown, levels[-1], "cat_ids", "left_semi"))
+        release(spent)
 
     return reduce(DataFrame.union, levels).select(
         "cat_ids",
@@ -68,3 +69,9 @@ def _grow(supported: DataFrame) -> DataFrame:
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         "n_users",
     )
+
+
+def _spread(supported: DataFrame) -> DataFrame:
+    """Store the sets that can still grow, equal ones merged and a reseller's dealt out."""
+    growing = supported.where(F.size("rest") > 0).groupBy("cat_ids", "rest")
+    return materialize(growing.agg(F.sum("n_users").alias("n_users")))

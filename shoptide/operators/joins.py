@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many keys are broadcast, which makes a hash table of at most about 250 MB.
@@ -28,20 +28,35 @@ def skew_join(
     return _hide_partitioning(left.join(_hide_partitioning(right), keys, how))
 
 
+def salted_join(
+    rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`skew_join` that also spreads each key of ``rows`` over ``SALTS`` tasks.
+
+    Adaptive execution judges skew by bytes, and a flood of equal rows compresses so well that it is
+    noticed late.
+    """
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    salted_rows = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    joined = skew_join(salted_rows, keyed.withColumn("salt", every_salt), [*on, "salt"], how)
+    return joined.drop("salt")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop rows whose key is not in ``wanted``, ahead of work that a later join filters exactly.
 
     Few keys are broadcast as hashes, which on rare occasions lets a row of another key through.
-    More keys need a shuffle, and that one is salted as well as split. Adaptive execution judges
-    skew by bytes, and a flood of equal rows compresses so well that it is noticed late.
+    More keys go through a :func:`salted_join`.
     """
     if wanted.count() <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("wanted_hash")))
-        return rows.join(hashes, F.xxhash64(*on) == F.col("wanted_hash"), "left_semi")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    salted_keys = wanted.select(*on).distinct().withColumn("salt", every_salt).hint("merge")
-    salted_rows = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-    return skew_join(salted_rows, salted_keys, [*on, "salt"], "left_semi").select(*rows.columns)
+        hashes = F.broadcast(wanted.select(key_hash(on).alias("wanted_hash")))
+        return rows.join(hashes, key_hash(on) == F.col("wanted_hash"), "left_semi")
+    keys = wanted.select(*on).distinct().hint("merge")
+    return salted_join(rows, keys, on, "left_semi").select(*rows.columns)
+
+
+def key_hash(on: Sequence[str]) -> Column:
+    return F.xxhash64(*on)
 
 
 def _hide_partitioning(table: DataFrame) -> DataFrame:
