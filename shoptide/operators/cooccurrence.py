@@ -15,6 +15,9 @@ from shoptide.sources.scratch import materialize
 
 # A group's candidates are paired in tiles of about this many by this many members.
 TILE = 256
+# The nearest members are found without ever listing the pairs of a group larger than this.
+WIDE = 256
+COUNTED_PAIR = ["a", "b", "n_both", "n_a", "n_b"]
 
 
 def with_sizes(memberships: DataFrame) -> DataFrame:
@@ -105,13 +108,21 @@ def spanning_links(sized: DataFrame) -> DataFrame:
 def nearest_members(sized: DataFrame, k: int) -> DataFrame:
     """``member, rank, other, n_shared, jaccard``: each member's exact ``k`` most similar others.
 
-    Pairs that share several groups come from :func:`repeated_pairs`. Among pairs that share just
-    one, similarity only falls as the other's degree rises, so of each group only the ``k + 1``
-    members of lowest degree can reach anybody's list by that group alone. A pair that is found
-    both ways keeps its true, higher count.
+    At a given number of shared groups, similarity only falls as the other's degree rises. So of a
+    group, only the ``k + 1`` members of lowest degree can reach anybody's list by that group alone.
+    The same holds for a *kind*, the members with one set of wide groups, and whoever shares nothing
+    but wide groups with it. Only pairs that meet in a narrow group are listed. A pair that is found
+    in several ways keeps its true count, which is the highest.
     """
-    forwards, backwards = ["a", "b", "n_both", "n_a", "n_b"], ["b", "a", "n_both", "n_b", "n_a"]
-    several = repeated_pairs(sized).select(F.stack(F.lit(2), *forwards, *backwards)).toDF(*forwards)
+    repeated = sized.where(F.col("degree") > 1)
+    wide, narrow = repeated.where(F.col("size") > WIDE), repeated.where(F.col("size") <= WIDE)
+    kinds = materialize(_kinds(wide))
+    firsts = kinds.where(F.col("member") == F.col("kind"))
+    typical = skew_join(wide, firsts, "member", "left_semi")
+    kind_groups = materialize(typical.select("group", "member"))
+    several = _through_wide_groups(kinds, kind_groups, k).union(
+        _both_ways(_through_narrow_groups(narrow, kinds, kind_groups))
+    )
 
     rarest = top_k_per_group(sized, ["group"], [F.asc("degree"), F.asc("member")], k + 1)
     offered = rarest.select("group", F.col("member").alias("b"), F.col("degree").alias("n_b"))
@@ -133,6 +144,65 @@ def nearest_members(sized: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(similar, ["member"], highest_first("jaccard", "other"), k)
 
 
+def _kinds(wide: DataFrame) -> DataFrame:
+    """``member, degree, n_wide, kind``. A kind is named after its lowest member.
+
+    Sets of groups are compared by 128-bit digests, so that no task holds a hot member's set.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(f"half_{half}") for half in (0, 1))
+    members = wide.groupBy("member", "degree").agg(
+        F.count("*").alias("n_wide"), F.struct(*halves).alias("digest")
+    )
+    names = members.groupBy("digest").agg(F.min("member").alias("kind"))
+    return skew_join(members, names, "digest").drop("digest")
+
+
+def _through_wide_groups(kinds: DataFrame, kind_groups: DataFrame, k: int) -> DataFrame:
+    """Each member with the rarest members of each kind that it shares several wide groups with."""
+    with_itself = kinds.where("member = kind AND n_wide > 1").select("kind", "member", "n_wide")
+    related = _both_ways(repeated_pairs(with_sizes(kind_groups))).select("a", "b", "n_both")
+    links = related.union(with_itself).toDF("kind", "other_kind", "n_both")
+    rarest = top_k_per_group(kinds, ["kind"], [F.asc("degree"), F.asc("member")], k + 1)
+    offered = rarest.select("kind", "member", "degree").toDF("other_kind", "b", "n_b")
+    offers = skew_join(kinds, skew_join(links, offered, "other_kind"), "kind")
+    pairs = offers.where(F.col("member") != F.col("b"))
+    return pairs.select("member", "b", "n_both", "degree", "n_b").toDF(*COUNTED_PAIR)
+
+
+def _through_narrow_groups(
+    narrow: DataFrame, kinds: DataFrame, kind_groups: DataFrame
+) -> DataFrame:
+    """The pairs that share a narrow group and any other, counted over all their groups."""
+    sides = skew_join(narrow, kinds.drop("degree"), "member", "left").fillna(0, ["n_wide"])
+    side = F.struct("member", "degree", F.struct("n_wide", "kind").alias("wide"))
+    met = _pair_up(materialize(sides.select("group", side.alias("side"))))
+    fewer, more = F.least("a.wide", "b.wide")["kind"], F.greatest("a.wide", "b.wide")["kind"]
+    pairs = materialize(
+        met.select("a.member", "b.member", "a.degree", "b.degree", fewer, more)
+        .toDF("a", "b", "n_a", "n_b", "fewer", "more")
+        .groupBy("a", "b", "n_a", "n_b", "fewer", "more")
+        .count()
+        .where("count > 1 OR fewer IS NOT NULL")
+    )
+    # The wide groups of the kind that has fewer are looked up for the other kind.
+    lookups = skew_join(
+        pairs.select("fewer", "more").distinct(), kind_groups.toDF("group", "fewer"), "fewer"
+    )
+    in_both = skew_join(lookups, kind_groups.toDF("group", "more"), ["group", "more"], "left_semi")
+    wide_counts = in_both.groupBy("fewer", "more").agg(F.count("*").alias("n_wide"))
+    return (
+        skew_join(pairs, wide_counts, ["fewer", "more"], "left")
+        .withColumn("n_both", F.col("count") + F.zeroifnull("n_wide"))
+        .where(F.col("n_both") > 1)
+        .select(*COUNTED_PAIR)
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    mirrored = F.stack(F.lit(2), *COUNTED_PAIR, "b", "a", "n_both", "n_b", "n_a")
+    return pairs.select(mirrored).toDF(*COUNTED_PAIR)
+
+
 def _pair_up(sides: DataFrame) -> DataFrame:
     """``a, b`` for the ``side`` values that meet in a group, spread over the cluster in tiles.
 

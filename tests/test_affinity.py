@@ -66,9 +66,7 @@ def test_item_groups_among_small_and_large_baskets(table, seed):
     assert found == sorted(components(links))
 
 
-@FEW_EXAMPLES
-@given(groups=GROUPS)
-def test_nearest_merchants(table, groups):
+def assert_two_nearest_merchants(table, groups):
     degrees, shared = shared_counts(groups)
     others = defaultdict(list)
     for (a, b), n in shared.items():
@@ -81,6 +79,27 @@ def test_nearest_merchants(table, groups):
     assert_same_rows(baskets.merchant_buyer_overlap(bought(table, groups), k=2).collect(), expected)
 
 
+@FEW_EXAMPLES
+@given(groups=GROUPS)
+def test_nearest_merchants(table, groups):
+    assert_two_nearest_merchants(table, groups)
+
+
+@pytest.mark.parametrize("wide", [1, 3, 8])
+def test_nearest_merchants_among_wide_and_narrow_buyers(table, monkeypatch, wide):
+    monkeypatch.setattr(cooccurrence, "WIDE", wide)
+    rng = random.Random(wide)
+    sizes = [55, 50, 45, 20, *rng.choices([1, 1, 2, 3, 6], k=50)]
+    assert_two_nearest_merchants(table, [set(rng.sample(range(70), size)) for size in sizes])
+
+
+def test_three_buyers_who_share_50_000_merchants(spark):
+    ids = ["id % 3", "1L", "1L", "id div 3", "1L", "'1111'", "2"]
+    nearest = baskets.merchant_buyer_overlap(spark.range(150_000).selectExpr(*ids).toDF(*LOG.names))
+    offered = rows(nearest.groupBy("other_id", "n_shared", "jaccard").count())
+    assert offered == [(other, 3, 1.0, 49_999) for other in range(10)] + [(10, 3, 1.0, 10)]
+
+
 def test_a_long_chain_is_one_component(table):
     chain = [(n, n + 1) for n in range(500)]
     links = table([*chain, *combinations(range(1000, 1004), 2)], "a long, b long")
