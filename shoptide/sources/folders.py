@@ -6,7 +6,8 @@ from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -40,11 +41,28 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
 def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers N, rising, for which ``path`` holds a folder ``<name>=N``."""
-    file_system, pattern = locate(spark, f"{literal_path(path)}/{name}=*")
-    entries = file_system.globStatus(pattern) or []
-    return sorted(int(entry.getPath().getName().partition("=")[2]) for entry in entries)
+    folders = matching_paths(spark, f"{literal_path(path)}/{name}=*")
+    return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+
+
+def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file, size, modified`` for the files that are not empty. None of them is opened."""
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    listed = files.select("path", "length", F.unix_millis("modificationTime"))
+    return listed.toDF("file", "size", "modified")
+
+
+def describe_files(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when one of the files is added, removed or rewritten."""
+    count, digest = list_files(spark, paths).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    return f"{count} files, digest {digest}"
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:

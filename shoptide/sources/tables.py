@@ -5,15 +5,32 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptide.sources.schemas import LOG_RENAMES, STORED_TABLES
+from shoptide.sources.folders import numbered_folders
+from shoptide.sources.schemas import LOG_RENAMES, STORED_TABLES, TEXT, schema_of
+
+# In an ingested log, missing and malformed days share the folder ``day=undated``, so that damaged
+# text never becomes a folder name.
+UNDATED = "undated"
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The Parquet files at ``path`` as the named table, with ``seller_id`` as ``merchant_id``."""
-    return spark.read.schema(STORED_TABLES[name]).parquet(path).withColumnsRenamed(LOG_RENAMES)
+    """The Parquet files at ``path`` as the named table, with ``seller_id`` as ``merchant_id``.
+
+    Of an ingested log, a query for one ``time_stamp`` opens no other day's files. The rule that
+    ties it to the folder is stated as a filter, which Spark then turns into one on the folders.
+    """
+    schema = STORED_TABLES[name]
+    if name == "user_log" and numbered_folders(spark, path, "version"):
+        day = F.col("day")
+        by_day = spark.read.schema(schema_of(schema, day=TEXT)).parquet(path)
+        rows = by_day.where((day == F.col("time_stamp")) | (day == UNDATED)).select(*schema.names)
+    else:
+        rows = spark.read.schema(schema).parquet(path)
+    return rows.withColumnsRenamed(LOG_RENAMES)
 
 
 @dataclass(frozen=True)

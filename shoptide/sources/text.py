@@ -11,11 +11,18 @@ from shoptide.sources.scratch import materialized
 
 # The line offsets of up to this many splits, over 100 TB of text, are broadcast.
 MAX_BROADCAST_SPLITS = 1_000_000
+# Names the only text that ends a line, for deliveries whose lines may hold a carriage return.
+LINE_SEP_SETTING = "spark.shoptide.lineSep"
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One ``raw_line`` per line of the UTF-8 files, folders or patterns, compressed or not."""
-    return spark.read.schema("raw_line string").text(paths, recursiveFileLookup=True)
+    """One ``raw_line`` per line of the UTF-8 files, folders or patterns, compressed or not.
+
+    A line ends at CR, LF or CRLF, unless the session has a ``LINE_SEP_SETTING``.
+    """
+    line_sep = spark.conf.get(LINE_SEP_SETTING, None)
+    reader = spark.read.schema("raw_line string")
+    return reader.text(paths, lineSep=line_sep, recursiveFileLookup=True)
 
 
 @contextmanager

@@ -1,25 +1,29 @@
 """The typed log, stored by day and loaded from delivered files."""
 
-from urllib.parse import unquote
+import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.days import DATES, day_of_year, on_day
 from shoptide.operators.parsing import fail_on_log_faults, parse_log
-from shoptide.sources.folders import literal_path, publishing
+from shoptide.sources.folders import list_files, literal_path, publishing
 from shoptide.sources.schemas import LOG_RENAMES, LONG, TEXT, USER_LOG, schema_of
-from shoptide.sources.tables import small_table
-from shoptide.sources.text import numbered_lines, read_lines
+from shoptide.sources.scratch import materialized
+from shoptide.sources.tables import UNDATED, small_table
+from shoptide.sources.text import numbered_lines
 from shoptide.stores.keyed_table import Versions
 
+logger = logging.getLogger(__name__)
+
 # The stored names are those of any user_log table, so every query can read this one.
 LOGGED = schema_of(schema_of(file_id=TEXT, line_no=LONG), USER_LOG)
-LOADED_FILES = schema_of(file=TEXT)
+LOADED_FILES = schema_of(file=TEXT, size=LONG, modified=LONG)
 # Where a load lists its files. The underscore hides the list from readers of the rows.
 FILE_LIST = "_load/files"
-# Missing and malformed days share one folder, so that damaged text never becomes a folder name.
-UNDATED = "undated"
+# A larger delivery is loaded in several steps, so that its list is never held whole.
+FILES_PER_LOAD = 100_000
 
 
 class LogTable:
@@ -34,33 +38,49 @@ class LogTable:
         self.loads = Versions(spark, path, schema_of(LOGGED, day=TEXT))
 
     def load(self, files: str, strict: bool = False) -> int:
-        """Load the new files and return their number. ``strict`` fails on a malformed line."""
-        new_files = self._not_loaded(read_lines(self.spark, files).inputFiles())
-        if not new_files:
-            return 0
+        """Load the new files that are not empty, and return their number.
+
+        A loaded file whose size or time has changed since is reported with a warning. ``strict``
+        fails on such a file, and on a malformed line.
+        """
+        offered, count, last = list_files(self.spark, files), 0, ""
+        with materialized(self.spark, self._not_loaded(offered, strict)) as new:
+            while part := new.where(F.col("file") > last).orderBy("file").take(FILES_PER_LOAD):
+                self._load(part, strict)
+                count, last = count + len(part), part[-1].file
+        return count
+
+    def read(self, day: str | None = None) -> DataFrame:
+        """All rows, or those of one ``time_stamp``, for which no other day's folder is opened."""
+        rows = self.loads.read()
+        if day is not None:
+            rows = rows.where((F.col("day") == (day if day in DATES else UNDATED)) & on_day(day))
+        return rows.select(*LOGGED.names).withColumnsRenamed(LOG_RENAMES)
+
+    def _load(self, new_files: Sequence[Row], strict: bool) -> None:
         folder = self.loads.folder(max(self.loads.numbers(), default=-1) + 1)
-        paths = [literal_path(unquote(file)) for file in new_files]
+        paths = [literal_path(row.file) for row in new_files]
         with numbered_lines(self.spark, paths) as lines, publishing(self.spark, folder) as draft:
             day = F.when(day_of_year().isNotNull(), F.col("time_stamp")).otherwise(UNDATED)
             parsed = parse_log(fail_on_log_faults(lines) if strict else lines)
             rows = parsed.toDF(*LOGGED.names).withColumn("day", day)
             # Rebalancing gathers a quiet day in one file and splits the sale day over many tasks.
             rows.hint("rebalance", "day").write.partitionBy("day").parquet(draft)
-            listed = small_table(self.spark, zip(new_files), LOADED_FILES)
+            listed = small_table(self.spark, new_files, LOADED_FILES)
             listed.coalesce(1).write.parquet(f"{draft}/{FILE_LIST}")
-        return len(new_files)
-
-    def read(self, day: str | None = None) -> DataFrame:
-        """All rows, or those of one ``time_stamp``, for which no other day's folder is opened."""
-        rows = self.loads.read()
-        if day is not None:
-            rows = rows.where((F.col("day") == (day if day in DATES else UNDATED)) & on_day(day))
-        return rows.select(*LOGGED.names).withColumnsRenamed(LOG_RENAMES)
 
-    def _not_loaded(self, files: list[str]) -> list[str]:
+    def _not_loaded(self, offered: DataFrame, strict: bool) -> DataFrame:
         lists = [literal_path(f"{self.loads.folder(n)}/{FILE_LIST}") for n in self.loads.numbers()]
         if not lists:
-            return sorted(files)
+            return offered
+        state = F.struct("size", "modified")
         loaded = self.spark.read.schema(LOADED_FILES).parquet(*lists)
-        offered = small_table(self.spark, zip(files), LOADED_FILES)
-        return sorted(row.file for row in offered.join(loaded, "file", "left_anti").collect())
+        compared = offered.join(loaded.select("file", state.alias("loaded")), "file", "left")
+        changed = compared.where(state != F.col("loaded"))
+        count, example = changed.agg(F.count("*"), F.min("file")).first()
+        if count:
+            message = f"Files that changed after they were loaded: {count}, such as {example}."
+            if strict:
+                raise FileExistsError(message)
+            logger.warning("%s They are not loaded again.", message)
+        return compared.where(F.isnull("loaded")).drop("loaded")
