@@ -1,5 +1,6 @@
 """The stored activity counts of all pairs, and the merge of newly delivered actions into them."""
 
+from collections.abc import Collection
 from functools import reduce
 from operator import and_
 
@@ -15,9 +16,10 @@ from shoptide.operators.activity import (
     facets,
 )
 from shoptide.operators.joins import narrow_to
+from shoptide.session import shuffle_partitions
 from shoptide.sources.schemas import ACTIVITY, LOG, LONG, PAIRS, TEXT, schema_of
 from shoptide.sources.scratch import materialized
-from shoptide.stores.keyed_table import KeyedTable, Versions
+from shoptide.stores.keyed_table import Buckets, GrowingTable, KeyedTable
 
 RECORDS = schema_of(schema_of(record_id=LONG), LOG)
 STORED_FACETS = schema_of(
@@ -36,19 +38,24 @@ class ActivityStore:
     categories and days seen so far. It keeps the merged records too, so that one delivered again is
     recognised. A version's records are written first and its counts last. Everything in between
     follows from what is stored, so the next merge can finish one that was stopped.
+
+    All three tables are dealt into ``buckets`` by user, and a merge opens only the buckets of the
+    users that it delivers. The number is fixed when the store is made, by default at the session's
+    shuffle width.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.records = Versions(spark, f"{path}/records", RECORDS)
-        self.facets = Versions(spark, f"{path}/facets", STORED_FACETS)
-        self.counts = KeyedTable(spark, f"{path}/counts", STORED_COUNTS, PAIR)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.buckets = Buckets.by_hash(spark, path, buckets or shuffle_partitions(spark), PAIR)
+        self.records = GrowingTable(spark, f"{path}/records", RECORDS, self.buckets)
+        self.facets = GrowingTable(spark, f"{path}/facets", STORED_FACETS, self.buckets)
+        self.counts = KeyedTable(spark, f"{path}/counts", STORED_COUNTS, PAIR, self.buckets)
 
     def initialise(self, log: DataFrame) -> None:
         """Store the activity of the history. Does nothing the second time."""
-        if HISTORY not in self.facets.numbers():
-            self.facets.write(HISTORY, facets(complete_actions(log), PAIR))
+        if self.facets.latest_version() < HISTORY:
+            self.facets.replace(HISTORY, facets(complete_actions(log), PAIR))
         if self.counts.latest_version() < HISTORY:
-            counts = self.facets.read([HISTORY]).groupBy(*PAIR).agg(*counts_of_facets())
+            counts = self.facets.read().groupBy(*PAIR).agg(*counts_of_facets())
             self.counts.replace(HISTORY, counts.withColumn("state", F.lit("unchanged")))
 
     def merge(self, delivery: DataFrame) -> None:
@@ -56,29 +63,30 @@ class ActivityStore:
         version = self.counts.latest_version() + 1
         if version == HISTORY:
             raise FileNotFoundError("Store the activity of the history before merging a delivery.")
-        if version in self.records.numbers():
+        if self.records.latest_version() == version:
             self._count_in(version)
             version += 1
         records = complete_actions(delivery).select(*RECORDS.names).distinct()
-        merged_before = narrow_to(self.records.read(), delivery, ["record_id"])
-        self.records.write(version, records.join(merged_before, "record_id", "left_anti"))
+        stored = self.records.read(self.buckets.of(delivery))
+        merged_before = narrow_to(stored, delivery, ["record_id"])
+        self.records.append(version, records.join(merged_before, "record_id", "left_anti"))
         self._count_in(version)
 
-    def read(self) -> DataFrame:
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The counts, with a ``state`` against the history: inserted, updated or unchanged."""
-        return self.counts.read()
+        return self.counts.read(buckets)
 
     def _count_in(self, version: int) -> None:
-        records = self.records.read([version])
-        if version not in self.facets.numbers():
-            self.facets.write(version, facets(records, PAIR))
+        records = self.records.changes.read([version])
+        if self.facets.latest_version() < version:
+            self.facets.append(version, facets(records, PAIR))
         with materialized(records.sparkSession, records.select(*PAIR).distinct()) as touched:
             self.counts.upsert(version, self._new_counts(version, touched))
 
     def _new_counts(self, version: int, touched: DataFrame) -> DataFrame:
         """Of the stored tables, only the rows of the touched pairs reach the joins."""
-        delivered = self.facets.read([version])
-        earlier = narrow_to(self.facets.read(self.facets.numbers(before=version)), touched, PAIR)
+        delivered, buckets = self.facets.changes.read([version]), self.buckets.of(touched)
+        earlier = narrow_to(self.facets.read(buckets, before=version), touched, PAIR)
         seen = earlier.select(*PAIR, *FACETS).distinct().select(F.struct("*").alias("seen"))
         same = reduce(and_, (F.col(name).eqNullSafe(seen.seen[name]) for name in (*PAIR, *FACETS)))
         gains = (
@@ -87,7 +95,7 @@ class ActivityStore:
             .agg(*counts_of_facets(is_new=F.isnull("seen")))
         )
 
-        stored = narrow_to(self.counts.read(), touched, PAIR).select(
+        stored = narrow_to(self.counts.read(buckets), touched, PAIR).select(
             *PAIR, F.struct(*ACTIVITY.names, "state").alias("stored")
         )
         sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in ACTIVITY.names}

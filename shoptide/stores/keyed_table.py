@@ -1,15 +1,23 @@
-"""A Parquet table whose rows are replaced by key, without rewriting the rest."""
+"""Parquet tables that take new rows, or replace rows by key, without rewriting the rest."""
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptide.operators.joins import skew_join
 from shoptide.operators.ranking import top_k_per_group
-from shoptide.sources.folders import literal_path, numbered_folders
-from shoptide.sources.schemas import LONG, schema_of
+from shoptide.sources.folders import (
+    literal_path,
+    make_folder,
+    matching_paths,
+    numbered_folders,
+    publishing,
+)
+from shoptide.sources.schemas import INT, LONG, schema_of
 from shoptide.sources.sinks import write_table
 from shoptide.sources.tables import small_table
 
@@ -17,11 +25,36 @@ from shoptide.sources.tables import small_table
 CHANGES_PER_SNAPSHOT = 32
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Deals rows into ``count`` folders by a ``number``, each sorted by ``order``."""
+
+    number: Column
+    count: int
+    order: Sequence[str]
+
+    @classmethod
+    def by_hash(cls, spark: SparkSession, path: str, count: int, order: Sequence[str]) -> "Buckets":
+        """By the first column of ``order``. The store at ``path`` keeps the count it began with."""
+        if not numbered_folders(spark, path, "buckets"):
+            make_folder(spark, f"{path}/buckets={count}")
+        return cls(F.xxhash64(order[0]), numbered_folders(spark, path, "buckets")[0], order)
+
+    def column(self) -> Column:
+        return F.pmod(self.number, self.count).cast("int")
+
+    def of(self, rows: DataFrame) -> list[int]:
+        """The buckets that these rows fall into."""
+        return [bucket for (bucket,) in rows.select(self.column()).distinct().collect()]
+
+
 class Versions:
     """A folder of numbered Parquet folders, ``version=N``, each written once and as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, buckets: Buckets | None = None
+    ):
+        self.spark, self.path, self.schema, self.buckets = spark, path, schema, buckets
 
     def numbers(self, before: int | None = None) -> list[int]:
         stored = numbered_folders(self.spark, self.path, "version")
@@ -31,30 +64,51 @@ class Versions:
         return f"{self.path}/version={number}"
 
     def write(self, number: int, rows: DataFrame) -> None:
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        write_table(rows.select(*columns), self.folder(number))
-
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of these versions, or of all, with their ``version``."""
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self.buckets is None:
+            write_table(rows, self.folder(number))
+            return
+        # Rebalancing gathers a small bucket in one file and splits a hot one over many tasks.
+        dealt = rows.withColumn("bucket", self.buckets.column()).hint("rebalance", "bucket")
+        in_order = dealt.sortWithinPartitions("bucket", *self.buckets.order)
+        with publishing(self.spark, self.folder(number)) as draft:
+            in_order.write.partitionBy("bucket").parquet(draft)
+
+    def read(
+        self, numbers: Sequence[int] | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of these versions, or of all, with their ``version``.
+
+        With ``buckets``, no file of any other bucket is opened.
+        """
         schema = schema_of(self.schema, version=LONG)
         numbers = self.numbers() if numbers is None else numbers
         if not numbers:
             return small_table(self.spark, [], schema)
         folders = [literal_path(self.folder(number)) for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema_of(schema, bucket=INT) if self.buckets else schema)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(list(buckets)))
+        return rows.select(*schema.names)
 
 
-class KeyedTable:
-    """The latest snapshot, overlaid with the changes written since.
+class LayeredTable(ABC):
+    """The latest snapshot, and the changes written since.
 
     A version is never altered once it is there. So a stop at any moment leaves a readable table,
     and a reader is not disturbed by later writes. Writing a change costs only its own size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.snapshots = Versions(spark, f"{path}/snapshots", schema)
-        self.changes = Versions(spark, f"{path}/changes", schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, buckets: Buckets | None = None
+    ):
+        self.snapshots = Versions(spark, f"{path}/snapshots", schema, buckets)
+        self.changes = Versions(spark, f"{path}/changes", schema, buckets)
+
+    @abstractmethod
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or some of its buckets."""
 
     def latest_version(self) -> int:
         """The highest version written, or -1 for a new table."""
@@ -64,35 +118,75 @@ class KeyedTable:
         """Make ``rows`` the whole table. They may repeat a key."""
         self.snapshots.write(version, rows)
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs, for a retention policy to remove."""
+        snapshot, changes = self._current()
+        return [
+            versions.folder(number)
+            for versions, needed in ((self.snapshots, snapshot), (self.changes, changes))
+            for number in versions.numbers()
+            if number not in needed
+        ]
+
+    def _fold_changes(self) -> None:
+        changes = self._current()[1]
+        if len(changes) >= CHANGES_PER_SNAPSHOT:
+            self.replace(changes[-1], self.read())
+
+    def _current(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        snapshot = self.snapshots.numbers(before)[-1:]
+        since = max(snapshot, default=-1)
+        return snapshot, [number for number in self.changes.numbers(before) if number > since]
+
+
+class GrowingTable(LayeredTable):
+    """Each change adds its rows. The latest change always stays readable on its own."""
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        self._fold_changes()
+        self.changes.write(version, rows)
+
+    def read(self, buckets: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` its latest version."""
+        snapshot, changes = self._current(before)
+        rows = self.snapshots.read(snapshot, buckets).union(self.changes.read(changes, buckets))
+        return rows.drop("version")
+
+
+class KeyedTable(LayeredTable):
+    """Each change replaces the rows of its keys."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        buckets: Buckets | None = None,
+    ):
+        super().__init__(spark, path, schema, buckets)
+        self.keys = list(keys)
+
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Let each of ``rows`` replace all rows of its key. Keys must be distinct and not null."""
         self.changes.write(version, rows)
-        if len(self._current()[1]) >= CHANGES_PER_SNAPSHOT:
-            self.replace(version, self.read())
+        self._fold_changes()
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         snapshot, changes = self._current()
-        rows = self.snapshots.read(snapshot).drop("version")
+        rows = self.snapshots.read(snapshot, buckets).drop("version")
         if not changes:
             return rows
-        changed = self.changes.read(changes)
+        changed = self.changes.read(changes, buckets)
         if len(changes) > 1:
             changed = top_k_per_group(changed, self.keys, [F.desc("version")], 1)
         untouched = skew_join(rows, changed.select(*self.keys), self.keys, "left_anti")
         return untouched.select(*rows.columns).union(changed.select(*rows.columns))
 
-    def superseded(self) -> list[str]:
-        """The folders that the current table no longer needs, for a retention policy to remove."""
-        snapshot, changes = self._current()
-        return [
-            versions.folder(number)
-            for versions, needed in ((self.snapshots, snapshot), (self.changes, changes))
-            for number in versions.numbers()
-            if number not in needed
-        ]
 
-    def _current(self) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.numbers()[-1:]
-        since = max(snapshot, default=-1)
-        return snapshot, [number for number in self.changes.numbers() if number > since]
+def superseded_folders(spark: SparkSession, store: str) -> list[str]:
+    """The :meth:`LayeredTable.superseded` folders of all tables in a store or streaming job."""
+    patterns = [f"{literal_path(store)}{'/*' * depth}/snapshots" for depth in range(3)]
+    paths = [path for pattern in patterns for path in matching_paths(spark, pattern)]
+    tables = [GrowingTable(spark, path.removesuffix("/snapshots"), StructType()) for path in paths]
+    return [folder for table in tables for folder in table.superseded()]

@@ -15,11 +15,15 @@ from shoptide.operators.popularity import (
     not_young_users,
 )
 from shoptide.operators.ranking import highest_first, top_k
+from shoptide.session import shuffle_partitions
 from shoptide.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from shoptide.sources.scratch import materialized
-from shoptide.stores.keyed_table import Versions
+from shoptide.stores.keyed_table import Buckets, KeyedTable
 from shoptide.streaming.feed import TableJob, first_seen, once_each
 
+# The key is the merchant as text, so that the unknown merchant has one too.
+TOTALS = schema_of(key=TEXT, merchant_id=LONG, n=LONG)
+
 
 class HotItemsBoard(TableJob):
     """The day's hottest items. The counts of all items stay in the stream's state."""
@@ -60,22 +64,36 @@ class YoungMerchantsBoard(TableJob):
     ):
         super().__init__(spark, folder)
         self.excluded, self.day, self.k = not_young_users(profiles), day, k
-        self.totals = Versions(spark, f"{folder}/totals", schema_of(merchant_id=LONG, n=LONG))
+        self.buckets = Buckets.by_hash(spark, folder, shuffle_partitions(spark), ["merchant_id"])
+        self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS, ["key"], self.buckets)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return once_each(engagements(feed, self.day).select("record_id", *PAIR))
 
     def publish(self, changes: DataFrame, batch: int) -> None:
-        """Profiles are joined here, as a batch, since a stateful query cannot split a hot user."""
+        """Only the totals that change are read and written, and only they can enter the board.
+
+        Profiles are joined here, as a batch, since a stateful query cannot split a hot user.
+        """
+        key = F.concat_ws("", "merchant_id")
         with materialized(self.spark, changes) as actions:
-            if batch not in self.totals.numbers():
-                excluded = narrow_to(self.excluded, actions, ["user_id"])
-                gains = audience_counts(count_by(actions, *PAIR), excluded, exclude=True)
-                so_far = self.totals.read(self.totals.numbers()[-1:]).drop("version")
-                both = gains.unionByName(so_far)
-                self.totals.write(batch, both.groupBy("merchant_id").agg(F.sum("n").alias("n")))
-        order = highest_first("n", "merchant_id")
-        self.table.replace(batch, top_k(self.totals.read([batch]), order, self.k))
+            excluded = narrow_to(self.excluded, actions, ["user_id"])
+            counts = audience_counts(count_by(actions, *PAIR), excluded, exclude=True)
+            with materialized(self.spark, counts.withColumn("key", key)) as gains:
+                self._add(gains, batch)
+
+    def _add(self, gains: DataFrame, batch: int) -> None:
+        buckets = self.buckets.of(gains)
+
+        def totals() -> DataFrame:
+            return self.totals.read(buckets).join(gains, "key", "left_semi")
+
+        if batch > self.totals.latest_version():
+            both = gains.unionByName(totals()).groupBy("key", "merchant_id")
+            self.totals.upsert(batch, both.agg(F.sum("n").alias("n")))
+        contenders = totals().drop("key").unionByName(self.table.read().drop("rank"))
+        counts = contenders.groupBy("merchant_id").agg(F.max("n").alias("n"))
+        self.table.replace(batch, top_k(counts, highest_first("n", "merchant_id"), self.k))
 
 
 class BuyerSharesBoard(TableJob):

@@ -80,9 +80,9 @@ class LivePairScores(TableJob):
         profiles: DataFrame,
         day: str = SALE_DAY,
     ):
-        super().__init__(spark, folder)
-        self.model_path, self.profiles, self.day = model_path, profiles, day
         self.activity = ActivityStore(spark, f"{folder}/activity")
+        super().__init__(spark, folder, self.activity.buckets)
+        self.model_path, self.profiles, self.day = model_path, profiles, day
         self.activity.initialise(log)
 
     @cached_property
@@ -96,9 +96,11 @@ class LivePairScores(TableJob):
         with materialized(self.spark, changes) as records:
             self.activity.merge(records)
             bought_now = pair_purchases(records).where(on_day(self.day)).select(*PAIR)
-            scored_before = narrow_to(self.table.read(), records, PAIR).select(*PAIR)
+            buckets, touched = self.activity.buckets.of(records), records.select(*PAIR).distinct()
+            candidates = narrow_to(self.table.read(buckets), records, PAIR)
+            scored_before = touched.join(candidates, list(PAIR), "left_semi")
             source = FeatureSource(
-                narrow_to(self.activity.read(), records, PAIR),
+                narrow_to(self.activity.read(buckets), records, PAIR),
                 narrow_to(self.profiles, records, ["user_id"]),
             )
             features = source.scoring_features(bought_now.union(scored_before))

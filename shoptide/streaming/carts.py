@@ -8,11 +8,13 @@ from shoptide.functions.actions import is_action, is_purchase, one_day
 from shoptide.functions.nulls import present
 from shoptide.operators.joins import narrow_to, skew_join
 from shoptide.sources.schemas import INT, LONG, MOMENT, schema_of
-from shoptide.stores.keyed_table import Versions
+from shoptide.stores.keyed_table import Buckets, GrowingTable
 from shoptide.streaming.feed import TableJob, compute_only, once_each
 
 USER_ITEM = ["user_id", "item_id"]
 EVENTS = schema_of(record_id=LONG, user_id=LONG, item_id=LONG, acted_at=MOMENT, action_type=INT)
+# Events are stored by day. Days this far apart share a folder, so wrong clocks add no folders.
+DAY_FOLDERS = 366
 
 
 def match_carts(events: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ class CartOutcomes(TableJob):
 
     A join of two streams could only give up on a cart behind a watermark, and would then miss a
     purchase that is delivered late. So the events are stored, and each batch matches those of its
-    own users and items again.
+    own users and items again, reading only the days within reach.
     """
 
     schema = schema_of(
@@ -67,19 +69,23 @@ class CartOutcomes(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = Versions(spark, f"{folder}/events", EVENTS)
+        self.days = Buckets(F.unix_date(F.col("acted_at").cast("date")), DAY_FOLDERS, USER_ITEM)
+        self.events = GrowingTable(spark, f"{folder}/events", EVENTS, self.days)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         usable = feed.where(is_action([CART, PURCHASE]) & present(*USER_ITEM, "acted_at"))
         return once_each(usable.select(*EVENTS.names))
 
     def publish(self, changes: DataFrame, batch: int) -> None:
-        if batch in self.events.numbers():
-            compute_only(changes)
+        if batch > self.events.latest_version():
+            self.events.append(batch, changes)
         else:
-            self.events.write(batch, changes)
-        arrived = self.events.read([batch])
-        in_reach = F.col("acted_at") >= arrived.agg(F.min("acted_at") - one_day()).scalar()
-        earlier = self.events.read(self.events.numbers(before=batch)).where(in_reach)
-        related = narrow_to(earlier, arrived, USER_ITEM)
-        self.table.upsert(batch, match_carts(arrived.unionByName(related)))
+            compute_only(changes)
+        arrived = self.events.changes.read([batch])
+        # An event may settle a cart of the day before, and a cart be settled the day after.
+        cart_days = {(day - back) % DAY_FOLDERS for day in self.days.of(arrived) for back in (0, 1)}
+        in_reach = cart_days | {(day + 1) % DAY_FOLDERS for day in cart_days}
+        earlier = self.events.read(in_reach, before=batch)
+        relevant = earlier.where(is_purchase() | self.days.column().isin(list(cart_days)))
+        related = narrow_to(relevant, arrived, USER_ITEM)
+        self.table.upsert(batch, match_carts(arrived.drop("version").unionByName(related)))

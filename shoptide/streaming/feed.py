@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from shoptide.session import settings, unless_set
 from shoptide.sources.folders import is_file, literal_path
 from shoptide.sources.schemas import FEED, LOG_RENAMES
-from shoptide.stores.keyed_table import KeyedTable
+from shoptide.stores.keyed_table import Buckets, KeyedTable
 
 # RocksDB keeps the state on the executors' disks, so it may be far larger than their memory.
 STATE_SETTINGS = {
@@ -112,9 +112,9 @@ class TableJob(FeedJob):
     schema: StructType
     keys: Sequence[str]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: Buckets | None = None):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys, buckets)
 
     @abstractmethod
     def changes(self, feed: DataFrame) -> DataFrame:

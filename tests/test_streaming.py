@@ -5,17 +5,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shoptide.cli import main
 from shoptide.codes import PAIR
 from shoptide.ml.forest import ForestSettings, fit_forest, save_forest, score_pairs
+from shoptide.operators import joins
 from shoptide.operators.activity import complete_actions
 from shoptide.operators.demographics import purchases
 from shoptide.operators.features import scoring_features
 from shoptide.plans import live
 from shoptide.plans.models import stored_examples
 from shoptide.session import settings
-from shoptide.sources.schemas import FEED, LOG
+from shoptide.sources.schemas import FEED, LOG, PROFILES
 from shoptide.sources.tables import Tables
 from shoptide.streaming.activity import LivePairActivity, MerchantHours
 from shoptide.streaming.boards import BuyerSharesBoard, HotItemsBoard, YoungMerchantsBoard
@@ -26,7 +28,7 @@ from shoptide.streaming.landing import LogLanding
 from tests import hostile
 from tests.support import assert_matches_sql, assert_same_rows, rows, stopping, write_parquet
 
-NOON = datetime(2023, 11, 11, 12)
+EPOCH, NOON = datetime(1970, 1, 1), datetime(2023, 11, 11, 12)
 # Each job, the stored table that it needs, and its result in SQL.
 TABLE_JOBS = [
     (HotItemsBoard, (), live.FEED_HOT_ITEMS_SQL),
@@ -70,8 +72,8 @@ def stream_stops():
     return pytest.raises(StreamingQueryException, match="Stopped")
 
 
-def record(number, item=1, day="1111", action=2, acted_at=NOON, received_at=NOON):
-    return number, received_at, acted_at, 1, item, 1, 100, 1, day, action
+def record(number, item=1, day="1111", action=2, acted_at=NOON, received_at=NOON, seller=100):
+    return number, received_at, acted_at, 1, item, 1, seller, 1, day, action
 
 
 @pytest.mark.parametrize(
@@ -146,6 +148,26 @@ def test_a_late_purchase_settles_carts_up_to_24_hours_old(spark, collector, tmp_
     assert [bought_at for *_, bought_at in rows(collector.run(job))] == [None, NOON, NOON, None]
 
 
+def test_a_batch_of_carts_reads_only_the_days_in_reach(spark, collector, tmp_path):
+    job, day = CartOutcomes(spark, str(tmp_path / "job")), timedelta(hours=24)
+    cart, purchase = record(1, action=1, acted_at=NOON + day), record(2, acted_at=NOON + 2 * day)
+    collector.deliver([cart, purchase])
+    collector.run(job)
+    (far,) = tmp_path.glob(f"job/events/*/*/bucket={(NOON - EPOCH).days % 366 + 2}/*.parquet")
+    far.write_bytes(b"unreadable")
+    collector.deliver([record(3, action=1)])
+    assert [bought_at for *_, bought_at in rows(collector.run(job))] == [NOON + 2 * day, None]
+
+
+def test_a_batch_writes_only_the_merchants_that_it_changes(spark, table, collector, tmp_path):
+    job = YoungMerchantsBoard(spark, str(tmp_path / "job"), table([], PROFILES), k=1)
+    collector.deliver([record(n, seller=seller) for n, seller in enumerate([5, 5, None, 6, 7])])
+    assert rows(collector.run(job)) == [(1, 5, 2)]
+    collector.deliver([record(8, seller=None), record(9, seller=None)])
+    assert rows(collector.run(job)) == [(1, None, 3)]
+    assert job.totals.changes.read([1]).count() == 1
+
+
 def test_every_record_is_counted_in_an_hour_or_set_aside(spark, collector, deliveries, tmp_path):
     job = MerchantHours(spark, str(tmp_path / "job"))
     for delivery in deliveries:
@@ -171,7 +193,14 @@ def test_carts_ignore_the_time_zone(spark, table):
         assert rows(match_carts(table(events, EVENTS))) == [(0, 1, 1, *moments[:2])]
 
 
-def test_live_scores_equal_batch_scores(spark, hostile_data, collector, deliveries, tmp_path):
+@pytest.mark.parametrize("colliding", [False, True], ids=["good hashes", "colliding hashes"])
+def test_live_scores_equal_batch_scores(
+    spark, hostile_data, collector, deliveries, tmp_path, monkeypatch, colliding
+):
+    if colliding:
+        # All pairs of a merchant collide, and the last batch brings only a few users.
+        monkeypatch.setattr(joins, "key_hash", lambda on: F.xxhash64(on[-1]))
+        deliveries = [deliveries[0], deliveries[1] + deliveries[2], deliveries[0][:5]]
     tables, model_path = Tables(spark, hostile_data), str(tmp_path / "model")
     forest = fit_forest(stored_examples(spark, hostile_data), ForestSettings(trees=3))
     save_forest(spark, forest, model_path)
