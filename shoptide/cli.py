@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptide import plans
 from shoptide.codes import SALE_DAY
-from shoptide.jobs import ingest, repeat_buyers, reports, sql_shares
+from shoptide.jobs import erasure, ingest, repeat_buyers, reports, sql_shares
+from shoptide.ml import backtest, rules
 from shoptide.ml.forest import ForestSettings, load_forest
 from shoptide.operators.features import scoring_features
 from shoptide.operators.popularity import REPORT_LENGTH
 from shoptide.operators.sketches import daily_buyer_sketches
+from shoptide.plans.models import stored_examples
+from shoptide.session import settings as session_settings
 from shoptide.session import start_session
 from shoptide.sources.catalog import FORMAT_OPTIONS
 from shoptide.sources.folders import require_absent
 from shoptide.sources.sinks import write_csv, write_table
 from shoptide.sources.tables import Tables, read_table
+from shoptide.sources.text import LINE_SEP_SETTING
 from shoptide.stores.activity import ActivityStore
+from shoptide.stores.keyed_table import superseded_folders
 from shoptide.stores.log_table import LogTable
 from shoptide.stores.profiles import ProfileStore
 from shoptide.streaming import activity, boards, buyers, carts, landing
@@ -48,6 +53,7 @@ PATHS = {
     "output": "a folder to write, which must not exist yet",
     "workspace": "the folder for all stages; name it again to resume",
 }
+LINE_SEPARATORS = {"lf": "\n", "crlf": "\r\n"}
 # Each streaming job, and what it reads besides the feed.
 STREAMS = {
     "stream-log": (landing.LogLanding, ()),
@@ -67,8 +73,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shoptide").setLevel(logging.INFO)
+    spark = start_session(f"shoptide {args.command}")
+    line_sep = LINE_SEPARATORS.get(vars(args).get("line_sep"))
     try:
-        args.run(start_session(f"shoptide {args.command}"), args)
+        with session_settings(spark, {LINE_SEP_SETTING: line_sep} if line_sep else {}):
+            args.run(spark, args)
     except (OSError, reports.ShortLinesError, AnalysisException, SparkRuntimeException) as error:
         print(f"shoptide {args.command}: {error}", file=sys.stderr)
         return 1
@@ -97,6 +106,9 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         for path in paths:
             command.add_argument(path, help=PATHS[path])
+        if any(path.endswith("_files") for path in paths):
+            about_lines = "the only line ending (default: any of CR, LF and CRLF)"
+            command.add_argument("--line-sep", choices=list(LINE_SEPARATORS), help=about_lines)
         command.set_defaults(run=run)
         return command
 
@@ -117,9 +129,18 @@ def build_parser() -> ArgumentParser:
     export = add("export-features", _export_features, *files, "output")
     export.add_argument("--single-file", action="store_true", help="write one file from one task")
     _add_forest_options(add("select-forest", _select_forest, "features", "output"))
-    _add_forest_options(add("score", _score, "data_dir", "output"))
+    score = add("score", _score, "data_dir", "output")
     add("apply-forest", _apply_forest, "model", "data_dir", "output")
-    _add_forest_options(add("predict", _predict, *files, "workspace"))
+    predict = add("predict", _predict, *files, "workspace")
+    for command in (score, predict):
+        _add_forest_options(command)
+        about_tuning = "choose depth, features per split and size by cross-validation"
+        command.add_argument("--tune", action="store_true", help=about_tuning)
+    monthly = add("backtest", _backtest, "log", "profiles", "output")
+    monthly.add_argument("--horizon", type=int, default=backtest.HORIZON_DAYS, help="in days")
+    _add_forest_options(monthly)
+    tree = add("rules", _rules, "data_dir", "output")
+    tree.add_argument("--max-depth", type=int, default=rules.MAX_DEPTH, help="conditions per rule")
 
     load = add("ingest-log", _ingest_log, "log_files", "store")
     load.add_argument("--strict", action="store_true", help="fail on a malformed line")
@@ -131,6 +152,9 @@ def build_parser() -> ArgumentParser:
     merge.add_argument("--profiles", help="the profile table that a new store starts from")
     refresh = add("refresh-activity", _refresh_activity, "feed", "store")
     refresh.add_argument("--log", help="the log table that a new store starts from")
+    refresh.add_argument("--buckets", type=int, help="the folders a new store deals users into")
+    add("purge-erased", _purge_erased, "data_dir", "workspace")
+    add("superseded", _superseded, "store")
 
     for name, (job, inputs) in STREAMS.items():
         _add_stream_options(add(name, _stream, "feed", *inputs, "store", about=job.__doc__))
@@ -211,7 +235,8 @@ def _select_forest(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Fit and save a forest from typed tables, and score the unlabelled pairs."""
     inputs = Tables(spark, args.data_dir).model_inputs
-    repeat_buyers.train_and_score(*inputs, args.output, _from_arguments(ForestSettings, args))
+    job = repeat_buyers.tune_and_score if args.tune else repeat_buyers.train_and_score
+    job(*inputs, args.output, _from_arguments(ForestSettings, args))
 
 
 def _apply_forest(spark: SparkSession, args: Namespace) -> None:
@@ -225,7 +250,20 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
     """Go from delivered files to the prediction file, choosing the forest's size on the way."""
     files = args.log_files, args.profile_files, args.pair_files
     settings = _from_arguments(ForestSettings, args)
-    repeat_buyers.predict_from_files(spark, *files, args.workspace, settings)
+    repeat_buyers.predict_from_files(spark, *files, args.workspace, settings, args.tune)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Test the forest on each past month's new buyers, and write the results as CSV."""
+    require_absent(spark, args.output)
+    history = read_table(spark, "user_log", args.log), read_table(spark, "user_info", args.profiles)
+    months = backtest.backtest(*history, args.horizon, _from_arguments(ForestSettings, args))
+    write_csv(months.orderBy("month").coalesce(1), args.output)
+
+
+def _rules(spark: SparkSession, args: Namespace) -> None:
+    """Write readable rules for who buys again."""
+    rules.write_rules(stored_examples(spark, args.data_dir), args.output, args.max_depth)
 
 
 def _ingest_log(spark: SparkSession, args: Namespace) -> None:
@@ -263,12 +301,24 @@ def _merge_profiles(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh_activity(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered actions into the stored pair activity."""
-    store = ActivityStore(spark, args.store)
+    store = ActivityStore(spark, args.store, args.buckets)
     if args.log:
         store.initialise(read_table(spark, "user_log", args.log))
     store.merge(read_table(spark, "log_feed", args.feed))
 
 
+def _purge_erased(spark: SparkSession, args: Namespace) -> None:
+    """Store the tables without their erased users, and show what each lost."""
+    report = erasure.purge_erased_users(Tables(spark, args.data_dir), args.workspace)
+    report.orderBy("table_name").show()
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a store or streaming job no longer needs, one to a line."""
+    for folder in superseded_folders(spark, args.store):
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     readers = {
         "model": lambda: args.model,

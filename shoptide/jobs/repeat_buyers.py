@@ -17,10 +17,10 @@ from shoptide.ml.forest import (
     save_forest,
     score_pairs,
 )
-from shoptide.ml.validation import size_sweep
+from shoptide.ml.validation import parameter_search, size_sweep
 from shoptide.operators.features import FeatureSource, pair_features, training_rows
 from shoptide.operators.parsing import parse_log, parse_pairs, parse_profiles
-from shoptide.sources.folders import claim_workspace, exists, require_absent
+from shoptide.sources.folders import claim_workspace, describe_files, exists, require_absent
 from shoptide.sources.schemas import (
     DOUBLE,
     FEATURE_TABLE,
@@ -40,6 +40,8 @@ logger = logging.getLogger(__name__)
 SWEEP = schema_of(
     num_voters=INT, n_rows=LONG, auc=DOUBLE, acc_last_fold=DOUBLE, acc_mean=DOUBLE, is_best=FLAG
 )
+TUNED = schema_of(max_depth=INT, max_features=INT, num_voters=INT)
+SEARCH = schema_of(TUNED, n_rows=LONG, auc=DOUBLE, acc_mean=DOUBLE, is_best=FLAG)
 SCORES = schema_of(PAIRS, prob=DOUBLE)
 
 
@@ -70,10 +72,10 @@ def select_forest_size(
 ) -> DataFrame:
     """Cross-validate the sizes on a saved feature table, save the results and report the best."""
     require_absent(spark, output)
-    examples = Examples.of(training_rows(load_features(spark, features_path)), seed=settings.seed)
+    examples = _saved_examples(spark, features_path, settings)
     write_csv(size_sweep(examples, settings).orderBy("num_voters").coalesce(1), output)
     sweep = read_csv(spark, output, SWEEP)
-    best = best_size(sweep)
+    best = best_row(sweep)
     logger.info(
         "Best size: %d trees, with AUC %s and accuracy %s (%s in the last fold).",
         best.num_voters,
@@ -84,18 +86,33 @@ def select_forest_size(
     return sweep
 
 
-def best_size(sweep: DataFrame) -> Row:
-    """The sweep's best row, or that of the smallest size if no fold held both classes."""
-    return sweep.orderBy(F.desc("is_best"), "num_voters").first()
+def search_settings(examples: Examples, output: str, settings: ForestSettings) -> DataFrame:
+    """Cross-validate depth, features per split and size, save the results and report the best."""
+    search = parameter_search(examples, settings=settings)
+    write_csv(search.orderBy(*TUNED.names).coalesce(1), output)
+    saved = read_csv(examples.spark, output, SEARCH)
+    logger.info("Best settings: %s.", best_row(saved).asDict())
+    return saved
+
+
+def best_row(results: DataFrame) -> Row:
+    """The winner of a sweep or search, or its smallest forest if no fold held both classes."""
+    return results.orderBy(F.desc("is_best"), *results.columns).first()
+
+
+def winning_settings(best: Row, settings: ForestSettings) -> ForestSettings:
+    """The settings with whatever a sweep or search has chosen."""
+    chosen = {name: best[name] for name in ("max_depth", "max_features") if name in best}
+    return replace(settings, trees=best.num_voters, **chosen)
 
 
 def train_forest(
-    rows: DataFrame, model_path: str, settings: ForestSettings = DEFAULT_FOREST
+    examples: Examples, model_path: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> Forest | None:
-    """Fit on all training rows and save the model. Without any there is no model, and a warning."""
-    spark = rows.sparkSession
+    """Fit on the examples and save the model. Without any there is no model, and a warning."""
+    spark = examples.spark
     require_absent(spark, model_path)
-    forest = fit_forest(Examples.of(rows, seed=settings.seed), settings)
+    forest = fit_forest(examples, settings)
     if forest is None:
         logger.warning("No labelled pair has complete features, so no model was fitted.")
     else:
@@ -120,10 +137,35 @@ def train_and_score(
     """From typed tables, write the forest to ``model`` and its scores to ``predictions``."""
     require_absent(log.sparkSession, output)
     source = FeatureSource.for_both(labelled, unlabelled, log, profiles)
-    forest = train_forest(source.weighted_training_rows(labelled), f"{output}/model", settings)
+    examples = Examples.of(source.weighted_training_rows(labelled), seed=settings.seed)
+    forest = train_forest(examples, f"{output}/model", settings)
     return write_scores(forest, source.scoring_features(unlabelled), f"{output}/predictions")
 
 
+def tune_and_score(
+    labelled: DataFrame,
+    unlabelled: DataFrame,
+    log: DataFrame,
+    profiles: DataFrame,
+    output: str,
+    settings: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """Like :func:`train_and_score`, with the winner of a search that is written to ``search``.
+
+    The scores come back with the chosen settings and their cross-validated ``auc``. The saved model
+    carries the settings as its parameters.
+    """
+    require_absent(log.sparkSession, output)
+    source = FeatureSource.for_both(labelled, unlabelled, log, profiles)
+    examples = Examples.of(source.weighted_training_rows(labelled), seed=settings.seed)
+    best = best_row(search_settings(examples, f"{output}/search", settings))
+    forest = train_forest(examples, f"{output}/model", winning_settings(best, settings))
+    scores = write_scores(forest, source.scoring_features(unlabelled), f"{output}/predictions")
+    fields = [SEARCH[name] for name in (*TUNED.names, "auc")]
+    chosen = [F.lit(best[field.name]).cast(field.dataType).alias(field.name) for field in fields]
+    return scores.select(*PAIR, *chosen, "prob")
+
+
 def predict_from_files(
     spark: SparkSession,
     log_files: str,
@@ -131,15 +173,19 @@ def predict_from_files(
     pair_files: str,
     output: str,
     settings: ForestSettings = DEFAULT_FOREST,
+    tune: bool = False,
 ) -> DataFrame:
     """From delivered text files to ``user_id, merchant_id, num_voters, prob``.
 
     The stages write ``features``, ``scoring_features``, ``sweep``, ``model`` and ``predictions``
     under ``output``. A stage's folder appears only when it is complete, and each stage starts from
     saved work. So running this again after a stop resumes, and gives the same predictions. Other
-    input paths or settings are refused, as they would be mixed with the earlier stages.
+    settings or changed input files are refused, as they would be mixed with the earlier stages.
+
+    The sweep chooses the forest's size. With ``tune`` it also chooses depth and features per split.
     """
-    claim_workspace(spark, output, f"{log_files}\n{profile_files}\n{pair_files}\n{settings}\n")
+    paths = [log_files, profile_files, pair_files]
+    claim_workspace(spark, output, f"{paths}\n{describe_files(spark, paths)}\n{settings} {tune=}\n")
     stages = "features", "scoring_features", "sweep", "model", "predictions"
     features, to_score, sweep, model, predictions = (f"{output}/{stage}" for stage in stages)
     if not (exists(spark, features) and exists(spark, to_score)):
@@ -150,11 +196,14 @@ def predict_from_files(
         if not exists(spark, to_score):
             write_csv(source.scoring_features(unlabelled), to_score)
     if not exists(spark, sweep):
-        select_forest_size(spark, features, sweep, settings)
-    best = best_size(read_csv(spark, sweep, SWEEP))
+        if tune:
+            search_settings(_saved_examples(spark, features, settings), sweep, settings)
+        else:
+            select_forest_size(spark, features, sweep, settings)
+    best = best_row(read_csv(spark, sweep, SEARCH if tune else SWEEP))
     if not exists(spark, model):
-        chosen = replace(settings, trees=best.num_voters)
-        train_forest(training_rows(load_features(spark, features)), model, chosen)
+        chosen = winning_settings(best, settings)
+        train_forest(_saved_examples(spark, features, settings), model, chosen)
     if not exists(spark, predictions):
         forest = load_forest(spark, model) if best.n_rows else None
         write_scores(forest, read_csv(spark, to_score, SCORING_TABLE), predictions)
@@ -162,6 +211,10 @@ def predict_from_files(
     return scores.select(*PAIR, F.lit(best.num_voters).alias("num_voters"), "prob")
 
 
+def _saved_examples(spark: SparkSession, path: str, settings: ForestSettings) -> Examples:
+    return Examples.of(training_rows(load_features(spark, path)), seed=settings.seed)
+
+
 def _read_inputs(
     spark: SparkSession, log_files: str, profile_files: str, pair_files: str
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

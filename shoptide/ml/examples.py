@@ -2,7 +2,7 @@
 
 The features are small counts, so most rows have many equals. Equal rows are stored once with their
 number of ``copies``: the table then grows far more slowly than the log, and a flood of identical
-rows is one row. No row is left out.
+rows is one row. The table leaves no row out; only a fit has a bound on the rows it learns from.
 """
 
 import math
@@ -10,34 +10,31 @@ from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import HasTrainingSummary
 from pyspark.ml.wrapper import JavaEstimator, JavaModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.chance import uniform
+from shoptide.ml.jvm import without_summary
 from shoptide.operators.evaluation import is_positive
 from shoptide.operators.resampling import FOLDS, fold_of_pair
 from shoptide.sources.schemas import FEATURES
-from shoptide.sources.scratch import checkpoint, materialize
+from shoptide.sources.scratch import materialize
 
 # The names under which MLlib finds its input.
-LEARNER_COLUMNS = {"featuresCol": "vector", "labelCol": "label", "weightCol": "weight"}
-# The most rows that are fitted in a single task.
-SINGLE_TASK_ROWS = 3000
-# A bootstrap draws equal rows one by one up to this many, and beyond that in this many bundles.
-BOOTSTRAP_UNITS = 1024
+LEARNER_COLUMNS = {"featuresCol": "vector", "labelCol": "label"}
+ROWS_PER_TASK = 8000
+MAX_FIT_ROWS = 500_000
 
 
 def laid_out_for_fitting(distinct_rows: DataFrame, size: int) -> DataFrame:
-    """The rows in partitions and an order that follow from the data alone.
+    """The ``size`` rows in partitions and an order that follow from the data alone.
 
     A seed repeats a fit only on the same layout, so this way neither the cluster's size nor a lost
-    executor changes a model. Each task of a fit sends statistics for the whole model, so a task's
-    rows and the number of tasks both cost time, and both grow with the square root of ``size``.
+    executor changes a model.
     """
-    tasks = max(1, math.ceil(math.sqrt(size / SINGLE_TASK_ROWS)))
-    columns = distinct_rows.columns
-    return checkpoint(distinct_rows.repartition(tasks, *columns).sortWithinPartitions(*columns))
+    tasks, columns = max(1, math.ceil(size / ROWS_PER_TASK)), distinct_rows.columns
+    return distinct_rows.repartition(tasks, *columns).sortWithinPartitions(*columns)
 
 
 def feature_vector() -> Column:
@@ -59,15 +56,16 @@ class Examples:
     @classmethod
     def of(cls, training_rows: DataFrame, folds: int = FOLDS, seed: int = 0) -> "Examples":
         """Store training rows, weighted or not, so that they are computed once for all fits."""
+        return cls.folded_by(training_rows, fold_of_pair(folds, seed))
+
+    @classmethod
+    def folded_by(cls, training_rows: DataFrame, fold: Column) -> "Examples":
+        """Like :meth:`of`, with any numbering of a few folds."""
         copies = F.sum("copies") if "copies" in training_rows.columns else F.count("*")
-        fold = fold_of_pair(folds, seed).alias("fold")
-        table = materialize(
-            training_rows.groupBy(fold, "truth", "features").agg(copies.alias("copies"))
-        )
-        units = table.withColumn("units", F.least("copies", F.lit(BOOTSTRAP_UNITS)))
-        totals = units.groupBy("fold", "truth").sum("copies", "units").collect()
-        rows = Counter({(fold, truth): count for fold, truth, count, _ in totals})
-        return cls(laid_out_for_fitting(table, sum(count for *_, count in totals)), rows)
+        distinct = training_rows.groupBy(fold.alias("fold"), "truth", "features")
+        table = materialize(distinct.agg(copies.alias("copies")))
+        totals = table.groupBy("fold", "truth").sum("copies").collect()
+        return cls(table, Counter({(fold, truth): count for fold, truth, count in totals}))
 
     @property
     def spark(self) -> SparkSession:
@@ -94,23 +92,26 @@ class Examples:
         rows = Counter({key: count for key, count in self.rows.items() if key[0] != held_out})
         return Examples(self.table.where(F.col("fold") != held_out), rows)
 
-    def fit(self, learner: JavaEstimator, max_per_row: int = 1) -> JavaModel:
+    def in_folds(self, first: int, last: int) -> "Examples":
+        rows = Counter({key: count for key, count in self.rows.items() if first <= key[0] <= last})
+        return Examples(self.table.where(F.col("fold").between(first, last)), rows)
+
+    def fit(self, learner: JavaEstimator, max_rows: int = MAX_FIT_ROWS, seed: int = 0) -> JavaModel:
         """Fit an MLlib classifier on :meth:`instances`."""
-        model = learner.setParams(**LEARNER_COLUMNS).fit(self.instances(max_per_row))
-        if isinstance(model, HasTrainingSummary):
-            # The summary holds the session. It would travel to every scoring task with the model,
-            # and cannot be serialised at all once anybody has used DataFrame.observe.
-            model._java_obj.setSummary(self.spark._jvm.scala.Option.empty())
-        return model
-
-    def instances(self, max_per_row: int = 1) -> DataFrame:
-        """``vector, label, weight``, with a row's copies shared among up to that many instances."""
-        parts = F.least("copies", F.lit(max_per_row))
-        # Whole numbers that add up to the copies. Their sums are exact in any order.
-        weight = F.floor((F.col("copies") + F.col("part")) / parts).cast("double")
+        model = learner.setParams(**LEARNER_COLUMNS).fit(self.instances(max_rows, seed))
+        return without_summary(self.spark, model)
+
+    def instances(self, max_rows: int = MAX_FIT_ROWS, seed: int = 0) -> DataFrame:
+        """``vector, label`` for every training row, or for about ``max_rows`` if there are more.
+
+        All rows have the same chance, and a seeded hash decides. Each copy is a row of its own, so
+        that a bootstrap draws it on its own.
+        """
+        size, columns = min(self.n_rows, max_rows), ["fold", "truth", "features"]
+        expected = F.col("copies") * (size / max(self.n_rows, 1))
+        drawn = F.floor(expected) + (uniform(columns, seed) < expected % 1).cast("long")
+        numbers = F.when(drawn > 0, F.sequence(F.lit(1), drawn))
+        rows = laid_out_for_fitting(self.table.select(*columns, F.explode(numbers)), size)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return self.table.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-            feature_vector(),
-            is_positive().cast("double").alias("label", metadata=two_classes),
-            weight.alias("weight"),
-        )
+        label = is_positive().cast("double").alias("label", metadata=two_classes)
+        return rows.select(feature_vector(), label)

@@ -68,9 +68,11 @@ def _leaf_parts(saved_nodes: DataFrame) -> DataFrame:
     A saved tree numbers its nodes parent first, then left before right, and MLlib numbers the
     leaves in the same order. So the leaves below a node are a run of numbers, which ends at the
     first leaf that leaves no more branches open than there were at the node.
+
+    A tree whose bootstrap sample was empty has no part in a probability, and no leaf here.
     """
     counts = F.col("nodeData.impurityStats")
-    nodes = saved_nodes.select(
+    nodes = saved_nodes.where(counts[0] + counts[1] > 0).select(
         F.col("treeID").alias("tree"),
         "nodeData.id",
         (counts[1] / (counts[0] + counts[1])).alias("share"),

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shoptide.codes import PAIR
 from shoptide.functions.votes import as_sign
-from shoptide.ml.examples import BOOTSTRAP_UNITS, Examples, feature_vector
+from shoptide.ml.examples import MAX_FIT_ROWS, Examples, feature_vector
+from shoptide.ml.jvm import with_tree_labels
 from shoptide.operators.features import feature_list
 from shoptide.operators.ranking import highest_first, top_k_per_group
 from shoptide.sources.folders import publishing
@@ -30,14 +31,17 @@ class ForestSettings:
     """How to grow a forest: entropy splits, on a bootstrap sample for each tree.
 
     ``max_depth`` defaults to the deepest that MLlib allows, and ``max_features`` is the number of
-    features that each split chooses from. A leaf must hold ``1 / max_leaves`` of the rows. That
-    bounds the model, which every scoring task loads, and has no effect below ``max_leaves`` rows.
+    features that each split chooses from. ``max_bins`` limits the thresholds tried per feature.
+    All are tried once it reaches a feature's number of distinct values and the square root of the
+    number of rows. A fit on more than ``max_rows`` labelled rows learns from a seeded sample of
+    about that many. That alone bounds the model, which every scoring task loads.
     """
 
     trees: int = 15
     max_depth: int = 30
     max_features: int = 3
-    max_leaves: int = 2**16
+    max_bins: int = 32
+    max_rows: int = MAX_FIT_ROWS
     seed: int = 0
 
 
@@ -52,13 +56,13 @@ def fit_forest(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) ->
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         featureSubsetStrategy=str(settings.max_features),
-        minWeightFractionPerNode=1 / settings.max_leaves,
+        maxBins=settings.max_bins,
         impurity="entropy",
         seed=settings.seed,
         # Without the cache, every level ships all trees so far to every task.
         cacheNodeIds=True,
     )
-    return examples.fit(learner, BOOTSTRAP_UNITS)
+    return examples.fit(learner, settings.max_rows, settings.seed)
 
 
 def save_forest(spark: SparkSession, forest: Forest, path: str) -> None:
@@ -80,14 +84,9 @@ def with_votes(forest: Forest | None, rows: DataFrame) -> DataFrame:
     """Add the list of each tree's ``votes``, 1 or -1. Without a forest the list is empty."""
     if forest is None:
         return rows.withColumn("votes", F.array().cast("array<int>"))
-    # The trees are used on the JVM side. Wrapping each for Python takes as long as a small fit.
-    voted, names = rows.select("*", feature_vector())._jdf, []
-    for tree in forest._java_obj.trees():
-        names.append(f"vote_{len(names)}")
-        tree.setFeaturesCol("vector").setRawPredictionCol("").setProbabilityCol("")
-        voted = tree.setPredictionCol(names[-1]).transform(voted)
+    voted, names = with_tree_labels(forest, rows.select("*", feature_vector()))
     votes = F.transform(F.array(*names), lambda label: as_sign(label > 0))
-    return DataFrame(voted, rows.sparkSession).select(*rows.columns, votes.alias("votes"))
+    return voted.select(*rows.columns, votes.alias("votes"))
 
 
 def score_pairs(forest: Forest | None, features: DataFrame) -> DataFrame:

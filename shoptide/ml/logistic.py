@@ -3,11 +3,9 @@
 Several features are nearly collinear, so the loss is flat around its minimum, and MLlib's solver
 stops there with only six digits settled. That is plenty for predicting, but these numbers are
 reported. Newton's method settles them all, and in far fewer passes: each pass is one aggregation
-over the examples, and only its 11 by 11 result leaves the cluster.
+over the examples, and only its 78 sums leave the cluster.
 """
 
-import operator
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,28 +60,26 @@ def _fit(examples: Examples, penalty: float) -> np.ndarray:
 
 def _mean_loss(examples: Examples, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log loss at these coefficients of the raw features, and its two derivatives."""
-    products = F.zip_with("x", F.lit(weights.tolist()), operator.mul)
+    x = [*(f"features[{place}]" for place in range(len(FEATURES))), "1"]
+    products = (F.expr(value) * weight for value, weight in zip(x, weights.tolist(), strict=True))
     margin, share = F.col("margin"), F.col("copies") / examples.n_rows
     miss = 1 / (1 + F.exp(margin))
-    rows = (
-        examples.table.withColumn("x", F.array_append("features", 1.0))
-        .withColumn("margin", F.col("truth") * F.aggregate(products, F.lit(0.0), operator.add))
-        .withColumns(
-            {
-                "loss": share * (F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))),
-                "slope": share * -F.col("truth") * miss,
-                "bend": share * miss * (1 - miss),
-            }
-        )
-    )
-    cells = (
-        rows.select("*", F.posexplode("x").alias("i", "a"))
-        .select("*", F.posexplode("x").alias("j", "b"))
-        .groupBy("i", "j")
-        .agg(F.sum("loss"), F.expr("sum(slope * a)"), F.expr("sum(bend * a * b)"))
+    rows = examples.table.withColumn("margin", F.col("truth") * sum(products)).withColumns(
+        {
+            "loss": share * (F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))),
+            "slope": share * -F.col("truth") * miss,
+            "bend": share * miss * (1 - miss),
+        }
     )
-    sums = np.array(sorted(cells.collect()))[:, 2:].reshape(len(TERMS), len(TERMS), 3)
-    return sums[0, 0, 0], sums[:, 0, 1], sums[:, :, 2]
+    upper = np.triu_indices(len(TERMS))
+    loss, *sums = rows.selectExpr(
+        "sum(loss)",
+        *(f"sum(slope * {value})" for value in x),
+        *(f"sum(bend * {x[i]} * {x[j]})" for i, j in zip(*upper, strict=True)),
+    ).first()
+    curvature = np.empty((len(TERMS), len(TERMS)))
+    curvature[upper] = curvature.T[upper] = sums[len(TERMS) :]
+    return loss, np.array(sums[: len(TERMS)]), curvature
 
 
 def _standardising_matrix(moments: np.ndarray, n_rows: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from shoptide.functions.actions import is_action
 from shoptide.functions.nulls import present
 from shoptide.ml.examples import laid_out_for_fitting
 from shoptide.session import side_by_side
-from shoptide.sources.scratch import materialize
+from shoptide.sources.scratch import checkpoint, materialize
 
 SHARES = {
     "click_share": CLICK,
@@ -43,7 +43,8 @@ def shopper_segments(log: DataFrame, k: int = 4, starts: int = 4, seed: int = 0)
         centres = [list(mix) for mix in mixes.select(*SHARES).collect()]
     else:
         vector = array_to_vector(F.array(*SHARES))
-        points = laid_out_for_fitting(mixes, n_mixes).select(vector.alias("features"), "count")
+        laid_out = checkpoint(laid_out_for_fitting(mixes, n_mixes))
+        points = laid_out.select(vector.alias("features"), "count")
         seeds = range(seed, seed + starts)
         learners = [KMeans(k=k, weightCol="count", maxIter=100, seed=each) for each in seeds]
         models = side_by_side(log.sparkSession, [partial(each.fit, points) for each in learners])

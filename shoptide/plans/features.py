@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide.jobs.erasure import USER_TABLES, purge_erased_users
 from shoptide.jobs.repeat_buyers import load_features
-from shoptide.operators import activity, features
+from shoptide.operators import activity, features, history, sessions
 from shoptide.plans import sql_parts as sql
+from shoptide.sources.schemas import ACTIVITY
 from shoptide.sources.scratch import scratch_folder
 from shoptide.sources.sinks import write_csv
 from shoptide.sources.tables import Tables
@@ -123,3 +125,75 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, update
 UNION ALL
 SELECT user_id, age_range, gender, NULL FROM user_info ANTI JOIN profile_updates USING (user_id)
 """
+
+
+def first_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buying pair's features on the day of its first purchase, and when it bought again."""
+    tables = Tables(spark, data_dir)
+    return history.first_purchase_features(tables.log, tables.profiles)
+
+
+FIRST_PURCHASE_FEATURES_SQL = f"""
+WITH dated AS (SELECT *, {sql.DATE} AS day FROM user_log WHERE day IS NOT NULL),
+firsts AS (
+    SELECT user_id, seller_id, time_stamp AS first_day,
+        (lead(day) OVER pair - day)::INTEGER AS days_to_repeat,
+        ((SELECT max(day) FROM dated) - day)::INTEGER AS days_observed
+    FROM (SELECT DISTINCT user_id, seller_id, time_stamp, day
+          FROM dated WHERE action_type = 2 AND {sql.KNOWN_PAIR})
+    WINDOW pair AS (PARTITION BY user_id, seller_id ORDER BY day)
+    QUALIFY row_number() OVER pair = 1
+), so_far AS (
+    SELECT * FROM dated JOIN firsts USING (user_id, seller_id) WHERE time_stamp <= first_day
+), chosen AS (
+    SELECT * FROM {sql.complete("user_info")}
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY age_range, gender) = 1
+)
+SELECT user_id, merchant_id, first_day, days_to_repeat, days_observed,
+    coalesce(age_range, 0) AS age_range, coalesce(gender, 2) AS gender,
+    coalesce(COLUMNS({ACTIVITY.names}), 0)
+FROM (SELECT * RENAME (seller_id AS merchant_id) FROM firsts)
+LEFT JOIN chosen USING (user_id)
+LEFT JOIN ({sql.pair_counts("so_far")}) USING (user_id, merchant_id)
+"""
+
+
+def shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's visits in the feed, split at pauses of over 30 minutes."""
+    return sessions.shopper_sessions(Tables(spark, data_dir).feed)
+
+
+SHOPPER_SESSIONS_SQL = f"""
+WITH marked AS (
+    SELECT *, acted_at > lag(acted_at) OVER (PARTITION BY user_id ORDER BY acted_at)
+        + INTERVAL 30 MINUTE AS after_pause
+    FROM {sql.RECORDS} WHERE user_id IS NOT NULL AND acted_at IS NOT NULL
+), numbered AS (
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY acted_at) AS visit
+    FROM marked
+)
+SELECT user_id, min(acted_at) AS started_at, max(acted_at) AS ended_at, count(*) AS n_actions,
+    count(*) FILTER (action_type = 2) AS n_purchases, count(DISTINCT seller_id) AS n_merchants,
+    min(acted_at) FILTER (action_type = 2) AS first_bought_at
+FROM numbered GROUP BY user_id, visit
+"""
+
+
+def erased_user_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables without their erased users, and report what each lost."""
+    return purge_erased_users(Tables(spark, data_dir), scratch_folder(spark))
+
+
+ERASED_USER_PURGE_SQL = """
+WITH gone AS (
+    SELECT user_id, erased FROM profile_updates
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, update_id DESC) = 1
+        AND erased
+)
+""" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS n_before, count(erased) AS n_removed,
+        n_before - n_removed AS n_after, count(DISTINCT user_id) FILTER (erased) AS n_users_removed,
+        count(DISTINCT user_id) - n_users_removed AS n_users_left
+    FROM {name} LEFT JOIN gone USING (user_id)"""
+    for name in USER_TABLES
+)

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.jobs.repeat_buyers import select_forest_size, train_and_score
+from shoptide.jobs.repeat_buyers import select_forest_size, train_and_score, tune_and_score
 from shoptide.ml import comparison, forest, logistic, validation
+from shoptide.ml.backtest import backtest
 from shoptide.ml.examples import Examples
 from shoptide.ml.explanations import explain_scores
 from shoptide.ml.forest import Forest
+from shoptide.ml.rules import write_rules
 from shoptide.operators.features import FeatureSource, training_rows, weighted_training_rows
 from shoptide.plans.features import pair_features, save_pair_features
 from shoptide.sources.scratch import scratch_folder
@@ -44,6 +46,22 @@ def repeat_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(*Tables(spark, data_dir).model_inputs, f"{scratch_folder(spark)}/scores")
 
 
+def tuned_repeat_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search for the best forest, fit it on all labelled pairs, and score the unlabelled ones."""
+    return tune_and_score(*Tables(spark, data_dir).model_inputs, f"{scratch_folder(spark)}/scores")
+
+
+def repeat_buyer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the forest would have ranked each past month's new buyers."""
+    tables = Tables(spark, data_dir)
+    return backtest(tables.log, tables.profiles)
+
+
+def repeat_buyer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow one exact tree, write its leaves as readable rules, and return its nodes."""
+    return write_rules(stored_examples(spark, data_dir), f"{scratch_folder(spark)}/rules")
+
+
 def _forest_and_features(spark: SparkSession, data_dir: str) -> tuple[Forest | None, DataFrame]:
     tables = Tables(spark, data_dir)
     source = FeatureSource.for_both(*tables.model_inputs)

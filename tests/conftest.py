@@ -46,6 +46,8 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """About 80,000 actions, and enough labelled pairs to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

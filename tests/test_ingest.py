@@ -8,13 +8,15 @@ import pytest
 from shoptide.cli import main
 from shoptide.jobs import ingest
 from shoptide.operators.parsing import parse_log, parse_profiles
+from shoptide.plans import demographics, popularity
 from shoptide.session import settings
-from shoptide.sources.schemas import LOG
+from shoptide.sources.schemas import LOG, PROFILES
+from shoptide.sources.tables import Tables
 from shoptide.sources.text import numbered_lines
 from shoptide.stores import log_table
 from shoptide.stores.log_table import LogTable
 from tests import worked_example as example
-from tests.support import final_plan, in_order, rows, write_text
+from tests.support import final_plan, in_order, rows, write_parquet, write_text
 
 
 def test_line_numbers_hold_across_splits_and_files(spark, tmp_path):
@@ -90,6 +92,32 @@ class TestLogTable:
         assert log.load(delivered) == 1
         assert rows(log.read().select(*LOG.names)) == in_order(example.LOG_ROWS * 2)
 
+    def test_a_file_that_changed_under_its_path_is_reported(self, spark, tmp_path, caplog):
+        log, file = LogTable(spark, str(tmp_path / "log")), tmp_path / "day.csv"
+        log.load(write_text(file, ["1,1,1,1,1,1111,0"]))
+        assert log.load(write_text(file, ["1,1,1,1,1,1111,0"] * 2)) == 0
+        assert "changed after they were loaded: 1, such as" in caplog.text
+        with pytest.raises(FileExistsError, match="day.csv"):
+            log.load(str(file), strict=True)
+
+    def test_a_lone_carriage_return_can_be_part_of_its_line(self, spark, tmp_path):
+        file = write_text(tmp_path / "in.csv", ["1,1,1,1,1,11\r11,0", "2,1,1,1,1,1111,0"])
+        assert main(["ingest-log", file, str(tmp_path / "log"), "--line-sep", "lf"]) == 0
+        stored = LogTable(spark, str(tmp_path / "log")).read()
+        assert rows(stored.select("line_no", "time_stamp")) == [(1, "11\r11"), (2, "1111")]
+
+    def test_queries_for_one_day_open_no_other_days_files(self, spark, delivered, tmp_path):
+        tables = Tables(spark, str(tmp_path))
+        LogTable(spark, tables.path("user_log")).load(delivered)
+        write_parquet(tmp_path / "user_info.parquet", [(1, 2, 0)], PROFILES)
+        assert rows(tables.log) == in_order(example.LOG_ROWS)
+        queries = popularity.hot_items, popularity.young_merchants, demographics.buyer_demographics
+        expected = [rows(query(spark, tables.folder)) for query in queries]
+        (other,) = tmp_path.glob("user_log.parquet/*/day=0520/*.parquet")
+        other.write_bytes(b"unreadable")
+        assert all(expected)
+        assert [rows(query(spark, tables.folder)) for query in queries] == expected
+
     def test_a_stopped_load_leaves_no_rows(self, spark, delivered, tmp_path, monkeypatch):
         log = LogTable(spark, str(tmp_path / "log"))
         with monkeypatch.context() as patch, pytest.raises(TypeError):

@@ -3,7 +3,8 @@
 import logging
 import math
 from collections import defaultdict
-from itertools import product
+from datetime import date
+from itertools import pairwise, product
 from statistics import fmean
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 
 from shoptide.jobs import repeat_buyers
 from shoptide.ml import comparison, logistic, validation
-from shoptide.ml.examples import Examples
+from shoptide.ml.examples import ROWS_PER_TASK, Examples
 from shoptide.ml.explanations import explain_scores
 from shoptide.ml.forest import (
     ForestSettings,
@@ -20,10 +21,12 @@ from shoptide.ml.forest import (
     load_forest,
     score_pairs,
 )
+from shoptide.ml.rules import write_rules
 from shoptide.plans import models
-from shoptide.plans.features import TRAINING_ROWS_SQL, scoring_features
+from shoptide.plans.features import FIRST_PURCHASE_FEATURES_SQL, TRAINING_ROWS_SQL, scoring_features
 from shoptide.session import settings
 from shoptide.sources.schemas import FEATURES, SCORING_TABLE
+from shoptide.sources.sinks import read_csv
 from shoptide.sources.tables import Tables
 from tests.support import assert_same_rows, in_order, read_text, rows, sql_rows, write_tables
 
@@ -49,6 +52,28 @@ def newton_odds_ratios(training: list[tuple]) -> list[tuple]:
     return list(zip([*FEATURES.names, "intercept"], np.exp(weights).tolist(), strict=True))
 
 
+def exhaustive_tree(training: list[tuple], node: int = 1, depth: int = 0) -> list[tuple]:
+    def bits(positive: np.ndarray) -> float:
+        counts = [count for count in (positive.sum(), (~positive).sum()) if count]
+        return -sum(count * math.log2(count / len(positive)) for count in counts)
+
+    x, y = np.array([row[3] for row in training]), np.array([row[2] > 0 for row in training])
+    candidates = [
+        ((bits(y) - bits(y[values <= a]) - bits(y[values > a])) / len(y), place, (a + b) / 2)
+        for place, values in enumerate(x.T)
+        for a, b in pairwise(sorted(set(values)))
+    ]
+    highest, counts = max(candidates, default=[0])[0], (node, depth, len(y), int(y.sum()))
+    if depth == 5 or highest <= 1e-9:
+        return [(*counts, None, None, None)] * bool(training)
+    gain, place, threshold = next(each for each in candidates if each[0] >= highest - 1e-12)
+    nodes = [(*counts, FEATURES.names[place], threshold, gain)]
+    for side in (0, 1):
+        part = [row for row in training if (row[3][place] > threshold) == side]
+        nodes += exhaustive_tree(part, 2 * node + side, depth + 1)
+    return nodes
+
+
 def made_up_rows(count: int) -> list[tuple]:
     """Training rows in which only ``browse_days`` varies, and decides the class."""
     return [(n, 1, 1 if n % 6 > 3 else -1, [1.0] * 5 + [n % 6.0] + [1.0] * 4) for n in range(count)]
@@ -82,6 +107,36 @@ class TestOnSampleData:
         assert all(0.56 < row.auc < 0.78 for row in grid)
         assert [row for row in grid if row.is_best] == [max(grid, key=lambda row: row.auc)]
 
+    def test_the_tuned_forest_is_saved_and_scores(self, spark, sample_data, scored, tmp_path):
+        output = f"{tmp_path}/out"
+        tuned = rows(repeat_buyers.tune_and_score(*Tables(spark, sample_data).model_inputs, output))
+        search = read_csv(spark, f"{output}/search", repeat_buyers.SEARCH).collect()
+        best, forest = max(search, key=lambda row: row.auc), load_forest(spark, f"{output}/model")
+        assert len(search) == 8 and {row[2:6] for row in tuned} == {(*best[:3], best.auc)}
+        saved = forest.getMaxDepth(), int(forest.getFeatureSubsetStrategy()), forest.getNumTrees
+        assert saved == best[:3]
+        assert [row[:2] for row in tuned] == [row[:2] for row in scored[1]]
+        assert abs(fmean(row[-1] for row in tuned) - fmean(row[-1] for row in scored[1])) < 0.05
+
+    def test_a_backtest_trains_only_on_known_outcomes(self, spark, sample_data):
+        examples = sql_rows(sample_data, FIRST_PURCHASE_FEATURES_SQL)
+        buyers = [
+            (date.fromisoformat(f"2023{day}"), repeat is not None and repeat <= 30)
+            for _, _, day, repeat, observed, *_ in examples
+            if observed >= 30
+        ]
+        expected = []
+        for month in range(1, 13):
+            train = [again for day, again in buyers if (date(2023, month, 1) - day).days > 30]
+            test = [again for day, again in buyers if day.month == month]
+            if train and test:
+                expected.append((month, len(train), sum(train), len(test), sum(test)))
+        months = sorted(models.repeat_buyer_backtest(spark, sample_data).collect())
+        assert expected and [row[:5] for row in months] == expected
+        for row in months:
+            assert abs(row.mean_prob - row.n_train_positive / row.n_train) < 0.06
+            assert 0.3 < row.auc_score < 0.75
+
     def test_held_out_votes_rank_well_but_not_as_if_seen(self, spark, sample_data, training):
         held_out = models.forest_held_out_predictions(spark, sample_data).collect()
         assert in_order(row[:3] for row in held_out) == in_order(row[:3] for row in training)
@@ -179,21 +234,65 @@ def test_only_the_deciding_feature_gets_credit(table):
     assert (credited.feature, credited.value, credited.prob) == ("browse_days", 5, pytest.approx(1))
 
 
-def test_a_flood_of_equal_rows_keeps_its_whole_weight(table):
-    examples = Examples.of(table(made_up_rows(1) * 1000 + made_up_rows(6), TRAINING))
-    weights = [row.weight for row in examples.instances(max_per_row=7).collect()]
-    assert sum(weights) == examples.n_rows == 1006
-    assert len(weights) == 7 + 5
+def test_equal_rows_are_drawn_one_by_one_up_to_the_bound(table):
+    examples = Examples.of(table(made_up_rows(1) * 3000 + made_up_rows(3000), TRAINING))
+    assert dict(rows(examples.instances().groupBy("label").count())) == {0: 5000, 1: 1000}
+    sampled = dict(rows(examples.instances(max_rows=600).groupBy("label").count()))
+    assert sampled == pytest.approx({0: 500, 1: 100}, abs=8) and examples.n_rows == 6000
 
 
 def test_weighted_rows_give_the_examples_of_the_feature_table(spark, table, hostile_data):
     listed = Examples.of(table(sql_rows(hostile_data, TRAINING_ROWS_SQL), TRAINING))
-    assert models.stored_examples(spark, hostile_data).table.collect() == listed.table.collect()
+    weighted = models.stored_examples(spark, hostile_data)
+    assert rows(weighted.table) == rows(listed.table)
+    assert weighted.instances().collect() == listed.instances().collect()
+
+
+def test_two_rows_among_200_000_get_a_leaf_of_their_own(table):
+    crowd = [(n, 1, -1, [float(n)] * 10, 50_000) for n in (0, 1)]
+    crowd += [(2, 1, -1, [0.0] * 5 + [1.0] * 5, 100_000), (3, 1, 1, [1.0] * 5 + [0.0] * 5, 2)]
+    examples = Examples.of(table(crowd, f"{TRAINING}, copies bigint"))
+    assert examples.instances().rdd.getNumPartitions() == math.ceil(200_002 / ROWS_PER_TASK)
+    forest = fit_forest(examples, ForestSettings(max_features=10))
+    pocket = table([(3, 1, *[1] * 5, *[0] * 5)], SCORING_TABLE)
+    assert score_pairs(forest, pocket).first().prob > 0.6
+
+
+def test_more_bins_split_a_long_tail(table):
+    tail = [(n, 1, 1 if n > 196 else -1, [1.0] * 9 + [float(n)]) for n in range(200)]
+    examples = Examples.of(table(tail * 20, TRAINING))
+    pairs = table([(n, 1, *[1] * 9, n) for n in (196, 197)], SCORING_TABLE)
+
+    def probs(max_bins: int) -> list[float]:
+        forest = fit_forest(examples, ForestSettings(trees=3, max_features=10, max_bins=max_bins))
+        return [row[-1] for row in rows(score_pairs(forest, pairs))]
+
+    assert len(set(probs(32))) == 1 and probs(256) == [0, 1]
+
+
+@pytest.mark.parametrize("truths", [[1], [1, -1]])
+def test_trees_without_a_sample_are_left_out_of_explanations(table, truths):
+    labelled = [(n, 1, truth, [float(n)] * 10) for n, truth in enumerate(truths)]
+    forest = fit_forest(Examples.of(table(labelled, TRAINING)))
+    pair = table([(1, 1, *[0] * 10)], SCORING_TABLE)
+    parts = explain_scores(forest, pair).collect()
+    total = parts[0].base_prob + sum(row.contribution for row in parts)
+    assert total == pytest.approx(score_pairs(forest, pair).first().prob)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "hostile_data", "empty_data"])
+def test_the_rule_tree_is_that_of_trying_every_threshold(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    expected = exhaustive_tree(sql_rows(data_dir, TRAINING_ROWS_SQL))
+    assert_same_rows(models.repeat_buyer_rules(spark, data_dir).collect(), expected)
 
 
-def test_the_number_of_leaves_is_bounded(spark, hostile_data):
-    forest = fit_forest(models.stored_examples(spark, hostile_data), ForestSettings(max_leaves=8))
-    assert 1 < max((tree.numNodes + 1) // 2 for tree in forest.trees) <= 8
+def test_rules_read_as_conditions_and_rates(table, tmp_path):
+    write_rules(Examples.of(table(made_up_rows(12), TRAINING)), str(tmp_path / "rules"))
+    assert read_text(tmp_path / "rules") == [
+        "if browse_days > 3.5: 4 rows, repeat rate 1.0000",
+        "if browse_days <= 3.5: 8 rows, repeat rate 0.0000",
+    ]
 
 
 @pytest.mark.parametrize("truths", [[], [1], [-1] * 20], ids=["no rows", "one row", "one class"])
@@ -213,7 +312,13 @@ def test_nothing_to_learn_from(table, truths):
 
 @pytest.mark.parametrize(
     "query",
-    [models.repeat_buyer_scores, models.merchant_top_prospects, models.forest_score_explanations],
+    [
+        models.repeat_buyer_scores,
+        models.tuned_repeat_buyer_scores,
+        models.merchant_top_prospects,
+        models.forest_score_explanations,
+        models.repeat_buyer_backtest,
+    ],
 )
 def test_no_training_rows_give_no_scores(spark, tmp_path, query):
     assert rows(query(spark, write_tables(tmp_path, test_pairs=[(1, 1)]))) == []

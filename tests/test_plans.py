@@ -39,6 +39,9 @@ CASES = [
     (features.training_rows, features.TRAINING_ROWS_SQL),
     (features.pair_activity_refresh, features.PAIR_ACTIVITY_REFRESH_SQL),
     (features.profile_upsert, features.PROFILE_UPSERT_SQL),
+    (features.first_purchase_features, features.FIRST_PURCHASE_FEATURES_SQL),
+    (features.shopper_sessions, features.SHOPPER_SESSIONS_SQL),
+    (features.erased_user_purge, features.ERASED_USER_PURGE_SQL),
     (quality.log_line_quarantine, quality.LOG_LINE_QUARANTINE_SQL),
     (quality.missing_value_audit, quality.MISSING_VALUE_AUDIT_SQL),
     (quality.profile_key_conflicts, quality.PROFILE_KEY_CONFLICTS_SQL),

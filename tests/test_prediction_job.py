@@ -111,6 +111,18 @@ def test_a_workspace_is_not_resumed_with_other_settings(spark, tmp_path, capsys)
     assert "other inputs or settings" in capsys.readouterr().err
 
 
+def test_a_workspace_is_not_resumed_with_changed_files(spark, tmp_path):
+    log, profiles, pairs = write_market(tmp_path)
+    command = ["predict", log, profiles, pairs, str(tmp_path / "out"), "--tune", "--max-bins", "8"]
+    assert main(command) == 0
+    best = next(line for line in read_text(tmp_path / "out" / "sweep") if line.endswith("true"))
+    model = forest.load_forest(spark, str(tmp_path / "out" / "model"))
+    saved = model.getMaxDepth(), model.getFeatureSubsetStrategy(), model.getNumTrees
+    assert list(map(str, saved)) == best.split(",")[:3] and model.getMaxBins() == 8
+    write_text(tmp_path / "pairs" / "more.csv", ["user_id,merchant_id", "7,500"])
+    assert main(command) == 1
+
+
 def test_ingested_tables_feed_the_other_commands(spark, tmp_path):
     log, profiles, pairs = write_market(tmp_path)
     tables, out = Tables(spark, str(tmp_path / "tables")), tmp_path / "out"
@@ -123,6 +135,8 @@ def test_ingested_tables_feed_the_other_commands(spark, tmp_path):
         ["sketch-buyers", tables.path("user_log"), str(out / "days")],
         ["score", tables.folder, str(out / "scores"), "--max-depth", "4"],
         ["apply-forest", str(out / "scores" / "model"), tables.folder, str(out / "again")],
+        ["rules", tables.folder, str(out / "rules"), "--max-depth", "1"],
+        ["backtest", tables.path("user_log"), tables.path("user_info"), str(out / "months")],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
     assert rows(spark.read.text(str(out / "ranks"))) == [("1:3,60",)]

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,10 +12,10 @@ from shoptide.plans.features import PAIR_ACTIVITY_REFRESH_SQL, PROFILE_UPSERT_SQ
 from shoptide.sources.catalog import declare_table
 from shoptide.sources.folders import publishing
 from shoptide.sources.schemas import PROFILE_UPDATES, PROFILES
-from shoptide.sources.scratch import shared_folder
+from shoptide.sources.scratch import materialize, release, shared_folder
 from shoptide.sources.tables import Tables
 from shoptide.stores import keyed_table
-from shoptide.stores.activity import ActivityStore
+from shoptide.stores.activity import RECORDS, ActivityStore
 from shoptide.stores.keyed_table import KeyedTable
 from shoptide.stores.profiles import ProfileStore
 from tests import hostile
@@ -43,6 +44,14 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
 
 
+def test_only_scratch_tables_can_be_released(spark, hostile_data):
+    profiles = Tables(spark, hostile_data).profiles
+    copy = materialize(profiles)
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (profiles, copy)]
+    release(profiles, copy, copy)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_dropping_a_declared_table_keeps_its_files(spark, hostile_data):
     tables = Tables(spark, hostile_data)
     declare_table(spark, "declared_profiles", PROFILES, tables.path("user_info"), permanent=True)
@@ -110,7 +119,7 @@ class TestActivityStore:
         assert main([*command, "--log", tables.path("user_log")]) == 0
         assert_matches_sql(store.read(), hostile_data, PAIR_ACTIVITY_REFRESH_SQL)
 
-    @pytest.mark.parametrize("step", ["facets/version=1", "changes/version=1"])
+    @pytest.mark.parametrize("step", ["facets/changes/version=1", "counts/changes/version=1"])
     def test_the_next_merge_finishes_a_stopped_one(self, spark, hostile_data, tmp_path, step):
         tables, store = Tables(spark, hostile_data), ActivityStore(spark, str(tmp_path))
         store.initialise(tables.log)
@@ -120,3 +129,31 @@ class TestActivityStore:
         assert rows(store.read()) == before
         store.merge(tables.feed)
         assert_matches_sql(store.read(), hostile_data, PAIR_ACTIVITY_REFRESH_SQL)
+
+    def test_one_delivered_pair_opens_only_its_bucket(self, spark, table, hostile_data, tmp_path):
+        tables, store = Tables(spark, hostile_data), ActivityStore(spark, str(tmp_path), buckets=5)
+        store.initialise(tables.log)
+        store.merge(tables.feed)
+        delivery = table([(-1, 3, 1, 1, -7, 1, "1111", 2)], RECORDS)
+        (own,) = store.buckets.of(delivery)
+        others = list(tmp_path.rglob(f"bucket=[!{own}]/*.parquet"))
+        for file in others:
+            file.write_bytes(b"unreadable")
+        ActivityStore(spark, str(tmp_path)).merge(delivery)
+        added = rows(store.read([own]).where("merchant_id = -7"))
+        assert len(others) > 10 and added == [(3, -7, 1, 1, 1, 1, 0, 0, 1, 0, "inserted")]
+
+    def test_many_merges_need_few_folders(self, spark, hostile_data, tmp_path, monkeypatch, capsys):
+        monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
+        tables, store = Tables(spark, hostile_data), ActivityStore(spark, str(tmp_path), buckets=2)
+        store.initialise(tables.log)
+        for part in range(5):
+            store.merge(tables.feed.where(f"pmod(record_id, 5) <= {part}"))
+            assert main(["superseded", str(tmp_path)]) == 0
+            for folder in capsys.readouterr().out.splitlines():
+                for file in Path(folder.removeprefix("file:")).rglob("*.parquet"):
+                    file.write_bytes(b"unreadable")
+        for stored in (store.records, store.facets, store.counts):
+            assert len({Path(file).parents[1] for file in stored.read().inputFiles()}) <= 2
+        assert len(store.facets.superseded()) == 6
+        assert_matches_sql(store.read(), hostile_data, PAIR_ACTIVITY_REFRESH_SQL)
