@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shoptide.llm.arrays import GOLDEN, portions, scramble, token_hashes
 from shoptide.llm.documents import KEY, attach, key_columns, let, releasing_shuffles, whole_text
-from shoptide.operators.joins import skew_join
+from shoptide.operators.joins import narrow_to, skew_join
 from shoptide.operators.ranking import rank_all
 from shoptide.sources.scratch import materialize, materialized
 
@@ -170,7 +170,8 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         return F.transform("requests", lambda row: row.withField("line", lines[row["line_no"]]))
 
     answers = let(F.split("text", "\n"), answer)
-    found = texts.join(per_document, KEY).select(*KEY, F.inline(answers)).distinct()
+    requested = narrow_to(texts, per_document, KEY).join(per_document, KEY)
+    found = requested.select(*KEY, F.inline(answers)).distinct()
     with materialized(texts.sparkSession, found) as lines:
         return rank_all(lines, [F.col(name) for name in PLACE])
 
