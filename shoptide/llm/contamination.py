@@ -117,7 +117,8 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
             f"id_key long, text_key long, {WINDOWS}",
         )
     )
-    seeds = hits.select("words", "seeds").distinct().select("words", F.explode("seeds").alias("seed"))
+    windows = hits.select("words", "seeds").distinct()
+    seeds = windows.select("words", F.explode("seeds").alias("seed"))
     differences = F.zip_with("words", "item_words", lambda a, b: a != b)
     misses = F.size(F.filter(differences, lambda differs: differs))
     closeness = F.struct(misses.alias("misses"), F.col("item_id").isNull(), "item_id")

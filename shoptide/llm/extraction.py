@@ -87,7 +87,8 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> l
     settled = list(labels)
     for place, (block, label) in enumerate(zip(blocks, labels, strict=True)):
         if label is Label.NEAR_GOOD:
-            settled[place] = Label.GOOD if Label.GOOD in (before[place], after[place]) else Label.BAD
+            is_vouched_for = Label.GOOD in (before[place], after[place])
+            settled[place] = Label.GOOD if is_vouched_for else Label.BAD
         elif label is Label.SHORT and block.tag in HEADINGS and after[place] is Label.GOOD:
             settled[place] = Label.GOOD
     sides = zip(blocks, *_nearest_decided(settled, edge), strict=True)

@@ -1,10 +1,10 @@
 """Document fingerprints by improved consistent weighted sampling (Ioffe, 2010).
 
 For each sample, a term of weight ``w`` draws ``r`` and ``c`` from Gamma(2, 1) and ``beta`` from
-Uniform(0, 1), all seeded by the term. With ``t = floor(ln(w) / r + beta)``, the term with the lowest
-``a = c / exp(r * (t - beta + 1))`` wins. Two documents have the same winner and ``t`` with a chance
-equal to their generalised Jaccard similarity: the sum of each term's lower weight over the sum of
-its higher one.
+Uniform(0, 1), all seeded by the term. With ``t = floor(ln(w) / r + beta)``, the term with the
+lowest ``a = c / exp(r * (t - beta + 1))`` wins. Two documents have the same winner and ``t`` with a
+chance equal to their generalised Jaccard similarity: the sum of each term's lower weight over the
+sum of its higher one.
 
 Everything here is built-in column functions, and only the finished samples are shuffled.
 """

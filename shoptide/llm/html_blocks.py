@@ -13,7 +13,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 # Elements without an end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is not text for the reader.
 SILENT_TAGS = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
@@ -22,7 +24,8 @@ SILENT_TAGS = frozenset(
 # Elements, ARIA roles and words in classes or ids that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
@@ -40,6 +43,7 @@ ENDS_IMPLIED = {
     "tr": {"td", "th", "tr"},
 }
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
@@ -152,8 +156,7 @@ class _Splitter(HTMLParser):
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
         words = {word.lower() for word in NAME_WORD.findall(names)}
         is_named = not FURNITURE_WORDS.isdisjoint(words)
-        style = attributes.get("style", "").replace(" ", "").lower()
-        is_hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
+        is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
         # Highlighted source code has classes such as "comment".
         is_aside = is_named and not (tag in BLOCK_TAGS or self._open["pre"] or self._open["code"])
         region = None

@@ -46,7 +46,7 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text``, and add the ``kinds`` of the replaced values in order, and ``n_replaced``.
 
     The kinds are card, iban, ssn, phone, ip, date, email (the part before the @) and token. Anyone
-    who can read the job's query plans can compute the pseudonyms, so guard its logs like the secret.
+    who can read the job's query plans can compute the pseudonyms, so guard its logs too.
 
     Each row is rewritten alone and whole, so null ids, ties and repeated rows need no rule. A null
     or empty text stays as it is. Other columns pass through unless they have the name of a result
@@ -73,7 +73,8 @@ def feistel(key: str, direction: int, symbols: Column, radices: Column) -> Colum
 
     def one_round(sizes: Column, state: Column, number: Column) -> Column:
         resting = F.filter(state, lambda _, place: (place + number) % 2 == 1)
-        message = F.concat_ws(",", F.lit(key), number, F.concat(sizes, resting).cast("array<string>"))
+        known = F.concat(sizes, resting).cast("array<string>")
+        message = F.concat_ws(",", F.lit(key), number, known)
 
         def shift(digest: Column, symbol: Column, place: Column) -> Column:
             step = direction * F.pmod(F.xxhash64(digest, place), sizes[place])
@@ -197,14 +198,18 @@ def _email(value: Column, permute: Permutation) -> Column:
     """Letters stay letters of their case and digits stay digits. The domain is kept."""
     name, symbol = F.substring_index(value, "@", 1), "[A-Za-z0-9]"
     characters = F.regexp_extract_all(name, F.lit(symbol), 0)
-    lowest = F.transform(characters, lambda c: F.when(c < "A", "0").when(c < "a", "A").otherwise("a"))
+    lowest = F.transform(
+        characters, lambda c: F.when(c < "A", "0").when(c < "a", "A").otherwise("a")
+    )
     radices = F.transform(characters, lambda c: F.when(c < "A", 10).otherwise(26))
     codes, floors = F.transform(characters, F.ascii), F.transform(lowest, F.ascii)
     moved = F.transform(_permuted_above(codes, floors, radices, permute), F.char)
     return F.concat_ws("@", _refill(name, symbol, moved), F.substring_index(value, "@", -1))
 
 
-def _permuted_above(values: Column, floors: Column, radices: Column, permute: Permutation) -> Column:
+def _permuted_above(
+    values: Column, floors: Column, radices: Column, permute: Permutation
+) -> Column:
     moved = permute(F.zip_with(values, floors, lambda a, b: a - b), radices)
     return F.zip_with(moved, floors, lambda a, b: a + b)
 

@@ -67,8 +67,9 @@ def fit_quality_model(
         .toArrow()
         .sort_by("doc_id")
     )
-    rows = examples["statistics"].combine_chunks().flatten().to_numpy()
-    return BoostedTrees.fit(rows.reshape(-1, len(STATISTICS)), examples["label"].to_numpy(), settings)
+    values = examples["statistics"].combine_chunks().flatten().to_numpy()
+    rows = values.reshape(-1, len(STATISTICS))
+    return BoostedTrees.fit(rows, examples["label"].to_numpy(), settings)
 
 
 def quality_score(model: BoostedTrees, text: str = "text") -> Column:

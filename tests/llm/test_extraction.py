@@ -49,8 +49,9 @@ def test_undecided_blocks_follow_their_nearest_decided_neighbours():
 
 
 def test_text_is_decoded_and_spaced():
-    page = """<article><p> A&amp;B &lt;i&gt; caf&eacute;&#x21;&nbsp;un<b>bro</b>ken\n\t<a href=x>link</a>
-        <br>next<br> <br>block<ul><li>one<li>two</ul><pre><span class=comment>x  = 1</span></pre>日本語"""
+    page = """<article><p> A&amp;B &lt;i&gt; caf&eacute;&#x21;&nbsp;un<b>bro</b>ken\t
+        <a href=x>link</a><br>next<br> <br>block<ul><li>one<li>two</ul>
+        <pre><span class=comment>x  = 1</span></pre>日本語"""
     expected = ["A&B <i> café! unbroken link next", "block", "one", "two", "x = 1", "日本語"]
     assert main_text(page).split("\n") == expected
 

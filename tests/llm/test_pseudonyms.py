@@ -95,7 +95,7 @@ def test_only_the_secret_restores_the_text(documents, rewritten):
 def test_the_network_permutes_a_mixed_radix_domain(table):
     domain = [list(symbols) for symbols in product(range(3), range(10), range(7))]
     moved = feistel("key", 1, F.col("symbols"), F.lit([3, 10, 7]))
-    images = [image for (image,) in table(zip(domain), "symbols array<long>").select(moved).collect()]
+    images = [row[0] for row in table(zip(domain), "symbols array<long>").select(moved).collect()]
     assert sorted(images) == domain and sum(map(list.__eq__, images, domain)) < 10
 
 
@@ -117,12 +117,12 @@ def test_odd_rows(documents, rewritten):
 
 
 def test_no_personal_value_of_the_sample_corpus_survives(spark, sample_data):
-    private = re.compile(r"\b\d{16}\b|\S+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}|[0-9a-f]{40}")
+    private = r"\b\d{16}\b|\S+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}|[0-9a-f]{40}"
     texts = dict(stored(sample_data, "documents", "doc_id", "text"))
     result = queries.pseudonymised_texts(spark, sample_data)
     assert not re.search("Python|Arrow|Exchange", final_plan(result))
     for row in result.collect():
-        found = private.findall(texts[row.doc_id])
+        found = re.findall(private, texts[row.doc_id])
         values = [value for value in found if not value.isdigit() or passes_luhn(value)]
         assert not any(value in row.text for value in values)
         assert values or row.text == texts[row.doc_id]

@@ -55,8 +55,9 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, sample_data):
     labels = dict(stored(sample_data, "labels", "doc_id", "quality"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
+    held_out = [row for row in scored if row.held_out]
     for label in (0, 1):
-        tested = [row.predicted for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        tested = [row.predicted for row in held_out if labels.get(row.doc_id) == label]
         assert tested.count(label) > 0.85 * len(tested)
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
@@ -79,7 +80,8 @@ def test_odd_rows(documents, table):
     model = fit_quality_model(documents(docs + odd, clashing=True), table(labels, LABELS))
     scores = [s for (s,) in documents(odd, clashing=True).select(quality_score(model)).collect()]
     assert scores[0] == scores[1] < 0.3 and scores[3] == scores[4] > 0.7
-    assert scores[2] == pytest.approx(model.probabilities(np.array([text_statistics(odd[2][1])]))[0])
+    whole = np.array([text_statistics(odd[2][1])])
+    assert scores[2] == pytest.approx(model.probabilities(whole)[0])
     blank = fit_quality_model(documents([]), table([], LABELS))
     assert rows(documents(odd).select(quality_score(blank)).distinct()) == [(0.5,)]
     assert documents([]).select(quality_score(model)).collect() == []

@@ -29,12 +29,14 @@ def test_the_grid_finds_exactly_the_close_pairs(table, distance, segments):
     for _ in range(300):
         prints.append(chance.choice(prints) ^ 1 << chance.choice([0, 1, 62, 63, *range(0, 64, 5)]))
     signed = sorted({(value + 2**63) % 2**64 - 2**63 for value in prints})
-    expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(signed, 2)
+    expected = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     assert rows(close_pairs(table(zip(signed), "fingerprint long"), distance, segments)) == expected
 
 
 def test_the_query_groups_the_sample_corpus(spark, sample_data):
-    prints = {n: fingerprint(text) for n, text in stored(sample_data, "documents", "doc_id", "text")}
+    docs = stored(sample_data, "documents", "doc_id", "text")
+    prints = {n: fingerprint(text) for n, text in docs}
     groups = {n: {n} for n in prints}
     for a, b in combinations(prints, 2):
         if (prints[a] ^ prints[b]).bit_count() <= 2:
@@ -48,9 +50,9 @@ def test_odd_rows(documents):
     docs = [(1, None), (2, ""), (3, " \t"), (4, "Ab É"), (4, "Ab É"), (None, "ab\x0bÉ")]
     docs += [(5, "ab é"), (5, "ab\xa0é"), (6, long), (7, f"{long} more"), (None, "alone")]
     table = documents(docs, clashing=True)
-    found = [(n, value % 2**64, group) for n, value, group in near_duplicate_groups(table).collect()]
+    found = [(n, bits % 2**64, group) for n, bits, group in near_duplicate_groups(table).collect()]
     groups = [1, 1, 1, 4, 4, 4, 5, 5, 6, 6, None]
-    expected = [(n, fingerprint(text), group) for (n, text), group in zip(docs, groups, strict=True)]
+    expected = [(n, fingerprint(x), group) for (n, x), group in zip(docs, groups, strict=True)]
     assert sorted(found, key=str) == sorted(expected, key=str)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

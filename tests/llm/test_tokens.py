@@ -48,7 +48,8 @@ def test_ties_and_unknown_characters_go_as_in_sentencepiece(seed, letters):
     chance = random.Random(seed)
     pieces = {"▁", "a", "b", "▁a", "▁▁", "xa", "bx"}
     pieces |= {"".join(chance.choices(letters, k=chance.randint(2, 4))) for _ in range(10)}
-    proto = unigram_model({piece: -len(piece) - chance.choice([0, 0, 1]) for piece in sorted(pieces)})
+    scores = {piece: -len(piece) - chance.choice([0, 0, 1]) for piece in sorted(pieces)}
+    proto = unigram_model(scores)
     counter, decoder = PieceCounter(proto), SentencePieceProcessor(model_proto=proto)
     for _ in range(300):
         text = "".join(chance.choices("aaabbb xé", k=chance.randrange(25)))
@@ -57,11 +58,13 @@ def test_ties_and_unknown_characters_go_as_in_sentencepiece(seed, letters):
 
 def test_the_query_counts_the_sample_corpus(spark, sample_data, decode):
     docs = stored(sample_data, "documents", "doc_id", "text")
-    assert rows(queries.token_counts(spark, sample_data)) == [(n, decode(x)) for n, x in sorted(docs)]
+    expected = [(n, decode(text)) for n, text in sorted(docs)]
+    assert rows(queries.token_counts(spark, sample_data)) == expected
 
 
 def test_odd_rows(documents, model_path, decode):
-    texts = [None, "", " ", "a   b\n\tc ", "<s> 🦑 漢字\0", "ab" * 50_000, prose(50_000, 1), "x", "x"]
+    texts = [None, "", " ", "a   b\n\tc ", "<s> 🦑 漢字\0", "x", "x"]
+    texts += ["ab" * 50_000, prose(50_000, 1)]
     counted = count_tokens(documents([(None, text) for text in texts], clashing=True), model_path)
     assert [row.n_tokens for row in counted.collect()] == list(map(decode, texts))
     assert decode(None) == 0 and count_tokens(documents([]), model_path).collect() == []
