@@ -18,8 +18,9 @@ from shoptide.sources.scratch import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    return docs.where(learned_quality(docs, corpus_table(spark, sf_dir, "labels")) >= MIN_QUALITY)
+    """Drop the documents that a classifier rejects, having learned from the labelled table."""
+    score = learned_quality(corpus_table(spark, sf_dir), corpus_table(spark, sf_dir, "labels"))
+    return docs.where(score >= MIN_QUALITY)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
