@@ -10,6 +10,7 @@ keeps its short first and last lines, and a language without listed stop words i
 """
 
 from collections.abc import Iterable, Sequence, Set
+from dataclasses import replace
 from enum import Enum
 from functools import partial
 from itertools import accumulate
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.documents import whole_text
-from shoptide.llm.html_blocks import HEADINGS, Block, Region, split_page
+from shoptide.llm.html_blocks import HEADINGS, Block, Hint, Region, split_page
 from shoptide.llm.stop_words import STOP_WORDS
 
 MAX_LINK_DENSITY = 0.5
@@ -27,7 +28,11 @@ SHORT_BLOCK, LONG_BLOCK = 70, 200
 # Shares of stop words.
 SOME_PROSE, PLAIN_PROSE = 0.12, 0.2
 
-Label = Enum("Label", "BAD SHORT NEAR_GOOD GOOD")
+# A doubtful block lacks stop words, or is short and has a link. It is bad unless it lies in an
+# article, where it may be a table, code or another language.
+Label = Enum("Label", "BAD DOUBTFUL SHORT NEAR_GOOD GOOD")
+ON_A_BARE_PAGE = {Label.DOUBTFUL: Label.BAD}
+IN_AN_ARTICLE = {Label.DOUBTFUL: Label.NEAR_GOOD, Label.SHORT: Label.NEAR_GOOD}
 
 
 def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> DataFrame:
@@ -46,35 +51,28 @@ def main_text(html: str, stop_words: Set[str] = STOP_WORDS) -> str:
     """The main text of one page."""
     blocks, regions = split_page(html)
     labels = [_judge_alone(block, stop_words) for block in blocks]
-    is_furniture = _covered(_furniture(blocks, labels, regions), len(blocks))
-    is_open = [
-        not furniture and (block.link_density <= MAX_LINK_DENSITY or block.tag == "h1")
-        for block, furniture in zip(blocks, is_furniture, strict=True)
-    ]
-    labels = [label if free else Label.BAD for label, free in zip(labels, is_open, strict=True)]
-    kept = []
-    articles = _articles(blocks, labels, is_open, regions)
-    for article in articles:
-        span = slice(article.start, article.end)
-        # Inside an article a lack of stop words condemns nothing: it may be a table or code.
-        lenient = [
-            Label.NEAR_GOOD if free and label is not Label.GOOD else label
-            for label, free in zip(labels[span], is_open[span], strict=True)
-        ]
-        kept += _inherit(blocks[span], lenient, edge=Label.GOOD)
-    return "\n".join(kept if articles else _inherit(blocks, labels, edge=Label.BAD))
+    in_furniture = _depths(_furniture(_Page(blocks, labels), regions), len(blocks))
+    labels = [Label.BAD if out else label for label, out in zip(labels, in_furniture, strict=True)]
+    articles = _articles(_Page(blocks, labels), regions)
+    if not articles:
+        return "\n".join(_inherit(blocks, [ON_A_BARE_PAGE.get(x, x) for x in labels], Label.BAD))
+    # An advert in the middle of an article says nothing about the text around it.
+    places = [n for part in articles for n in range(part.start, part.end) if not in_furniture[n]]
+    lenient = [IN_AN_ARTICLE.get(labels[n], labels[n]) for n in places]
+    return "\n".join(_inherit([blocks[n] for n in places], lenient, Label.GOOD))
 
 
 def _judge_alone(block: Block, stop_words: Set[str]) -> Label:
     if block.link_density > MAX_LINK_DENSITY:
-        return Label.BAD
+        # A headline often links to its own article.
+        return Label.DOUBTFUL if block.tag == "h1" else Label.BAD
     if len(block.text) < SHORT_BLOCK:
-        return Label.BAD if block.link_density else Label.SHORT
+        return Label.DOUBTFUL if block.link_density else Label.SHORT
     words = block.text.lower().split()
     density = sum(word.strip(".,;:!?()\"'") in stop_words for word in words) / len(words)
     if density >= PLAIN_PROSE and len(block.text) >= LONG_BLOCK:
         return Label.GOOD
-    return Label.NEAR_GOOD if density >= SOME_PROSE else Label.BAD
+    return Label.NEAR_GOOD if density >= SOME_PROSE else Label.DOUBTFUL
 
 
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> list[str]:
@@ -106,94 +104,96 @@ def _nearest_decided(labels: Sequence[Label], edge: Label) -> tuple[list[Label],
     return forwards[1:], backwards[:0:-1]
 
 
-def _furniture(
-    blocks: Sequence[Block], labels: Sequence[Label], regions: Sequence[Region]
-) -> list[Region]:
+class _Tally:
+    """An amount per block, summed over any region in one step."""
+
+    def __init__(self, amounts: Iterable[int]) -> None:
+        self._running = list(accumulate(amounts, initial=0))
+
+    def of(self, region: Region) -> int:
+        return self._running[region.end] - self._running[region.start]
+
+    def share(self, region: Region) -> float:
+        """Of the page's total. Where that is 0, every region holds all of it."""
+        return self.of(region) / self._running[-1] if self._running[-1] else 1.0
+
+
+class _Page:
+    """Where a page's headlines, prose and other text lie, leaving out the bad blocks."""
+
+    def __init__(self, blocks: Sequence[Block], labels: Sequence[Label]) -> None:
+        judged = list(zip(blocks, labels, strict=True))
+        prose = Label.GOOD, Label.NEAR_GOOD
+        self.size = len(blocks)
+        self.headlines = _Tally(b.tag == "h1" and label is not Label.BAD for b, label in judged)
+        self.paragraphs = _Tally(label is Label.GOOD for label in labels)
+        self.prose = _Tally(len(b.text) * (label in prose) for b, label in judged)
+        self.text = _Tally(len(b.text) * (label is not Label.BAD) for b, label in judged)
+
+
+def _furniture(page: _Page, regions: Sequence[Region]) -> list[Region]:
     """The regions to drop. A suspect one is spared if it wraps the article or its headline."""
-    prose = _running(_prose(block, label) for block, label in zip(blocks, labels, strict=True))
-    headlines = _running(block.tag == "h1" for block in blocks)
-    declared = [region for region in regions if region.is_article]
-    in_article = _covered(declared, len(blocks))
-    nesting = _covered([region for region in declared if region.tag == "article"], len(blocks))
-    lead = min(declared, key=lambda part: (not _within(headlines, part), part.start), default=None)
+    declared = [region for region in regions if region.hint in (Hint.ARTICLE, Hint.MAIN)]
+    in_declared = _depths(declared, page.size)
+    nesting = _depths([region for region in declared if region.hint is Hint.ARTICLE], page.size)
+    lead = min(declared, key=lambda part: (not page.headlines.of(part), part.start), default=None)
 
     def is_dropped(region: Region) -> bool:
-        n_headlines, amount = _within(headlines, region), _within(prose, region)
-        if region.is_furniture:
-            return True
-        if region.tag == "article" and nesting[region.start] > 1 and not n_headlines:
+        has_headline, share = page.headlines.of(region) > 0, page.prose.share(region)
+        if region.hint is Hint.ARTICLE:
             # By the HTML standard, an article within an article is a comment on it.
-            return amount < prose[-1]
-        if not region.is_suspect or region.tag in ("html", "body"):
-            return False
-        if region.tag == "header":
-            return not (in_article[region.start] or (n_headlines and 2 * amount > prose[-1]))
-        if region.tag == "form" and region.end - region.start == len(blocks):
-            return not amount
-        if lead is not None and region.start <= lead.start and lead.end <= region.end:
-            return not (n_headlines or 3 * amount > prose[-1])
-        is_chief = n_headlines == headlines[-1] or 2 * amount > prose[-1]
-        return not (amount and n_headlines and is_chief)
-
-    return [region for region in regions if is_dropped(region)]
-
-
-def _articles(
-    blocks: Sequence[Block],
-    labels: Sequence[Label],
-    is_open: Sequence[bool],
-    regions: Sequence[Region],
-) -> list[Region]:
-    """The regions that hold the article, if the markup shows any.
-
-    First choice are the declared articles of some weight, then the declared main part, then the
-    innermost element around a headline and a good part of the prose. What holds under a fifth of
-    the page's prose and no headline is a teaser.
+            return nesting[region.start] > 1 and not has_headline and share < 1
+        if region.hint is Hint.HEADER:
+            is_unclosed = has_headline and page.prose.of(region) and share > 1 / 2
+            return not (in_declared[region.start] or is_unclosed)
+        if region.hint is not Hint.SUSPECT:
+            return region.hint is Hint.FURNITURE
+        if lead and region.start <= lead.start and lead.end <= region.end:
+            return not (has_headline or share > 1 / 3)
+        is_chief = has_headline and (page.headlines.share(region) == 1 or share > 1 / 2)
+        is_page = region.tag == "form" and region.size == page.size
+        return not (page.prose.of(region) and (is_chief or is_page))
+
+    return list(filter(is_dropped, regions))
+
+
+def _articles(page: _Page, regions: Sequence[Region]) -> list[Region]:
+    """The regions that hold the article, in page order, if the markup shows any.
+
+    First choice are the declared articles, then the declared main part. Those with under a fifth of
+    the prose and no headline are teasers. The last resort is the innermost element that has a
+    headline with some body of text.
     """
-    prose = _running(_prose(block, label) for block, label in zip(blocks, labels, strict=True))
-    pairs = list(zip(blocks, is_open, strict=True))
-    text = _running(len(block.text) * free for block, free in pairs)
-    headlines = _running(free and block.tag == "h1" for block, free in pairs)
     declared = [
         region
         for region in regions
-        if region.is_article
-        and _within(text, region)
-        and (_within(headlines, region) or 5 * _within(prose, region) >= prose[-1])
+        if region.hint in (Hint.ARTICLE, Hint.MAIN)
+        and page.text.of(region)
+        and (page.headlines.of(region) or page.prose.share(region) >= 1 / 5)
     ]
-    articles = [region for region in declared if region.tag == "article"]
-    titled = [region for region in articles if _within(headlines, region)]
-    implied = (
-        region
-        for region in regions
-        if region.tag not in ("html", "body", "h1")
-        and _within(headlines, region)
-        and region.end - region.start > 1
-        and 3 * _within(text, region) > text[-1]
-    )
-    chosen, reach = [], 0
-    for region in sorted(titled or articles or declared, key=lambda r: (r.start, -r.end)):
-        if region.start >= reach:
-            chosen.append(region)
-            reach = region.end
-    innermost = next(implied, None)
-    is_part = innermost is not None and innermost.end - innermost.start < len(blocks)
-    return chosen or [innermost] * is_part
-
-
-def _prose(block: Block, label: Label) -> int:
-    return len(block.text) if label in (Label.GOOD, Label.NEAR_GOOD) else 0
-
-
-def _running(amounts: Iterable[int]) -> list[int]:
-    return list(accumulate(amounts, initial=0))
+    articles = [region for region in declared if region.hint is Hint.ARTICLE]
+    if declared:
+        first, *others = _outermost([*filter(page.headlines.of, articles)] or articles or declared)
+        # The headline may stand just above its article.
+        wider = replace(first, start=max(first.start - 1, 0))
+        is_above = page.headlines.of(wider) and not page.headlines.of(first)
+        return [wider if is_above else first, *others]
+    for region in regions:
+        has_body = page.paragraphs.of(region) > 2 or page.text.share(region) > 1 / 3
+        if page.headlines.of(region) and 1 < region.size < page.size and has_body:
+            return [region]
+    return []
 
 
-def _within(running: Sequence[int], region: Region) -> int:
-    return running[region.end] - running[region.start]
+def _outermost(regions: Sequence[Region]) -> list[Region]:
+    chosen: list[Region] = []
+    for region in sorted(regions, key=lambda part: (part.start, -part.end)):
+        if not chosen or region.start >= chosen[-1].end:
+            chosen.append(region)
+    return chosen
 
 
-def _covered(regions: Sequence[Region], n_blocks: int) -> list[int]:
+def _depths(regions: Sequence[Region], n_blocks: int) -> list[int]:
     """For each block, how many of the regions hold it."""
     changes = [0] * (n_blocks + 1)
     for region in regions:

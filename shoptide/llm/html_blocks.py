@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
+from enum import Enum, auto
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -33,6 +34,8 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo recommended related replies reply share sharing
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that make a header the article's own.
+CONTENT_WORDS = frozenset("article content entry post story".split())
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
 ENDS_IMPLIED = {
     "li": {"li"},
@@ -47,20 +50,31 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
+class Hint(Enum):
+    """What an element's tag, role and names say about its content."""
+
+    NONE = auto()
+    ARTICLE = auto()
+    MAIN = auto()
+    # May head the site, or the article.
+    HEADER = auto()
+    # A form, or named like furniture. Pages also put these around a whole article.
+    SUSPECT = auto()
+    FURNITURE = auto()
+
+
 @dataclass(frozen=True)
 class Region:
-    """A block element, which holds the page's blocks from ``start`` up to ``end``.
-
-    It ``is_furniture`` if its tag or role says so, and ``is_suspect`` if only its name does or it
-    is a form or a header. Pages also put those around a whole article or its headline.
-    """
+    """A block element, which holds the page's blocks from ``start`` up to ``end``."""
 
     tag: str
+    hint: Hint
     start: int
     end: int = 0
-    is_article: bool = False
-    is_furniture: bool = False
-    is_suspect: bool = False
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
 
 
 @dataclass(frozen=True)
@@ -94,6 +108,24 @@ def split_page(html: str) -> tuple[list[Block], list[Region]]:
     return splitter.blocks, splitter.regions
 
 
+def _hint(tag: str, attributes: dict[str, str]) -> Hint:
+    role = attributes.get("role", "").lower()
+    if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
+        return Hint.FURNITURE
+    if tag in ("html", "body"):
+        return Hint.NONE
+    # A heading's id is usually just its text.
+    anchor = "" if tag in HEADINGS else attributes.get("id", "")
+    words = {word.lower() for word in NAME_WORD.findall(f"{attributes.get('class', '')} {anchor}")}
+    if tag == "form" or words & FURNITURE_WORDS:
+        return Hint.SUSPECT
+    if "header" in (tag, *words) and tag not in HEADINGS and not words & CONTENT_WORDS:
+        return Hint.HEADER
+    if "article" in (tag, role):
+        return Hint.ARTICLE
+    return Hint.MAIN if "main" in (tag, role) else Hint.NONE
+
+
 class _Splitter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -152,30 +184,18 @@ class _Splitter(HTMLParser):
         return self._stack[self._stack[-1].block_depth].tag
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._stack[-1]
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        words = {word.lower() for word in NAME_WORD.findall(names)}
-        is_named = not FURNITURE_WORDS.isdisjoint(words)
+        parent, hint = self._stack[-1], _hint(tag, attributes)
+        region = Region(tag, hint, len(self.blocks)) if tag in BLOCK_TAGS else None
         is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
         # Highlighted source code has classes such as "comment".
-        is_aside = is_named and not (tag in BLOCK_TAGS or self._open["pre"] or self._open["code"])
-        region = None
-        if tag in BLOCK_TAGS:
-            role = attributes.get("role", "").lower()
-            is_header = tag == "header" or "header" in words
-            region = Region(
-                "header" if is_header and not is_named else tag,
-                len(self.blocks),
-                is_article=bool({tag, role} & {"article", "main"}),
-                is_furniture=tag in FURNITURE_TAGS or role in FURNITURE_ROLES,
-                is_suspect=is_named or tag == "form" or (is_header and tag not in HEADINGS),
-            )
+        in_code = self._open["pre"] or self._open["code"]
+        is_inline_furniture = hint in (Hint.FURNITURE, Hint.SUSPECT) and not (region or in_code)
         self._stack.append(
             _Element(
                 tag,
                 region,
                 len(self._stack) if region or tag in SILENT_TAGS else parent.block_depth,
-                parent.is_silent or tag in SILENT_TAGS or is_hidden or is_aside,
+                parent.is_silent or tag in SILENT_TAGS or is_hidden or is_inline_furniture,
                 parent.is_link or (tag == "a" and "href" in attributes),
             )
         )
