@@ -21,6 +21,7 @@ from shoptide.functions.nulls import present
 from shoptide.operators.joins import skew_join
 from shoptide.operators.popularity import count_by, top_merchants
 from shoptide.operators.ranking import highest_first, rank_all, top_k_per_group
+from shoptide.session import shuffle_partitions
 from shoptide.sources.scratch import materialize
 
 # Each taste is padded with this many average users, so that a small one stays near the average.
@@ -91,10 +92,14 @@ def best_new_merchants(known: DataFrame, tastes: Tastes, k: int) -> DataFrame:
     entries = lists.withColumn("place", place).where(F.col("place") <= deepest).drop("rank")
 
     pages = F.sequence(F.lit(0), F.floor(last_place / PAGE))
+    # Every user needs the first page of a list, so that one is copied to many join keys.
+    copies = F.when(F.col("page") == 0, shuffle_partitions(known.sparkSession)).otherwise(1)
+    readers = tastes.users.withColumn("page", F.explode(pages))
+    paged = entries.withColumn("page", F.floor(F.col("place") / PAGE))
     heads = skew_join(
-        tastes.users.withColumn("page", F.explode(pages)),
-        entries.withColumn("page", F.floor(F.col("place") / PAGE)),
-        ["taste", "page"],
+        readers.withColumn("copy", F.pmod(F.hash("user_id"), copies)),
+        paged.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
+        ["taste", "page", "copy"],
     ).where(F.col("place") <= last_place)
 
     scores = heads.select(*PAIR, (F.col("chance") * F.col("share")).alias("score"))

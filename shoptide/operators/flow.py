@@ -23,6 +23,8 @@ ITERATIONS_PER_PLAN = 4
 # the way straight to one merchant, and the restart.
 DIRECT, RESTART = -1, -2
 
+# Every merchant draws on the restart junction, so it is copied to this many join keys.
+RESTART_COPIES = 1024
 JUNCTION = ["junction_id", "junction_day"]
 
 
@@ -45,7 +47,7 @@ def merchant_flow_rank(log: DataFrame, iterations: int = 20, damping: float = 0.
             scores = materialize(scores)
             release(stored)
             stored = scores
-        at_junctions = _pass_on(scores, outflow, ["merchant_id"], JUNCTION)
+        at_junctions = _copy_restart(_pass_on(scores, outflow, ["merchant_id"], JUNCTION))
         scores = _pass_on(at_junctions, inflow, JUNCTION, ["merchant_id"])
     return scores
 
@@ -111,11 +113,12 @@ def _outflow(
 
 def _inflow(merchants: DataFrame, arrivals: DataFrame, even_share: Column) -> DataFrame:
     """The ``share`` of its score that each junction hands to each merchant."""
+    copy = F.pmod(F.xxhash64("merchant_id"), RESTART_COPIES)
     return (
         arrivals.where("wide")
         .select("merchant_id", *JUNCTION, (1 / F.col("n_to")).alias("share"))
         .union(merchants.select("merchant_id", *_direct("merchant_id"), F.lit(1.0)))
-        .union(merchants.select("merchant_id", *_restart(), even_share))
+        .union(merchants.select("merchant_id", *_junction(copy, F.lit(RESTART)), even_share))
     )
 
 
@@ -124,6 +127,12 @@ def _pass_on(scores: DataFrame, flow: DataFrame, source: list[str], target: list
     return skew_join(flow, scores, source).groupBy(*target).agg(passed.alias("score"))
 
 
+def _copy_restart(at_junctions: DataFrame) -> DataFrame:
+    copies = F.sequence(F.lit(0), F.lit(RESTART_COPIES - 1))
+    ids = F.when(F.col("junction_day") == RESTART, copies).otherwise(F.array("junction_id"))
+    return at_junctions.withColumn("junction_id", F.explode(ids))
+
+
 def _junction(identity: Column, day: Column) -> list[Column]:
     return [identity.cast("long").alias("junction_id"), day.alias("junction_day")]
 

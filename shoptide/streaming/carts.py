@@ -35,22 +35,20 @@ def match_carts(events: DataFrame) -> DataFrame:
 
 
 def _with_next_purchase(moments: DataFrame) -> DataFrame:
-    """One running minimum looks inside a moment's own minute, and one at the minutes after it.
+    """One running minimum looks inside a moment's own second, and one at the seconds after it.
 
-    The second has one row per minute, so a user and item with a flood of events still spread out.
+    The latter has one row per second, so a user and item with a flood of events still spread out.
     """
-    minute = (F.col("acted_at") - F.lit("2000-01-01").cast(MOMENT)).cast("interval minute")
-    moments, slot = moments.withColumn("minute", minute), [*USER_ITEM, "minute"]
+    second = (F.col("acted_at") - F.lit("2000-01-01").cast(MOMENT)).cast("long")
+    moments, slot = moments.withColumn("second", second), [*USER_ITEM, "second"]
     first_purchase = F.min(F.when(F.col("bought"), F.col("acted_at")))
 
     within = first_purchase.over(Window.partitionBy(*slot).orderBy(F.desc("acted_at")))
-    backwards = Window.partitionBy(*USER_ITEM).orderBy(F.desc("minute"))
+    backwards = Window.partitionBy(*USER_ITEM).orderBy(F.desc("second"))
     after = F.min("first").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    minutes = moments.groupBy(*slot).agg(first_purchase.alias("first"))
-    return (
-        moments.withColumn("within", within)
-        .join(minutes.withColumn("after", after), slot)
-        .select(*USER_ITEM, "acted_at", F.coalesce("within", "after").alias("next_purchase"))
+    seconds = moments.groupBy(*slot).agg(first_purchase.alias("first")).withColumn("after", after)
+    return skew_join(moments.withColumn("within", within), seconds, slot).select(
+        *USER_ITEM, "acted_at", F.coalesce("within", "after").alias("next_purchase")
     )
 
 
