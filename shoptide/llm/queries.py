@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptide.llm.contamination import mark_contamination
 from shoptide.llm.documents import span_total, whole_bytes
 from shoptide.llm.extraction import extract_main_text
+from shoptide.llm.fingerprints import text_fingerprints
 from shoptide.llm.lines import remove_repeated_lines
 from shoptide.llm.mixing import cycling_weights, mix_sources
 from shoptide.llm.passages import remove_repeated_passages
@@ -135,3 +136,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = learned_quality(docs, corpus_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's signature of weighted word samples."""
+    return text_fingerprints(corpus_table(spark, data_dir))

@@ -29,8 +29,8 @@ LAYOUTS = {
         <div class=ad>{OTHER}</div>{BODY}{MENU}<form><label>Your name</label><input></form>
         <article><p>{OTHER}</article><footer>Filed under news</footer></article>""",
     "headline above": f"<main><h1>Big news</h1><article>{BODY}</article><p>{OTHER}</main>",
-    "own header": f"""<div class=header>Site</div><div><div class=post-header><h1>Big news</h1></div>
-        <div>{BODY}</div></div><div>{OTHER}</div>""",
+    "own header": f"""<div class=header>Site</div><div><div class=post-header><h1>Big news</h1>
+        </div><div>{BODY}</div></div><div>{OTHER}</div>""",
     "teasers": f"<article><p>See also this</article><article>{STORY}</article><article>{OTHER}",
     "whole page in a form": f"<form>{MENU}<div>{STORY}</div><button>Send it</button></form>",
     "unseen": f"""<head><title>{OTHER}</title><style>p{{}}</style><script>a="</p>"</script>

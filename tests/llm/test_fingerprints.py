@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shoptide.llm.__main__ import main
 from shoptide.llm.fingerprints import likeness, text_fingerprints, weighted_fingerprints
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, stored
 from tests.support import final_plan
 
 MANY = 4000
@@ -62,3 +63,15 @@ def test_odd_rows(documents):
     assert text_fingerprints(documents([])).collect() == []
     with pytest.raises(ValueError, match="multiple"):
         text_fingerprints(documents([]), samples=5)
+
+
+def test_the_command_gives_copies_one_fingerprint(spark, sample_data, tmp_path):
+    command = ["fingerprint", sample_data, str(tmp_path / "prints.parquet")]
+    main(command)
+    prints = dict(stored(str(tmp_path), "prints", "doc_id", "fingerprint"))
+    texts = dict(stored(sample_data, "documents", "doc_id", "text"))
+    distinct = len(set(texts.values()))
+    assert len({(text, prints[n]) for n, text in texts.items()}) == distinct
+    assert len(set(prints.values())) > 0.95 * distinct
+    with pytest.raises(FileExistsError):
+        main(command)
