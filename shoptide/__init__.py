@@ -1,3 +1,3 @@
 """Shopper analytics for a marketplace's sale day, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

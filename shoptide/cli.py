@@ -26,6 +26,7 @@ from shoptide.session import settings as session_settings
 from shoptide.session import start_session
 from shoptide.sources.catalog import FORMAT_OPTIONS
 from shoptide.sources.folders import require_absent
+from shoptide.sources.scratch import release
 from shoptide.sources.sinks import write_csv, write_table
 from shoptide.sources.tables import Tables, read_table
 from shoptide.sources.text import LINE_SEP_SETTING
@@ -206,7 +207,8 @@ def _young_merchants(spark: SparkSession, args: Namespace) -> None:
 def _buyer_shares(spark: SparkSession, args: Namespace) -> None:
     """Report the gender and age shares of the day's buyers."""
     options = _from_arguments(reports.ReportOptions, args)
-    reports.write_buyer_shares(spark, args.log_files, args.profile_files, args.output, options)
+    files = args.log_files, args.profile_files
+    release(reports.write_buyer_shares(spark, *files, args.output, options))
 
 
 def _buyer_shares_sql(spark: SparkSession, args: Namespace) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Up to this many keys are broadcast, which makes a hash table of at most about 250 MB.
 MAX_BROADCAST_KEYS = 4_000_000
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 SALTS = 8
 _NO_PARTITION_LIMIT = 2**31 - 1
 
@@ -46,9 +47,10 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     """Drop rows whose key is not in ``wanted``, ahead of work that a later join filters exactly.
 
     Few keys are broadcast as hashes, which on rare occasions lets a row of another key through.
-    More keys go through a :func:`salted_join`.
+    More keys, or any in a session that has turned broadcasts off, go through a :func:`salted_join`.
     """
-    if wanted.count() <= MAX_BROADCAST_KEYS:
+    may_broadcast = not rows.sparkSession.conf.get(BROADCAST_SETTING).startswith("-")
+    if may_broadcast and wanted.count() <= MAX_BROADCAST_KEYS:
         hashes = F.broadcast(wanted.select(key_hash(on).alias("wanted_hash")))
         return rows.join(hashes, key_hash(on) == F.col("wanted_hash"), "left_semi")
     keys = wanted.select(*on).distinct().hint("merge")

@@ -37,6 +37,8 @@ class Buckets:
     def by_hash(cls, spark: SparkSession, path: str, count: int, order: Sequence[str]) -> "Buckets":
         """By the first column of ``order``. The store at ``path`` keeps the count it began with."""
         if not numbered_folders(spark, path, "buckets"):
+            if matching_paths(spark, f"{literal_path(path)}/*/snapshots"):
+                raise FileExistsError(f"{path} holds a store without buckets. Start a new one.")
             make_folder(spark, f"{path}/buckets={count}")
         return cls(F.xxhash64(order[0]), numbered_folders(spark, path, "buckets")[0], order)
 

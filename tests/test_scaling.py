@@ -96,7 +96,8 @@ def test_floods_of_one_pair_and_of_its_profile_multiply_as_counts(spark, hot_use
 )
 def test_too_many_pairs_are_not_broadcast(spark, hostile_data, monkeypatch, query, sql):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
-    result = query(spark, hostile_data)
+    with settings(spark, {joins.BROADCAST_SETTING: 1}):
+        result = query(spark, hostile_data)
     assert_matches_sql(result, hostile_data, sql)
     assert not re.search("Broadcast|Cartesian|Python|Pandas", final_plan(result))
 

@@ -157,3 +157,8 @@ class TestActivityStore:
             assert len({Path(file).parents[1] for file in stored.read().inputFiles()}) <= 2
         assert len(store.facets.superseded()) == 6
         assert_matches_sql(store.read(), hostile_data, PAIR_ACTIVITY_REFRESH_SQL)
+
+    def test_a_store_without_buckets_is_refused(self, spark, tmp_path):
+        (tmp_path / "counts" / "snapshots").mkdir(parents=True)
+        with pytest.raises(FileExistsError, match="without buckets"):
+            ActivityStore(spark, str(tmp_path))
