@@ -10,6 +10,7 @@ A Bloom filter of the benchmark's seeds keeps nearly all clean text out of the s
 a fixed limit; a benchmark that overfills it lets more windows through and changes no result.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -123,7 +124,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     misses = F.size(F.filter(differences, lambda differs: differs))
     closeness = F.struct(misses.alias("misses"), F.col("item_id").isNull(), "item_id")
     verified = (
-        skew_join(seeds, known, "seed")
+        _candidates(seeds, known, overlap)
         .where(misses * overlap.window <= overlap.substitutions * F.size("words"))
         .groupBy("words")
         .agg(F.min(closeness)["item_id"].alias("item_id"))
@@ -132,6 +133,33 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     return skew_join(hits, verified, "words").select(*KEY, "start", end.alias("end"), "item_id")
 
 
+def _candidates(seeds: DataFrame, known: DataFrame, overlap: Overlap) -> DataFrame:
+    """Join the documents' windows with the benchmark's on their ``seed``.
+
+    Items that fill in one template crowd a seed, and every hit would meet them all. There, finer
+    masks take over, which ignore only as many words as may differ. All of such a seed's windows
+    match, so the one of the lowest item stands for the rest.
+    """
+    sizes = range(overlap.substitutions + 1)
+    n_masks = sum(math.comb(overlap.window, size) for size in sizes)
+    crowded = known.groupBy("seed").count().where(F.col("count") > n_masks).select("seed")
+    if crowded.isEmpty():
+        return skew_join(seeds, known, "seed")
+    masks = [list(mask) for size in sizes for mask in combinations(range(overlap.window), size)]
+
+    def refined(windows: DataFrame, words: str) -> DataFrame:
+        seen = F.filter(words, lambda _, place: ~F.array_contains("ignored", place))
+        busy = skew_join(windows, crowded, "seed", "left_semi").drop("seed").distinct()
+        masked = busy.withColumn("ignored", F.explode(F.lit(masks)))
+        return masked.select(*busy.columns, F.xxhash64("ignored", seen).alias("seed"))
+
+    lowest = F.min(F.struct(F.col("item_id").isNull(), "item_id", "item_words")).alias("lowest")
+    delegates = refined(known, "item_words").groupBy("seed").agg(lowest)
+    fine = skew_join(refined(seeds, "words"), delegates, "seed")
+    coarse = skew_join(seeds, skew_join(known, crowded, "seed", "left_anti"), "seed")
+    return coarse.unionByName(fine.select("seed", "words", "lowest.item_id", "lowest.item_words"))
+
+
 def _bloom_filter(known: DataFrame, n_seeds: int) -> np.ndarray:
     """The filter's 64-bit cells. The executors fill them, and each one comes back at most once."""
     bits = min(MAX_FILTER_BITS, FILTER_BITS_PER_SEED << n_seeds.bit_length())

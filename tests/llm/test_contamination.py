@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptide.llm import contamination, queries
 from shoptide.llm.contamination import Overlap, drop_contaminated, mark_contamination
@@ -39,6 +40,26 @@ def test_random_texts_match_brute_force(documents, table, monkeypatch, filter_bi
     assert 10 < sum(count > 0 for _, count, _ in expected) < 100
 
 
+def test_items_that_fill_in_one_template_match_brute_force(documents, table):
+    chance, overlap = random.Random(3), Overlap(window=8, substitutions=1, min_words=8)
+    texts = ["a b {} c d {} e f".format(*chance.choices(range(60), k=2)) for _ in range(200)]
+    items, docs = list(enumerate(texts[:40])), list(enumerate(texts[30:]))
+    marked = mark_contamination(documents(docs), table(items, ITEMS), overlap)
+    expected = [(n, *brute_force(text, items, overlap)) for n, text in docs]
+    assert rows(marked.select("doc_id", "n_words_matched", "item_ids")) == expected
+
+
+def test_a_template_on_both_sides_is_not_paired_up(spark):
+    """Pairing would compare 400 million windows."""
+
+    def fillings(name: str):
+        text = F.concat_ws("", F.lit(f"{prose(12, 1)} {name}"), "id")
+        return spark.range(20_000).select("id", text).toDF(name, "text")
+
+    marked = mark_contamination(fillings("doc_id"), fillings("item_id"), Overlap(substitutions=1))
+    assert rows(marked.groupBy("item_ids").count()) == [([0], 20_000)]
+
+
 def test_any_two_substitutions_are_tolerated_and_no_three(documents, table):
     item = words(13, seed=1)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
