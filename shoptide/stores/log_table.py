@@ -75,6 +75,8 @@ class LogTable:
             return offered
         state = F.struct("size", "modified")
         loaded = self.spark.read.schema(LOADED_FILES).parquet(*lists)
+        if not loaded.where(F.isnull("size")).isEmpty():
+            raise FileExistsError(f"{self.loads.path} lists its files in an older form.")
         compared = offered.join(loaded.select("file", state.alias("loaded")), "file", "left")
         changed = compared.where(state != F.col("loaded"))
         count, example = changed.agg(F.count("*"), F.min("file")).first()
