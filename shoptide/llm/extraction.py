@@ -9,6 +9,7 @@ shows which element holds the article. That element's edges count as good neighb
 keeps its short first and last lines, and a language without listed stop words is not lost.
 """
 
+import re
 from collections.abc import Iterable, Sequence, Set
 from dataclasses import replace
 from enum import Enum
@@ -27,6 +28,11 @@ MAX_LINK_DENSITY = 0.5
 SHORT_BLOCK, LONG_BLOCK = 70, 200
 # Shares of stop words.
 SOME_PROSE, PLAIN_PROSE = 0.12, 0.2
+# An element that opens with such a line holds the readers' comments.
+COMMENTS_TITLE = re.compile(
+    r"(\d+ )?(reader )?(comments|responses|kommentare|commentaires|comentarios)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 # A doubtful block lacks stop words, or is short and has a link. It is bad unless it lies in an
 # article, where it may be a table, code or another language.
@@ -51,7 +57,8 @@ def main_text(html: str, stop_words: Set[str] = STOP_WORDS) -> str:
     """The main text of one page."""
     blocks, regions = split_page(html)
     labels = [_judge_alone(block, stop_words) for block in blocks]
-    in_furniture = _depths(_furniture(_Page(blocks, labels), regions), len(blocks))
+    comments = [region for region in regions if COMMENTS_TITLE.fullmatch(blocks[region.start].text)]
+    in_furniture = _depths(comments + _furniture(_Page(blocks, labels), regions), len(blocks))
     labels = [Label.BAD if out else label for label, out in zip(labels, in_furniture, strict=True)]
     articles = _articles(_Page(blocks, labels), regions)
     if not articles:
@@ -161,8 +168,7 @@ def _articles(page: _Page, regions: Sequence[Region]) -> list[Region]:
     """The regions that hold the article, in page order, if the markup shows any.
 
     First choice are the declared articles, then the declared main part. Those with under a fifth of
-    the prose and no headline are teasers. The last resort is the innermost element that has a
-    headline with some body of text.
+    the prose and no headline are teasers.
     """
     declared = [
         region
@@ -172,17 +178,25 @@ def _articles(page: _Page, regions: Sequence[Region]) -> list[Region]:
         and (page.headlines.of(region) or page.prose.share(region) >= 1 / 5)
     ]
     articles = [region for region in declared if region.hint is Hint.ARTICLE]
-    if declared:
-        first, *others = _outermost([*filter(page.headlines.of, articles)] or articles or declared)
+    titled = list(filter(page.headlines.of, articles))
+    chosen = _outermost(titled or articles or declared or _implied_article(page, regions))
+    if chosen and not page.headlines.of(chosen[0]):
         # The headline may stand just above its article.
-        wider = replace(first, start=max(first.start - 1, 0))
-        is_above = page.headlines.of(wider) and not page.headlines.of(first)
-        return [wider if is_above else first, *others]
-    for region in regions:
-        has_body = page.paragraphs.of(region) > 2 or page.text.share(region) > 1 / 3
-        if page.headlines.of(region) and 1 < region.size < page.size and has_body:
-            return [region]
-    return []
+        wider = replace(chosen[0], start=max(chosen[0].start - 1, 0))
+        chosen[0] = wider if page.headlines.of(wider) else chosen[0]
+    return chosen
+
+
+def _implied_article(page: _Page, regions: Sequence[Region]) -> list[Region]:
+    """The innermost element with a headline and a body, named as content, or with all the prose."""
+    parts = [region for region in regions if 1 < region.size < page.size]
+    with_body = [r for r in parts if page.paragraphs.of(r) > 2 or page.text.share(r) > 1 / 3]
+    guesses = [
+        *filter(page.headlines.of, with_body),
+        *(r for r in parts if r.hint is Hint.CONTENT and page.text.share(r) > 1 / 2),
+        *(r for r in parts if page.paragraphs.of(r) and page.prose.share(r) == 1),
+    ]
+    return guesses[:1]
 
 
 def _outermost(regions: Sequence[Region]) -> list[Region]:

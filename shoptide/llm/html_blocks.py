@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from enum import Enum, auto
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start and end a block.
@@ -34,7 +34,7 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo recommended related replies reply share sharing
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Words that make a header the article's own.
+# Words in classes or ids that mark the article, or a header as the article's own.
 CONTENT_WORDS = frozenset("article content entry post story".split())
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
 ENDS_IMPLIED = {
@@ -47,6 +47,19 @@ ENDS_IMPLIED = {
 }
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A comment, a declaration or a tag. As in a browser, one that is never closed runs to the end of
+# the page, so the scan is linear. Python's own parser takes quadratic time on such pages.
+MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
+    | <(?P<closes>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>?""",
+    re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Elements whose content is no markup, each with what ends it.
+RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[^>]*>?|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea")
+}
+# Too long for Python to read as a number.
 HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
@@ -56,6 +69,8 @@ class Hint(Enum):
     NONE = auto()
     ARTICLE = auto()
     MAIN = auto()
+    # Named like an article, which is weaker than being declared one.
+    CONTENT = auto()
     # May head the site, or the article.
     HEADER = auto()
     # A form, or named like furniture. Pages also put these around a whole article.
@@ -99,11 +114,21 @@ class _Element:
 
 def split_page(html: str) -> tuple[list[Block], list[Region]]:
     """The page's blocks in order, and the regions that hold any, inner ones before outer ones."""
-    splitter = _Splitter()
-    # Python's parser refuses odd marked sections and huge references, which browsers take for
-    # comments and for an unknown character.
-    html = HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_["))
-    splitter.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    splitter, position = _Splitter(), 0
+    html = HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).removeprefix("\N{BYTE ORDER MARK}")
+    while found := MARKUP.search(html, position):
+        splitter.text(unescape(html[position : found.start()]))
+        tag, position = (found["tag"] or "").lower(), found.end()
+        if found["closes"]:
+            splitter.end_tag(tag)
+        elif tag in RAW_TEXT_ENDS and not found["rest"].endswith("/"):
+            position = RAW_TEXT_ENDS[tag].search(html, position).end()
+        elif tag:
+            pairs = ATTRIBUTE.findall(found["rest"])
+            splitter.start_tag(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+            if tag in SILENT_TAGS and found["rest"].endswith("/"):
+                splitter.end_tag(tag)
+    splitter.text(unescape(html[position:]))
     splitter.close()
     return splitter.blocks, splitter.regions
 
@@ -123,12 +148,15 @@ def _hint(tag: str, attributes: dict[str, str]) -> Hint:
         return Hint.HEADER
     if "article" in (tag, role):
         return Hint.ARTICLE
-    return Hint.MAIN if "main" in (tag, role) else Hint.NONE
+    if "main" in (tag, role):
+        return Hint.MAIN
+    return Hint.CONTENT if words & CONTENT_WORDS else Hint.NONE
+
 
+class _Splitter:
+    """Takes a page's tags and texts in order, and tracks which elements are open."""
 
-class _Splitter(HTMLParser):
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.regions: list[Region] = []
         self._stack = [_Element("")]
@@ -137,7 +165,7 @@ class _Splitter(HTMLParser):
         self._linked = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             self._break_line()
         elif tag in BLOCK_TAGS and not self._stack[-1].is_silent:
@@ -145,25 +173,24 @@ class _Splitter(HTMLParser):
         if tag in BLOCK_TAGS:
             self._close_implied(tag)
         if tag not in VOID_TAGS:
-            self._push(tag, {name: value or "" for name, value in attrs})
+            self._push(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self._open[tag]:
             while self._pop() != tag:
                 pass
         elif tag == "p":
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         element = self._stack[-1]
         if not element.is_silent:
             self._pieces.append(data)
-            self._after_break &= data.isspace()
+            self._after_break &= not data.strip()
             if element.is_link:
                 self._linked += len("".join(data.split()))
 
     def close(self) -> None:
-        super().close()
         while len(self._stack) > 1:
             self._pop()
         self._end_block()
@@ -172,13 +199,13 @@ class _Splitter(HTMLParser):
         """One line break is a space, and two in a row end the block."""
         if self._after_break:
             self._end_block()
-        self.handle_data(" ")
+        self.text(" ")
         self._after_break = True
 
     def _close_implied(self, tag: str) -> None:
         ended = ENDS_IMPLIED.get(tag, ())
         while (enclosing := self._enclosing_tag()) == "p" or enclosing in ended:
-            self.handle_endtag(enclosing)
+            self.end_tag(enclosing)
 
     def _enclosing_tag(self) -> str:
         return self._stack[self._stack[-1].block_depth].tag

@@ -31,6 +31,10 @@ LAYOUTS = {
     "headline above": f"<main><h1>Big news</h1><article>{BODY}</article><p>{OTHER}</main>",
     "own header": f"""<div class=header>Site</div><div><div class=post-header><h1>Big news</h1>
         </div><div>{BODY}</div></div><div>{OTHER}</div>""",
+    "named content": f"{MENU}<div id=content><h2>Big news</h2>{BODY}</div><div>{OTHER}</div>",
+    "line breaks": f"{MENU}<div>Big news<br><br>{ONE}<br><br>Short one.<br/><br/>{TWO}</div>© Us",
+    "titled comments": f"<main>{STORY}<section><h2>3 comments</h2><p>{OTHER}</section></main>",
+    "odd attributes": f"""<P title="a > b">x<svg/><ARTICLE data-x='</article>' it's>{STORY}""",
     "teasers": f"<article><p>See also this</article><article>{STORY}</article><article>{OTHER}",
     "whole page in a form": f"<form>{MENU}<div>{STORY}</div><button>Send it</button></form>",
     "unseen": f"""<head><title>{OTHER}</title><style>p{{}}</style><script>a="</p>"</script>
@@ -74,6 +78,11 @@ def test_broken_markup_gives_tidy_lines(pieces):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", '<a b="', "<script>"])
+def test_markup_that_is_never_closed_takes_linear_time(opening):
+    assert main_text(f"<article>{ONE}{opening * 200_000}") == ONE
+
+
 def test_odd_rows(table):
     schema = "page_id long, html string, text int"
     deep = "<article>" + f"<div><b>{ONE}" * 5000 + f"&#{'9' * 5000};"
