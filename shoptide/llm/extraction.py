@@ -57,8 +57,7 @@ def main_text(html: str, stop_words: Set[str] = STOP_WORDS) -> str:
     """The main text of one page."""
     blocks, regions = split_page(html)
     labels = [_judge_alone(block, stop_words) for block in blocks]
-    comments = [region for region in regions if COMMENTS_TITLE.fullmatch(blocks[region.start].text)]
-    in_furniture = _depths(comments + _furniture(_Page(blocks, labels), regions), len(blocks))
+    in_furniture = _depths(_furniture(_Page(blocks, labels), regions), len(blocks))
     labels = [Label.BAD if out else label for label, out in zip(labels, in_furniture, strict=True)]
     articles = _articles(_Page(blocks, labels), regions)
     if not articles:
@@ -131,7 +130,7 @@ class _Page:
     def __init__(self, blocks: Sequence[Block], labels: Sequence[Label]) -> None:
         judged = list(zip(blocks, labels, strict=True))
         prose = Label.GOOD, Label.NEAR_GOOD
-        self.size = len(blocks)
+        self.blocks, self.size = blocks, len(blocks)
         self.headlines = _Tally(b.tag == "h1" and label is not Label.BAD for b, label in judged)
         self.paragraphs = _Tally(label is Label.GOOD for label in labels)
         self.prose = _Tally(len(b.text) * (label in prose) for b, label in judged)
@@ -147,6 +146,8 @@ def _furniture(page: _Page, regions: Sequence[Region]) -> list[Region]:
 
     def is_dropped(region: Region) -> bool:
         has_headline, share = page.headlines.of(region) > 0, page.prose.share(region)
+        if COMMENTS_TITLE.fullmatch(page.blocks[region.start].text) and share < 1:
+            return not has_headline
         if region.hint is Hint.ARTICLE:
             # By the HTML standard, an article within an article is a comment on it.
             return nesting[region.start] > 1 and not has_headline and share < 1

@@ -9,8 +9,8 @@ back. The rules are those of the unigram decoders in ``sentencepiece`` and ``tok
   vocabulary has byte pieces. Otherwise a run of such characters is one unknown token.
 - The strings of control tokens are ordinary text, and no start or end token is added.
 
-Scores add up in double precision, as in ``tokenizers``. The single precision of ``sentencepiece``
-can round a near tie the other way.
+Scores add up in double precision, as in ``tokenizers``. In its single precision,
+``sentencepiece`` can miss the best path, and often does if some pieces score as low as -1e9.
 """
 
 import math

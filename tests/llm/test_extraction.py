@@ -34,6 +34,7 @@ LAYOUTS = {
     "named content": f"{MENU}<div id=content><h2>Big news</h2>{BODY}</div><div>{OTHER}</div>",
     "line breaks": f"{MENU}<div>Big news<br><br>{ONE}<br><br>Short one.<br/><br/>{TWO}</div>© Us",
     "titled comments": f"<main>{STORY}<section><h2>3 comments</h2><p>{OTHER}</section></main>",
+    "comment count": f"<article><p><a href=#c>3 comments</a></p>{STORY}</article><p>{OTHER}",
     "odd attributes": f"""<P title="a > b">x<svg/><ARTICLE data-x='</article>' it's>{STORY}""",
     "teasers": f"<article><p>See also this</article><article>{STORY}</article><article>{OTHER}",
     "whole page in a form": f"<form>{MENU}<div>{STORY}</div><button>Send it</button></form>",

@@ -56,6 +56,16 @@ def test_ties_and_unknown_characters_go_as_in_sentencepiece(seed, letters):
         assert counter.count(text) == len(decoder.encode(text)), text
 
 
+def test_a_real_vocabulary_counts_as_in_sentencepiece(sample_data, model_path):
+    """Its scores of -1e9 would swamp single precision, so both sides get milder ones."""
+    as_unigram = bytes([0x12, 2, 0x18, 1])
+    stored_model = Path(model_path).read_bytes()
+    proto = stored_model.replace(struct.pack("<f", -1e9), struct.pack("<f", -5e4)) + as_unigram
+    counter, decoder = PieceCounter(proto), SentencePieceProcessor(model_proto=proto)
+    for (text,) in stored(sample_data, "documents", "text"):
+        assert counter.count(text) == len(decoder.encode(text))
+
+
 def test_the_query_counts_the_sample_corpus(spark, sample_data, decode):
     docs = stored(sample_data, "documents", "doc_id", "text")
     expected = [(n, decode(text)) for n, text in sorted(docs)]
