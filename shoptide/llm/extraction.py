@@ -6,7 +6,8 @@ inherit from their nearest decided neighbours.
 
 The markup sets the scene for both. It names furniture such as menus and comments, and it often
 shows which element holds the article. That element's edges count as good neighbours, so an article
-keeps its short first and last lines, and a language without listed stop words is not lost.
+keeps its short first and last lines, and a language without listed stop words is not lost. Where no
+element is declared the article, its headline points to it: an ``h1``, or the page's title repeated.
 """
 
 import re
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Sequence, Set
 from dataclasses import replace
 from enum import Enum
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,20 @@ SHORT_BLOCK, LONG_BLOCK = 70, 200
 SOME_PROSE, PLAIN_PROSE = 0.12, 0.2
 # An element that opens with such a line holds the readers' comments.
 COMMENTS_TITLE = re.compile(
-    r"(\d+ )?(reader )?(comments|responses|kommentare|commentaires|comentarios)( \(\d+\))?:?",
+    r"(\d+ )?(reader )?(comments|responses|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"|(leave|add|post) a (comment|reply):?",
     re.IGNORECASE,
 )
-
-# A doubtful block lacks stop words, or is short and has a link. It is bad unless it lies in an
-# article, where it may be a table, code or another language.
+# And one that opens with this holds a single comment.
+COMMENT_BYLINE = re.compile(".{1,60} (wrote|says|replied|commented):")
+ADVERT_LABEL = re.compile("advertisement|sponsored|anzeige|publicité|publicidad", re.IGNORECASE)
+# How legal notices begin. They read like prose.
+NOTICE = re.compile(r"(?i)©|copyright (©|\(c\)|\d{4})|(we|this (web)?site) uses? cookies")
+# What stands between the headline and the site's name in a title.
+TITLE_SEPARATOR = re.compile(" (?:[-–—|·»]|::) ")
+
+# A doubtful block lacks stop words, is short and has a link, or begins like a notice. It is bad
+# unless it lies in an article, where it may be a table, code or another language.
 Label = Enum("Label", "BAD DOUBTFUL SHORT NEAR_GOOD GOOD")
 ON_A_BARE_PAGE = {Label.DOUBTFUL: Label.BAD}
 IN_AN_ARTICLE = {Label.DOUBTFUL: Label.NEAR_GOOD, Label.SHORT: Label.NEAR_GOOD}
@@ -55,9 +64,11 @@ def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> Da
 
 def main_text(html: str, stop_words: Set[str] = STOP_WORDS) -> str:
     """The main text of one page."""
-    blocks, regions = split_page(html)
+    title, blocks, regions = split_page(html)
+    blocks = _with_titled_headline(blocks, title)
     labels = [_judge_alone(block, stop_words) for block in blocks]
-    in_furniture = _depths(_furniture(_Page(blocks, labels), regions), len(blocks))
+    page = _Page(blocks, labels)
+    in_furniture = _depths(_furniture(page, regions) + _loose_comments(page, regions), page.size)
     labels = [Label.BAD if out else label for label, out in zip(labels, in_furniture, strict=True)]
     articles = _articles(_Page(blocks, labels), regions)
     if not articles:
@@ -68,10 +79,32 @@ def main_text(html: str, stop_words: Set[str] = STOP_WORDS) -> str:
     return "\n".join(_inherit([blocks[n] for n in places], lenient, Label.GOOD))
 
 
+def _with_titled_headline(blocks: list[Block], title: str) -> list[Block]:
+    """Make a block that repeats the title the only headline, if it leads more text than any h1."""
+    parts = TITLE_SEPARATOR.split(title)
+    names = {title, parts[0], max(parts, key=len)}
+    places = [
+        place
+        for place, block in enumerate(blocks)
+        if block.is_headline
+        or (block.text in names and (block.tag in HEADINGS or not block.link_density))
+    ]
+    text_led = {
+        start: sum(len(block.text) * (1 - block.link_density) for block in blocks[start + 1 : end])
+        for start, end in pairwise([*places, len(blocks)])
+    }
+    best = max(places, key=text_led.get, default=None)
+    if best is None or blocks[best].is_headline:
+        return blocks
+    return [replace(block, is_headline=place == best) for place, block in enumerate(blocks)]
+
+
 def _judge_alone(block: Block, stop_words: Set[str]) -> Label:
     if block.link_density > MAX_LINK_DENSITY:
         # A headline often links to its own article.
-        return Label.DOUBTFUL if block.tag == "h1" else Label.BAD
+        return Label.DOUBTFUL if block.is_headline else Label.BAD
+    if NOTICE.match(block.text):
+        return Label.DOUBTFUL
     if len(block.text) < SHORT_BLOCK:
         return Label.DOUBTFUL if block.link_density else Label.SHORT
     words = block.text.lower().split()
@@ -131,7 +164,7 @@ class _Page:
         judged = list(zip(blocks, labels, strict=True))
         prose = Label.GOOD, Label.NEAR_GOOD
         self.blocks, self.size = blocks, len(blocks)
-        self.headlines = _Tally(b.tag == "h1" and label is not Label.BAD for b, label in judged)
+        self.headlines = _Tally(b.is_headline and label is not Label.BAD for b, label in judged)
         self.paragraphs = _Tally(label is Label.GOOD for label in labels)
         self.prose = _Tally(len(b.text) * (label in prose) for b, label in judged)
         self.text = _Tally(len(b.text) * (label is not Label.BAD) for b, label in judged)
@@ -146,7 +179,9 @@ def _furniture(page: _Page, regions: Sequence[Region]) -> list[Region]:
 
     def is_dropped(region: Region) -> bool:
         has_headline, share = page.headlines.of(region) > 0, page.prose.share(region)
-        if COMMENTS_TITLE.fullmatch(page.blocks[region.start].text) and share < 1:
+        opening = page.blocks[region.start].text
+        telltale = COMMENT_BYLINE if region.size > 1 else ADVERT_LABEL
+        if (COMMENTS_TITLE.fullmatch(opening) or telltale.fullmatch(opening)) and share < 1:
             return not has_headline
         if region.hint is Hint.ARTICLE:
             # By the HTML standard, an article within an article is a comment on it.
@@ -165,6 +200,27 @@ def _furniture(page: _Page, regions: Sequence[Region]) -> list[Region]:
     return list(filter(is_dropped, regions))
 
 
+def _loose_comments(page: _Page, regions: Sequence[Region]) -> list[Region]:
+    """Comments that follow an article's text with a heading, but without an element of their own.
+
+    They reach to the next heading of the same or a higher rank.
+    """
+    openings = {region.start for region in regions if region.size > 1}
+    sections: list[Region] = []
+    headline, section = None, None
+    for place, block in enumerate(page.blocks):
+        is_heading = block.tag in HEADINGS
+        if section and (block.is_headline or (is_heading and block.tag <= section.tag)):
+            sections.append(replace(section, end=place))
+            section = None
+        if block.is_headline:
+            headline = Region(block.tag, Hint.NONE, place)
+        elif headline and not section and is_heading and place not in openings:
+            if COMMENTS_TITLE.fullmatch(block.text) and page.prose.of(replace(headline, end=place)):
+                section = Region(block.tag, Hint.FURNITURE, place, page.size)
+    return [*sections, section] if section else sections
+
+
 def _articles(page: _Page, regions: Sequence[Region]) -> list[Region]:
     """The regions that hold the article, in page order, if the markup shows any.
 

@@ -34,6 +34,8 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo recommended related replies reply share sharing
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# These mark it even inside a longer word, such as "commentlist".
+FURNITURE_STEMS = re.compile("adsby|advert|comment(?!ary)|cookie|disqus|footer|newsletter|sidebar")
 # Words in classes or ids that mark the article, or a header as the article's own.
 CONTENT_WORDS = frozenset("article content entry post story".split())
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
@@ -99,6 +101,7 @@ class Block:
     text: str
     tag: str
     link_density: float
+    is_headline: bool
 
 
 @dataclass(frozen=True)
@@ -112,8 +115,8 @@ class _Element:
     is_link: bool = False
 
 
-def split_page(html: str) -> tuple[list[Block], list[Region]]:
-    """The page's blocks in order, and the regions that hold any, inner ones before outer ones."""
+def split_page(html: str) -> tuple[str, list[Block], list[Region]]:
+    """The page's title, its blocks in order, and the regions that hold any, inner ones first."""
     splitter, position = _Splitter(), 0
     html = HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).removeprefix("\N{BYTE ORDER MARK}")
     while found := MARKUP.search(html, position):
@@ -130,7 +133,7 @@ def split_page(html: str) -> tuple[list[Block], list[Region]]:
                 splitter.end_tag(tag)
     splitter.text(unescape(html[position:]))
     splitter.close()
-    return splitter.blocks, splitter.regions
+    return " ".join("".join(splitter.title).split()), splitter.blocks, splitter.regions
 
 
 def _hint(tag: str, attributes: dict[str, str]) -> Hint:
@@ -141,8 +144,10 @@ def _hint(tag: str, attributes: dict[str, str]) -> Hint:
         return Hint.NONE
     # A heading's id is usually just its text.
     anchor = "" if tag in HEADINGS else attributes.get("id", "")
-    words = {word.lower() for word in NAME_WORD.findall(f"{attributes.get('class', '')} {anchor}")}
-    if tag == "form" or words & FURNITURE_WORDS:
+    label = attributes.get("aria-label", "") if tag in ("div", "section") else ""
+    names = " ".join([attributes.get("class", ""), attributes.get("itemprop", ""), anchor, label])
+    words = {word.lower() for word in NAME_WORD.findall(names)}
+    if tag == "form" or words & FURNITURE_WORDS or FURNITURE_STEMS.search(names.lower()):
         return Hint.SUSPECT
     if "header" in (tag, *words) and tag not in HEADINGS and not words & CONTENT_WORDS:
         return Hint.HEADER
@@ -157,6 +162,7 @@ class _Splitter:
     """Takes a page's tags and texts in order, and tracks which elements are open."""
 
     def __init__(self) -> None:
+        self.title: list[str] = []
         self.blocks: list[Block] = []
         self.regions: list[Region] = []
         self._stack = [_Element("")]
@@ -184,7 +190,9 @@ class _Splitter:
 
     def text(self, data: str) -> None:
         element = self._stack[-1]
-        if not element.is_silent:
+        if element.tag == "title" and not self._open["svg"]:
+            self.title.append(data)
+        elif not element.is_silent:
             self._pieces.append(data)
             self._after_break &= not data.strip()
             if element.is_link:
@@ -240,7 +248,7 @@ class _Splitter:
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            text = " ".join(words)
+            text, tag = " ".join(words), self._enclosing_tag()
             density = self._linked / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, self._enclosing_tag(), density))
+            self.blocks.append(Block(text, tag, density, is_headline=tag == "h1"))
         self._pieces, self._linked, self._after_break = [], 0, False

@@ -16,6 +16,9 @@ ONE, TWO, OTHER = prose(60, 1), prose(60, 2), prose(70, 3)
 BODY = f"<p>{ONE}</p><p>Short one.</p><p>{TWO}</p>"
 STORY = f"<h1>Big news</h1>{BODY}"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/x'>All the other pages</a></ul>"
+TITLE = "<title>Big news | The Site</title>"
+TITLED_STORY = f"<h2>Big news</h2>{BODY}"
+COMMENTS = f"<div><b>A reader</b> wrote:<p>{OTHER}</div>" * 3
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>
         <section><p>{OTHER}</section></main><aside>{OTHER}</aside><footer>{OTHER}</footer>""",
@@ -41,6 +44,26 @@ LAYOUTS = {
     "unseen": f"""<head><title>{OTHER}</title><style>p{{}}</style><script>a="</p>"</script>
         <body><!-- {OTHER} --><article>{STORY}<p hidden>{OTHER}<p style='display: none'>{OTHER}
         <noscript><p>{OTHER}</p></noscript><svg><text>x</text></svg>""",
+    "lesser headline": f"{TITLE}<div>{MENU}</div><div>{TITLED_STORY}</div><div>{OTHER}</div>© Us",
+    "site name as h1": f"""{TITLE}<div><div><h1>The Site</h1>{MENU}</div><div>{TITLED_STORY}</div>
+        <div><p>{OTHER}</div></div><div>© Us</div>""",
+    "headline without a heading": f"""{TITLE}<table><tr><td>{MENU}<td><div><b>Big news</b></div>
+        {BODY}<td>{OTHER}<tr><td>© Us</table>""",
+    "title is the site": f"<title>Us</title><div><p>Us<p>{OTHER}</div><div>{STORY}</div><p>Us",
+    "title in a trail": f"{TITLE}<ol><li>Home<li>Big news</ol><div>{TITLED_STORY}</div>{OTHER}",
+    "article named like furniture": f"""{TITLE}<div class=header><h1>Site</h1></div>
+        <article class='post comments-open'>{TITLED_STORY}</article><div>{OTHER}</div>""",
+    "wrapped lesser headline": f"""{TITLE}<div class=with-sidebar><div>{TITLED_STORY}</div>
+        <div class=sidebar>{OTHER}</div></div>© Us""",
+    "lesser headline in a form": f"{TITLE}<p>Skip</p><form>{MENU}<div>{TITLED_STORY}</div></form>",
+    "comments as articles": f"{TITLE}<article>{TITLED_STORY}</article><article>{OTHER}</article>",
+    "loose comments": f"<article>{STORY}<h3>Comments (2)</h3><p>{OTHER}<h4>Me</h4><p>{OTHER}",
+    "reply box": f"<main>{STORY}<div><h3>Leave a reply</h3><p>{OTHER}</div></main>",
+    "comments with bylines": f"<main><div>{STORY}</div><div>{COMMENTS}</div></main>",
+    "advert label": f"<article><h1>Big news</h1><div>Advertisement</div>{BODY}</article>",
+    "bare notices": f"<div>We use cookies {OTHER}</div>{STORY}<div>Copyright 2020 {OTHER}</div>",
+    "other names": f"""<main>{STORY}<ol class=commentlist><li>{OTHER}</ol>
+        <div itemprop=comment>{OTHER}</div><section aria-label=Related>{OTHER}</section></main>""",
 }
 
 
@@ -56,6 +79,13 @@ def test_undecided_blocks_follow_their_nearest_decided_neighbours():
     assert main_text(page).split("\n") == [middling, "kept", ONE, "A heading", TWO]
 
 
+def test_an_article_keeps_what_only_looks_like_furniture():
+    page = f"""<article><h1>Big news</h1><p>The mayor wrote:</p><p class=commentary>{ONE}</p>
+        <h2>Comments</h2><p>{OTHER}<h2>Update</h2><p>{TWO}<p>© 2020 The author</article>"""
+    expected = ["Big news", "The mayor wrote:", ONE, "Update", TWO, "© 2020 The author"]
+    assert main_text(page).split("\n") == expected
+
+
 def test_text_is_decoded_and_spaced():
     page = """<article><p> A&amp;B &lt;i&gt; caf&eacute;&#x21;&nbsp;un<b>bro</b>ken\t
         <a href=x>link</a><br>next<br> <br>block<ul><li>one<li>two</ul>
@@ -69,7 +99,8 @@ def test_text_is_decoded_and_spaced():
     st.lists(
         st.sampled_from(
             """<p> </p> <article> </article> <h1> <li> <td> <br> <nav> <form> <header> </div> <div>
-            <svg> <script> <![ <!-- <? < > &# &#x110000; & word""".split()
+            <title> </title> <h2> Comments <svg> <script>
+            <![ <!-- <? < > &# &#x110000; & word""".split()
             + [" ", "\n", "<a href=x>", ONE]
         )
     )
