@@ -25,8 +25,11 @@ BEFORE, AFTER = r"(?<![A-Za-z0-9_])(?<!\d\.)", r"(?:(?![A-Za-z0-9_]|\.\d)|(?=T\d
 MONTH_NAME = (
     "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 )
+SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 YEAR = r"(?:19|20)\d\d"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# Four symbols of an account. One must be a digit, which tells them from the next word.
+ACCOUNT_GROUP = r"(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4})"
 
 # Takes a list of symbols and the list of their radices to the permuted symbols.
 Permutation = Callable[[Column, Column], Column]
@@ -59,7 +62,7 @@ def restore(docs: DataFrame, secret: str) -> DataFrame:
     """Undo :func:`pseudonymise`.
 
     A date's pseudonym may fit two layouts, as 11/12/1990 does. It is then read month first and
-    comes back with leading zeros.
+    comes back with leading zeros. One in May comes back with its month's name in full.
     """
     return _rewritten(docs, secret, direction=-1)
 
@@ -90,7 +93,7 @@ def feistel(key: str, direction: int, symbols: Column, radices: Column) -> Colum
 def _rewritten(docs: DataFrame, secret: str, direction: int) -> DataFrame:
     if not secret:
         raise ValueError("Pseudonyms need a secret.")
-    shapes = "|".join(form.context + form.shape for form in FORMATS)
+    shapes = "|".join(dict.fromkeys(form.context + form.shape for form in FORMATS))
     anything = f"{BEFORE}(?:{shapes}){AFTER}"
 
     def replacement(value: Column) -> Column:
@@ -215,9 +218,11 @@ def _permuted_above(
 
 
 def _token(value: Column, permute: Permutation) -> Column:
+    """Keeps the case, which has no part in the pseudonym."""
     nibbles = F.transform(F.split(value, ""), lambda digit: F.conv(digit, 16, 10))
     moved = permute(nibbles, F.array_repeat(F.lit(16), F.length(value)))
-    return F.lower(F.array_join(F.transform(moved, F.hex), ""))
+    written = F.array_join(F.transform(moved, F.hex), "")
+    return let(written, lambda upper: F.when(value.rlike("[A-F]"), upper).otherwise(F.lower(upper)))
 
 
 def _date(layout: str, value: Column, permute: Permutation) -> Column:
@@ -232,8 +237,8 @@ def _date(layout: str, value: Column, permute: Permutation) -> Column:
 # Where two formats fit, the first one that finds the value valid wins.
 FORMATS = [
     Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]+", _email),
-    Format("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){1,6}(?: ?\d{1,3})?", _iban),
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Format("iban", rf"[A-Z]{{2}}\d\d ?[A-Z0-9]{{4}}{ACCOUNT_GROUP}{{1,6}}(?: ?\d{{1,3}})?", _iban),
+    Format("card", r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _ssn),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
     Format("phone", r"\+1(?:[ .-]?\d){10}", _phone),
@@ -244,13 +249,18 @@ FORMATS = [
     Format("date", rf"\d\d/\d\d/{YEAR}", partial(_date, "MM/dd/yyyy")),
     Format("date", rf"\d\d/\d\d/{YEAR}", partial(_date, "dd/MM/yyyy")),
     Format("date", rf"\d\d?/\d\d?/{YEAR}", partial(_date, "M/d/yyyy")),
+    Format("date", rf"\d\d?/\d\d?/{YEAR}", partial(_date, "d/M/yyyy")),
     Format("date", rf"\d\d\.\d\d\.{YEAR}", partial(_date, "dd.MM.yyyy")),
+    Format("date", rf"\d\d?\.\d\d?\.{YEAR}", partial(_date, "d.M.yyyy")),
+    Format("date", rf"\d\d-\d\d-{YEAR}", partial(_date, "dd-MM-yyyy")),
     Format("date", rf"\d\d? {MONTH_NAME} {YEAR}", partial(_date, "d MMMM yyyy")),
     Format("date", rf"{MONTH_NAME} \d\d?, {YEAR}", partial(_date, "MMMM d, yyyy")),
+    Format("date", rf"\d\d? {SHORT_MONTH} {YEAR}", partial(_date, "d MMM yyyy")),
+    Format("date", rf"{SHORT_MONTH} \d\d?, {YEAR}", partial(_date, "MMM d, yyyy")),
     Format(
         "token",
-        "[0-9a-f]{32,128}",
+        "(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})",
         _token,
-        context=r"""(?=[0-9a-f]{32})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)""",
+        context=r"""(?=[0-9a-fA-F]{32})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)""",
     ),
 ]

@@ -19,6 +19,8 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "9000000000000001": "card",
+    "FR14 2004 1010 0505 0001 3M02 606": "iban",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "123-45-6789": "ssn",
@@ -82,6 +84,22 @@ def test_equal_values_stay_linked_in_any_layout_and_document(rewritten):
     assert list(rewritten.values())[-1].text == f"É ({', '.join(new.values())})."
 
 
+def test_a_token_keeps_its_case_and_its_link(documents):
+    lower = f'token = "{"0f" * 20}"'
+    masked = pseudonymise(documents([(1, lower), (2, lower.upper())]), SECRET).collect()
+    assert lower != masked[0].text and masked[0].text.upper() == masked[1].text
+    restored = restore(documents([row[:2] for row in masked]), SECRET).collect()
+    assert [row.text for row in restored] == [lower, lower.upper()]
+
+
+def test_short_date_layouts_get_the_same_day(documents, rewritten):
+    layouts = {"29/2/2000": "%d/%m/%Y", "29.2.2000": "%d.%m.%Y", "29-02-2000": "%d-%m-%Y"}
+    layouts |= {"29 Feb 2000": "%d %b %Y", "Feb 29, 2000": "%b %d, %Y"}
+    texts = [row.text for row in pseudonymise(documents(enumerate(layouts)), SECRET).collect()]
+    days = set(map(datetime.strptime, texts, layouts.values()))
+    assert days == {datetime.fromisoformat(rewritten["2000-02-29"].text)}
+
+
 def test_values_that_fail_validation_are_left_alone(rewritten):
     assert (rewritten[CLEAN].text, rewritten[CLEAN].n_replaced) == (CLEAN, 0)
 
@@ -117,7 +135,7 @@ def test_odd_rows(documents, rewritten):
 
 
 def test_no_personal_value_of_the_sample_corpus_survives(spark, sample_data):
-    private = r"\b\d{16}\b|\S+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}|[0-9a-f]{40}"
+    private = r"\b\d{16}\b|\S+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}|[0-9a-fA-F]{40}"
     texts = dict(stored(sample_data, "documents", "doc_id", "text"))
     result = queries.pseudonymised_texts(spark, sample_data)
     assert not re.search("Python|Arrow|Exchange", final_plan(result))
