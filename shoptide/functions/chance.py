@@ -6,7 +6,8 @@ They do not depend on row order or partitioning, so a rerun or a retried task ch
 import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import mul
+from itertools import accumulate
+from operator import add, mul
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ DOUBLE_BITS = 53
 POISSON_TRIES = 80
 # Stirling's series is taken this far beyond k + 1, where it is exact to 11 digits.
 STIRLING_SHIFT = 8
+# The distribution function of a Poisson draw with mean 1, as far as a double can tell it from 1.
+UNIT_POISSON = list(accumulate(1 / math.e / math.factorial(k) for k in range(18)))
 
 
 def random_part(key: Sequence[str], parts: int, seed: int) -> Column:
@@ -30,10 +33,17 @@ def uniform(key: Sequence[Column | str], seed: int) -> Column:
 
 
 def poisson(mean: Column, chance: Column) -> Column:
-    """Turn a :func:`uniform` number into a Poisson draw, at one cost for any whole ``mean`` from 1.
+    """Turn a :func:`uniform` number into an exact Poisson draw, for any whole ``mean`` from 1.
 
-    This is rejection by the ratio of uniforms (Stadlober, 1990), which approximates nothing.
+    Draws add up. The first unit of the mean, which is all that most rows have, is read from a
+    table, and the rest is drawn at a cost that does not grow with it.
     """
+    first = reduce(add, ((chance >= step).cast("long") for step in UNIT_POISSON))
+    return first + F.when(mean > 1, _poisson_by_rejection(mean - 1, chance)).otherwise(0)
+
+
+def _poisson_by_rejection(mean: Column, chance: Column) -> Column:
+    """The ratio of uniforms (Stadlober, 1990), which approximates nothing."""
     centre = mean + 0.5
     half_width = F.sqrt(centre * 2 / math.e) + 1.5 - math.sqrt(3 / math.e)
 
