@@ -1,8 +1,9 @@
 """Scratch space in the folder that the cluster shares through ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -13,6 +14,7 @@ from shoptide.sources.folders import locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +53,21 @@ def materialize(table: DataFrame) -> DataFrame:
     return _through_parquet(table.sparkSession, table)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and free the tables that it stored on the way."""
+    working: list[str] = []
+    outer = _working_folders.set(working)
+    try:
+        try:
+            result = build()
+        finally:
+            _working_folders.reset(outer)
+        return _through_parquet(spark, result)
+    finally:
+        for folder in working:
+            _remove(spark, folder)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that :func:`materialize` returned. Any other table is left alone."""
     for table in tables:
@@ -77,6 +94,7 @@ def _through_parquet(spark: SparkSession, table: DataFrame) -> DataFrame:
         raise
     copy = spark.read.schema(table.schema).parquet(f"{folder}/rows")
     _own_folders[copy] = folder
+    _working_folders.get([]).append(folder)
     return copy
 
 
