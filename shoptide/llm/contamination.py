@@ -34,7 +34,7 @@ from shoptide.llm.documents import (
     without,
 )
 from shoptide.operators.joins import skew_join
-from shoptide.sources.scratch import materialize
+from shoptide.sources.scratch import materialize, materialize_result
 
 TOKEN = re.compile(r"\w+")
 WINDOWS = "start long, words array<long>, seeds array<long>"
@@ -80,10 +80,9 @@ def mark_contamination(
     benchmark marks nothing, and no documents give no rows. Repeated rows and extra columns follow
     :mod:`shoptide.llm.documents`.
     """
-    matches = materialize(_matching_windows(docs, benchmark, overlap))
-    items = matches.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    findings = materialize_result(docs.sparkSession, partial(_findings, docs, benchmark, overlap))
     spans = F.coalesce("spans", F.array())
-    return attach(docs, materialize(merged_spans(matches).join(items, KEY))).withColumns(
+    return attach(docs, findings).withColumns(
         {
             "contaminated": F.col("spans").isNotNull(),
             "spans": spans,
@@ -97,8 +96,18 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = DEFAULT_OVERLAP
 ) -> DataFrame:
     """The rows that :func:`mark_contamination` finds clean, unchanged."""
-    matches = _matching_windows(docs, benchmark, overlap)
-    return without(docs, materialize(matches.select(*KEY).distinct()))
+
+    def contaminated() -> DataFrame:
+        return _matching_windows(docs, benchmark, overlap).select(*KEY).distinct()
+
+    return without(docs, materialize_result(docs.sparkSession, contaminated))
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """``KEY, spans, item_ids`` for each document with a matching window."""
+    matches = materialize(_matching_windows(docs, benchmark, overlap))
+    items = matches.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return merged_spans(matches).join(items, KEY)
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:

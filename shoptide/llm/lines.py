@@ -24,7 +24,7 @@ from shoptide.llm.arrays import GOLDEN, portions, scramble, token_hashes
 from shoptide.llm.documents import KEY, attach, key_columns, let, releasing_shuffles, whole_text
 from shoptide.operators.joins import narrow_to, skew_join
 from shoptide.operators.ranking import rank_all
-from shoptide.sources.scratch import materialize, materialized
+from shoptide.sources.scratch import materialize, materialize_result, materialized
 
 PLACE = [*KEY, "line_no"]
 VARIANTS_PER_BATCH = 2**17
@@ -97,10 +97,17 @@ def repeated_lines(docs: DataFrame, bound: EditBound = ONE_WORD) -> DataFrame:
             F.any_value("parts").alias("parts"),
         )
         with materialized(spark, grouped) as distinct:
-            copied = distinct.where(F.col("copies") > 1).select("digest", "earliest")
-            equal = skew_join(lines, copied, "digest").where(F.struct(*PLACE) != F.col("earliest"))
-            alike = _near_repeats(_fetch(texts, _sharing_a_part(distinct)), bound)
-            return materialize(equal.select(*PLACE).union(alike).distinct())
+            return materialize_result(spark, partial(_repeats, texts, lines, distinct, bound))
+
+
+def _repeats(
+    texts: DataFrame, lines: DataFrame, distinct: DataFrame, bound: EditBound
+) -> DataFrame:
+    """The places of the lines that equal an earlier one, and of the distinct ones that are near."""
+    copied = distinct.where(F.col("copies") > 1).select("digest", "earliest")
+    equal = skew_join(lines, copied, "digest").where(F.struct(*PLACE) != F.col("earliest"))
+    alike = _near_repeats(_fetch(texts, _sharing_a_part(distinct)), bound)
+    return equal.select(*PLACE).union(alike).distinct()
 
 
 def _describe(batches: Iterator[pa.RecordBatch], bound: EditBound) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,7 @@ from shoptide.llm.documents import (
 )
 from shoptide.llm.run_index import RunIndex
 from shoptide.operators.joins import skew_join
-from shoptide.sources.scratch import materialize, materialized
+from shoptide.sources.scratch import materialize, materialized, release
 
 PIECE = [*KEY, "start"]
 PIECE_SCHEMA = "id_key long, text_key long, start long"
@@ -82,6 +82,7 @@ def remove_repeated_passages(
                     f"{PIECE_SCHEMA}, end long, data binary",
                 )
             )
+            release(routes)
             marks.append(verdicts.where(F.col("data").isNull()).drop("data"))
             pieces = verdicts.where(F.col("data").isNotNull()).drop("end")
 
