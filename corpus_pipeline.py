@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 given. Odd rows are treated as :mod:`shoptide.llm.documents` describes, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shoptide.llm.lines import remove_repeated_lines
 from shoptide.llm.mixing import repeat_copies
 from shoptide.llm.queries import MIN_QUALITY, corpus_table, learned_quality, standard_mix
 from shoptide.llm.simhash import drop_near_duplicates
-from shoptide.sources.scratch import materialize, release
+from shoptide.sources.scratch import materialize_result, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet until the next one is."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet until the next one is.
+
+    A stage's working tables are freed as soon as its result is stored.
+    """
     docs = corpus_table(spark, sf_dir)
     with releasing_shuffles(spark):
         for _, stage in STAGES:
-            spent, docs = docs, materialize(stage(spark, docs, sf_dir))
+            spent, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir))
             release(spent)
     return docs
