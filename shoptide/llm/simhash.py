@@ -82,7 +82,9 @@ def close_pairs(points: DataFrame, max_distance: int = 2, segments: int = SEGMEN
     right = _cells_around(embedded, max_distance // 2, segments).toDF("b", "cell")
     a, b = F.col("a"), F.col("b")
     is_close = (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)
-    return skew_join(left, right, "cell").where(is_close).select(a, b).distinct()
+    # Spark sizes both sides by their points and not by the dozens of cells that each one visits.
+    # Left to itself it would gather a gigabyte of cells in one place, to broadcast them.
+    return skew_join(left, right.hint("merge"), "cell").where(is_close).select(a, b).distinct()
 
 
 def _cells_around(points: DataFrame, radius: int, segments: int) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoptide.llm import queries
+from shoptide.llm import queries, simhash
 from shoptide.sources.scratch import materialize
 from tests.llm.corpus import stored
 from tests.support import assert_same_rows, rows
@@ -61,3 +61,17 @@ def test_lost_executors_change_nothing(spark, sample_data, query):
         troubled = query(spark, sample_data).collect()
     assert len(calm) > 500
     assert_same_rows(troubled, calm)
+
+
+def test_deduplication_never_broadcasts_the_cells_of_its_grid(spark, documents, monkeypatch):
+    plans, components = [], simhash.connected_components
+
+    def watched(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", watched)
+    docs = documents([(1, "ba co du"), (2, "Ba co du"), (3, "fe gi ho")])
+    kept = corpus_pipeline.deduplicate_documents(spark, docs, "")
+    assert rows(kept.select("doc_id")) == [(1,), (3,)]
+    assert plans and "Broadcast" not in plans[0]
