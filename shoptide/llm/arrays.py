@@ -40,3 +40,24 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """Each row of a matrix of hashes as a list of signed 64-bit numbers."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))
+
+
+def group_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first row, and each one that differs from the row before it in any column."""
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(opens)
+
+
+def packed(records: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """The records from each start to the next as one binary value."""
+    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All records of a :func:`packed` column, and the row that each came from."""
+    counts = pc.binary_length(column).to_numpy() // layout.itemsize
+    records = np.frombuffer(b"".join(column.to_pylist()), layout)
+    return records, np.repeat(np.arange(len(column)), counts)

@@ -87,8 +87,8 @@ def _prefix_ranks(text: np.ndarray) -> list[np.ndarray]:
     tied, rows, keys = np.arange(size), np.arange(size, dtype=np.int32), text
     rank, levels = np.empty(size, np.int32), []
     while len(tied):
-        order = np.argsort(keys)
-        tied, opens = tied[order], _changes(keys[order])
+        keys, order = _sorted(keys)
+        tied, opens = tied[order], _changes(keys)
         groups = np.maximum.accumulate(rows * opens)
         rank[tied] = groups
         undecided = np.flatnonzero(~(opens & np.roll(opens, -1)))
@@ -98,6 +98,18 @@ def _prefix_ranks(text: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and where each was. Sorting both as one number is several times faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    both = np.left_shift(keys, bits, dtype=np.int64)
+    both |= np.arange(len(keys))
+    both.sort()
+    return both >> bits, both & (2**bits - 1)
+
+
 def _common_prefixes(levels: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     lengths = np.zeros(len(left), np.int64)
     for level in reversed(range(len(levels) - 1)):

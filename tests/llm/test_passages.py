@@ -92,3 +92,25 @@ def test_the_query_digests_the_sample_corpus(spark, sample_data):
         (n, sizes[n], sizes[n] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for n, (spans, kept) in brute_force(docs, 100).items()
     ]
+
+
+def test_text_that_cannot_match_stays_out_of_the_index(monkeypatch):
+    indexed, index = [], RunIndex.of
+    monkeypatch.setattr(RunIndex, "of", lambda strings: indexed.extend(strings) or index(strings))
+    shared = prose(40, 0).encode()
+    pieces = [((n, 0, 0), shared + f"{n}{prose(40, n)}".encode(), False) for n in (1, 2, 3)]
+    found = passages._verdicts(pieces, 100).select(["id_key", "start", "end"]).to_pylist()
+    assert [tuple(row.values()) for row in found] == [(n, 0, len(shared)) for n in (2, 3)]
+    assert indexed == [shared]
+
+
+def test_anchors_meet_across_many_blocks(documents):
+    docs = [(n, f"{prose(30, n % 9)} {prose(30, 100 + n)} {prose(30, n % 4)}") for n in range(60)]
+    found = remove_repeated_passages(documents(docs + docs[:9]).repartition(7))
+    assert outcome(found) == brute_force(docs, 100)
+
+
+def test_a_shard_too_large_for_packed_sort_keys():
+    data = random.Random(0).randbytes(2**21)
+    seen = RunIndex.of([data, data[:110]]).seen_before(100)
+    assert np.flatnonzero(seen).tolist() == list(range(2**21 + 1, 2**21 + 12))
