@@ -9,8 +9,9 @@ from xxhash import xxh64_intdigest
 
 from shoptide.llm import queries
 from shoptide.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from shoptide.sources.scratch import materialize
 from tests.llm.corpus import prose, stored
-from tests.support import rows
+from tests.support import final_plan, rows
 
 
 def fingerprint(text: str | None) -> int:
@@ -58,3 +59,9 @@ def test_odd_rows(documents):
     assert kept.columns == table.columns
     assert rows(kept.select("doc_id")) == [(None,), (1,), (4,), (5,), (5,), (6,)]
     assert near_duplicate_groups(documents([])).collect() == []
+
+
+def test_the_cells_of_a_small_table_of_points_are_not_broadcast(table):
+    points = materialize(table(zip(range(50)), "fingerprint long"))
+    plan = final_plan(close_pairs(points))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
