@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.jobs.repeat_buyers import train_forest
-from shoptide.operators.features import weighted_training_rows
+from shoptide.ml.forest import Forest
 from shoptide.plans import sql_parts as sql
+from shoptide.plans.models import stored_examples
 from shoptide.session import side_by_side
 from shoptide.sources.folders import size_in_bytes
 from shoptide.sources.scratch import scratch_folder
@@ -125,7 +126,10 @@ def stream_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the forest, then score the sale day's buyers as their actions arrive."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark)
     model_path = f"{folder}/model"
-    train = partial(train_forest, weighted_training_rows(*tables.training_inputs), model_path)
+
+    def train() -> Forest | None:
+        return train_forest(stored_examples(spark, data_dir), model_path)
+
     prepare = partial(LivePairScores, spark, folder, model_path, tables.log, tables.profiles)
     forest, job = side_by_side(spark, [train, prepare])
     return job.read() if forest is None else _drain(job, data_dir)

@@ -218,3 +218,8 @@ def test_live_scores_equal_batch_scores(
     expected = rows(score_pairs(forest, features).select(*PAIR, "total_logs", "prob"))
     assert len({prob for *_, prob in expected}) > 1
     assert_same_rows(run_anew().collect(), expected)
+
+
+def test_live_scores_are_empty_without_training_rows(spark, empty_data):
+    scores = live.stream_pair_scores(spark, empty_data)
+    assert scores.columns == [*PAIR, "total_logs", "prob"] and rows(scores) == []
