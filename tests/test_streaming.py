@@ -223,3 +223,13 @@ def test_live_scores_equal_batch_scores(
 def test_live_scores_are_empty_without_training_rows(spark, empty_data):
     scores = live.stream_pair_scores(spark, empty_data)
     assert scores.columns == [*PAIR, "total_logs", "prob"] and rows(scores) == []
+
+
+def test_the_whole_live_job_trains_and_scores_every_buyer(spark, hostile_data):
+    tables = Tables(spark, hostile_data)
+    actions = complete_actions(tables.feed.distinct()).select(*LOG.names)
+    features = scoring_features(purchases(actions), tables.log.union(actions), tables.profiles)
+    scored = score_pairs(fit_forest(stored_examples(spark, hostile_data)), features)
+    expected = rows(scored.select(*PAIR, "total_logs", "prob"))
+    assert len({prob for *_, prob in expected}) > 1
+    assert_same_rows(live.stream_pair_scores(spark, hostile_data).collect(), expected)
