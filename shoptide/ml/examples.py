@@ -27,13 +27,16 @@ ROWS_PER_TASK = 8000
 MAX_FIT_ROWS = 500_000
 
 
-def laid_out_for_fitting(distinct_rows: DataFrame, size: int) -> DataFrame:
+def laid_out_for_fitting(
+    distinct_rows: DataFrame, size: int, max_tasks: int | None = None
+) -> DataFrame:
     """The ``size`` rows in partitions and an order that follow from the data alone.
 
     A seed repeats a fit only on the same layout, so this way neither the cluster's size nor a lost
     executor changes a model.
     """
     tasks, columns = max(1, math.ceil(size / ROWS_PER_TASK)), distinct_rows.columns
+    tasks = min(tasks, max_tasks or tasks)
     return distinct_rows.repartition(tasks, *columns).sortWithinPartitions(*columns)
 
 
@@ -96,22 +99,30 @@ class Examples:
         rows = Counter({key: count for key, count in self.rows.items() if first <= key[0] <= last})
         return Examples(self.table.where(F.col("fold").between(first, last)), rows)
 
-    def fit(self, learner: JavaEstimator, max_rows: int = MAX_FIT_ROWS, seed: int = 0) -> JavaModel:
+    def fit(
+        self,
+        learner: JavaEstimator,
+        max_rows: int = MAX_FIT_ROWS,
+        seed: int = 0,
+        max_tasks: int | None = None,
+    ) -> JavaModel:
         """Fit an MLlib classifier on :meth:`instances`."""
-        model = learner.setParams(**LEARNER_COLUMNS).fit(self.instances(max_rows, seed))
+        model = learner.setParams(**LEARNER_COLUMNS).fit(self.instances(max_rows, seed, max_tasks))
         return without_summary(self.spark, model)
 
-    def instances(self, max_rows: int = MAX_FIT_ROWS, seed: int = 0) -> DataFrame:
+    def instances(
+        self, max_rows: int = MAX_FIT_ROWS, seed: int = 0, max_tasks: int | None = None
+    ) -> DataFrame:
         """``vector, label`` for every training row, or for about ``max_rows`` if there are more.
 
         All rows have the same chance, and a seeded hash decides. Each copy is a row of its own, so
-        that a bootstrap draws it on its own.
+        that a bootstrap draws it on its own. ``max_tasks`` changes the layout, and never the rows.
         """
         size, columns = min(self.n_rows, max_rows), ["fold", "truth", "features"]
         expected = F.col("copies") * (size / max(self.n_rows, 1))
         drawn = F.floor(expected) + (uniform(columns, seed) < expected % 1).cast("long")
         numbers = F.when(drawn > 0, F.sequence(F.lit(1), drawn))
-        rows = laid_out_for_fitting(self.table.select(*columns, F.explode(numbers)), size)
+        rows = laid_out_for_fitting(self.table.select(*columns, F.explode(numbers)), size, max_tasks)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         label = is_positive().cast("double").alias("label", metadata=two_classes)
         return rows.select(feature_vector(), label)

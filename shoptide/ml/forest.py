@@ -25,6 +25,9 @@ from shoptide.sources.tables import small_table
 
 Forest = RandomForestClassificationModel
 
+FEW_TASKS = 3
+FULL_TASK_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -48,6 +51,15 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
+def forest_tasks(rows: int) -> int:
+    """The most tasks over which it pays to grow or apply a forest: a few, unless each is full.
+
+    A task builds and shuffles a histogram for every node, or loads every node, whether it has rows
+    there or not. Deep trees gain nodes with the rows, so small tasks cost the square of the rows.
+    """
+    return max(FEW_TASKS, rows // FULL_TASK_ROWS)
+
+
 def fit_forest(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) -> Forest | None:
     """The forest for these examples, or None if there are none."""
     if not examples.n_rows:
@@ -62,7 +74,8 @@ def fit_forest(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) ->
         # Without the cache, every level ships all trees so far to every task.
         cacheNodeIds=True,
     )
-    return examples.fit(learner, settings.max_rows, settings.seed)
+    max_tasks = forest_tasks(min(examples.n_rows, settings.max_rows))
+    return examples.fit(learner, settings.max_rows, settings.seed, max_tasks)
 
 
 def save_forest(spark: SparkSession, forest: Forest, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptide.codes import PAIR
 from shoptide.functions.votes import as_sign, yes_votes
 from shoptide.ml.examples import Examples
-from shoptide.ml.forest import DEFAULT_FOREST, ForestSettings, fit_forest, with_votes
+from shoptide.ml.forest import DEFAULT_FOREST, ForestSettings, fit_forest, forest_tasks, with_votes
 from shoptide.operators.evaluation import fold_metrics, sweep_summary, wins_vote
 from shoptide.operators.joins import skew_join
 from shoptide.operators.resampling import FOLDS, fold_of_pair
@@ -31,8 +31,9 @@ def cross_predict(examples: Examples, trials: Sequence[Trial]) -> DataFrame:
     """
 
     def predict(trial: Trial, fold: int) -> DataFrame:
-        held_out = examples.table.where(F.col("fold") == fold)
-        return materialize(trial(examples.without_fold(fold), held_out))
+        held_out = examples.in_folds(fold, fold)
+        rows = held_out.table.coalesce(forest_tasks(held_out.n_rows))
+        return materialize(trial(examples.without_fold(fold), rows))
 
     fits = [partial(predict, trial, fold) for trial in trials for fold in examples.folds or [0]]
     return reduce(DataFrame.unionByName, side_by_side(examples.spark, fits))

@@ -9,6 +9,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from shoptide.jobs import repeat_buyers
 from shoptide.ml import comparison, logistic, validation
@@ -322,3 +323,22 @@ def test_nothing_to_learn_from(table, truths):
 )
 def test_no_training_rows_give_no_scores(spark, tmp_path, query):
     assert rows(query(spark, write_tables(tmp_path, test_pairs=[(1, 1)]))) == []
+
+
+@pytest.fixture
+def forest_widths(monkeypatch) -> list[int]:
+    """The tasks of each forest fit, with a few dozen rows laid out as if they were very many."""
+    widths, fit = [], RandomForestClassifier.fit
+
+    def watched(learner, instances):
+        widths.append(instances.rdd.getNumPartitions())
+        return fit(learner, instances)
+
+    monkeypatch.setattr("shoptide.ml.examples.ROWS_PER_TASK", 10)
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched)
+    return widths
+
+
+def test_calibration_grows_its_forests_in_few_tasks(table, forest_widths):
+    bins = comparison.calibration(Examples.of(table(made_up_rows(60), TRAINING))).collect()
+    assert sum(row.n_rows for row in bins) == 60 and forest_widths == [3] * 5
