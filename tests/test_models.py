@@ -342,3 +342,8 @@ def forest_widths(monkeypatch) -> list[int]:
 def test_calibration_grows_its_forests_in_few_tasks(table, forest_widths):
     bins = comparison.calibration(Examples.of(table(made_up_rows(60), TRAINING))).collect()
     assert sum(row.n_rows for row in bins) == 60 and forest_widths == [3] * 5
+
+
+def test_held_out_votes_come_from_forests_in_few_tasks(table, forest_widths):
+    votes = validation.held_out_predictions(table(made_up_rows(60), TRAINING))
+    assert votes.count() == 60 and forest_widths == [3] * 5
