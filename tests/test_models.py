@@ -347,3 +347,9 @@ def test_calibration_grows_its_forests_in_few_tasks(table, forest_widths):
 def test_held_out_votes_come_from_forests_in_few_tasks(table, forest_widths):
     votes = validation.held_out_predictions(table(made_up_rows(60), TRAINING))
     assert votes.count() == 60 and forest_widths == [3] * 5
+
+
+def test_the_saved_forest_is_grown_in_few_tasks(table, forest_widths, tmp_path):
+    examples = Examples.of(table(made_up_rows(60), TRAINING))
+    repeat_buyers.train_forest(examples, str(tmp_path / "model"))
+    assert forest_widths == [3]
