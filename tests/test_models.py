@@ -353,3 +353,8 @@ def test_the_saved_forest_is_grown_in_few_tasks(table, forest_widths, tmp_path):
     examples = Examples.of(table(made_up_rows(60), TRAINING))
     repeat_buyers.train_forest(examples, str(tmp_path / "model"))
     assert forest_widths == [3]
+
+
+def test_the_comparison_grows_its_forests_in_few_tasks(table, forest_widths):
+    compared = comparison.classifier_comparison(Examples.of(table(made_up_rows(60), TRAINING)))
+    assert compared.count() == 3 and forest_widths == [3] * 5
