@@ -358,3 +358,8 @@ def test_the_saved_forest_is_grown_in_few_tasks(table, forest_widths, tmp_path):
 def test_the_comparison_grows_its_forests_in_few_tasks(table, forest_widths):
     compared = comparison.classifier_comparison(Examples.of(table(made_up_rows(60), TRAINING)))
     assert compared.count() == 3 and forest_widths == [3] * 5
+
+
+def test_the_size_sweep_grows_its_forests_in_few_tasks(table, forest_widths):
+    sweep = validation.size_sweep(Examples.of(table(made_up_rows(60), TRAINING)))
+    assert sweep.count() == 7 and forest_widths == [3] * 5
