@@ -1,6 +1,8 @@
 """The stored activity counts of all pairs, and the merge of newly delivered actions into them."""
 
+import math
 from collections.abc import Collection
+from dataclasses import replace
 from functools import reduce
 from operator import and_
 
@@ -11,11 +13,12 @@ from shoptide.codes import PAIR
 from shoptide.operators.activity import (
     ACTION_COUNTS,
     FACETS,
+    action_counts,
     complete_actions,
     counts_of_facets,
     facets,
 )
-from shoptide.operators.joins import narrow_to
+from shoptide.operators.joins import narrow_to, salted_join
 from shoptide.session import shuffle_partitions
 from shoptide.sources.schemas import ACTIVITY, LOG, LONG, PAIRS, TEXT, schema_of
 from shoptide.sources.scratch import materialized
@@ -29,6 +32,8 @@ STORED_FACETS = schema_of(
 )
 STORED_COUNTS = schema_of(PAIRS, ACTIVITY, state=TEXT)
 HISTORY = 0
+# A task stores about this many actions of the history, and never more of a single user.
+ACTIONS_PER_TASK = 500_000
 
 
 class ActivityStore:
@@ -53,7 +58,7 @@ class ActivityStore:
     def initialise(self, log: DataFrame) -> None:
         """Store the activity of the history. Does nothing the second time."""
         if self.facets.latest_version() < HISTORY:
-            self.facets.replace(HISTORY, facets(complete_actions(log), PAIR))
+            self._store_history(complete_actions(log))
         if self.counts.latest_version() < HISTORY:
             counts = self.facets.read().groupBy(*PAIR).agg(*counts_of_facets())
             self.counts.replace(HISTORY, counts.withColumn("state", F.lit("unchanged")))
@@ -76,6 +81,51 @@ class ActivityStore:
         """The counts, with a ``state`` against the history: inserted, updated or unchanged."""
         return self.counts.read(buckets)
 
+    def _store_history(self, actions: DataFrame) -> None:
+        """Users with too many actions for one task are spread by their facets' values instead."""
+        sizes = actions.groupBy("user_id").count()
+        hot_user = F.when(F.col("count") > ACTIONS_PER_TASK, F.col("user_id")).alias("hot_user")
+        totals = sizes.groupBy(hot_user).sum("count").toDF("user_id", "size")
+        with materialized(actions.sparkSession, totals) as stored:
+            others = F.zeroifnull(F.sum(F.when(F.isnull("user_id"), F.col("size"))))
+            n_hot_users, n_other_actions = stored.select(F.count("user_id"), others).first()
+            spread = []
+            if n_hot_users:
+                hot_users = stored.select("user_id")
+                of_hot_users = salted_join(actions, hot_users, ["user_id"], "left_semi")
+                actions = salted_join(actions, hot_users, ["user_id"], "left_anti")
+                spread.append(self.buckets.deal(facets(of_hot_users, PAIR)))
+            gathered = self._facets_by_bucket(actions, n_other_actions)
+            self.facets.replace(HISTORY, reduce(DataFrame.unionByName, spread, gathered))
+
+    def _facets_by_bucket(self, actions: DataFrame, size: int) -> DataFrame:
+        """The facets of ``size`` actions, each counted in the task that writes it.
+
+        Facets outnumber their actions, so it is the actions that are shuffled, and only once. They
+        are dealt by a *part* of their bucket, which grouping sets would make the planner forget.
+        """
+        cores = actions.sparkSession.sparkContext.defaultParallelism
+        needed = max(cores, math.ceil(size / ACTIONS_PER_TASK))
+        count = self.buckets.count * math.ceil(needed / self.buckets.count)
+        tasks = needed if needed < self.buckets.count else count
+        typed = [F.col(field.name).cast(field.dataType) for field in LOG]
+        null = F.lit(None)
+        one_each = [
+            F.struct(*((F.col(name) if name == own else null).alias(name) for name in FACETS))
+            for own in FACETS
+        ]
+        return (
+            actions.select(*typed)
+            .withColumn("part", replace(self.buckets, count=count).column())
+            .select("part", *PAIR, *FACETS, "action_type")
+            .repartitionById(tasks, "part")
+            .select("part", *PAIR, "action_type", F.inline(F.array(*one_each)))
+            .groupBy("part", *PAIR, *FACETS)
+            .agg(F.count("*").alias("total_logs"), *action_counts())
+            .withColumn("bucket", self.buckets.column())
+            .drop("part")
+        )
+
     def _count_in(self, version: int) -> None:
         records = self.records.changes.read([version])
         if self.facets.latest_version() < version:

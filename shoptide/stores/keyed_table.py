@@ -45,6 +45,10 @@ class Buckets:
     def column(self) -> Column:
         return F.pmod(self.number, self.count).cast("int")
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add the ``bucket``, gathering a small one in one task and splitting a hot one."""
+        return rows.withColumn("bucket", self.column()).hint("rebalance", "bucket")
+
     def of(self, rows: DataFrame) -> list[int]:
         """The buckets that these rows fall into."""
         return [bucket for (bucket,) in rows.select(self.column()).distinct().collect()]
@@ -66,12 +70,15 @@ class Versions:
         return f"{self.path}/version={number}"
 
     def write(self, number: int, rows: DataFrame) -> None:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        """Rows that come with their ``bucket`` are taken as dealt, and are not shuffled again."""
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if self.buckets is None:
-            write_table(rows, self.folder(number))
+            write_table(rows.select(*columns), self.folder(number))
             return
-        # Rebalancing gathers a small bucket in one file and splits a hot one over many tasks.
-        dealt = rows.withColumn("bucket", self.buckets.column()).hint("rebalance", "bucket")
+        if "bucket" in rows.columns:
+            dealt = rows.select(*columns, "bucket")
+        else:
+            dealt = self.buckets.deal(rows.select(*columns))
         in_order = dealt.sortWithinPartitions("bucket", *self.buckets.order)
         with publishing(self.spark, self.folder(number)) as draft:
             in_order.write.partitionBy("bucket").parquet(draft)

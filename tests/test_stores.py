@@ -11,10 +11,10 @@ from shoptide.cli import main
 from shoptide.plans.features import PAIR_ACTIVITY_REFRESH_SQL, PROFILE_UPSERT_SQL
 from shoptide.sources.catalog import declare_table
 from shoptide.sources.folders import publishing
-from shoptide.sources.schemas import PROFILE_UPDATES, PROFILES
+from shoptide.sources.schemas import LOG, PROFILE_UPDATES, PROFILES
 from shoptide.sources.scratch import materialize, release, shared_folder
 from shoptide.sources.tables import Tables
-from shoptide.stores import keyed_table
+from shoptide.stores import activity, keyed_table
 from shoptide.stores.activity import RECORDS, ActivityStore
 from shoptide.stores.keyed_table import KeyedTable
 from shoptide.stores.profiles import ProfileStore
@@ -162,3 +162,26 @@ class TestActivityStore:
         (tmp_path / "counts" / "snapshots").mkdir(parents=True)
         with pytest.raises(FileExistsError, match="without buckets"):
             ActivityStore(spark, str(tmp_path))
+
+
+def test_the_facets_of_the_history_take_one_shuffle(spark, hostile_data, tmp_path, monkeypatch):
+    written, write = [], keyed_table.Versions.write
+    monkeypatch.setattr(
+        keyed_table.Versions, "write", lambda *args: written.append(args[-1]) or write(*args)
+    )
+    ActivityStore(spark, str(tmp_path)).initialise(Tables(spark, hostile_data).log)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in written[0].columns and plan.count("Exchange") == 1
+
+
+def test_a_hot_user_of_the_history_is_counted_exactly(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(activity, "ACTIONS_PER_TASK", 10)
+    log = [(1, n % 7, n % 3, 5, 1, f"110{n % 2}", n % 4) for n in range(40)]
+    log += [(2, 1, 1, 5, 1, "1111", 2)] * 2
+    store = ActivityStore(spark, str(tmp_path), buckets=3)
+    store.initialise(table(log, LOG))
+    store.merge(table([(1, *log[0]), (2, *log[-1])], RECORDS))
+    assert rows(store.read()) == [
+        (1, 5, 41, 7, 3, 2, 11, 10, 10, 10, "updated"),
+        (2, 5, 3, 1, 1, 1, 0, 0, 3, 0, "updated"),
+    ]
