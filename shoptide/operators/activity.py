@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from shoptide.codes import CART, CLICK, FAVOURITE, PAIR, PURCHASE, SALE_DAY
 from shoptide.functions.days import on_day
 from shoptide.functions.nulls import present
+from shoptide.session import settings
 from shoptide.sources.schemas import LOG
+from shoptide.sources.scratch import materialize
 
 DISTINCT_COUNTS = {
     "unique_item_ids": "item_id",
@@ -31,6 +33,8 @@ ACTION_COUNTS = {
     "favourite_times": FAVOURITE,
 }
 FACETS = tuple(DISTINCT_COUNTS.values())
+# About a million actions a task. With four facets each, they take some 300 MB while being counted.
+SMALL_PORTIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 def complete_actions(log: DataFrame) -> DataFrame:
@@ -50,7 +54,10 @@ def facets(actions: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -
     In each row one of the facet columns is set and the others are null.
     """
     columns = [*FACETS, *extra]
-    grouped = actions.groupingSets([[*keys, column] for column in columns], *keys, *columns)
+    # One split of a compressed log has gigabytes of facets. Rebalancing hands a task a bounded
+    # portion of the actions instead, with a group's repeats together and a hot group split up.
+    portions = actions.select(*keys, *columns, "action_type").hint("rebalance", *keys)
+    grouped = portions.groupingSets([[*keys, column] for column in columns], *keys, *columns)
     return grouped.agg(F.count("*").alias("total_logs"), *action_counts())
 
 
@@ -101,7 +108,7 @@ def merchant_activity(log: DataFrame) -> DataFrame:
 def shopper_activity(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
     """The eight counts per user, their number of merchants, and if they buy only on ``day``."""
     only_that_day = F.bool_and(F.when(F.col("purchase_times") > 0, on_day(day)))
-    return (
+    shoppers = (
         facets(complete_actions(log), ["user_id"], extra=["merchant_id"])
         .groupBy("user_id")
         .agg(
@@ -110,3 +117,5 @@ def shopper_activity(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
             F.coalesce(only_that_day, F.lit(False)).alias("sale_only"),
         )
     )
+    with settings(log.sparkSession, SMALL_PORTIONS):
+        return materialize(shoppers)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.operators import demographics, features, joins, popularity
+from shoptide.operators import activity, demographics, features, joins, popularity
 from shoptide.operators.joins import skew_join
 from shoptide.plans import demographics as demographic_plans
 from shoptide.plans import evaluation, loyalty, quality
@@ -150,3 +150,8 @@ def test_groups_are_cut_before_they_are_shuffled(spark, sample_data, query):
 )
 def test_no_forced_broadcast_cross_join_or_python(spark, sample_data, query):
     assert not re.search("Broadcast|Cartesian|Python|Pandas", final_plan(query(spark, sample_data)))
+
+
+def test_facets_are_counted_in_bounded_portions_even_for_a_hot_user(hot_user_log):
+    plan = final_plan(activity.facets(hot_user_log, ["user_id"], extra=["merchant_id"]))
+    assert re.search(r"Expand.*AQEShuffleRead[^\n]*skewed.*REBALANCE", plan, re.DOTALL)
