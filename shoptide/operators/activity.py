@@ -57,7 +57,11 @@ def facets(actions: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -
     # One split of a compressed log has gigabytes of facets. Rebalancing hands a task a bounded
     # portion of the actions instead, with a group's repeats together and a hot group split up.
     portions = actions.select(*keys, *columns, "action_type").hint("rebalance", *keys)
-    grouped = portions.groupingSets([[*keys, column] for column in columns], *keys, *columns)
+    return _count_facets(portions, keys, columns)
+
+
+def _count_facets(actions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    grouped = actions.groupingSets([[*keys, column] for column in columns], *keys, *columns)
     return grouped.agg(F.count("*").alias("total_logs"), *action_counts())
 
 
@@ -88,7 +92,7 @@ def pair_activity(log: DataFrame) -> DataFrame:
 
 def count_pair_actions(actions: DataFrame) -> DataFrame:
     """:func:`pair_activity` of actions that are known to be complete."""
-    return facets(actions, PAIR).groupBy(*PAIR).agg(*counts_of_facets())
+    return _count_facets(actions, PAIR, FACETS).groupBy(*PAIR).agg(*counts_of_facets())
 
 
 def merchant_activity(log: DataFrame) -> DataFrame:
