@@ -2,7 +2,7 @@
 
 The features are small counts, so most rows have many equals. Equal rows are stored once with their
 number of ``copies``: the table then grows far more slowly than the log, and a flood of identical
-rows is one row. The table leaves no row out; only a fit has a bound on the rows it learns from.
+rows is one row. The table leaves no row out, and neither does a fit unless it is asked to sample.
 """
 
 import math
@@ -24,7 +24,8 @@ from shoptide.sources.scratch import materialize
 # The names under which MLlib finds its input.
 LEARNER_COLUMNS = {"featuresCol": "vector", "labelCol": "label"}
 ROWS_PER_TASK = 8000
-MAX_FIT_ROWS = 500_000
+# Up to this many rows, a learner can afford a row for each copy and a deep forest in one process.
+FEW_ROWS = 24_000
 
 
 def laid_out_for_fitting(
@@ -99,10 +100,13 @@ class Examples:
         rows = Counter({key: count for key, count in self.rows.items() if first <= key[0] <= last})
         return Examples(self.table.where(F.col("fold").between(first, last)), rows)
 
+    def sample_size(self, max_rows: int | None) -> int:
+        return self.n_rows if max_rows is None else min(self.n_rows, max_rows)
+
     def fit(
         self,
         learner: JavaEstimator,
-        max_rows: int = MAX_FIT_ROWS,
+        max_rows: int | None = None,
         seed: int = 0,
         max_tasks: int | None = None,
     ) -> JavaModel:
@@ -111,14 +115,14 @@ class Examples:
         return without_summary(self.spark, model)
 
     def instances(
-        self, max_rows: int = MAX_FIT_ROWS, seed: int = 0, max_tasks: int | None = None
+        self, max_rows: int | None = None, seed: int = 0, max_tasks: int | None = None
     ) -> DataFrame:
         """``vector, label`` for every training row, or for about ``max_rows`` if there are more.
 
         All rows have the same chance, and a seeded hash decides. Each copy is a row of its own, so
         that a bootstrap draws it on its own. ``max_tasks`` changes the layout, and never the rows.
         """
-        size, columns = min(self.n_rows, max_rows), ["fold", "truth", "features"]
+        size, columns = self.sample_size(max_rows), ["fold", "truth", "features"]
         expected = F.col("copies") * (size / max(self.n_rows, 1))
         drawn = F.floor(expected) + (uniform(columns, seed) < expected % 1).cast("long")
         numbers = F.when(drawn > 0, F.sequence(F.lit(1), drawn))

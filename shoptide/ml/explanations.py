@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoptide.codes import PAIR
 from shoptide.ml.examples import feature_vector
 from shoptide.ml.forest import Forest, save_forest
+from shoptide.ml.spread_forest import SpreadForest
 from shoptide.operators.features import feature_list
 from shoptide.operators.joins import skew_join
 from shoptide.sources.schemas import DOUBLE, FEATURES, PAIRS, TEXT, schema_of
@@ -33,20 +34,12 @@ def explain_scores(forest: Forest | None, features: DataFrame) -> DataFrame:
     spark = features.sparkSession
     if forest is None:
         return small_table(spark, [], EXPLANATIONS)
-    folder = f"{scratch_folder(spark)}/model"
-    save_forest(spark, forest, folder)
-    leaves = materialize(_leaf_parts(spark.read.parquet(f"{folder}/data")))
-
     pairs = materialize(features.select(*PAIR, feature_list().alias("features")))
-    vectors = pairs.select("features").distinct().select("*", feature_vector())
-    reached = forest.transform(vectors, {forest.leafCol: "leaves"}).select(
-        "features", F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf")
-    )
-    parts = (
-        skew_join(reached, leaves, ["tree", "leaf"], "left")
-        .groupBy("features")
-        .agg(*(F.avg(part).alias(part) for part in PARTS))
-    )
+    distinct = pairs.select("features").distinct()
+    if isinstance(forest, SpreadForest):
+        parts = forest.with_parts(distinct, PARTS)
+    else:
+        parts = _mean_parts(forest, distinct)
     per_feature = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -62,6 +55,23 @@ def explain_scores(forest: Forest | None, features: DataFrame) -> DataFrame:
     )
 
 
+def _mean_parts(forest: Forest, distinct: DataFrame) -> DataFrame:
+    """For distinct ``features``, the ``PARTS`` averaged over the trees of an MLlib forest."""
+    spark = distinct.sparkSession
+    folder = f"{scratch_folder(spark)}/model"
+    save_forest(spark, forest, folder)
+    leaves = materialize(_leaf_parts(spark.read.parquet(f"{folder}/data")))
+    vectors = distinct.select("*", feature_vector())
+    reached = forest.transform(vectors, {forest.leafCol: "leaves"}).select(
+        "features", F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf")
+    )
+    return (
+        skew_join(reached, leaves, ["tree", "leaf"], "left")
+        .groupBy("features")
+        .agg(*(F.avg(part).alias(part) for part in PARTS))
+    )
+
+
 def _leaf_parts(saved_nodes: DataFrame) -> DataFrame:
     """Per ``tree`` and ``leaf``, the ``PARTS`` collected on the way to it.
 

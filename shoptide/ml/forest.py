@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shoptide.codes import PAIR
 from shoptide.functions.votes import as_sign
-from shoptide.ml.examples import MAX_FIT_ROWS, Examples, feature_vector
+from shoptide.ml.examples import FEW_ROWS, Examples, feature_vector
 from shoptide.ml.jvm import with_tree_labels
+from shoptide.ml.spread_forest import SpreadForest
 from shoptide.operators.features import feature_list
 from shoptide.operators.ranking import highest_first, top_k_per_group
 from shoptide.sources.folders import publishing
@@ -23,7 +24,7 @@ from shoptide.sources.schemas import DOUBLE, FEATURES, LONG, TEXT, schema_of
 from shoptide.sources.scratch import materialize
 from shoptide.sources.tables import small_table
 
-Forest = RandomForestClassificationModel
+Forest = RandomForestClassificationModel | SpreadForest
 
 FEW_TASKS = 3
 FULL_TASK_ROWS = 250_000
@@ -36,15 +37,15 @@ class ForestSettings:
     ``max_depth`` defaults to the deepest that MLlib allows, and ``max_features`` is the number of
     features that each split chooses from. ``max_bins`` limits the thresholds tried per feature.
     All are tried once it reaches a feature's number of distinct values and the square root of the
-    number of rows. A fit on more than ``max_rows`` labelled rows learns from a seeded sample of
-    about that many. That alone bounds the model, which every scoring task loads.
+    number of rows. A fit learns from all labelled rows. For a quick trial, ``max_rows`` asks for a
+    forest in memory that learns from a seeded sample of about that many.
     """
 
     trees: int = 15
     max_depth: int = 30
     max_features: int = 3
     max_bins: int = 32
-    max_rows: int = MAX_FIT_ROWS
+    max_rows: int | None = None
     seed: int = 0
 
 
@@ -61,9 +62,16 @@ def forest_tasks(rows: int) -> int:
 
 
 def fit_forest(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) -> Forest | None:
-    """The forest for these examples, or None if there are none."""
+    """The forest for these examples, or None if there are none.
+
+    MLlib holds all nodes in one process and passes over all rows for every few thousand nodes, so
+    it grows only the forests of few rows.
+    """
     if not examples.n_rows:
         return None
+    size = examples.sample_size(settings.max_rows)
+    if size == examples.n_rows > FEW_ROWS:
+        return SpreadForest.fit(examples, settings)
     learner = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
@@ -74,21 +82,30 @@ def fit_forest(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) ->
         # Without the cache, every level ships all trees so far to every task.
         cacheNodeIds=True,
     )
-    max_tasks = forest_tasks(min(examples.n_rows, settings.max_rows))
-    return examples.fit(learner, settings.max_rows, settings.seed, max_tasks)
+    return examples.fit(learner, settings.max_rows, settings.seed, forest_tasks(size))
 
 
 def save_forest(spark: SparkSession, forest: Forest, path: str) -> None:
     with publishing(spark, path) as draft:
-        forest.write().session(spark).save(draft)
+        if isinstance(forest, SpreadForest):
+            forest.save(draft)
+        else:
+            forest.write().session(spark).save(draft)
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest:
-    return Forest.read().session(spark).load(path)
+    if SpreadForest.is_saved_at(spark, path):
+        return SpreadForest.load(spark, path)
+    return RandomForestClassificationModel.read().session(spark).load(path)
 
 
-def with_probability(model: ProbabilisticClassificationModel, rows: DataFrame) -> DataFrame:
+def with_probability(
+    model: ProbabilisticClassificationModel | SpreadForest, rows: DataFrame
+) -> DataFrame:
     """Add ``prob``, the model's chance of a repeat purchase, to rows with a ``features`` list."""
+    if isinstance(model, SpreadForest):
+        total = F.aggregate("shares", F.lit(0.0), lambda so_far, share: so_far + share)
+        return model.with_summary(rows, (total / model.trees).alias("prob"))
     predicted = model.transform(rows.select("*", feature_vector()))
     return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("prob"))
 
@@ -97,6 +114,9 @@ def with_votes(forest: Forest | None, rows: DataFrame) -> DataFrame:
     """Add the list of each tree's ``votes``, 1 or -1. Without a forest the list is empty."""
     if forest is None:
         return rows.withColumn("votes", F.array().cast("array<int>"))
+    if isinstance(forest, SpreadForest):
+        votes = F.transform("shares", lambda share: as_sign(share > 0.5))
+        return forest.with_summary(rows, votes.alias("votes"))
     voted, names = with_tree_labels(forest, rows.select("*", feature_vector()))
     votes = F.transform(F.array(*names), lambda label: as_sign(label > 0))
     return voted.select(*rows.columns, votes.alias("votes"))
@@ -116,7 +136,10 @@ def score_pairs(forest: Forest | None, features: DataFrame) -> DataFrame:
 def feature_importance(examples: Examples, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Each feature's share of the entropy that the forest's splits remove, or 0 if none splits."""
     forest = fit_forest(examples, settings)
-    shares = forest.featureImportances.toArray().tolist() if forest else [0.0] * len(FEATURES)
+    if isinstance(forest, SpreadForest):
+        shares = forest.importances()
+    else:
+        shares = forest.featureImportances.toArray().tolist() if forest else [0.0] * len(FEATURES)
     rows = zip(FEATURES.names, repeat(examples.n_rows), shares, strict=False)
     schema = schema_of(feature=TEXT, n_rows=LONG, importance=DOUBLE)
     return small_table(examples.spark, rows, schema)
