@@ -34,7 +34,7 @@ if TYPE_CHECKING:
 
 # A limb grows from at most this many cells, which take about 50 MB while it does.
 LIMB_CELLS = 100_000
-# Bootstrap samples are drawn for blocks of about this many rows.
+# Bootstrap samples are drawn for blocks of about this many distinct rows.
 BLOCK_ROWS = 50_000
 LIMBS = "limb long, nodes binary, gains array<double>"
 TRUNK = "trees int, settings string, thresholds array<array<double>>, nodes binary"
@@ -197,7 +197,7 @@ def _bootstrap(
         lists = pa.FixedSizeListArray.from_arrays(draws.ravel(), 2 * trees)
         return pa.table({"cell": cells["cell"], "draws": lists.cast(pa.list_(pa.int64()))})
 
-    blocks = math.ceil(examples.n_rows / BLOCK_ROWS)
+    blocks = math.ceil(examples.table.count() / BLOCK_ROWS)
     return (
         examples.table.select(
             _cell(thresholds).alias("cell"),
