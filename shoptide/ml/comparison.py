@@ -19,11 +19,13 @@ PROBABILITY_BANDS = 1024
 
 MODELS = {
     "forest": fit_forest,
-    "boosted_trees": lambda examples: examples.fit(
+    "boosted_trees": lambda examples: examples.fit_weighted(
         GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.2, seed=0)
     ),
     # MLlib halves its regParam.
-    "logistic": lambda examples: examples.fit(LogisticRegression(regParam=2 * RIDGE_PENALTY)),
+    "logistic": lambda examples: examples.fit_weighted(
+        LogisticRegression(regParam=2 * RIDGE_PENALTY)
+    ),
 }
 
 

@@ -19,13 +19,14 @@ from shoptide.ml.jvm import without_summary
 from shoptide.operators.evaluation import is_positive
 from shoptide.operators.resampling import FOLDS, fold_of_pair
 from shoptide.sources.schemas import FEATURES
-from shoptide.sources.scratch import materialize
+from shoptide.sources.scratch import materialize, materialized
 
 # The names under which MLlib finds its input.
 LEARNER_COLUMNS = {"featuresCol": "vector", "labelCol": "label"}
 ROWS_PER_TASK = 8000
 # Up to this many rows, a learner can afford a row for each copy and a deep forest in one process.
 FEW_ROWS = 24_000
+WEIGHTED_ROWS_PER_TASK = 100_000
 
 
 def laid_out_for_fitting(
@@ -114,6 +115,18 @@ class Examples:
         model = learner.setParams(**LEARNER_COLUMNS).fit(self.instances(max_rows, seed, max_tasks))
         return without_summary(self.spark, model)
 
+    def fit_weighted(self, learner: JavaEstimator) -> JavaModel:
+        """Fit a classifier that draws no samples, taking many equal rows as one with a weight."""
+        if self.n_rows <= FEW_ROWS:
+            return self.fit(learner)
+        summed = self.table.groupBy("truth", "features").agg(F.sum("copies").alias("copies"))
+        with materialized(self.spark, summed) as distinct:
+            size = distinct.count()
+            rows = laid_out_for_fitting(distinct, size, math.ceil(size / WEIGHTED_ROWS_PER_TASK))
+            weighted = rows.select(feature_vector(), _label(), "copies")
+            model = learner.setParams(**LEARNER_COLUMNS, weightCol="copies").fit(weighted)
+        return without_summary(self.spark, model)
+
     def instances(
         self, max_rows: int | None = None, seed: int = 0, max_tasks: int | None = None
     ) -> DataFrame:
@@ -127,6 +140,9 @@ class Examples:
         drawn = F.floor(expected) + (uniform(columns, seed) < expected % 1).cast("long")
         numbers = F.when(drawn > 0, F.sequence(F.lit(1), drawn))
         rows = laid_out_for_fitting(self.table.select(*columns, F.explode(numbers)), size, max_tasks)
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        label = is_positive().cast("double").alias("label", metadata=two_classes)
-        return rows.select(feature_vector(), label)
+        return rows.select(feature_vector(), _label())
+
+
+def _label() -> Column:
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return is_positive().cast("double").alias("label", metadata=two_classes)

@@ -9,7 +9,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 
 from shoptide.jobs import repeat_buyers
 from shoptide.ml import comparison, logistic, validation
@@ -21,6 +21,7 @@ from shoptide.ml.forest import (
     fit_forest,
     load_forest,
     score_pairs,
+    with_probability,
 )
 from shoptide.ml.rules import write_rules
 from shoptide.plans import models
@@ -363,3 +364,21 @@ def test_the_comparison_grows_its_forests_in_few_tasks(table, forest_widths):
 def test_the_size_sweep_grows_its_forests_in_few_tasks(table, forest_widths):
     sweep = validation.size_sweep(Examples.of(table(made_up_rows(60), TRAINING)))
     assert sweep.count() == 7 and forest_widths == [3] * 5
+
+
+@pytest.mark.parametrize(
+    ("name", "learner"), [("boosted_trees", GBTClassifier), ("logistic", LogisticRegression)]
+)
+def test_baselines_learn_from_all_of_many_rows_by_weight(table, monkeypatch, name, learner):
+    given, fit = [], learner.fit
+
+    def watched(self, instances):
+        weight = self.getWeightCol() if self.isSet("weightCol") else "1"
+        given.append(tuple(instances.selectExpr("count(*)", f"sum({weight})").first()))
+        return fit(self, instances)
+
+    monkeypatch.setattr(learner, "fit", watched)
+    crowd = [(*row, 10_000) for row in made_up_rows(60)]
+    examples = Examples.of(table(crowd, f"{TRAINING}, copies bigint"))
+    scored = with_probability(comparison.MODELS[name](examples), examples.table).collect()
+    assert given == [(6, 600_000)] and all((row.prob > 0.5) == (row.truth > 0) for row in scored)
