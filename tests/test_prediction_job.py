@@ -10,17 +10,19 @@ from py4j.protocol import Py4JJavaError
 from shoptide.cli import main
 from shoptide.jobs import repeat_buyers
 from shoptide.ml import forest
+from shoptide.ml.examples import Examples
 from shoptide.ml.forest import ForestSettings
 from shoptide.operators.features import training_rows
 from shoptide.operators.sketches import buyers_between
 from shoptide.sources import sinks
 from shoptide.sources.folders import publishing
-from shoptide.sources.schemas import FEATURE_TABLE
+from shoptide.sources.schemas import FEATURE_TABLE, SCORING_TABLE
 from shoptide.sources.tables import Tables
 from tests import worked_example as example
 from tests.support import Stopped, read_text, rows, write_text
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=4)
+WEIGHTED = "user_id bigint, merchant_id bigint, truth int, features array<double>, copies bigint"
 
 
 def write_market(folder: Path) -> tuple[str, str, str]:
@@ -144,3 +146,15 @@ def test_ingested_tables_feed_the_other_commands(spark, tmp_path):
     scores = sinks.read_csv(spark, str(out / "scores" / "predictions"), repeat_buyers.SCORES)
     assert [prob > 0.5 for *_, prob in rows(scores)] == [user % 4 > 1 for user in range(200, 241)]
     assert rows(sinks.read_csv(spark, str(out / "again"), repeat_buyers.SCORES)) == rows(scores)
+
+
+def test_a_forest_of_many_rows_is_saved_whole(spark, table, tmp_path):
+    # Made up for the test: 40 repeat buyers whom any sample of the others would miss.
+    labelled = [(1, 1, -1, [0.0] * 10, 10**12), (2, 1, 1, [1.0] * 9 + [0.0], 40)]
+    examples, path = Examples.of(table(labelled, WEIGHTED)), str(tmp_path / "model")
+    fitted = repeat_buyers.train_forest(examples, path)
+    pairs = table([(n, 1, *[n % 2] * 10) for n in (0, 1, 3)], SCORING_TABLE)
+    for name, model in [("fitted", fitted), ("loaded", forest.load_forest(spark, path))]:
+        scores = repeat_buyers.write_scores(model, pairs, str(tmp_path / name))
+        assert rows(scores) == [(0, 1, 0.0), (1, 1, 1.0), (3, 1, 1.0)]
+    assert rows(forest.score_pairs(fitted, pairs.where("user_id < 0"))) == []
