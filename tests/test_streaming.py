@@ -233,3 +233,8 @@ def test_the_whole_live_job_trains_and_scores_every_buyer(spark, hostile_data):
     expected = rows(scored.select(*PAIR, "total_logs", "prob"))
     assert len({prob for *_, prob in expected}) > 1
     assert_same_rows(live.stream_pair_scores(spark, hostile_data).collect(), expected)
+
+
+def test_the_live_job_scores_with_a_forest_kept_in_a_table(spark, hostile_data, monkeypatch):
+    monkeypatch.setattr("shoptide.ml.forest.FEW_ROWS", 0)
+    test_the_whole_live_job_trains_and_scores_every_buyer(spark, hostile_data)
