Count pair_activity in portions of a fixed size

Symptom: pair_activity spilled to disk on large logs, as each task held every distinct item, category and day of its whole file split.
Evidence: On 7.9 million actions the scan stage made 11.8 million facet rows with 218 MB in a task, the next stage took 252 MB, and 504 MB were shuffled.
Fix: A pass over the two key columns sizes the job; actions are then shuffled once, into tasks of about 250,000, and counted there. Hot pairs are still spread by value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 844 -> 453 s, shuffle 5.27 -> 1.00 GB, spill 2.14 -> 0.00 GB, read 0.77 -> 1.08 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 1107 -> 537 MB; at 6 GB of input CPU 4138 -> 1901 s, shuffle 32.47 -> 6.15 GB, spill 16.06 -> 0.00 GB, read 4.65 -> 6.48 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 862 -> 463 s, shuffle 6.04 -> 1.12 GB, spill 2.36 -> 0.00 GB, read 0.77 -> 1.07 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 1309 -> 537 MB.

@@ -4,9 +4,10 @@
 distinct items, categories and days; the other four count the actions of one type each. Only actions
 without any null are counted, repeats included.
 
-Distinct counts are exact, and no task ever holds the set of a group's values. The log is first
+Distinct counts are exact, and no task ever holds the set of a hot group's values. The log is first
 reduced to *facets*, one row for each distinct item, category and day of a group, which are spread
-over the cluster by their value. Counting a group's facets is then a plain sum.
+over the cluster by their value. Counting a group's facets is then a plain sum. A pair that is known
+to be small needs no spreading, and has its facets counted in one task.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from shoptide.codes import CART, CLICK, FAVOURITE, PAIR, PURCHASE, SALE_DAY
 from shoptide.functions.days import on_day
 from shoptide.functions.nulls import present
+from shoptide.operators.pair_load import PairLoad
 from shoptide.session import settings
 from shoptide.sources.schemas import LOG
 from shoptide.sources.scratch import materialize
@@ -60,8 +62,16 @@ def facets(actions: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -
     return _count_facets(portions, keys, columns)
 
 
-def _count_facets(actions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    grouped = actions.groupingSets([[*keys, column] for column in columns], *keys, *columns)
+def _count_facets(
+    actions: DataFrame, keys: Sequence[str], columns: Sequence[str], gathered: bool = False
+) -> DataFrame:
+    """Actions already ``gathered`` by key stay in place, where grouping sets would shuffle them."""
+    if gathered:
+        copies = actions.withColumn("facet", F.explode(F.lit(list(range(len(columns))))))
+        own = {name: F.when(F.col("facet") == n, F.col(name)) for n, name in enumerate(columns)}
+        grouped = copies.withColumns(own).groupBy(*keys, *columns)
+    else:
+        grouped = actions.groupingSets([[*keys, column] for column in columns], *keys, *columns)
     return grouped.agg(F.count("*").alias("total_logs"), *action_counts())
 
 
@@ -87,12 +97,23 @@ def counts_of_facets(is_new: Column | None = None) -> list[Column]:
 
 def pair_activity(log: DataFrame) -> DataFrame:
     """The eight counts for every user and merchant in the log."""
-    return count_pair_actions(complete_actions(log))
+    return count_pair_actions(complete_actions(log), PairLoad.of(log))
 
 
-def count_pair_actions(actions: DataFrame) -> DataFrame:
-    """:func:`pair_activity` of actions that are known to be complete."""
-    return _count_facets(actions, PAIR, FACETS).groupBy(*PAIR).agg(*counts_of_facets())
+def count_pair_actions(actions: DataFrame, load: PairLoad | None = None) -> DataFrame:
+    """:func:`pair_activity` of actions that are known to be complete.
+
+    Given the ``load`` of their log, only hot pairs are spread by their facets. The actions of the
+    others are shuffled once, into portions of a fixed size, and counted there.
+    """
+
+    def count(rows: DataFrame, gathered: bool = False) -> DataFrame:
+        return _count_facets(rows, PAIR, FACETS, gathered).groupBy(*PAIR).agg(*counts_of_facets())
+
+    if load is None:
+        return count(actions)
+    others = count(load.gather_others(actions), gathered=True)
+    return others.union(count(actions.where(load.is_hot())))
 
 
 def merchant_activity(log: DataFrame) -> DataFrame:
