Halve the shuffle of first_purchase_features

Symptom: first_purchase_features shuffled over five times what it read, because every pair was handled as if it were hot.
Evidence: On 0.08 GB it shuffled 439 MB: 141 MB of facets and 65 MB of their partial counts, besides eight salted copies of each first purchase and a join back to them.
Fix: The pass that finds the log's last day now also finds the hot pairs, and only those are salted and spread by value. The purchase dates travel with the features. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 799 -> 699 s, shuffle 4.58 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.58 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 772 -> 713 MB; at 6 GB of input CPU 3329 -> 2565 s, shuffle 28.57 -> 12.82 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 9.48 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 813 -> 740 s, shuffle 4.91 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.57 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 738 -> 679 MB.

@@ -3,6 +3,7 @@
 An input row with a null in any column is left out. Repeated rows and odd codes stay.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -75,13 +76,14 @@ class FeatureSource:
         copies = F.col("count") * F.col("copies")
         return matches.select(*_training_columns(), copies.alias("copies"))
 
-    def scoring_features(self, unlabelled: DataFrame) -> DataFrame:
+    def scoring_features(self, unlabelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Exactly one row, without a null, for each distinct pair.
 
         Of several profiles the one with the lowest age, then gender, is taken. A missing profile
-        reads as the unknown codes, and missing counts as 0.
+        reads as the unknown codes, and missing counts as 0. The columns in ``keep`` are passed on
+        as they are, nulls too, and must have one value per pair.
         """
-        pairs = _complete(unlabelled, list(PAIR)).distinct()
+        pairs = unlabelled.select(*PAIR, *keep).where(present(*PAIR)).distinct()
         counted = pairs.join(self.activity, list(PAIR), "left").fillna(0, ACTIVITY.names)
         chosen = (
             _complete(self.profiles, PROFILES.names)
@@ -92,7 +94,7 @@ class FeatureSource:
         return (
             skew_join(counted, chosen, "user_id", "left")
             .fillna({"age_range": UNKNOWN_AGE, "gender": UNKNOWN_GENDER})
-            .select(*SCORING_TABLE.names)
+            .select(*SCORING_TABLE.names, *keep)
         )
 
 

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.codes import PAIR
-from shoptide.functions.days import DATES, day_of_year
+from shoptide.functions.days import DATES, day_of_year, place_in_year
 from shoptide.operators.activity import complete_actions, count_pair_actions
 from shoptide.operators.features import FeatureSource
 from shoptide.operators.joins import salted_join
 from shoptide.operators.loyalty import pair_purchases
+from shoptide.operators.pair_load import PairLoad, pair_slot
 from shoptide.sources.schemas import FEATURES
 from shoptide.sources.scratch import materialize
 
+TIMING = ("first_day", "days_to_repeat", "days_observed")
+
 
 def first_purchase_features(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every buying pair's ten features on its ``first_day``, which no later action changes.
@@ -20,7 +23,7 @@ def first_purchase_features(log: DataFrame, profiles: DataFrame) -> DataFrame:
     ``days_observed`` to the log's last date. Actions without a real date are left out.
     """
     dated = log.where(F.col("time_stamp").isin(*DATES))
-    last_day = dated.agg(F.max("time_stamp").alias("time_stamp")).select(day_of_year()).scalar()
+    load, last_day = _load_and_last_day(dated)
     # A pair has at most 365 days.
     days = F.sort_array(F.collect_set(day_of_year())).alias("days")
     first, second = (F.get("days", place) for place in (0, 1))
@@ -35,7 +38,16 @@ def first_purchase_features(log: DataFrame, profiles: DataFrame) -> DataFrame:
             (last_day - first).alias("days_observed"),
         )
     )
-    actions = salted_join(complete_actions(dated), firsts.select(*PAIR, "first_day"), PAIR)
+    first_days = firsts.select(*PAIR, "first_day")
+    actions = salted_join(complete_actions(dated), first_days, PAIR, is_hot=load.is_hot())
     so_far = actions.where(F.col("time_stamp") <= F.col("first_day"))
-    features = FeatureSource(count_pair_actions(so_far), profiles).scoring_features(firsts)
-    return firsts.join(features, list(PAIR)).select(*firsts.columns, *FEATURES.names)
+    source = FeatureSource(count_pair_actions(so_far, load), profiles)
+    return source.scoring_features(firsts, keep=TIMING).select(*PAIR, *TIMING, *FEATURES.names)
+
+
+def _load_and_last_day(dated: DataFrame) -> tuple[PairLoad, int]:
+    """Both in one pass. Dates compare as numbers, since Spark sorts all rows to compare texts."""
+    latest = F.max(F.col("time_stamp").try_cast("int"))
+    slots = dated.groupBy(pair_slot()).agg(F.count("*"), latest).collect()
+    last_day = max((place_in_year(f"{date:04d}") for _, _, date in slots), default=0)
+    return PairLoad.of_slots({slot: size for slot, size, _ in slots}), last_day

@@ -30,15 +30,23 @@ def skew_join(
 
 
 def salted_join(
-    rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    keyed: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """A :func:`skew_join` that also spreads each key of ``rows`` over ``SALTS`` tasks.
 
     Adaptive execution judges skew by bytes, and a flood of equal rows compresses so well that it is
     noticed late.
+
+    Spreading a key copies its ``keyed`` rows for every salt. With ``is_hot``, a condition on the
+    key columns alone, only the keys that meet it are spread.
     """
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    salted_rows = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    salts = F.lit(SALTS) if is_hot is None else F.when(is_hot, SALTS).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted_rows = rows.withColumn("salt", F.spark_partition_id() % salts)
     joined = skew_join(salted_rows, keyed.withColumn("salt", every_salt), [*on, "salt"], how)
     return joined.drop("salt")
 

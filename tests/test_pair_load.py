@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.operators import activity, pair_load
+from shoptide.operators import activity, history, joins, pair_load
 from shoptide.operators.pair_load import PairLoad
 from shoptide.plans import features
 from shoptide.session import settings
+from shoptide.sources.schemas import LOG, PROFILES
 from shoptide.sources.tables import Tables
 from tests.support import assert_matches_sql, final_plan, rows
 
@@ -70,3 +71,38 @@ def test_hot_and_other_pairs_treat_nulls_and_repeats_alike(spark, hostile_data):
     assert actions.select(half_hot.is_hot()).distinct().count() == 2
     counts = activity.count_pair_actions(actions, half_hot)
     assert_matches_sql(counts, hostile_data, features.PAIR_ACTIVITY_SQL)
+
+
+def test_only_hot_keys_are_salted(spark):
+    floods = spark.range(0, 16_000, 1, 16).select((F.col("id") % 2).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        keys = spark.range(5).toDF("key")
+        joined = joins.salted_join(floods, keys, ["key"], is_hot=F.col("key") == 1)
+        other, *hot = rows(joined.groupBy("key", F.spark_partition_id()).count())
+    assert other[2] == sum(size for _, _, size in hot) == 8000 and len(hot) > 2
+
+
+def test_first_purchases_shuffle_no_facets_and_are_not_joined_back(spark, sample_data):
+    plan = final_plan(features.first_purchase_features(spark, sample_data))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*item_id|Broadcast", plan)
+    assert plan.count("SortMergeJoin") == 3
+
+
+@pytest.mark.parametrize("per_task", [3, 1000], ids=["hot pair", "no hot pair"])
+def test_first_purchases_of_odd_rows(table, monkeypatch, per_task):
+    monkeypatch.setattr(pair_load, "ACTIONS_PER_TASK", per_task)
+    # The gaps and the impossible date are made up for the test.
+    log = [
+        *[(1, 1, 1, 5, 1, "0101", 0)] * 3,
+        (1, 2, 1, 5, 1, "0102", 2),
+        (1, 3, 2, 5, 1, "0105", 2),
+        (2, 1, 1, 5, None, "0103", 2),
+        (3, 1, 1, 5, 1, "0230", 2),
+        (3, 1, 1, 5, 1, None, 2),
+        (None, 1, 1, None, 1, "0110", 2),
+    ]
+    profiles = table([(1, 4, 0), (1, 3, 1), (2, None, 1)], PROFILES)
+    assert rows(history.first_purchase_features(table(log, LOG), profiles)) == [
+        (1, 5, "0102", 3, 8, 3, 1, 4, 2, 1, 2, 3, 0, 1, 0),
+        (2, 5, "0103", None, 7, 0, 2, 0, 0, 0, 0, 0, 0, 0, 0),
+    ]
