Read less back in pair_activity_refresh

Symptom: pair_activity_refresh read over five times as many rows as its log and feed hold.
Evidence: Of 46.9 million rows read, 21 million were the stored history, one row per item, category and day, read back twice. The feed was scanned twice more to look up records in an empty table.
Fix: The history is stored as one row per pair with lists of its values, so its counts need no second aggregation, and a first merge skips the lookup. Hot users keep one row per value, and existing stores keep working.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1516 -> 1331 s, shuffle 4.36 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.31 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 353 MB; at 6 GB of input CPU 7763 -> 5973 s, shuffle 43.09 -> 35.95 GB, spill 1.54 -> 1.54 GB, read 25.26 -> 20.19 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1666 -> 1350 s, shuffle 4.71 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.48 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 638 -> 367 MB.

@@ -4,14 +4,17 @@ import math
 from collections.abc import Collection
 from dataclasses import replace
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shoptide.codes import PAIR
+from shoptide.functions.nulls import present
 from shoptide.operators.activity import (
     ACTION_COUNTS,
+    DISTINCT_COUNTS,
     FACETS,
     action_counts,
     complete_actions,
@@ -25,10 +28,13 @@ from shoptide.sources.scratch import materialized
 from shoptide.stores.keyed_table import Buckets, GrowingTable, KeyedTable
 
 RECORDS = schema_of(schema_of(record_id=LONG), LOG)
+# A stored row holds either a single facet, or all facets of a pair's history in these lists.
+LISTS = {facet: f"{facet}s" for facet in FACETS}
 STORED_FACETS = schema_of(
     PAIRS,
     [LOG[facet] for facet in FACETS],
     [ACTIVITY[count] for count in ("total_logs", *ACTION_COUNTS)],
+    **{name: ArrayType(LOG[facet].dataType) for facet, name in LISTS.items()},
 )
 STORED_COUNTS = schema_of(PAIRS, ACTIVITY, state=TEXT)
 HISTORY = 0
@@ -58,9 +64,9 @@ class ActivityStore:
     def initialise(self, log: DataFrame) -> None:
         """Store the activity of the history. Does nothing the second time."""
         if self.facets.latest_version() < HISTORY:
-            self._store_history(complete_actions(log))
+            self._store_history(log)
         if self.counts.latest_version() < HISTORY:
-            counts = self.facets.read().groupBy(*PAIR).agg(*counts_of_facets())
+            counts = self._history_counts()
             self.counts.replace(HISTORY, counts.withColumn("state", F.lit("unchanged")))
 
     def merge(self, delivery: DataFrame) -> None:
@@ -72,18 +78,21 @@ class ActivityStore:
             self._count_in(version)
             version += 1
         records = complete_actions(delivery).select(*RECORDS.names).distinct()
-        stored = self.records.read(self.buckets.of(delivery))
-        merged_before = narrow_to(stored, delivery, ["record_id"])
-        self.records.append(version, records.join(merged_before, "record_id", "left_anti"))
+        if self.records.latest_version() > HISTORY:
+            stored = self.records.read(self.buckets.of(delivery))
+            merged_before = narrow_to(stored, delivery, ["record_id"])
+            records = records.join(merged_before, "record_id", "left_anti")
+        self.records.append(version, records)
         self._count_in(version)
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The counts, with a ``state`` against the history: inserted, updated or unchanged."""
         return self.counts.read(buckets)
 
-    def _store_history(self, actions: DataFrame) -> None:
+    def _store_history(self, log: DataFrame) -> None:
         """Users with too many actions for one task are spread by their facets' values instead."""
-        sizes = actions.groupBy("user_id").count()
+        actions = complete_actions(log)
+        sizes = log.where(present("user_id")).groupBy("user_id").count()
         hot_user = F.when(F.col("count") > ACTIONS_PER_TASK, F.col("user_id")).alias("hot_user")
         totals = sizes.groupBy(hot_user).sum("count").toDF("user_id", "size")
         with materialized(actions.sparkSession, totals) as stored:
@@ -94,42 +103,46 @@ class ActivityStore:
                 hot_users = stored.select("user_id")
                 of_hot_users = salted_join(actions, hot_users, ["user_id"], "left_semi")
                 actions = salted_join(actions, hot_users, ["user_id"], "left_anti")
-                spread.append(self.buckets.deal(facets(of_hot_users, PAIR)))
+                spread.append(self.buckets.deal(_single_facets(of_hot_users)))
             gathered = self._facets_by_bucket(actions, n_other_actions)
             self.facets.replace(HISTORY, reduce(DataFrame.unionByName, spread, gathered))
 
     def _facets_by_bucket(self, actions: DataFrame, size: int) -> DataFrame:
-        """The facets of ``size`` actions, each counted in the task that writes it.
+        """The facets of ``size`` actions, listed per pair in the task that writes them.
 
-        Facets outnumber their actions, so it is the actions that are shuffled, and only once. They
-        are dealt by a *part* of their bucket, which grouping sets would make the planner forget.
+        Facets outnumber their actions, so it is the actions that are shuffled, and only once, by a
+        *part* of their bucket. No user here is hot, so no list exceeds ``ACTIONS_PER_TASK`` values.
         """
         cores = actions.sparkSession.sparkContext.defaultParallelism
         needed = max(cores, math.ceil(size / ACTIONS_PER_TASK))
         count = self.buckets.count * math.ceil(needed / self.buckets.count)
         tasks = needed if needed < self.buckets.count else count
         typed = [F.col(field.name).cast(field.dataType) for field in LOG]
-        null = F.lit(None)
-        one_each = [
-            F.struct(*((F.col(name) if name == own else null).alias(name) for name in FACETS))
-            for own in FACETS
-        ]
+        lists = [F.collect_set(facet).alias(name) for facet, name in LISTS.items()]
         return (
             actions.select(*typed)
             .withColumn("part", replace(self.buckets, count=count).column())
             .select("part", *PAIR, *FACETS, "action_type")
             .repartitionById(tasks, "part")
-            .select("part", *PAIR, "action_type", F.inline(F.array(*one_each)))
-            .groupBy("part", *PAIR, *FACETS)
-            .agg(F.count("*").alias("total_logs"), *action_counts())
+            .groupBy(*PAIR, "part")
+            .agg(F.count("*").alias("total_logs"), *action_counts(), *lists)
+            .withColumns(dict.fromkeys(FACETS, F.lit(None)))
             .withColumn("bucket", self.buckets.column())
             .drop("part")
         )
 
+    def _history_counts(self) -> DataFrame:
+        """A listed pair is read off its one row, which is already in its bucket."""
+        stored, is_single = self.facets.read(), reduce(or_, map(present, FACETS))
+        summed = self.buckets.deal(stored.where(is_single).groupBy(*PAIR).agg(*counts_of_facets()))
+        lengths = {name: F.size(LISTS[facet]) for name, facet in DISTINCT_COUNTS.items()}
+        listed = stored.where(~is_single).withColumns(lengths | {"bucket": self.buckets.column()})
+        return listed.select(*summed.columns).union(summed)
+
     def _count_in(self, version: int) -> None:
         records = self.records.changes.read([version])
         if self.facets.latest_version() < version:
-            self.facets.append(version, facets(records, PAIR))
+            self.facets.append(version, _single_facets(records))
         with materialized(records.sparkSession, records.select(*PAIR).distinct()) as touched:
             self.counts.upsert(version, self._new_counts(version, touched))
 
@@ -137,7 +150,7 @@ class ActivityStore:
         """Of the stored tables, only the rows of the touched pairs reach the joins."""
         delivered, buckets = self.facets.changes.read([version]), self.buckets.of(touched)
         earlier = narrow_to(self.facets.read(buckets, before=version), touched, PAIR)
-        seen = earlier.select(*PAIR, *FACETS).distinct().select(F.struct("*").alias("seen"))
+        seen = _facet_values(earlier).distinct().select(F.struct("*").alias("seen"))
         same = reduce(and_, (F.col(name).eqNullSafe(seen.seen[name]) for name in (*PAIR, *FACETS)))
         gains = (
             delivered.join(seen, same, "left")
@@ -151,3 +164,22 @@ class ActivityStore:
         sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in ACTIVITY.names}
         state = F.when(F.col("stored.state") != "inserted", "updated").otherwise("inserted")
         return gains.join(stored, list(PAIR), "left").withColumns(sums | {"state": state})
+
+
+def _single_facets(actions: DataFrame) -> DataFrame:
+    """Rows to store with one facet each, which suits a pair of any size."""
+    return facets(actions, PAIR).withColumns(dict.fromkeys(LISTS.values(), F.lit(None)))
+
+
+def _facet_values(stored: DataFrame) -> DataFrame:
+    """The pair and value of each facet in the stored rows, whether listed or single."""
+
+    def listed(own: str) -> Column:
+        def facet(value: Column) -> Column:
+            fields = dict.fromkeys(FACETS, F.lit(None)) | {own: value}
+            return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+        return F.transform(LISTS[own], facet)
+
+    single = F.array(F.struct(*FACETS))
+    return stored.select(*PAIR, F.inline(F.coalesce(F.concat(*map(listed, FACETS)), single)))

@@ -8,6 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from shoptide.cli import main
+from shoptide.codes import PAIR
+from shoptide.operators.activity import complete_actions, facets
 from shoptide.plans.features import PAIR_ACTIVITY_REFRESH_SQL, PROFILE_UPSERT_SQL
 from shoptide.sources.catalog import declare_table
 from shoptide.sources.folders import publishing
@@ -185,3 +187,48 @@ def test_a_hot_user_of_the_history_is_counted_exactly(spark, table, tmp_path, mo
         (1, 5, 41, 7, 3, 2, 11, 10, 10, 10, "updated"),
         (2, 5, 3, 1, 1, 1, 0, 0, 3, 0, "updated"),
     ]
+
+
+def test_the_history_is_read_back_as_one_row_per_pair(spark, hostile_data, tmp_path):
+    store = ActivityStore(spark, str(tmp_path))
+    store.initialise(Tables(spark, hostile_data).log)
+    assert rows(store.facets.read().select(*PAIR)) == rows(store.read().select(*PAIR))
+
+
+def test_a_first_delivery_is_read_once(spark, table, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    store = ActivityStore(spark, str(tmp_path))
+    store.initialise(table([], LOG))
+    store.merge(table([(1, 3, 1, 1, 5, 1, "1111", 2)], RECORDS).mapInArrow(counting, RECORDS))
+    assert n_read.value == store.read().count() == 1
+
+
+def test_odd_rows_of_hot_and_listed_pairs(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(activity, "ACTIONS_PER_TASK", 4)
+    # The gaps, the empty day and the unknown action are made up for the test.
+    hot, other, no_brand = (1, 7, 7, 5, 1, "", 9), (2, 7, 8, 5, 1, "", 0), (3, 1, 1, 5, None, "", 0)
+    log = [hot] * 5 + [other] * 2 + [no_brand] + [(None, 1, 1, 5, 1, "1111", 0)] * 5
+    swapped = (2, 2, 8, 7, 5, 1, "", 2)
+    store = ActivityStore(spark, str(tmp_path))
+    store.initialise(table(log, LOG))
+    assert rows(store.facets.read().where("item_ids IS NOT NULL").select(*PAIR)) == [(2, 5)]
+    store.merge(table([(1, *hot), swapped, swapped, (3, *no_brand)], RECORDS))
+    assert rows(store.read()) == [
+        (1, 5, 6, 1, 1, 1, 0, 0, 0, 0, "updated"),
+        (2, 5, 3, 2, 2, 1, 2, 0, 1, 0, "updated"),
+    ]
+
+
+def test_a_history_stored_without_lists_takes_deliveries(spark, hostile_data, tmp_path):
+    tables, store = Tables(spark, hostile_data), ActivityStore(spark, str(tmp_path))
+    single = store.buckets.deal(facets(complete_actions(tables.log), PAIR))
+    single.write.partitionBy("bucket").parquet(store.facets.snapshots.folder(activity.HISTORY))
+    store.initialise(tables.log)
+    store.merge(tables.feed)
+    assert_matches_sql(store.read(), hostile_data, PAIR_ACTIVITY_REFRESH_SQL)
